@@ -125,6 +125,9 @@ def frequent_terms(comments: DataFrame, min_share: float, max_error: float) -> D
     partial = occurrences.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"), F.count("*").alias("n")
     )
-    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("n").alias("total"))
+    # Spark cannot combine zero sketches; grouping by a constant gives no row at all in that case.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("n").alias("total")
+    )
     listed = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_listed})")), "total")
     return listed.toDF("term", "estimate", "total").where(F.col("estimate") / F.col("total") >= min_share)

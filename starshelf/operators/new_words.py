@@ -1,22 +1,86 @@
 """Finding Chinese words that a lexicon lacks.
 
 The segmenter breaks an unknown word into pieces. Such pieces give themselves away in two respects:
-they follow each other far more often than chance (cohesion), and the sequence as a whole appears
-beside many different neighbours (branching entropy; Jin and Tanaka-Ishii, 2006).
+they follow each other far more often than chance (normalised mutual information; Bouma, 2009), and
+the phrase as a whole has many different neighbours (branching entropy; Jin and Tanaka-Ishii, 2006).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.functions import text
+from starshelf.functions.numeric import count_sum
 from starshelf.operators import segmentation
-from starshelf.operators.partitioning import join_lookup, spread
+from starshelf.operators.partitioning import join_lookup, key_sample, spread
 from starshelf.scratch import materialize
 
+# What counts as a word: a phrase of at most this many pieces that is this cohesive and this free.
 MAX_PIECES = 6
-MIN_COHESION = 0.6
+MIN_COHESION = 0.5
 MIN_ENTROPY = 1.0
+# One character three or more times, as in laughter, is no word and only separates.
+STUTTER = r"(.)\1\1++"
 
 
-def discover(comments: DataFrame, lexicon: DataFrame, min_freq: int) -> DataFrame:
-    raise NotImplementedError
+def _phrase(pieces: Column | str, start: Column | int, length: Column | int) -> Column:
+    return F.array_join(F.slice(pieces, start, length), " ")
+
+
+def _phrases(runs: DataFrame) -> DataFrame:
+    """Every occurrence of up to ``MAX_PIECES`` adjacent pieces, with the piece ``before`` and ``after`` it."""
+    start, length = F.col("start"), F.col("length")
+    starts = runs.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words"))))
+    spans = starts.withColumn("length", F.explode(F.sequence(F.lit(1), F.least(F.size("words") - start + 1, F.lit(MAX_PIECES)))))
+    return spans.select(
+        "doc_id",
+        _phrase("words", start, length).alias("phrase"),
+        F.get("words", start - 2).alias("before"),
+        F.get("words", start + length - 1).alias("after"),
+    )
+
+
+def _cohesive(counts: DataFrame, n_pieces: int) -> DataFrame:
+    """The phrases that hold together even at their weakest joint: ``phrase, n, cohesion``."""
+    joint = F.col("joint")
+    joints = (
+        counts.withColumn("pieces", F.split("phrase", " "))
+        .where(F.size("pieces") > 1)
+        .withColumn("joint", F.explode(F.sequence(F.lit(1), F.size("pieces") - 1)))
+        .select("phrase", "n", _phrase("pieces", 1, joint).alias("head"), _phrase("pieces", joint + 1, MAX_PIECES).alias("tail"))
+    )
+    for part in ("head", "tail"):
+        joints = join_lookup(joints, counts.toDF(part, f"n_{part}"), part)
+    information = F.log(F.col("n") / F.col("n_head") * (n_pieces / F.col("n_tail"))) / F.log(n_pieces / F.col("n"))
+    return joints.groupBy("phrase", "n").agg(F.min(information).alias("cohesion")).where(F.col("cohesion") >= MIN_COHESION)
+
+
+def _entropies(occurrences: DataFrame) -> DataFrame:
+    """Each phrase's ``entropy`` on its less varied side. The edge of a run counts as a new neighbour every time."""
+    neighbours = occurrences.unpivot("phrase", ["before", "after"], "side", "piece").groupBy("phrase", "side", "piece").count()
+    sameness = F.sum(F.when(F.isnotnull("piece"), F.col("count") * F.log("count")).otherwise(0.0))
+    sides = neighbours.groupBy("phrase", "side").agg((F.log(F.sum("count")) - sameness / F.sum("count")).alias("entropy"))
+    return sides.groupBy("phrase").agg(F.min("entropy").alias("entropy"))
+
+
+def discover(comments: DataFrame, lexicon: DataFrame, min_uses: int) -> DataFrame:
+    """New words with their evidence and a lexicon entry: ``word, n_uses, cohesion, entropy, freq, weight``.
+
+    Equal runs of characters count once, so double posts and stock phrases invent no words. ``freq``
+    is the word's share of the comments scaled to the lexicon's total, and ``weight`` is its rarity.
+    """
+    run = F.explode(text.han_runs(F.regexp_replace("body", STUTTER, " ")))
+    texts = spread(comments, "doc_id").select(run.alias("body")).distinct()
+    runs = materialize(segmentation.segment(materialize(texts.withColumn("doc_id", F.monotonically_increasing_id())), lexicon))
+    n_pieces = runs.agg(count_sum(F.size("words"))).first()[0]
+    counts = _phrases(runs).groupBy("phrase").agg(F.count("*").alias("n")).where(F.col("n") >= min_uses)
+    cohesive = materialize(_cohesive(materialize(counts), n_pieces))
+    occurrences = join_lookup(_phrases(runs), cohesive.select("phrase"), "phrase", "left_semi", _phrases(key_sample(runs)))
+    free = cohesive.join(_entropies(occurrences), "phrase").where(F.col("entropy") >= MIN_ENTROPY)
+
+    words = free.groupBy(F.replace("phrase", F.lit(" ")).alias("word")).agg(
+        F.sum("n").alias("n_uses"), F.max("cohesion").alias("cohesion"), F.max("entropy").alias("entropy")
+    )
+    share = F.col("n_uses") / n_pieces
+    lexicon_total = lexicon.agg(F.sum(F.col("freq").cast("double"))).first()[0] or n_pieces
+    new = words.join(lexicon, "word", "left_anti")
+    return materialize(new.withColumns({"freq": F.ceil(share * lexicon_total), "weight": -F.log(share)}))

@@ -17,9 +17,13 @@ def assign(users: DataFrame, n_segments: int, seed: int) -> DataFrame:
     vectors = users.select("user_no", "features")
     if vectors.isEmpty():
         return vectors.withColumn("segment", F.lit(0))
-    points = spread(vectors, "user_no").sortWithinPartitions("user_no").withColumn("point", array_to_vector("features"))
-    k_means = KMeans(k=n_segments, maxIter=MAX_ITERATIONS, seed=seed, featuresCol="point", predictionCol="segment")
-    return materialize(k_means.fit(points).transform(points).drop("point"))
+    point = array_to_vector("features").alias("point")
+    # Equal vectors train as one weighted point, since copies would give the solver coinciding centres.
+    distinct = spread(vectors.groupBy("features").count(), "features").sortWithinPartitions("features")
+    k_means = KMeans(
+        k=n_segments, maxIter=MAX_ITERATIONS, seed=seed, featuresCol="point", weightCol="count", predictionCol="segment"
+    )
+    return materialize(k_means.fit(distinct.select(point, "count")).transform(vectors.select("*", point)).drop("point"))
 
 
 def centres(assigned: DataFrame, width: int) -> DataFrame:

@@ -63,10 +63,10 @@ def lexicon_keywords(spark: SparkSession, data_dir: str, top: int = KEYWORDS_PER
     return segmentation.lexicon_keywords(_bodies(spark, data_dir), Inputs(spark, data_dir).table("lexicon"), top)
 
 
-def discover_new_words(spark: SparkSession, data_dir: str, output_dir: str | None = None, min_freq: int = 5) -> DataFrame:
+def discover_new_words(spark: SparkSession, data_dir: str, output_dir: str | None = None, min_uses: int = 5) -> DataFrame:
     """Find Chinese words and names that the comments use but the lexicon lacks, and store a lexicon that has them."""
     lexicon = Inputs(spark, data_dir).table("lexicon")
-    found = new_words.discover(_bodies(spark, data_dir), lexicon, min_freq)
+    found = new_words.discover(_bodies(spark, data_dir), lexicon, min_uses)
     extended = lexicon.unionByName(found.select("word", "freq", "weight"))
     Outputs(spark, output_dir).folder("extended_lexicon").publish({"lexicon": extended})
     return found

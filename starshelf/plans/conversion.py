@@ -106,33 +106,34 @@ def convert_comment_files(
     output_dir: str | None = None,
     model_dir: str | None = None,
     files_per_delivery: int = FILES_PER_DELIVERY,
-    max_deliveries: int | None = None,
+    one_delivery: bool = False,
 ) -> DataFrame:
     """Convert by sentiment the unrated comment files that are not done yet, and account for every finished file.
 
     A delivery's ratings, bad lines and file names become visible in one step. A run can therefore
-    stop anywhere, or after ``max_deliveries``, and the next one neither loses nor repeats a file.
+    stop anywhere, or after ``one_delivery``, and the next one neither loses nor repeats a file.
     """
     inputs = Inputs(spark, data_dir)
     deliveries = Outputs(spark, output_dir).folder("converted_comments")
     lines = inputs.table("comment_lines").where(F.col("kind") == UNRATED)
     file_sizes = materialize(lines.groupBy("file_name").agg(F.count("*").alias("n_lines")))
-    n_deliveries = 0
-    while max_deliveries is None or n_deliveries < max_deliveries:
-        waiting = file_sizes.join(delivered(deliveries, "files"), "file_name", "left_anti")
-        names = [row["file_name"] for row in waiting.orderBy("file_name").take(files_per_delivery)]
-        if not names:
-            break
+    while names := _waiting_files(file_sizes, deliveries, files_per_delivery):
         in_delivery = F.col("file_name").isin(names)
         parsed = line_formats.parse_comments(lines.where(in_delivery))
         derived = naive_bayes.score_sentiment(accepted(parsed).drop("kind", "stars"), inputs.sentiment_model(model_dir))
         deliveries.publish(
             {"files": file_sizes.where(in_delivery), "ratings": derived, "quarantine": line_formats.rejected(parsed)}
         )
-        n_deliveries += 1
+        if one_delivery:
+            break
     return _file_accounts(deliveries)
 
 
+def _waiting_files(files: DataFrame, deliveries: VersionedFolder, limit: int) -> list[str]:
+    waiting = files.join(delivered(deliveries, "files"), "file_name", "left_anti")
+    return [row["file_name"] for row in waiting.orderBy("file_name").take(limit)]
+
+
 def _file_accounts(deliveries: VersionedFolder) -> DataFrame:
     entries = delivered(deliveries, "files")
     for table, column in (("quarantine", "reason"), ("ratings", "rating")):
@@ -150,6 +151,6 @@ def resume_comment_conversion(spark: SparkSession, data_dir: str, output_dir: st
     root = Outputs(spark, output_dir).root
     lines = Inputs(spark, data_dir).table("comment_lines").where(F.col("kind") == UNRATED)
     first_share = min(FILES_PER_DELIVERY, lines.select("file_name").distinct().count() // 2)
-    convert_comment_files(spark, data_dir, root, files_per_delivery=first_share, max_deliveries=1)
+    convert_comment_files(spark, data_dir, root, files_per_delivery=first_share, one_delivery=True)
     convert_comment_files(spark, data_dir, root)
     return convert_comment_files(spark, data_dir, root)
