@@ -1,6 +1,8 @@
 """Listing folders and handling small files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +60,15 @@ def create_transient_folder(spark: SparkSession, parent: str, prefix: str) -> st
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder under ``parent`` that goes away at the end of the block."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)

@@ -1,13 +1,15 @@
 """Training factor models by alternating least squares (Zhou et al., 2008; Hu et al., 2008)."""
 
 import math
+from functools import partial
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.operators import least_squares, ratings, user_dictionary
+from starshelf.operators import ratings, user_dictionary
 from starshelf.operators.factor_model import FactorModel, Settings
+from starshelf.operators.least_squares import SideFitter
 from starshelf.operators.partitioning import join_lookup, key_sample
 from starshelf.operators.ranking import number_rows
 from starshelf.scratch import materialize
@@ -22,7 +24,7 @@ MIN_BLOCKS = 4
 
 
 class Trainer:
-    """Ratings (``user_no, item_id, rating``) prepared once, to fit any number of models on them.
+    """Complete ratings (``user_no, item_id, rating``) prepared once, to fit any number of models on them.
 
     ``pyspark.ml``'s solver does the work, unless a hot key would overwhelm one of its tasks. The
     same objective is then minimised with the partial sums of :mod:`least_squares`. Either way users
@@ -30,33 +32,38 @@ class Trainer:
     """
 
     def __init__(self, rows: DataFrame, max_ratings_per_key: int = MAX_RATINGS_PER_KEY):
-        self._ratings = materialize(rows.select(*ratings.TRIPLE))
-        self.users, self.items = run_side_by_side(rows.sparkSession, self._numbered_keys, ratings.PAIR)
+        def numbered(key: str) -> DataFrame:
+            return number_rows(rows.groupBy(key).agg(F.count("*").alias("n_ratings")), [key], "id")
+
+        self.users, self.items = run_side_by_side(rows.sparkSession, numbered, ratings.PAIR)
         loads = self.users.select("n_ratings", "id").unionByName(self.items.select("n_ratings", "id"))
         both_sides, heaviest, last_id = loads.agg(F.sum("n_ratings"), F.max("n_ratings"), F.max("id")).first()
         self.n_ratings = (both_sides or 0) // 2
-        self._fits_blocks = self.n_ratings > 0 and heaviest <= max_ratings_per_key and last_id < MAX_KEYS
+        if self.n_ratings and heaviest <= max_ratings_per_key and last_id < MAX_KEYS:
+            n_blocks = max(MIN_BLOCKS, 2 ** round(math.log2(self.n_ratings / RATINGS_PER_GRID_CELL) / 2))
+            self._solve = partial(self._solve_in_blocks, self._encoded(rows, n_blocks), n_blocks)
+        else:
+            self._solve = partial(self._solve_from_sums, ratings.stored_tally(rows))
 
     def fit(self, settings: Settings = Settings()) -> FactorModel:
         """Fit a model. Both of its tables also have each key's ``n_ratings``."""
-        users, items = self._fit_in_blocks(settings) if self._fits_blocks else self._fit_from_sums(settings)
+        users, items = self._solve(settings)
         return FactorModel(
             materialize(users.select(F.col("id").alias("user_id"), "user_no", "n_ratings", "features")),
             materialize(items.select("item_id", "n_ratings", "features")),
             settings,
         )
 
-    def _numbered_keys(self, key: str) -> DataFrame:
-        return number_rows(self._ratings.groupBy(key).agg(F.count("*").alias("n_ratings")), [key], "id")
-
-    def _fit_in_blocks(self, settings: Settings) -> tuple[DataFrame, DataFrame]:
-        n_blocks = max(MIN_BLOCKS, math.ceil(math.sqrt(self.n_ratings / RATINGS_PER_GRID_CELL)))
-        sample = key_sample(self._ratings)
-        encoded = join_lookup(self._ratings, self.users.selectExpr("user_no", "int(id) AS user"), "user_no", sample=sample)
+    def _encoded(self, rows: DataFrame, n_blocks: int) -> DataFrame:
+        """The ratings under 32-bit ids. Their fixed order fixes the order in which the solver adds numbers."""
+        encoded, sample = rows.select(*ratings.TRIPLE), key_sample(rows)
+        encoded = join_lookup(encoded, self.users.selectExpr("user_no", "int(id) AS user"), "user_no", sample=sample)
         encoded = join_lookup(encoded, self.items.selectExpr("item_id", "int(id) AS item"), "item_id", sample=sample)
-        # A fixed row order fixes the order in which the solver adds floating-point numbers.
-        ordered = encoded.select("user", "item", "rating").repartition(n_blocks, "user")
-        solver = ALS(
+        blocks = encoded.select("user", "item", "rating").repartitionById(n_blocks, F.col("user"))
+        return materialize(blocks.sortWithinPartitions(*blocks.columns))
+
+    def _solve_in_blocks(self, encoded: DataFrame, n_blocks: int, settings: Settings) -> tuple[DataFrame, DataFrame]:
+        fitted = ALS(
             rank=settings.rank,
             maxIter=settings.iterations,
             regParam=settings.reg,
@@ -64,17 +71,16 @@ class Trainer:
             seed=settings.seed,
             numUserBlocks=n_blocks,
             numItemBlocks=n_blocks,
-        )
-        fitted = solver.fit(ordered.sortWithinPartitions(*ordered.columns))
+        ).fit(encoded)
         return self.users.join(fitted.userFactors, "id"), self.items.join(fitted.itemFactors, "id")
 
-    def _fit_from_sums(self, settings: Settings) -> tuple[DataFrame, DataFrame]:
-        tallied = least_squares.store_for_sweeps(ratings.tally(self._ratings))
+    def _solve_from_sums(self, tallied: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
         noise = (F.xxhash64("user_no", F.lit(settings.seed), F.lit(i)) / 2.0**63 for i in range(settings.rank))
         users = self.users.select("user_no", F.array(*noise).alias("features"))
-        for _ in range(settings.iterations):
-            items = materialize(least_squares.fit_items(tallied, users, settings))
-            users = materialize(least_squares.fit_users(tallied, items, settings))
+        with SideFitter(tallied, settings) as fitter:
+            for _ in range(settings.iterations):
+                items = fitter.fit_items(users)
+                users = fitter.fit_users(items)
         single = F.col("features").cast("array<float>")
         return (
             self.users.join(users.select("user_no", single), "user_no"),
@@ -89,13 +95,14 @@ def fit(rows: DataFrame, settings: Settings = Settings()) -> FactorModel:
 
 def fold_in(rows: DataFrame, model: FactorModel) -> tuple[DataFrame, DataFrame]:
     """Vectors for the users and for the books that a model lacks, from their ratings with partners it has."""
-    tallied = ratings.tally(rows)
-    sample = key_sample(rows)
-    by_strangers = join_lookup(tallied, model.users.select("user_no"), "user_no", "left_anti", sample)
-    of_new_books = join_lookup(tallied, model.items.select("item_id"), "item_id", "left_anti", sample)
+    marked = ratings.tally(rows)
+    for key, saved in (("user_no", model.users), ("item_id", model.items)):
+        marked = join_lookup(marked, saved.select(key, F.lit(True).alias(f"has_{key}")), key, "left", key_sample(rows))
+    half_known = materialize(marked.where(F.isnull("has_user_no") != F.isnull("has_item_id")))
+    by_strangers, of_new_books = half_known.where("has_item_id"), half_known.where("has_user_no")
     return (
-        materialize(least_squares.fit_users(by_strangers, model.items, model.settings)),
-        materialize(least_squares.fit_items(of_new_books, model.users, model.settings)),
+        SideFitter(by_strangers, model.settings).fit_users(model.items),
+        SideFitter(of_new_books, model.settings).fit_items(model.users),
     )
 
 

@@ -7,14 +7,14 @@ select only those that are needed.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starshelf.functions import text
 from starshelf.functions.numeric import tie_key
 from starshelf.functions.stars import label_of_stars
 from starshelf.operators.partitioning import join_lookup, key_sample, partition_by, spread
-from starshelf.operators.ranking import top_per_group
+from starshelf.operators.ranking import in_rank_order, top_per_group
 from starshelf.scratch import materialize
 
 KEYWORDS_PER_COMMENT = 10
@@ -64,29 +64,27 @@ def fit_term_weights(comments: DataFrame) -> TermWeights:
     return TermWeights(materialize(table.withColumn("idf", F.log((n_comments + 1) / (F.col("df") + 1)))), n_comments)
 
 
-def weighted_terms(comments: DataFrame, weights: TermWeights) -> DataFrame:
-    """Term counts with their TF-IDF ``weight``. A comment without terms keeps one row, with a null term."""
+def ranked_terms(comments: DataFrame, weights: TermWeights) -> DataFrame:
+    """Term counts with their TF-IDF ``weight`` and their ``rank`` by it within the comment.
+
+    A comment without terms keeps one row, with a null term.
+    """
     idf = weights.table.select("term", "idf")
     counts = join_lookup(_counts(comments), idf, "term", "left", sample=_occurrences(key_sample(comments)))
-    return counts.withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(weights.unseen_idf))).drop("idf")
-
-
-def keyword_order() -> list:
-    """How the terms of one comment compete for its keyword places."""
-    return [tie_key(F.col("weight")).desc(), F.col("term")]
+    weighted = counts.withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(weights.unseen_idf))).drop("idf")
+    by_weight = Window.partitionBy("doc_id").orderBy(tie_key(F.col("weight")).desc(), "term")
+    return weighted.withColumn("rank", F.row_number().over(by_weight))
 
 
 def keyword_rows(comments: DataFrame, weights: TermWeights, top: int = KEYWORDS_PER_COMMENT) -> DataFrame:
-    """One row per comment and keyword, with ``rank, term, weight``."""
-    weighted = weighted_terms(comments, weights).where(F.col("term").isNotNull()).drop("n")
-    return top_per_group(weighted, ["doc_id"], keyword_order(), top)
+    """One row per comment and keyword, with ``term, weight, rank``."""
+    return ranked_terms(comments, weights).where(F.col("rank") <= top).dropna(subset="term").drop("n")
 
 
 def keyword_lists(comments: DataFrame, weights: TermWeights, top: int = KEYWORDS_PER_COMMENT) -> DataFrame:
     """Replace every comment's body by its ``keywords``, best first and possibly none."""
-    entry = F.when(F.col("term").isNotNull(), F.struct((-tie_key(F.col("weight"))).alias("key"), "term"))
-    best = F.slice(F.sort_array(F.collect_list(entry)), 1, top)["term"]
-    return weighted_terms(comments, weights).groupBy(*_carried(comments)).agg(best.alias("keywords"))
+    best = ranked_terms(comments, weights).where(F.col("rank") <= top)
+    return best.groupBy(*_carried(comments)).agg(F.array_compact(in_rank_order("term")).alias("keywords"))
 
 
 def rated(comments: DataFrame) -> DataFrame:

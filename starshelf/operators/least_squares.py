@@ -5,6 +5,8 @@ every task before the shuffle, so even a user who holds a third of all ratings i
 anywhere. Ratings come as tallies with the columns ``user_no, item_id, rating, n``.
 """
 
+from contextlib import ExitStack
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.numeric import dot
 from starshelf.operators.factor_model import Settings
-from starshelf.operators.partitioning import join_lookup
+from starshelf.operators.partitioning import Lookup
 from starshelf.operators.vector_kernels import from_matrix, to_matrix
 from starshelf.scratch import materialize
 
@@ -64,35 +66,35 @@ def solve(equations: DataFrame, settings: Settings, background: list[float] | No
     return solved.withColumn("squared_error", squared_error).drop("gram", "moments", "rating_squares")
 
 
-def _fit_side(tallied: DataFrame, key: str, partners: DataFrame, partner_key: str, settings: Settings) -> DataFrame:
-    observations = join_lookup(tallied, partners.select(partner_key, "features"), partner_key)
-    background = partners.agg(_gram_sums("1", settings.rank)).first()[0] if settings.implicit else None
-    return solve(normal_equations(observations, key, settings), settings, background)
-
+class SideFitter:
+    """Fits either side to tallied ratings. For many sweeps use it in a ``with`` block, which keeps the ratings in place."""
 
-def fit_users(tallied: DataFrame, items: DataFrame, settings: Settings) -> DataFrame:
-    """``user_no, n_ratings, features, squared_error`` from the ratings of books that have a vector."""
-    return _fit_side(tallied, "user_no", items, "item_id", settings)
+    def __init__(self, tallied: DataFrame, settings: Settings):
+        self._settings = settings
+        self._lookups = {key: Lookup(tallied, key) for key in ("user_no", "item_id")}
+        self._kept = ExitStack()
 
+    def __enter__(self) -> "SideFitter":
+        for lookup in self._lookups.values():
+            self._kept.enter_context(lookup)
+        return self
 
-def fit_items(tallied: DataFrame, users: DataFrame, settings: Settings) -> DataFrame:
-    """``item_id, n_ratings, features, squared_error`` from the ratings of users who have a vector."""
-    return _fit_side(tallied, "item_id", users, "user_no", settings)
+    def __exit__(self, *_) -> None:
+        self._kept.close()
 
+    def fit_users(self, items: DataFrame) -> DataFrame:
+        """``user_no, n_ratings, features, squared_error`` from the ratings of books that have a vector."""
+        return self._fit("user_no", items, "item_id")
 
-def store_for_sweeps(tallied: DataFrame) -> DataFrame:
-    """Store tallies in key order: a user's sums then combine within a task, and a hot user spans several."""
-    return materialize(tallied.repartitionByRange("user_no", "item_id").sortWithinPartitions("user_no", "item_id"))
+    def fit_items(self, users: DataFrame) -> DataFrame:
+        """``item_id, n_ratings, features, squared_error`` from the ratings of users who have a vector."""
+        return self._fit("item_id", users, "user_no")
 
-
-def sweep(tallied: DataFrame, items: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    """Refit all users and then all books. A book that nobody with a vector has rated keeps its own."""
-    users = materialize(fit_users(tallied, items, settings))
-    refitted = materialize(fit_items(tallied, users, settings))
-    untouched = items.join(refitted, "item_id", "left_anti").selectExpr(
-        "item_id", "0L AS n_ratings", "cast(features AS array<double>) AS features", "0D AS squared_error"
-    )
-    return users, refitted.unionByName(untouched)
+    def _fit(self, key: str, partners: DataFrame, partner_key: str) -> DataFrame:
+        settings = self._settings
+        observations = self._lookups[partner_key].join(partners.select(partner_key, "features"))
+        background = partners.agg(_gram_sums("1", settings.rank)).first()[0] if settings.implicit else None
+        return materialize(solve(normal_equations(observations, key, settings), settings, background))
 
 
 def training_error(fitted_last: DataFrame) -> float | None:

@@ -79,11 +79,14 @@ def error_percentiles(scored: DataFrame, percents: Sequence[int]) -> DataFrame:
 
 def ranking_metrics(relevant: DataFrame, model: FactorModel, cutoffs: Sequence[int]) -> DataFrame:
     """Mean precision, recall, NDCG and hit rate of the model's lists against distinct relevant pairs."""
-    wanted = relevant.groupBy("user_no").agg(F.count("*").alias("n_relevant"))
-    judged = materialize(model.users.join(wanted, "user_no"))
-    listed = top_lists.item_rows(top_lists.item_lists(model, max(cutoffs), users=judged))
+    wanted = materialize(relevant)
+    lists = top_lists.item_lists(model, max(cutoffs), users=top_lists.users_among(model, wanted))
+    ranked = join_lookup(wanted, materialize(lists.drop("scores")), "user_no").select(
+        "user_no", F.nullifzero(F.array_position("item_ids", F.col("item_id"))).alias("rank")
+    )
     gain = 1 / F.log2(F.col("rank") + 1)
-    hits = listed.join(relevant, ratings.PAIR, "left_semi").groupBy("user_no").agg(
+    per_user = ranked.groupBy("user_no").agg(
+        F.count("*").alias("n_relevant"),
         *(F.count_if(F.col("rank") <= k).alias(f"hits{k}") for k in cutoffs),
         *(F.sum(F.when(F.col("rank") <= k, gain)).alias(f"gain{k}") for k in cutoffs),
     )
@@ -101,7 +104,6 @@ def ranking_metrics(relevant: DataFrame, model: FactorModel, cutoffs: Sequence[i
             F.avg((n_hits > 0).cast("int")).alias("hit_rate"),
         )
 
-    per_user = judged.join(hits, "user_no", "left")
     return per_user.agg(F.array(*map(figures, cutoffs)).alias("cutoffs")).select(F.inline("cutoffs"))
 
 

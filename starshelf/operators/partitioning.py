@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ SAMPLE_FRACTION = 0.01
 # Keys met less often than this in the sample are too small to hold up a task.
 MIN_SAMPLED_ROWS = 10
 MAX_HOT_KEYS = 10_000
+# A hot key is cut into shares of this part of an average partition, so two shares in one task do no harm.
+SALT_SHARE = 1 / 4
 # Below this much input per core, file splits alone leave cores idle.
 SMALL_BYTES_PER_CORE = 32 << 20
 
@@ -60,59 +62,76 @@ def key_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(SAMPLE_FRACTION, seed=1)
 
 
-def _hot_keys(sample: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that would fill more than half of a partition, with the number of salts that each needs."""
-    spark = sample.sparkSession
-    counts = sample.select(*keys).dropna().groupingSets([keys, []], *keys).count()
-    heaviest = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    rows_per_salt = max((row["count"] for row in heaviest), default=0) / (2 * task_count(spark))
-    hot = [
-        (*key, math.ceil(n_rows / rows_per_salt))
-        for *key, n_rows in heaviest
-        if key[0] is not None and n_rows > rows_per_salt
-    ]
-    return local_frame(spark, hot, sample.select(*keys, F.lit(1).alias("_salts")).schema)
-
-
-@dataclass(frozen=True)
 class Lookup:
-    """A way to join many rows to a table that has one row per key.
+    """Joins many rows, whose keys may be hot, to tables that have one row per key.
 
     A table within the broadcast limit is broadcast. Otherwise both sides are shuffled, and each hot
-    key's rows are dealt out over several tasks, which all get a copy of that key's table row.
-    Iterative jobs choose once and reuse the choice for later tables of the same size.
+    key's rows are dealt out over several tasks, which all get a copy of that key's table row. Rows
+    are dealt by their values, so exact copies should be counted up first.
+
+    Inside a ``with`` block the shuffled rows are kept, so that an iterative job moves only its tables.
     """
 
-    keys: list[str]
-    hot_keys: DataFrame | None
-
-    @classmethod
-    def choose(
-        cls, rows: DataFrame, table: DataFrame, on: str | Sequence[str], sample: DataFrame | None = None
-    ) -> "Lookup":
-        """Check the table's size. ``sample`` stands in for rows that are costly to compute twice."""
-        keys = [on] if isinstance(on, str) else list(on)
-        if fits_broadcast(table):
-            return cls(keys, None)
-        return cls(keys, _hot_keys(key_sample(rows.select(*keys)) if sample is None else sample, keys))
-
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join as ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        if self.hot_keys is None:
-            return rows.join(F.broadcast(table), self.keys, how)
-        hot_keys = F.broadcast(self.hot_keys)
-        salts = F.coalesce("_salts", F.lit(1))
-        # Null keys match nothing, so they can go anywhere.
-        null_key = F.greatest(F.lit(False), *(F.isnull(key) for key in self.keys))
-        salt = hash_bucket(rows.columns, F.when(null_key, task_count(rows.sparkSession)).otherwise(salts))
-        dealt = rows.join(hot_keys, self.keys, "left").select(*rows.columns, salt.alias("_salt"))
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        copied = table.join(hot_keys, self.keys, "left").select(*table.columns, every_salt.alias("_salt"))
-        return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+    def __init__(self, rows: DataFrame, on: str | Sequence[str], sample: DataFrame | None = None):
+        """``sample`` stands in for the :func:`key_sample` of rows that are costly to compute twice."""
+        self._rows = rows
+        self._keys = [on] if isinstance(on, str) else list(on)
+        self._sample = sample
+        self._keep_rows = False
+        self._dealt_rows: DataFrame | None = None
+
+    def __enter__(self) -> "Lookup":
+        self._keep_rows = True
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._dealt_rows is not None:
+            self._dealt_rows.unpersist()
+
+    def join(self, table: DataFrame, how: str = "inner", sized_like: DataFrame | None = None) -> DataFrame:
+        """Join as ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+        ``sized_like`` is a stored table with the same keys and columns, for a table that is not stored itself.
+        """
+        if fits_broadcast(table if sized_like is None else sized_like):
+            return self._rows.join(F.broadcast(table), self._keys, how)
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
+        copies = self._partitioned(self._with_salts(table).select(*table.columns, every_salt))
+        return self._dealt().join(copies, [*self._keys, "_salt"], how).drop("_salt")
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame:
+        """At most ``MAX_HOT_KEYS`` keys, with the number of salts that each needs."""
+        spark = self._rows.sparkSession
+        sample = (key_sample(self._rows) if self._sample is None else self._sample).select(*self._keys).dropna()
+        # The empty grouping set gives the size of the sample, which sorts first.
+        counts = sample.groupingSets([self._keys, []], *self._keys).count()
+        heaviest = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        share = SALT_SHARE * heaviest[0]["count"] / task_count(spark) if heaviest else 0
+        hot = [(*key, math.ceil(n / share)) for *key, n in heaviest if key[0] is not None and n > share]
+        return local_frame(spark, hot, sample.withColumn("_salts", F.lit(1)).schema)
+
+    def _with_salts(self, frame: DataFrame) -> DataFrame:
+        return frame.join(F.broadcast(self._hot_keys), self._keys, "left").fillna(1, ["_salts"])
+
+    def _partitioned(self, salted: DataFrame) -> DataFrame:
+        return salted.repartition(task_count(salted.sparkSession), *self._keys, "_salt")
+
+    def _dealt(self) -> DataFrame:
+        if self._dealt_rows is None:
+            # Null keys match nothing, so they can go anywhere.
+            null_key = F.greatest(F.lit(False), *map(F.isnull, self._keys))
+            salts = F.when(null_key, task_count(self._rows.sparkSession)).otherwise(F.col("_salts"))
+            columns = self._rows.columns
+            dealt = self._with_salts(self._rows).select(*columns, hash_bucket(columns, salts).alias("_salt"))
+            if self._keep_rows:
+                dealt = self._partitioned(dealt).sortWithinPartitions(*self._keys, "_salt").persist()
+            self._dealt_rows = dealt
+        return self._dealt_rows
 
 
 def join_lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", sample: DataFrame | None = None
 ) -> DataFrame:
     """Join rows with possibly hot keys to a table that has one row per key; see :class:`Lookup`."""
-    return Lookup.choose(rows, table, on, sample).join(rows, table, how)
+    return Lookup(rows, on, sample).join(table, how)

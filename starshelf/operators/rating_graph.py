@@ -7,7 +7,7 @@ from starshelf.operators import ratings
 from starshelf.operators.partitioning import Lookup, join_lookup
 from starshelf.scratch import materialize
 
-SWEEPS_PER_CHECKPOINT = 2
+SWEEPS_PER_CHECKPOINT = 3
 
 
 def fit_biases(rows: DataFrame, sweeps: int, damping: float) -> DataFrame:
@@ -15,7 +15,7 @@ def fit_biases(rows: DataFrame, sweeps: int, damping: float) -> DataFrame:
 
     A bias is the sum of what is left unexplained, over the number of ratings plus ``damping``.
     """
-    tallied = materialize(ratings.tally(rows))
+    tallied = ratings.stored_tally(rows)
     mean = tallied.agg(F.sum(F.col("n") * F.col("rating").cast("double")) / F.sum("n")).first()[0]
     global_mean = F.lit(mean).cast("double")
 
@@ -23,16 +23,16 @@ def fit_biases(rows: DataFrame, sweeps: int, damping: float) -> DataFrame:
         unexplained = F.sum(F.col("n") * (F.col("rating") - global_mean - F.col("bias")))
         return against.groupBy(key).agg(F.sum("n").alias("n_ratings"), (unexplained / (F.sum("n") + damping)).alias("bias"))
 
-    items = materialize(biases(tallied.withColumn("bias", F.lit(0.0)), "item_id"))
-    by_item = Lookup.choose(tallied, items, "item_id")
-    users = materialize(biases(by_item.join(tallied, items), "user_no"))
-    by_user = Lookup.choose(tallied, users, "user_no")
-    for sweeps_left in reversed(range(sweeps - 1)):
-        items = biases(by_user.join(tallied, users), "item_id")
-        if sweeps_left % SWEEPS_PER_CHECKPOINT == 0:
-            items = materialize(items)
-        users = biases(by_item.join(tallied, items), "user_no")
-    return ratings.by_side(users, items, "n_ratings", "bias").withColumn("global_mean", global_mean)
+    with Lookup(tallied, "item_id") as by_item, Lookup(tallied, "user_no") as by_user:
+        items = first_items = materialize(biases(tallied.withColumn("bias", F.lit(0.0)), "item_id"))
+        users = first_users = materialize(biases(by_item.join(items), "user_no"))
+        for sweeps_left in reversed(range(sweeps - 1)):
+            items = biases(by_user.join(users, sized_like=first_users), "item_id")
+            if sweeps_left % SWEEPS_PER_CHECKPOINT == 0:
+                items = materialize(items)
+            users = biases(by_item.join(items, sized_like=first_items), "user_no")
+        fitted = materialize(ratings.by_side(users, items, "n_ratings", "bias"))
+    return fitted.withColumn("global_mean", global_mean)
 
 
 def dense_core(rows: DataFrame, min_degree: int) -> DataFrame:

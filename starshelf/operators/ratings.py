@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starshelf.functions.numeric import count_sum
 from starshelf.functions.stars import STAR_LEVELS, TOP_RATING
 from starshelf.operators.partitioning import join_lookup, key_sample
+from starshelf.scratch import materialize
 
 PAIR = ["user_no", "item_id"]
 TRIPLE = [*PAIR, "rating"]
@@ -38,6 +39,11 @@ def tally(ratings: DataFrame) -> DataFrame:
     return complete(ratings).groupBy(*TRIPLE).agg(F.count("*").alias("n"))
 
 
+def stored_tally(ratings: DataFrame) -> DataFrame:
+    """A :func:`tally` for many passes. In key order, a user's sums combine within a task and a hot user spans several."""
+    return materialize(tally(ratings).repartitionByRange(*PAIR).sortWithinPartitions(*PAIR))
+
+
 def at_or_after(time_column: str, moment: str) -> Column:
     """Whether a row's UTC time is known and not before ``moment``, whatever the session's time zone."""
     return F.isnotnull(time_column) & (F.col(time_column) >= F.lit(moment).cast("timestamp_ntz"))

@@ -28,6 +28,7 @@ def item_lists(
     users: DataFrame | None = None,
     seen: DataFrame | None = None,
     decimals: int | None = None,
+    shortcut: vector_search.Shortcut | None = None,
 ) -> DataFrame:
     """The best books of the model's users, or of the given user vectors: ``user_no, item_ids, scores``.
 
@@ -36,14 +37,7 @@ def item_lists(
     queries = keyed(model.users if users is None else users, "user_no", "query")
     exclude = None if seen is None else ratings.distinct_pairs(seen).toDF("query", "candidate")
     candidates = keyed(model.items, "item_id", "candidate")
-    lists = vector_search.search(queries, candidates, model.settings.rank, length, exclude, decimals)
-    return lists.toDF("user_no", "item_ids", "scores")
-
-
-def approximate_item_lists(model: FactorModel, length: int, n_probes: int) -> DataFrame:
-    """Like :func:`item_lists`, but each user looks only at their ``n_probes`` most promising clusters of books."""
-    queries, candidates = keyed(model.users, "user_no", "query"), keyed(model.items, "item_id", "candidate")
-    lists = vector_search.search_approximately(queries, candidates, model.settings.rank, length, n_probes)
+    lists = vector_search.search(queries, candidates, model.settings.rank, length, exclude, decimals, shortcut)
     return lists.toDF("user_no", "item_ids", "scores")
 
 

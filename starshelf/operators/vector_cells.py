@@ -22,6 +22,8 @@ from starshelf.scratch import materialize
 from starshelf.session import local_frame
 
 MAX_CELLS = 8192
+# An average cell can fill at least this many lists, so that one cell yields a useful floor.
+LISTS_PER_CELL = 4
 TRAINING_POINTS_PER_CELL = 24
 TRAINING_PASSES = 8
 CANDIDATES_PER_SLICE = 100_000
@@ -65,9 +67,10 @@ class CellIndex:
     sizes: np.ndarray
 
     @classmethod
-    def build(cls, candidates: DataFrame, n_candidates: int, width: int) -> "CellIndex":
-        """Index a non-empty table of ``candidate, features``."""
-        centres = _train_centres(candidates, min(MAX_CELLS, math.isqrt(n_candidates)), width)
+    def build(cls, candidates: DataFrame, n_candidates: int, width: int, k: int) -> "CellIndex":
+        """Index a non-empty table of ``candidate, features`` for lists of length ``k``."""
+        n_cells = min(MAX_CELLS, math.isqrt(n_candidates), math.ceil(n_candidates / (LISTS_PER_CELL * k)))
+        centres = _train_centres(candidates, n_cells, width)
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -83,42 +86,37 @@ class CellIndex:
             radii[cell], sizes[cell] = radius, size
         return cls(members.drop("distance"), centres, radii, sizes)
 
-    def search_nearby(
-        self, queries: DataFrame, k: int, n_probes: int, exclude: DataFrame | None = None, decimals: int | None = None
+    def search(
+        self, queries: DataFrame, k: int, exclude: DataFrame | None, decimals: int | None, n_probes: int | None
     ) -> DataFrame:
-        """Search each query's ``n_probes`` most promising cells, and further ones until they hold ``k`` members."""
-        centres, radii, sizes = self.centres, self.radii, self.sizes
-
-        def promising(points: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
-            promise = points @ centres.T + OPTIMISM * np.linalg.norm(points, axis=1, keepdims=True) * radii
-            order = np.argsort(-promise, axis=1, kind="stable")
-            members_before = sizes[order].cumsum(axis=1) - sizes[order]
-            probed = np.empty(order.shape, bool)
-            np.put_along_axis(probed, order, (np.arange(len(sizes)) < n_probes) | (members_before < k), axis=1)
-            return probed
-
-        return self._search(self._probes(queries, promising), k, exclude, decimals)
-
-    def search_exactly(
-        self, queries: DataFrame, k: int, exclude: DataFrame | None = None, decimals: int | None = None
-    ) -> DataFrame:
-        """Search all cells that can matter.
+        """Search all cells that can matter or, to save work, only the ``n_probes`` most promising of them.
 
         A look into the most promising cell gives each query a floor that its ``k``-th score must
         reach. No member of a cell scores more than ``query . centre + |query| * radius``, so cells
         whose bound lies under the floor are skipped without loss.
         """
-        centres, radii = self.centres, self.radii
+        centres, radii, sizes = self.centres, self.radii, self.sizes
+
+        def reach(points: np.ndarray, share_of_radius: float) -> np.ndarray:
+            return points @ centres.T + share_of_radius * np.linalg.norm(points, axis=1, keepdims=True) * radii
+
+        def promising(points: np.ndarray, n_cells: int) -> np.ndarray:
+            """The best cells, and further ones until they hold ``k`` members."""
+            order = np.argsort(-reach(points, OPTIMISM), axis=1, kind="stable")
+            members_before = sizes[order].cumsum(axis=1) - sizes[order]
+            probed = np.empty(order.shape, bool)
+            np.put_along_axis(probed, order, (np.arange(len(sizes)) < n_cells) | (members_before < k), axis=1)
+            return probed
 
-        def reachable(points: np.ndarray, slab: pa.RecordBatch) -> np.ndarray:
-            bounds = points @ centres.T + np.linalg.norm(points, axis=1, keepdims=True) * radii
-            return bounds >= slab["floor"].to_numpy()[:, None]
+        def worth_a_visit(points: np.ndarray, slab: pa.RecordBatch) -> np.ndarray:
+            reachable = reach(points, 1.0) >= slab["floor"].to_numpy()[:, None]
+            return reachable & promising(points, n_probes) if n_probes else reachable
 
+        first_look = self._search(self._probes(queries, lambda points, _: promising(points, 1)), k, exclude, decimals)
         kth_score = F.get("scores", k - 1)
-        floor = F.coalesce(kth_score - BOUND_SLACK * (1 + F.abs(kth_score)), F.lit(-math.inf))
-        first_look = self.search_nearby(queries, k, 1, exclude, decimals)
-        floored = queries.join(first_look, "query").select("query", "features", floor.alias("floor"))
-        return self._search(self._probes(floored, reachable), k, exclude, decimals)
+        floor = F.coalesce(F.max(kth_score - BOUND_SLACK * (1 + F.abs(kth_score))), F.lit(-math.inf))
+        floored = queries.join(first_look.groupBy("query").agg(floor.alias("floor")), "query")
+        return _merge(self._search(self._probes(floored, worth_a_visit), k, exclude, decimals), k)
 
     def _probes(self, queries: DataFrame, choose: Callable[[np.ndarray, pa.RecordBatch], np.ndarray]) -> DataFrame:
         """One row per query and cell that ``choose`` marks in its matrix of queries by cells."""
@@ -153,6 +151,7 @@ class CellIndex:
         return placed(probes, "query", "lane", "slice"), placed(self.members, "candidate", "slice", "lane")
 
     def _search(self, probes: DataFrame, k: int, exclude: DataFrame | None, decimals: int | None) -> DataFrame:
+        """One list per probe and slice of its cell."""
         width = self.centres.shape[1]
         visitors, residents = self._tiles(probes)
         if exclude is not None:
@@ -167,7 +166,7 @@ class CellIndex:
 
         n_tasks = task_count(probes.sparkSession)
         visitors, residents = (side.repartition(n_tasks, *TILE).groupBy(*TILE) for side in (visitors, residents))
-        return _merge(visitors.cogroup(residents).applyInArrow(search_tile, list_schema(probes, self.members)), k)
+        return visitors.cogroup(residents).applyInArrow(search_tile, list_schema(probes, self.members))
 
 
 def _merge(partial_lists: DataFrame, k: int) -> DataFrame:

@@ -6,13 +6,14 @@ and then by key.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.functions.numeric import TIE_DECIMALS, count_sum, dot
-from starshelf.operators.partitioning import partition_by
+from starshelf.operators.partitioning import partition_by, spread
 from starshelf.operators.ranking import top_per_group
 from starshelf.operators.vector_cells import CellIndex, list_schema
 from starshelf.operators.vector_kernels import CandidateBlock
@@ -23,6 +24,17 @@ BROADCAST_SETTING = "spark.starshelf.vectorBroadcastBytes"
 BROADCAST_BYTES = 32 << 20
 
 
+@dataclass(frozen=True)
+class Shortcut:
+    """Leave to search only each query's ``n_probes`` most promising cells. Listed scores stay exact.
+
+    Up to ``exact_up_to`` candidates it is not taken, because scoring them all is faster than indexing them.
+    """
+
+    n_probes: int = 16
+    exact_up_to: int = 20_000
+
+
 def keyed(vectors: DataFrame, key: str, role: str) -> DataFrame:
     """Vectors in the role of ``query`` or ``candidate``."""
     return vectors.select(F.col(key).alias(role), "features")
@@ -39,17 +51,17 @@ def _search_broadcast(
         lists = barred.groupBy("query").agg(F.collect_list("candidate").alias("excluded"))
         tasks = tasks.join(lists.hint("merge"), "query", "left")
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searchable = CandidateBlock(block.value, width)
         for batch in batches:
             yield from searchable.search(batch, k, decimals)
 
-    return tasks.mapInArrow(search, list_schema(queries, candidates))
+    return tasks.mapInArrow(search_batches, list_schema(queries, candidates))
 
 
 def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
     """Of candidates with equal vectors only the first ``k`` keys can ever be listed."""
-    return materialize(top_per_group(candidates, ["features"], ["candidate"], k).drop("rank"))
+    return materialize(top_per_group(spread(candidates, "candidate"), ["features"], ["candidate"], k).drop("rank"))
 
 
 def search(
@@ -59,44 +71,30 @@ def search(
     k: int,
     exclude: DataFrame | None = None,
     decimals: int | None = None,
+    shortcut: Shortcut | None = None,
 ) -> DataFrame:
-    """Each query's exact ``k`` best candidates, apart from the distinct ``query, candidate`` pairs in ``exclude``.
+    """Each query's ``k`` best candidates, apart from the distinct ``query, candidate`` pairs in ``exclude``.
 
     The candidates are measured first. A small set is broadcast and scored by matrix products; a
-    large one is searched through a :class:`CellIndex`. Both ways give the same lists.
+    large one is searched through a :class:`CellIndex`. Both ways give the same exact lists, unless
+    a ``shortcut`` is allowed.
     """
     key_bytes = count_sum(F.octet_length(F.col("candidate").cast("string")))
     n_candidates, n_bytes = candidates.agg(F.count("*"), key_bytes + F.count("*") * 8 * width).first()
-    if n_bytes <= int(queries.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
+    n_probes = shortcut.n_probes if shortcut and n_candidates > shortcut.exact_up_to else None
+    if not n_probes and n_bytes <= int(queries.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
         return _search_broadcast(queries, candidates, width, k, exclude, decimals)
     if exclude is None:
         candidates = _without_surplus_copies(candidates, k)
-    return CellIndex.build(candidates, n_candidates, width).search_exactly(materialize(queries), k, exclude, decimals)
+    return CellIndex.build(candidates, n_candidates, width, k).search(queries, k, exclude, decimals, n_probes)
 
 
-def search_approximately(
-    queries: DataFrame, candidates: DataFrame, width: int, k: int, n_probes: int, decimals: int | None = None
-) -> DataFrame:
-    """Each query's ``k`` best candidates within its ``n_probes`` most promising cells. Scores are exact."""
-    candidates = _without_surplus_copies(candidates, k)
-    n_candidates = candidates.count()
-    if n_candidates == 0:
-        return search(queries, candidates, width, k)
-    return CellIndex.build(candidates, n_candidates, width).search_nearby(queries, k, n_probes, decimals=decimals)
-
-
-def nearest_by_cosine(vectors: DataFrame, key: str, width: int, k: int, n_probes: int | None = None) -> DataFrame:
-    """Each vector's ``k`` nearest others in the same table: exact, or approximate if ``n_probes`` is given.
-
-    All-zero vectors have no direction and take no part.
-    """
+def nearest_by_cosine(vectors: DataFrame, key: str, width: int, k: int, shortcut: Shortcut | None = None) -> DataFrame:
+    """Each vector's ``k`` nearest others in the same table. All-zero vectors have no direction and take no part."""
     lengths = vectors.withColumn("length", F.sqrt(dot("features", "features", width))).where(F.col("length") > 0)
-    units = lengths.select(key, F.transform("features", lambda x: x / F.col("length")).alias("features"))
-    sides = keyed(units, key, "query"), keyed(units, key, "candidate")
-    if n_probes is None:
-        lists = search(*sides, width, k + 1, decimals=TIE_DECIMALS)
-    else:
-        lists = search_approximately(*sides, width, k + 1, n_probes, decimals=TIE_DECIMALS)
+    units = lengths.select(key, F.array(*(F.col("features")[i] / F.col("length") for i in range(width))).alias("features"))
+    queries, candidates = keyed(units, key, "query"), keyed(units, key, "candidate")
+    lists = search(queries, candidates, width, k + 1, decimals=TIE_DECIMALS, shortcut=shortcut)
     others = F.filter(F.arrays_zip("matches", "scores"), lambda entry: entry["matches"] != F.col("query"))
     return lists.withColumn("others", F.slice(others, 1, k)).select("query", "others.matches", "others.scores")
 

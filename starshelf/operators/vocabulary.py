@@ -1,6 +1,6 @@
 """Ranking, capping and indexing vocabularies, and matching comments against them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.functions import text
@@ -57,17 +57,14 @@ def missing_terms(keyword_rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def sparse_vectors(comments: DataFrame, weights: keywords.TermWeights, vocabulary: DataFrame) -> DataFrame:
     """Every comment as sorted feature positions: of its keywords, and of all its terms with their counts."""
-    weighted = keywords.weighted_terms(comments.select("doc_id", "body"), weights)
-    indexed = join_lookup(weighted, vocabulary.select("term", "term_id"), "term", "left")
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(*keywords.keyword_order()))
+    ranked = keywords.ranked_terms(comments.select("doc_id", "body"), weights)
+    indexed = join_lookup(ranked, vocabulary.select("term", "term_id"), "term", "left")
+    # Every comment keeps its first term, known or not, so that it doesn't vanish.
+    known = indexed.where(F.isnotnull("term_id") | (F.col("rank") == 1))
     is_keyword = F.col("rank") <= keywords.KEYWORDS_PER_COMMENT
-    vectors = (
-        indexed.withColumn("rank", rank)
-        .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_list(F.when(is_keyword, F.col("term_id")))).alias("keyword_ids"),
-            F.sort_array(F.collect_list(F.when(F.isnotnull("term_id"), F.struct("term_id", "n")))).alias("entries"),
-        )
+    vectors = known.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.when(is_keyword, F.col("term_id")))).alias("keyword_ids"),
+        F.sort_array(F.collect_list(F.when(F.isnotnull("term_id"), F.struct("term_id", "n")))).alias("entries"),
     )
     return vectors.select(
         "doc_id",

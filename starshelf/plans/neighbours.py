@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starshelf.operators import catalog_reports, keywords, ratings, set_similarity, taste_segments, vector_search
+from starshelf.operators.vector_search import Shortcut
 from starshelf.sources.inputs import Inputs
 from starshelf.sources.outputs import Outputs
 
@@ -17,11 +18,11 @@ def similar_items(spark: SparkSession, data_dir: str, model_dir: str | None = No
 
 
 def approx_similar_users(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = N_NEIGHBOURS, n_probes: int = 10
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = N_NEIGHBOURS, shortcut: Shortcut = Shortcut()
 ) -> DataFrame:
     """Find for every user readers of nearly the most similar taste, comparing only within nearby clusters."""
     users, settings = Inputs(spark, data_dir).user_vectors(model_dir)
-    lists = vector_search.nearest_by_cosine(users, "user_no", settings.rank, k, n_probes)
+    lists = vector_search.nearest_by_cosine(users, "user_no", settings.rank, k, shortcut)
     return vector_search.ranked_rows(lists, "user_no", "other_no", "cosine")
 
 

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.functions.numeric import TIE_DECIMALS
-from starshelf.operators import als, catalog_reports, least_squares, ratings, top_lists
+from starshelf.operators import als, catalog_reports, ratings, top_lists
 from starshelf.operators.factor_model import Settings
+from starshelf.operators.least_squares import SideFitter
 from starshelf.operators.partitioning import join_lookup
 from starshelf.operators.ratings import SPLIT_TIME
 from starshelf.operators.top_lists import LIST_LENGTH
+from starshelf.operators.vector_search import Shortcut
 from starshelf.scratch import materialize
 from starshelf.sources.growing_tables import ReplacingTable
 from starshelf.sources.inputs import Inputs
@@ -116,18 +118,19 @@ def refresh_top_items(
     scorable = join_lookup(ratings.distinct_pairs(delivered), model.items.select("item_id"), "item_id", "left_semi")
     active_users = materialize(scorable.select("user_no").distinct())
     history = ratings.tally(inputs.table("book_ratings").select(*ratings.TRIPLE).unionByName(delivered))
-    vectors = least_squares.fit_users(join_lookup(history, active_users, "user_no", "left_semi"), model.items, model.settings)
+    theirs = join_lookup(history, active_users, "user_no", "left_semi")
+    vectors = SideFitter(theirs, model.settings).fit_users(model.items)
     lists = top_lists.item_lists(model, length, users=vectors, decimals=TIE_DECIMALS)
     published.add(lists.withColumn("refreshed", F.lit(True)))
     return published.read()
 
 
 def approx_top_items(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, length: int = SHORT_LIST, n_probes: int = 12
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, length: int = SHORT_LIST, shortcut: Shortcut = Shortcut()
 ) -> DataFrame:
-    """Find nearly the best books for every user while scoring only the most promising clusters of the catalog."""
+    """Find nearly the best books for every user by scoring only the most promising clusters of a large catalog."""
     model = Inputs(spark, data_dir).factor_model(model_dir)
-    return top_lists.item_rows(top_lists.approximate_item_lists(model, length, n_probes))
+    return top_lists.item_rows(top_lists.item_lists(model, length, shortcut=shortcut))
 
 
 def implicit_top_items(

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from starshelf.operators import als, least_squares, ratings
 from starshelf.operators.factor_model import FactorModel, Settings
 from starshelf.operators.ranking import number_rows
+from starshelf.scratch import materialize
 from starshelf.sources import models
 from starshelf.sources.inputs import Inputs
 from starshelf.sources.outputs import Outputs
 
 
-def saved(model: FactorModel, outputs: Outputs, **notes) -> FactorModel:
+def _saved(model: FactorModel, outputs: Outputs) -> FactorModel:
     """Save a model as the next version under ``model`` and return it as loaded back."""
-    models.save_factor_model(model, outputs.folder("model"), **notes)
+    models.save_factor_model(model, outputs.folder("model"))
     return models.load_factor_model(outputs.folder("model"))
 
 
@@ -29,7 +30,7 @@ def train_and_save_model(
     """Fit the rating model on rating lines, save it with its keys and settings, and list it as loaded back."""
     outputs = Outputs(spark, output_dir)
     lines = outputs.quarantine("rating_lines", Inputs(spark, data_dir).rating_lines(), strict)
-    model = saved(als.fit(lines, settings), outputs)
+    model = _saved(als.fit(materialize(lines.select(*ratings.TRIPLE)), settings), outputs)
     return ratings.by_side(model.users, model.items, "n_ratings", "features")
 
 
@@ -41,7 +42,7 @@ def load_als_model(spark: SparkSession, data_dir: str, model_dir: str | None = N
 
 def save_als_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import the two factor tables as a versioned model, and list it as loaded back."""
-    model = saved(Inputs(spark, data_dir).factor_model(), Outputs(spark, output_dir))
+    model = _saved(Inputs(spark, data_dir).factor_model(), Outputs(spark, output_dir))
     return ratings.by_side(model.users, model.items, "features")
 
 
@@ -65,18 +66,20 @@ def als_warm_start(
     goes on after the last stored sweep.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    items, settings = inputs.item_vectors(model_dir)
+    saved_items, settings = inputs.item_vectors(model_dir)
+    tallied = ratings.stored_tally(inputs.table("book_ratings"))
     progress = outputs.folder("warm_start_sweeps")
     finished = progress.latest()
     errors = finished.notes["training_mse"] if finished else []
-    if len(errors) < sweeps:
-        tallied = least_squares.store_for_sweeps(ratings.tally(inputs.table("book_ratings")))
-        for _ in range(len(errors), sweeps):
-            users, items = least_squares.sweep(tallied, finished.table("items") if finished else items, settings)
+    with least_squares.SideFitter(tallied, settings) as fitter:
+        while len(errors) < sweeps:
+            users = fitter.fit_users(finished.table("items") if finished else saved_items)
+            items = fitter.fit_items(users)
             errors = [*errors, least_squares.training_error(items)]
             finished = progress.publish({"users": users, "items": items}, training_mse=errors)
     outputs.report("als_warm_start", training_mse=errors)
 
     users, items = (finished.table(side).drop("squared_error") for side in ("users", "items"))
-    model = saved(FactorModel(number_rows(users, ["user_no"], "user_id"), items, settings), outputs)
+    unrated = saved_items.join(items, "item_id", "left_anti").select("item_id", F.lit(0).alias("n_ratings"), "features")
+    model = _saved(FactorModel(number_rows(users, ["user_no"], "user_id"), items.unionByName(unrated), settings), outputs)
     return ratings.by_side(model.users, model.items, "n_ratings", "features")

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starshelf import files
 
 _transient_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,12 +31,24 @@ def shared_folder(spark: SparkSession) -> str:
     return (folder or context.getCheckpointDir()).rstrip("/")
 
 
-def _new_path(spark: SparkSession) -> str:
+def _scratch_folder(spark: SparkSession) -> str:
+    """This application's own folder on the shared storage."""
     parent = shared_folder(spark)
     made = _transient_folders.setdefault(spark.sparkContext, {})
     if parent not in made:
         made[parent] = files.create_transient_folder(spark, parent, "starshelf-scratch")
-    return f"{made[parent]}/{uuid.uuid4().hex}"
+    return made[parent]
+
+
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Discard at the end of the block what this thread materializes in it, so that endless jobs pile up nothing."""
+    with files.temporary_folder(spark, _scratch_folder(spark)) as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -42,6 +58,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     later joins see its true size.
     """
     spark = frame.sparkSession
-    path = _new_path(spark)
+    path = f"{_short_lived_folder.get() or _scratch_folder(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -88,7 +88,12 @@ class ReplacingTable(MergingTable):
         super().__init__(folder, stamped, key, [F.max_by(name, "instalment").alias(name) for name in values])
 
     def read(self) -> DataFrame:
-        return super().read().drop("instalment")
+        parts, _ = self._state()
+        oldest, changes = self._read(parts[:1]), self._read(parts[1:])
+        # The oldest part is usually by far the largest. It only passes a filter, which spares it the shuffle.
+        replaced = [oldest[name].eqNullSafe(changes[name]) for name in self._key]
+        kept = oldest.join(changes.select(*self._key), replaced, "left_anti")
+        return kept.union(self._merged(changes) if len(parts) > 2 else changes).drop("instalment")
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         parts, _ = self._state()

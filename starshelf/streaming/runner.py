@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from starshelf import files
+from starshelf.scratch import materialize, short_lived_results
 from starshelf.sources import line_formats, schemas
 from starshelf.sources.growing_tables import ROWS, AppendTable
 from starshelf.sources.inputs import Inputs
@@ -16,12 +17,14 @@ from starshelf.sources.versions import VersionedFolder
 # A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
+MIN_ROWS_PER_TASK = 20_000
 # State has no watermark to expire it, so it belongs on disk. A session's own choice takes precedence.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -56,18 +59,11 @@ class StreamJob:
     def run(self, stream: DataFrame, store: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
         """Pass every batch and its id to ``store``.
 
-        After a stop Spark repeats the last batch under the same id, which the stored tables recognise.
+        After a stop Spark repeats the last batch under the same id, which the stored tables
+        recognise. The batch is computed in full even then, or Spark would not commit its own state.
         """
-
-        def store_batch(batch: DataFrame, batch_id: int) -> None:
-            # Spark commits its own state only when the batch is read in full, even if the tables skip it.
-            batch.persist().count()
-            try:
-                store(batch, batch_id)
-            finally:
-                batch.unpersist()
-
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_batch)
+        writer = stream.writeStream.outputMode(output_mode)
+        writer = writer.foreachBatch(lambda batch, batch_id: _store_batch(batch, batch_id, store))
         if not self._follow:
             writer = writer.trigger(availableNow=True)
         with _state_on_disk(self._spark):
@@ -82,10 +78,17 @@ class StreamJob:
         backlog = self.folder(f"backlog/{table}")
         if backlog.latest() is None:
             rows = self.inputs.table(table)
-            backlog.publish({ROWS: rows}, rows_per_file=math.ceil(rows.count() / BACKLOG_BATCHES))
+            per_batch = math.ceil(rows.count() / BACKLOG_BATCHES)
+            per_core = math.ceil(per_batch / self._spark.sparkContext.defaultParallelism)
+            backlog.publish({ROWS: rows}, rows_per_file=min(per_batch, max(MIN_ROWS_PER_TASK, per_core)))
         return f"{backlog.current().path}/{ROWS}.parquet"
 
 
+def _store_batch(batch: DataFrame, batch_id: int, store: Callable[[DataFrame, int], None]) -> None:
+    with short_lived_results(batch.sparkSession):
+        store(materialize(batch), batch_id)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the settings when it starts, so they need to hold only for that moment."""

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from starshelf.operators.vector_search import Shortcut
 from starshelf.plans import line_files_sql, neighbours, rating_tables_sql, suggestions
 from starshelf.sources.outputs import Outputs
 from tests import brute_force
@@ -101,18 +102,25 @@ def hits_per_list(lists, queries, candidates, allow_self):
         yield (listed >= np.sort(scores)[-10] - 1e-9).sum()
 
 
-@pytest.mark.parametrize("data", ["medium_dir", "dirty_dir"])
-def test_approximate_lists_find_nearly_all_of_the_best_books(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    hits = list(hits_per_list(ranked_lists(suggestions.approx_top_items(spark, data_dir)), *saved_vectors(data_dir), True))
+@pytest.fixture(params=[("medium_dir", 0), ("dirty_dir", 0), ("dirty_dir", Shortcut.exact_up_to)], ids=str)
+def approximation(request):
+    data, exact_up_to = request.param
+    return request.getfixturevalue(data), Shortcut(exact_up_to=exact_up_to)
+
+
+def test_approximate_lists_find_nearly_all_of_the_best_books(spark, approximation):
+    data_dir, shortcut = approximation
+    lists = ranked_lists(suggestions.approx_top_items(spark, data_dir, shortcut=shortcut))
+    hits = list(hits_per_list(lists, *saved_vectors(data_dir), allow_self=True))
     assert np.mean(hits) >= 9.5 and min(hits) >= 1
 
 
-@pytest.mark.parametrize("data", ["medium_dir", "dirty_dir"])
-def test_approximate_neighbours_find_nearly_all_of_the_nearest_users(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    units = {user: features / np.linalg.norm(features) for user, features in saved_vectors(data_dir)[0].items() if any(features)}
-    assert np.mean(list(hits_per_list(ranked_lists(neighbours.approx_similar_users(spark, data_dir)), units, units, False))) >= 9
+def test_approximate_neighbours_find_nearly_all_of_the_nearest_users(spark, approximation):
+    data_dir, shortcut = approximation
+    users, _ = saved_vectors(data_dir)
+    units = {user: features / np.linalg.norm(features) for user, features in users.items() if any(features)}
+    lists = ranked_lists(neighbours.approx_similar_users(spark, data_dir, shortcut=shortcut))
+    assert np.mean(list(hits_per_list(lists, units, units, allow_self=False))) >= 9
 
 
 def test_taste_segments_are_compact_and_stable(spark, medium_dir, output_dir):
