@@ -31,6 +31,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def extent(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of files and bytes under a path, and the time of its own last change."""
+    system, location = _locate(spark, path)
+    summary = system.getContentSummary(location)
+    return [summary.getFileCount(), summary.getLength(), system.getFileStatus(location).getModificationTime()]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

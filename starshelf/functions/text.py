@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 _COMMON_HAN = r"\x{4E00}-\x{9FA5}"
 HAN = rf"[{_COMMON_HAN}\p{{IsHan}}]"
 OTHER_LETTER = rf"[[^{_COMMON_HAN}]&&[\p{{L}}\p{{N}}]&&[^\p{{IsHan}}]]"
+# No text yields this term. Added once to every text, it lets the pass that counts terms count the texts too.
+EVERY_TEXT = ""
 
 
 def _find_all(text: Column, pattern: str, group: int = 0) -> Column:
@@ -41,3 +43,7 @@ def han_windows(body: Column, width: int) -> Column:
 
 def is_han(text: Column) -> Column:
     return text.rlike(rf"\A{HAN}+\z")
+
+
+def starts_with_han(text: Column) -> Column:
+    return text.rlike(rf"\A{HAN}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starshelf.operators import ratings, user_dictionary
 from starshelf.operators.factor_model import FactorModel, Settings
 from starshelf.operators.least_squares import SideFitter
-from starshelf.operators.partitioning import join_lookup, key_sample
+from starshelf.operators.lookups import join_lookup, key_sample
 from starshelf.operators.ranking import number_rows
 from starshelf.scratch import materialize
 from starshelf.session import run_side_by_side
@@ -48,18 +48,20 @@ class Trainer:
     def fit(self, settings: Settings = Settings()) -> FactorModel:
         """Fit a model. Both of its tables also have each key's ``n_ratings``."""
         users, items = self._solve(settings)
-        return FactorModel(
-            materialize(users.select(F.col("id").alias("user_id"), "user_no", "n_ratings", "features")),
-            materialize(items.select("item_id", "n_ratings", "features")),
-            settings,
+        sides = (
+            users.select(F.col("id").alias("user_id"), "user_no", "n_ratings", "features"),
+            items.select("item_id", "n_ratings", "features"),
         )
+        return FactorModel(*run_side_by_side(users.sparkSession, materialize, sides), settings)
 
     def _encoded(self, rows: DataFrame, n_blocks: int) -> DataFrame:
         """The ratings under 32-bit ids. Their fixed order fixes the order in which the solver adds numbers."""
         encoded, sample = rows.select(*ratings.TRIPLE), key_sample(rows)
         encoded = join_lookup(encoded, self.users.selectExpr("user_no", "int(id) AS user"), "user_no", sample=sample)
         encoded = join_lookup(encoded, self.items.selectExpr("item_id", "int(id) AS item"), "item_id", sample=sample)
-        blocks = encoded.select("user", "item", "rating").repartitionById(n_blocks, F.col("user"))
+        # A partition is one diagonal of the grid of blocks, so it has an equal share of every hot key.
+        diagonal = F.col("user") % n_blocks + F.col("item") % n_blocks
+        blocks = encoded.select("user", "item", "rating").repartitionById(n_blocks, diagonal)
         return materialize(blocks.sortWithinPartitions(*blocks.columns))
 
     def _solve_in_blocks(self, encoded: DataFrame, n_blocks: int, settings: Settings) -> tuple[DataFrame, DataFrame]:
@@ -95,10 +97,11 @@ def fit(rows: DataFrame, settings: Settings = Settings()) -> FactorModel:
 
 def fold_in(rows: DataFrame, model: FactorModel) -> tuple[DataFrame, DataFrame]:
     """Vectors for the users and for the books that a model lacks, from their ratings with partners it has."""
-    marked = ratings.tally(rows)
+    marked = ratings.complete(rows).select(*ratings.TRIPLE)
     for key, saved in (("user_no", model.users), ("item_id", model.items)):
         marked = join_lookup(marked, saved.select(key, F.lit(True).alias(f"has_{key}")), key, "left", key_sample(rows))
-    half_known = materialize(marked.where(F.isnull("has_user_no") != F.isnull("has_item_id")))
+    marks = ["has_user_no", "has_item_id"]
+    half_known = ratings.stored_tally(marked.where(F.isnull(marks[0]) != F.isnull(marks[1])), *marks)
     by_strangers, of_new_books = half_known.where("has_item_id"), half_known.where("has_user_no")
     return (
         SideFitter(by_strangers, model.settings).fit_users(model.items),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.stars import STAR_LEVELS
 from starshelf.operators import ratings
-from starshelf.operators.partitioning import join_lookup
+from starshelf.operators.lookups import join_lookup
 from starshelf.operators.ranking import in_rank_order, top_per_group
 
 # 2 ** 13 registers give a standard error of about 1.2%.

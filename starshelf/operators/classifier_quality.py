@@ -1,6 +1,8 @@
 """Preparing fair training sets for the comment classifiers and measuring how good they are."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,24 +10,35 @@ from pyspark.sql import functions as F
 from starshelf.functions.numeric import count_sum
 from starshelf.functions.stars import STAR_LEVELS, rating_of_sentiment
 from starshelf.operators import naive_bayes, vocabulary
-from starshelf.operators.partitioning import join_lookup
+from starshelf.operators.lookups import join_lookup
 from starshelf.operators.ranking import number_rows, running_totals
 from starshelf.scratch import materialize
 
+# The histogram of lots tells this many of their leading bits apart.
+LOT_RANGE_BITS = 12
+
 
 def balance_classes(rated: DataFrame, seed: int) -> DataFrame:
     """The whole smaller class and an equally large uniform draw from the other.
 
-    Comments draw lots by a hash of their id, so row order plays no part. Only the lots are sorted,
-    to find the last one that wins; the comments themselves just pass a filter.
+    Comments draw lots by a hash of their id, so row order plays no part. A histogram shows in which
+    range of lots the last winner lies, and only that range is sorted; the comments just pass a filter.
     """
-    sizes = rated.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+    lot = F.xxhash64("doc_id", F.lit(seed))
+    lot_range = F.shiftright(lot, 64 - LOT_RANGE_BITS)
+    per_class = [F.count_if(F.col("label") == label).alias(f"n{label}") for label in (0, 1)]
+    histogram = sorted(rated.groupBy(lot_range.alias("range")).agg(*per_class).collect())
+    sizes = [sum(row[f"n{label}"] for row in histogram) for label in (0, 1)]
     if min(sizes) == 0:
         return rated.limit(0)
-    in_larger = F.col("label") == int(sizes[1] > sizes[0])
-    lot = F.xxhash64("doc_id", F.lit(seed))
-    lots = number_rows(rated.where(in_larger).select(lot.alias("lot"), "doc_id"), ["lot", "doc_id"], "place", start=1)
-    last = lots.where(F.col("place") == min(sizes)).first()
+    larger = int(sizes[1] > sizes[0])
+    drawn_before = list(accumulate((row[f"n{larger}"] for row in histogram), initial=0))
+    border = bisect_left(drawn_before, min(sizes)) - 1
+
+    in_larger = F.col("label") == larger
+    contested = rated.where(in_larger & (lot_range == histogram[border]["range"])).select(lot.alias("lot"), "doc_id")
+    places = number_rows(contested, ["lot", "doc_id"], "place", start=drawn_before[border] + 1)
+    last = places.where(F.col("place") == min(sizes)).first()
     return rated.where(~in_larger | (lot < last["lot"]) | ((lot == last["lot"]) & (F.col("doc_id") <= last["doc_id"])))
 
 
@@ -75,7 +88,8 @@ def cross_validate(documents: DataFrame, vocabulary_terms: DataFrame, n_folds: i
         )
     )
     tp, fp, tn, fn = map(F.col, cells)
-    return confusion.withColumns({"accuracy": (tp + tn) / (tp + fp + tn + fn), "f1": F.try_divide(2 * tp, 2 * tp + fp + fn)})
+    accuracy, f1 = (tp + tn) / (tp + fp + tn + fn), F.try_divide(2 * tp, 2 * tp + fp + fn)
+    return confusion.withColumns({"accuracy": accuracy, "f1": f1})
 
 
 def sweep_vocabulary_caps(training: DataFrame, tests: DataFrame, caps: Sequence[int]) -> DataFrame:

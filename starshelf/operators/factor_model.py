@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starshelf.functions.numeric import dot
-from starshelf.operators.partitioning import join_lookup, key_sample
+from starshelf.operators.lookups import join_lookup, key_sample
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from starshelf.functions import text
 from starshelf.functions.numeric import tie_key
 from starshelf.functions.stars import label_of_stars
-from starshelf.operators.partitioning import join_lookup, key_sample, partition_by, spread
+from starshelf.operators.lookups import join_terms, key_sample
+from starshelf.operators.partitioning import partition_by, partition_count, spread
 from starshelf.operators.ranking import in_rank_order, top_per_group
 from starshelf.scratch import materialize
 
@@ -56,12 +57,14 @@ def term_counts(comments: DataFrame) -> DataFrame:
 
 
 def fit_term_weights(comments: DataFrame) -> TermWeights:
-    """Learn ``idf = ln((comments + 1) / (comments with the term + 1))`` for every term."""
-    n_comments = comments.count()
-    distinct_terms = F.explode(F.array_distinct(text.terms(F.col("body")))).alias("term")
-    present = spread(comments.select("doc_id", "body"), "doc_id").select(distinct_terms)
-    table = present.groupBy("term").agg(F.count("*").alias("df"))
-    return TermWeights(materialize(table.withColumn("idf", F.log((n_comments + 1) / (F.col("df") + 1)))), n_comments)
+    """Learn ``idf = ln((comments + 1) / (comments with the term + 1))`` for every term, in one pass."""
+    distinct_terms = F.array_append(F.array_distinct(text.terms(F.col("body"))), text.EVERY_TEXT)
+    present = spread(comments.select("doc_id", "body"), "doc_id").select(F.explode(distinct_terms).alias("term"))
+    counts = materialize(present.groupBy("term").agg(F.count("*").alias("df")))
+    is_total = F.col("term") == text.EVERY_TEXT
+    n_comments = sum(row["df"] for row in counts.where(is_total).collect())
+    idf = F.log((n_comments + 1) / (F.col("df") + 1))
+    return TermWeights(counts.where(~is_total).withColumn("idf", idf), n_comments)
 
 
 def ranked_terms(comments: DataFrame, weights: TermWeights) -> DataFrame:
@@ -69,8 +72,12 @@ def ranked_terms(comments: DataFrame, weights: TermWeights) -> DataFrame:
 
     A comment without terms keeps one row, with a null term.
     """
-    idf = weights.table.select("term", "idf")
-    counts = join_lookup(_counts(comments), idf, "term", "left", sample=_occurrences(key_sample(comments)))
+    counts = join_terms(
+        _counts(comments),
+        weights.table.selectExpr("term", "idf", "df AS uses"),
+        sample=_occurrences(key_sample(comments)),
+        regroup=lambda rare: rare.repartition(partition_count(comments), "doc_id"),
+    )
     weighted = counts.withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(weights.unseen_idf))).drop("idf")
     by_weight = Window.partitionBy("doc_id").orderBy(tie_key(F.col("weight")).desc(), "term")
     return weighted.withColumn("rank", F.row_number().over(by_weight))
@@ -81,10 +88,13 @@ def keyword_rows(comments: DataFrame, weights: TermWeights, top: int = KEYWORDS_
     return ranked_terms(comments, weights).where(F.col("rank") <= top).dropna(subset="term").drop("n")
 
 
-def keyword_lists(comments: DataFrame, weights: TermWeights, top: int = KEYWORDS_PER_COMMENT) -> DataFrame:
-    """Replace every comment's body by its ``keywords``, best first and possibly none."""
+def keyword_lists(
+    comments: DataFrame, weights: TermWeights, top: int = KEYWORDS_PER_COMMENT, ordered: bool = True
+) -> DataFrame:
+    """Replace every comment's body by its ``keywords``, possibly none. If ``ordered``, the best come first."""
     best = ranked_terms(comments, weights).where(F.col("rank") <= top)
-    return best.groupBy(*_carried(comments)).agg(F.array_compact(in_rank_order("term")).alias("keywords"))
+    listed = F.array_compact(in_rank_order("term")) if ordered else F.collect_list("term")
+    return best.groupBy(*_carried(comments)).agg(listed.alias("keywords"))
 
 
 def rated(comments: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.numeric import dot
 from starshelf.operators.factor_model import Settings
-from starshelf.operators.partitioning import Lookup
+from starshelf.operators.lookups import Lookup
 from starshelf.operators.vector_kernels import from_matrix, to_matrix
 from starshelf.scratch import materialize
 

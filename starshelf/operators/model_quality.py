@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starshelf.functions.numeric import constant_array, count_sum, power_of_ten_floor
 from starshelf.operators import ratings, top_lists
 from starshelf.operators.factor_model import FactorModel, predict
-from starshelf.operators.partitioning import join_lookup, key_sample
+from starshelf.operators.lookups import join_lookup, key_sample
 from starshelf.scratch import materialize
 
 # An approximate percentile is off by at most one part in this many of the rows.

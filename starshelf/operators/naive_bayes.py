@@ -18,8 +18,10 @@ from starshelf.functions import text
 from starshelf.functions.numeric import TIE_DECIMALS
 from starshelf.functions.stars import rating_of_label, rating_of_sentiment
 from starshelf.operators import keywords
-from starshelf.operators.partitioning import join_lookup, key_sample, spread
+from starshelf.operators.lookups import join_lookup, join_terms, key_sample
+from starshelf.operators.partitioning import spread
 from starshelf.scratch import materialize
+from starshelf.session import local_frame
 
 # The counts that every term and every class total start from.
 TERM_SMOOTHING = 1
@@ -48,7 +50,8 @@ def log_odds_of(prior: float) -> float:
 
 def keyword_documents(comments: DataFrame, weights: keywords.TermWeights, *carried: str) -> DataFrame:
     """Comments as documents of their keywords. Unrated ones have a null ``label``."""
-    return keywords.keyword_lists(keywords.labelled(comments, *carried), weights).withColumnRenamed("keywords", "terms")
+    lists = keywords.keyword_lists(keywords.labelled(comments, *carried), weights, ordered=False)
+    return lists.withColumnRenamed("keywords", "terms")
 
 
 def term_documents(comments: DataFrame) -> DataFrame:
@@ -78,7 +81,8 @@ def class_term_counts(documents: DataFrame, vocabulary: DataFrame | None = None)
     per_class = [F.count_if(F.col("label") == label).alias(f"n{label}") for label in (0, 1)]
     if vocabulary is not None:
         terms = vocabulary.select("term")
-        occurrences = join_lookup(occurrences, terms, "term", "left_semi").unionByName(terms, allowMissingColumns=True)
+        known = join_lookup(occurrences, terms, "term", "left_semi")
+        occurrences = known.unionByName(terms, allowMissingColumns=True)
     return occurrences.dropna(subset="term").groupBy("term").agg(*per_class)
 
 
@@ -92,23 +96,29 @@ def with_log_probabilities(counts: DataFrame, total0: Column, total1: Column) ->
     )
 
 
-def _class_totals(counts: DataFrame) -> list[float]:
-    totals = counts.agg(*(F.sum(F.col(count).cast("double")) for count in ("n0", "n1"))).first()
-    return [total or 0.0 for total in totals]
+def _class_totals(where: Column) -> list[Column]:
+    return [F.zeroifnull(F.sum(F.when(where, F.col(count).cast("double")))) for count in ("n0", "n1")]
 
 
 def fit(documents: DataFrame, vocabulary: DataFrame | None = None) -> NaiveBayesModel:
-    """Train on the labelled documents. Those without terms still count in the prior."""
-    prior = class_prior(documents).first()["prior"]
-    counts = materialize(class_term_counts(documents, vocabulary))
-    terms = with_log_probabilities(counts, *map(F.lit, _class_totals(counts)))
-    return NaiveBayesModel(terms.limit(0) if prior is None else terms, prior)
+    """Train in one pass over the labelled documents. Those without terms still count in the prior."""
+    if vocabulary is not None:
+        marker = local_frame(documents.sparkSession, [(text.EVERY_TEXT,)], "term STRING")
+        vocabulary = vocabulary.select("term").union(marker)
+    marked = documents.withColumn("terms", F.array_append("terms", text.EVERY_TEXT))
+    counts = materialize(class_term_counts(marked, vocabulary))
+    is_term = F.col("term") != text.EVERY_TEXT
+    total0, total1, n_negative, n_positive = counts.agg(*_class_totals(is_term), *_class_totals(~is_term)).first()
+    terms = with_log_probabilities(counts.where(is_term), F.lit(total0), F.lit(total1))
+    if not n_negative + n_positive:
+        return NaiveBayesModel(terms.limit(0), None)
+    return NaiveBayesModel(terms, n_positive / (n_negative + n_positive))
 
 
 def from_pretrained_counts(sentiment_terms: DataFrame) -> NaiveBayesModel:
     """A model from ``term, neg_count, pos_count``. Lacking documents, its prior is the positive share of counts."""
     counts = sentiment_terms.select("term", F.col("neg_count").alias("n0"), F.col("pos_count").alias("n1"))
-    negative, positive = _class_totals(counts)
+    negative, positive = counts.agg(*_class_totals(F.lit(True))).first()
     prior = positive / (negative + positive) if negative + positive else 0.5
     return NaiveBayesModel(with_log_probabilities(counts, F.lit(negative), F.lit(positive)), prior)
 
@@ -142,10 +152,8 @@ def weigh(documents: DataFrame, model_terms: DataFrame, variant: Sequence[str] =
     def occurrences(rows: DataFrame) -> DataFrame:
         return rows.select(*carried, F.explode_outer("terms").alias("term"))
 
-    leanings = model_terms.select(*variant, "term", (F.col("log_p1") - F.col("log_p0")).alias("leaning"))
-    matched = join_lookup(
-        occurrences(documents), leanings, [*variant, "term"], "left", sample=occurrences(key_sample(documents))
-    )
+    leanings = model_terms.selectExpr(*variant, "term", "log_p1 - log_p0 AS leaning", "double(n0) + n1 AS uses")
+    matched = join_terms(occurrences(documents), leanings, occurrences(key_sample(documents)), [*variant, "term"])
     return matched.groupBy(*carried).agg(
         F.count("leaning").cast("int").alias("matched_terms"), F.zeroifnull(F.sum("leaning")).alias("evidence")
     )

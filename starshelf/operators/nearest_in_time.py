@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starshelf.operators.partitioning import join_lookup
+from starshelf.operators.lookups import join_lookup
 from starshelf.operators.ratings import PAIR, distinct_pairs
 from starshelf.scratch import materialize
 
@@ -19,7 +19,7 @@ def _neighbours(group: list[str], time: str, latest: str, earliest: str, own_row
 
 def _timeline(moments: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row per pair and instant: whether a comment was posted then, and the best ``match`` rated then."""
-    usable = ratings.select(*PAIR, "rated_at", "rating_id", "rating").dropna().distinct()
+    usable = ratings.select(*PAIR, "rated_at", "rating_id", "rating").dropna()
     rated = join_lookup(usable, distinct_pairs(moments), PAIR, "left_semi").select(
         *PAIR, F.col("rated_at").alias("instant"), F.struct("rated_at", "rating_id", "rating").alias("match")
     )

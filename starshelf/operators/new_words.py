@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starshelf.functions import text
 from starshelf.functions.numeric import count_sum
 from starshelf.operators import segmentation
-from starshelf.operators.partitioning import join_lookup, key_sample, spread
+from starshelf.operators.lookups import join_lookup, key_sample
+from starshelf.operators.partitioning import spread
 from starshelf.scratch import materialize
 
 # What counts as a word: a phrase of at most this many pieces that is this cohesive and this free.

@@ -1,20 +1,10 @@
-"""Spreading work over tasks, and joins that withstand hot keys."""
+"""Measuring frames and spreading their rows over tasks."""
 
-import math
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starshelf.session import local_frame
-
-SAMPLE_FRACTION = 0.01
-# Keys met less often than this in the sample are too small to hold up a task.
-MIN_SAMPLED_ROWS = 10
-MAX_HOT_KEYS = 10_000
-# A hot key is cut into shares of this part of an average partition, so two shares in one task do no harm.
-SALT_SHARE = 1 / 4
 # Below this much input per core, file splits alone leave cores idle.
 SMALL_BYTES_PER_CORE = 32 << 20
 
@@ -24,10 +14,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+    return estimated_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -39,10 +32,15 @@ def _is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession.sparkContext.defaultParallelism * SMALL_BYTES_PER_CORE
 
 
-def partition_by(frame: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition rows that are light in bytes but heavy in work, so that Spark doesn't merge the tasks."""
+def partition_count(frame: DataFrame) -> int:
+    """One partition per core for a small frame, and :func:`task_count` for any other."""
     spark = frame.sparkSession
-    return frame.repartition(spark.sparkContext.defaultParallelism if _is_small(frame) else task_count(spark), *keys)
+    return spark.sparkContext.defaultParallelism if _is_small(frame) else task_count(spark)
+
+
+def partition_by(frame: DataFrame, *keys: Column | str) -> DataFrame:
+    """Hash-partition rows that are light in bytes but heavy in work, so that Spark doesn't merge the tasks."""
+    return frame.repartition(partition_count(frame), *keys)
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
@@ -52,86 +50,6 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     return frame
 
 
-def hash_bucket(columns: Sequence[str], n_buckets: Column) -> Column:
-    """A bucket number that depends only on a row's values, so a retried task finds the same one."""
+def hash_bucket(columns: Sequence[Column | str], n_buckets: Column) -> Column:
+    """A bucket number that is not drawn at random, so a retried task finds the same one."""
     return F.pmod(F.xxhash64(*columns), n_buckets).cast("int")
-
-
-def key_sample(rows: DataFrame) -> DataFrame:
-    """The share of the rows that is inspected to find hot keys."""
-    return rows.sample(SAMPLE_FRACTION, seed=1)
-
-
-class Lookup:
-    """Joins many rows, whose keys may be hot, to tables that have one row per key.
-
-    A table within the broadcast limit is broadcast. Otherwise both sides are shuffled, and each hot
-    key's rows are dealt out over several tasks, which all get a copy of that key's table row. Rows
-    are dealt by their values, so exact copies should be counted up first.
-
-    Inside a ``with`` block the shuffled rows are kept, so that an iterative job moves only its tables.
-    """
-
-    def __init__(self, rows: DataFrame, on: str | Sequence[str], sample: DataFrame | None = None):
-        """``sample`` stands in for the :func:`key_sample` of rows that are costly to compute twice."""
-        self._rows = rows
-        self._keys = [on] if isinstance(on, str) else list(on)
-        self._sample = sample
-        self._keep_rows = False
-        self._dealt_rows: DataFrame | None = None
-
-    def __enter__(self) -> "Lookup":
-        self._keep_rows = True
-        return self
-
-    def __exit__(self, *_) -> None:
-        if self._dealt_rows is not None:
-            self._dealt_rows.unpersist()
-
-    def join(self, table: DataFrame, how: str = "inner", sized_like: DataFrame | None = None) -> DataFrame:
-        """Join as ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-
-        ``sized_like`` is a stored table with the same keys and columns, for a table that is not stored itself.
-        """
-        if fits_broadcast(table if sized_like is None else sized_like):
-            return self._rows.join(F.broadcast(table), self._keys, how)
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
-        copies = self._partitioned(self._with_salts(table).select(*table.columns, every_salt))
-        return self._dealt().join(copies, [*self._keys, "_salt"], how).drop("_salt")
-
-    @cached_property
-    def _hot_keys(self) -> DataFrame:
-        """At most ``MAX_HOT_KEYS`` keys, with the number of salts that each needs."""
-        spark = self._rows.sparkSession
-        sample = (key_sample(self._rows) if self._sample is None else self._sample).select(*self._keys).dropna()
-        # The empty grouping set gives the size of the sample, which sorts first.
-        counts = sample.groupingSets([self._keys, []], *self._keys).count()
-        heaviest = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        share = SALT_SHARE * heaviest[0]["count"] / task_count(spark) if heaviest else 0
-        hot = [(*key, math.ceil(n / share)) for *key, n in heaviest if key[0] is not None and n > share]
-        return local_frame(spark, hot, sample.withColumn("_salts", F.lit(1)).schema)
-
-    def _with_salts(self, frame: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(self._hot_keys), self._keys, "left").fillna(1, ["_salts"])
-
-    def _partitioned(self, salted: DataFrame) -> DataFrame:
-        return salted.repartition(task_count(salted.sparkSession), *self._keys, "_salt")
-
-    def _dealt(self) -> DataFrame:
-        if self._dealt_rows is None:
-            # Null keys match nothing, so they can go anywhere.
-            null_key = F.greatest(F.lit(False), *map(F.isnull, self._keys))
-            salts = F.when(null_key, task_count(self._rows.sparkSession)).otherwise(F.col("_salts"))
-            columns = self._rows.columns
-            dealt = self._with_salts(self._rows).select(*columns, hash_bucket(columns, salts).alias("_salt"))
-            if self._keep_rows:
-                dealt = self._partitioned(dealt).sortWithinPartitions(*self._keys, "_salt").persist()
-            self._dealt_rows = dealt
-        return self._dealt_rows
-
-
-def join_lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", sample: DataFrame | None = None
-) -> DataFrame:
-    """Join rows with possibly hot keys to a table that has one row per key; see :class:`Lookup`."""
-    return Lookup(rows, on, sample).join(table, how)

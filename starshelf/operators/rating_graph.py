@@ -1,13 +1,23 @@
 """Iterative jobs on the graph of users and the books they rated."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.operators import ratings
-from starshelf.operators.partitioning import Lookup, join_lookup
+from starshelf.operators.lookups import Lookup, join_lookup, key_sample
+from starshelf.operators.ratings import PAIR
 from starshelf.scratch import materialize
 
 SWEEPS_PER_CHECKPOINT = 3
+# Peeling that takes more passes than this has met a long chain, and starts to look ahead.
+PLAIN_PASSES = 2
+# Looking ahead covers the nodes with less than this many times the required degree.
+FRAGILE_FACTOR = 2
 
 
 def fit_biases(rows: DataFrame, sweeps: int, damping: float) -> DataFrame:
@@ -18,23 +28,56 @@ def fit_biases(rows: DataFrame, sweeps: int, damping: float) -> DataFrame:
     tallied = ratings.stored_tally(rows)
     mean = tallied.agg(F.sum(F.col("n") * F.col("rating").cast("double")) / F.sum("n")).first()[0]
     global_mean = F.lit(mean).cast("double")
-
-    def biases(against: DataFrame, key: str) -> DataFrame:
-        unexplained = F.sum(F.col("n") * (F.col("rating") - global_mean - F.col("bias")))
-        return against.groupBy(key).agg(F.sum("n").alias("n_ratings"), (unexplained / (F.sum("n") + damping)).alias("bias"))
+    unexplained = F.sum(F.col("n") * (F.col("rating") - global_mean - F.col("bias")))
+    figures = F.sum("n").alias("n_ratings"), (unexplained / (F.sum("n") + damping)).alias("bias")
 
     with Lookup(tallied, "item_id") as by_item, Lookup(tallied, "user_no") as by_user:
-        items = first_items = materialize(biases(tallied.withColumn("bias", F.lit(0.0)), "item_id"))
-        users = first_users = materialize(biases(by_item.join(items), "user_no"))
+        items = first_items = materialize(tallied.withColumn("bias", F.lit(0.0)).groupBy("item_id").agg(*figures))
+        users = first_users = materialize(by_item.join(items).groupBy("user_no").agg(*figures))
         for sweeps_left in reversed(range(sweeps - 1)):
-            items = biases(by_user.join(users, sized_like=first_users), "item_id")
+            items = by_user.join(users, sized_like=first_users).groupBy("item_id").agg(*figures)
             if sweeps_left % SWEEPS_PER_CHECKPOINT == 0:
                 items = materialize(items)
-            users = biases(by_item.join(items, sized_like=first_items), "user_no")
+            users = by_item.join(items, sized_like=first_items).groupBy("user_no").agg(*figures)
         fitted = materialize(ratings.by_side(users, items, "n_ratings", "bias"))
     return fitted.withColumn("global_mean", global_mean)
 
 
+def _peel(batches: Iterator[pa.RecordBatch], min_degree: int) -> Iterator[pa.RecordBatch]:
+    """Peel one task's share of the pairs to the end, and return those that go, marking which of their ends fell."""
+    if not (received := list(batches)):
+        return
+    pairs = pa.Table.from_batches(received)
+    ends = {key: pairs[key].combine_chunks().dictionary_encode().indices.to_numpy() for key in PAIR}
+    spare = {key: np.zeros(len(pairs), np.int64) for key in PAIR}
+    for key in PAIR:
+        spare[key][ends[key]] = pairs[f"{key}_degree"].to_numpy() - min_degree
+    gone = np.zeros(len(pairs), bool)
+    while (going := ~gone & np.logical_or(*(spare[key][ends[key]] < 0 for key in PAIR))).any():
+        gone |= going
+        for key in PAIR:
+            np.subtract.at(spare[key], ends[key][going], 1)
+    for key in PAIR:
+        pairs = pairs.append_column(f"{key}_fell", pa.array(spare[key][ends[key]] < 0))
+    yield from pairs.filter(gone).to_batches()
+
+
+def _bound_to_fall(pairs: DataFrame, nodes: DataFrame, min_degree: int) -> DataFrame:
+    """Nodes that later passes would drop, found by following the chains among fragile nodes inside each task.
+
+    A task sees only some of a node's losses, so it may miss a fall but never invents one.
+    """
+    fragile = nodes.where(F.col("degree") < FRAGILE_FACTOR * min_degree)
+    links = pairs
+    for key in PAIR:
+        degrees = fragile.select(key, F.col("degree").alias(f"{key}_degree")).dropna()
+        links = join_lookup(links, degrees, key, sample=key_sample(pairs))
+    schema = links.withColumns({f"{key}_fell": F.lit(False) for key in PAIR}).schema
+    gone = materialize(links.hint("rebalance").mapInArrow(partial(_peel, min_degree=min_degree), schema))
+    users, items = (gone.where(f"{key}_fell").select(key, F.col(f"{key}_degree").alias("degree")) for key in PAIR)
+    return users.unionByName(items, allowMissingColumns=True)
+
+
 def dense_core(rows: DataFrame, min_degree: int) -> DataFrame:
     """The users and books that keep ``min_degree`` partners when all thinner ones are peeled away.
 
@@ -42,14 +85,18 @@ def dense_core(rows: DataFrame, min_degree: int) -> DataFrame:
     degrees, the pairs of the nodes that have just dropped out. A node is a row with one null key.
     """
     pairs = materialize(ratings.distinct_pairs(ratings.complete(rows)))
-    nodes = materialize(pairs.groupingSets([["user_no"], ["item_id"]], *ratings.PAIR).agg(F.count("*").alias("degree")))
-    is_thin = F.col("degree") < min_degree
-    while not nodes.where(is_thin).isEmpty():
-        thin = materialize(nodes.where(is_thin))
-        changes = nodes.where(~is_thin)
-        for key, partner in (ratings.PAIR, reversed(ratings.PAIR)):
-            lost = join_lookup(pairs, thin.select(key).dropna(), key, "left_semi")
+    nodes = materialize(pairs.groupingSets([["user_no"], ["item_id"]], *PAIR).agg(F.count("*").alias("degree")))
+    lookups = {key: Lookup(pairs, key) for key in PAIR}
+    n_passes = 0
+    while not (thin := nodes.where(F.col("degree") < min_degree)).isEmpty():
+        if n_passes >= PLAIN_PASSES:
+            thin = thin.unionByName(_bound_to_fall(pairs, nodes, min_degree)).distinct()
+        thin = materialize(thin)
+        changes = nodes.unionByName(thin.withColumn("degree", -F.col("degree")))
+        for key, partner in (PAIR, reversed(PAIR)):
+            lost = lookups[key].join(thin.select(key).dropna(), "left_semi")
             changes = changes.unionByName(lost.select(partner, F.lit(-1).alias("degree")), allowMissingColumns=True)
-        degrees = changes.groupBy(*ratings.PAIR).agg(F.sum("degree").alias("degree"))
+        degrees = changes.groupBy(*PAIR).agg(F.sum("degree").alias("degree"))
         nodes = materialize(degrees.where(F.col("degree") > 0))
+        n_passes += 1
     return ratings.by_side(nodes.dropna(subset="user_no"), nodes.dropna(subset="item_id"), "degree")

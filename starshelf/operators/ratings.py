@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.numeric import count_sum
 from starshelf.functions.stars import STAR_LEVELS, TOP_RATING
-from starshelf.operators.partitioning import join_lookup, key_sample
+from starshelf.operators.lookups import join_lookup, key_sample
 from starshelf.scratch import materialize
 
 PAIR = ["user_no", "item_id"]
@@ -34,14 +34,14 @@ def loved_pairs(ratings: DataFrame) -> DataFrame:
     return distinct_pairs(ratings.where(F.col("rating") == TOP_RATING))
 
 
-def tally(ratings: DataFrame) -> DataFrame:
+def tally(ratings: DataFrame, *extra_columns: str) -> DataFrame:
     """Fold equal complete ratings into one row with their number ``n``, so that copies are joined once."""
-    return complete(ratings).groupBy(*TRIPLE).agg(F.count("*").alias("n"))
+    return complete(ratings).groupBy(*TRIPLE, *extra_columns).agg(F.count("*").alias("n"))
 
 
-def stored_tally(ratings: DataFrame) -> DataFrame:
-    """A :func:`tally` for many passes. In key order, a user's sums combine within a task and a hot user spans several."""
-    return materialize(tally(ratings).repartitionByRange(*PAIR).sortWithinPartitions(*PAIR))
+def stored_tally(ratings: DataFrame, *extra_columns: str) -> DataFrame:
+    """A :func:`tally` stored in key order, where a user's sums combine within a task and a hot user spans several."""
+    return materialize(tally(ratings, *extra_columns).repartitionByRange(*PAIR).sortWithinPartitions(*PAIR))
 
 
 def at_or_after(time_column: str, moment: str) -> Column:
@@ -51,7 +51,9 @@ def at_or_after(time_column: str, moment: str) -> Column:
 
 def latest_per_pair(ratings: DataFrame, *recency: str) -> DataFrame:
     """Each pair's ``rating`` from the row that is greatest in the ``recency`` columns; nulls are oldest."""
-    return ratings.groupBy(*PAIR).agg(F.max_by("rating", F.struct(*recency)).alias("rating"))
+    # A plain column lets Spark aggregate by hashing; a struct needs a sort.
+    order = F.struct(*recency) if len(recency) > 1 else recency[0]
+    return ratings.groupBy(*PAIR).agg(F.max_by("rating", order).alias("rating"))
 
 
 def without_pairs_of(rows: DataFrame, others: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Cutting unspaced Chinese into dictionary words, and keywords based on those words.
 
-A lexicon has the columns ``word, freq, weight``. A join finds the lexicon words that occur in each
-comment, so the lexicon may have any size; a short helper then picks the best path through them.
+A lexicon has the columns ``word, freq, weight``. One within the broadcast limit is sent to the
+comments, which then need no shuffle. For a larger one, a join finds the words that occur in each
+comment. Either way :mod:`word_cuts` picks the best path through those words.
 """
 
 import math
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,78 +15,62 @@ from pyspark.sql import functions as F
 from starshelf.functions import text
 from starshelf.functions.numeric import tie_key
 from starshelf.operators.keywords import KEYWORDS_PER_COMMENT
-from starshelf.operators.partitioning import join_lookup, key_sample, partition_by
-from starshelf.operators.ranking import number_rows, top_per_group
+from starshelf.operators.lookups import join_lookup, key_sample
+from starshelf.operators.partitioning import fits_broadcast, partition_by, spread
+from starshelf.operators.ranking import in_rank_order, number_rows, top_per_group
+from starshelf.operators.word_cuts import WordCutter
 
-# Cuts whose log probabilities differ by no more than this are equally good.
-TIE_MARGIN = 1e-9
 DEFAULT_RARITY = 1.0
 
 
-def best_cut(run: str, log_probability: dict[str, float], lengths: list[int], unknown: float) -> list[str]:
-    """Cut a run of characters into its most probable words; on a tie, earlier words are longer.
-
-    ``lengths`` lists the possible word lengths above 1 in ascending order, and ``unknown`` is the
-    log probability of a single character that is no word.
-    """
-    size = len(run)
-    best_rest, first_length = [0.0] * (size + 1), [1] * size
-    for start in reversed(range(size)):
-        best = log_probability.get(run[start], unknown) + best_rest[start + 1]
-        for length in lengths:
-            if start + length > size:
-                break
-            score = log_probability.get(run[start : start + length])
-            if score is not None and score + best_rest[start + length] >= best - TIE_MARGIN:
-                best, first_length[start] = max(best, score + best_rest[start + length]), length
-        best_rest[start] = best
-    words, start = [], 0
-    while start < size:
-        words.append(run[start : start + first_length[start]])
-        start += first_length[start]
-    return words
-
-
-def _cut_runs(runs: Column, found: Column, lengths: list[int], unknown: float) -> Column:
-    def cut_comment(texts: list[str], is_han: list[bool], words: list[str] | None, scores: list[float] | None):
-        known = dict(zip(words or (), scores or ()))
-        return [
-            word for run, han in zip(texts, is_han) for word in (best_cut(run, known, lengths, unknown) if han else [run])
-        ]
+def _runs(comments: DataFrame) -> DataFrame:
+    runs = comments.select("doc_id", text.letter_runs(F.col("body")).alias("runs"))
+    return runs.withColumn("is_han", F.transform("runs", text.starts_with_han))
+
+
+def _segment_by_broadcast(comments: DataFrame, entries: DataFrame, unknown: float) -> DataFrame:
+    known = comments.sparkSession.sparkContext.broadcast(dict(entries.collect()))
 
     @F.arrow_udf("array<string>")
-    def cut(texts: pa.Array, is_han: pa.Array, words: pa.Array, scores: pa.Array) -> pa.Array:
-        columns = (column.to_pylist() for column in (texts, is_han, words, scores))
-        return pa.array(map(cut_comment, *columns), pa.list_(pa.string()))
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        cutter = WordCutter(known.value, unknown)
+        for runs, is_han in batches:
+            yield cutter.cut(runs, is_han)
 
-    return cut(runs, F.transform(runs, text.is_han), found["word"], found["log_probability"])
+    return _runs(spread(comments, "doc_id")).select("doc_id", cut("runs", "is_han").alias("words"))
 
 
-def segment(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Every comment's ``words`` in text order. Runs of letters and digits of other scripts stay whole."""
-    han_word = text.is_han(F.col("word"))
-    total, han_lengths = lexicon.agg(
-        F.sum(F.col("freq").cast("double")), F.collect_set(F.when(han_word, F.length("word")))
-    ).first()
-    unknown = -math.log(total or 1)
-    lengths = sorted({1, *han_lengths})
-    entries = lexicon.where(han_word).select("word", (F.log("freq") + unknown).alias("log_probability"))
+def _segment_by_join(comments: DataFrame, entries: DataFrame, unknown: float) -> DataFrame:
+    lengths = sorted({1, *entries.agg(F.collect_set(F.length("word"))).first()[0]})
 
     def substrings(rows: DataFrame) -> DataFrame:
         windows = rows.select("doc_id", F.explode(text.han_windows(F.col("body"), lengths[-1])).alias("window"))
         spans = windows.withColumn("room", F.length("window")).withColumn("length", F.explode(F.lit(lengths)))
         return spans.where(F.col("length") <= F.col("room")).select("doc_id", F.left("window", "length").alias("word"))
 
-    bodies = partition_by(comments.select("doc_id", "body"), "doc_id")
+    @F.arrow_udf("array<string>")
+    def cut(runs: pa.Array, is_han: pa.Array, words: pa.Array, scores: pa.Array) -> pa.Array:
+        known = dict(zip(words.flatten().to_pylist(), scores.flatten().to_pylist()))
+        return WordCutter(known, unknown).cut(runs, is_han)
+
+    bodies = partition_by(comments, "doc_id")
     found = (
         join_lookup(substrings(bodies), entries, "word", sample=substrings(key_sample(comments)))
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("word", "log_probability")).alias("found"))
     )
-    runs = bodies.select("doc_id", text.letter_runs(F.col("body")).alias("runs"))
-    words = _cut_runs(F.col("runs"), F.col("found"), lengths[1:], unknown)
     # Both sides are already partitioned by comment, so merging them moves nothing.
-    return runs.join(found.hint("merge"), "doc_id", "left").select("doc_id", words.alias("words"))
+    matched = _runs(bodies).join(found.hint("merge"), "doc_id", "left")
+    return matched.select("doc_id", cut("runs", "is_han", "found.word", "found.log_probability").alias("words"))
+
+
+def segment(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Every comment's ``words`` in text order. Runs of letters and digits of other scripts stay whole."""
+    unknown = -math.log(lexicon.agg(F.sum(F.col("freq").cast("double"))).first()[0] or 1)
+    han_words = lexicon.where(text.is_han(F.col("word")))
+    entries = han_words.select("word", (F.log("freq") + unknown).alias("log_probability"))
+    method = _segment_by_broadcast if fits_broadcast(entries) else _segment_by_join
+    return method(comments.select("doc_id", "body"), entries, unknown)
 
 
 def median_rarity(lexicon: DataFrame) -> float:
@@ -94,18 +80,28 @@ def median_rarity(lexicon: DataFrame) -> float:
     return DEFAULT_RARITY if middle is None else middle["weight"]
 
 
+def _is_candidate(word: Column) -> Column:
+    return F.length(word) >= 2
+
+
 def lexicon_keywords(comments: DataFrame, lexicon: DataFrame, top: int = KEYWORDS_PER_COMMENT) -> DataFrame:
     """Each comment's best words of two or more characters, by rarity times share of the comment."""
-    candidates = F.filter("words", lambda word: F.length(word) >= 2)
     counts = (
-        segment(comments, lexicon)
-        .select("doc_id", candidates.alias("candidates"))
+        segment(partition_by(comments, "doc_id"), lexicon)
+        .select("doc_id", F.filter("words", _is_candidate).alias("candidates"))
         .select("doc_id", F.size("candidates").alias("n_all"), F.explode_outer("candidates").alias("word"))
         .dropna(subset="word")
         .groupBy("doc_id", "n_all", "word")
         .count()
     )
     weighted = join_lookup(counts, lexicon.select("word", "weight"), "word", "left")
-    score = F.coalesce("weight", F.lit(median_rarity(lexicon))) * F.col("count") / F.col("n_all")
-    ranked = top_per_group(weighted.withColumn("score", score), ["doc_id"], [tie_key(F.col("score")).desc(), "word"], top)
+    rarity = F.coalesce("weight", F.lit(median_rarity(lexicon)))
+    scored = weighted.withColumn("score", rarity * F.col("count") / F.col("n_all"))
+    ranked = top_per_group(scored, ["doc_id"], [tie_key(F.col("score")).desc(), "word"], top)
     return ranked.select("doc_id", "rank", "word", "score")
+
+
+def lexicon_keyword_lists(comments: DataFrame, lexicon: DataFrame, top: int = KEYWORDS_PER_COMMENT) -> DataFrame:
+    """Replace every comment's body by its :func:`lexicon_keywords` as ``keywords``, best first and possibly none."""
+    lists = lexicon_keywords(comments, lexicon, top).groupBy("doc_id").agg(in_rank_order("word").alias("keywords"))
+    return comments.drop("body").join(lists, "doc_id", "left").withColumn("keywords", F.coalesce("keywords", F.array()))

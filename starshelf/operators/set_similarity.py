@@ -1,6 +1,8 @@
 """Each book's exact nearest books by the Jaccard index of their sets of tokens, such as readers or tags.
 
-A token that ``d`` books share links ``d * d`` pairs, so the work must be kept away from hot tokens.
+A catalog that is measured to be small goes to :mod:`overlap_matrix`. In a large one, only books that
+share a token are compared. A token that ``d`` books share links ``d * d`` of them, so the work must
+be kept away from hot tokens.
 
 * The hottest tokens, the hubs, link no pairs at all. Every book notes its hubs in a bit mask, which
   completes the count of any pair found otherwise. Among partners that share nothing but hubs, those
@@ -14,7 +16,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.operators.partitioning import hash_bucket, join_lookup, key_sample
+from starshelf.operators import overlap_matrix
+from starshelf.operators.lookups import join_lookup, key_sample
+from starshelf.operators.partitioning import hash_bucket
 from starshelf.operators.ranking import top_per_group
 from starshelf.scratch import materialize
 
@@ -98,12 +102,7 @@ def _hub_partners(books: DataFrame, k: int, min_shared: int) -> DataFrame:
     return _with_jaccard(paired.withColumn("both_sizes", F.col("size") + F.col("other_size")))
 
 
-def top_jaccard(members: DataFrame, k: int, min_shared: int = 1) -> DataFrame:
-    """From distinct ``item_id, token`` rows to ``item_id, rank, other_id, n_shared, jaccard``.
-
-    Partners must share ``min_shared`` tokens. Ties go to the lower ``other_id``.
-    """
-    members = materialize(members)
+def _top_in_large_catalog(members: DataFrame, k: int, min_shared: int) -> DataFrame:
     tokens = materialize(members.groupBy("token").agg(F.count("*").alias("n_books")).where(F.col("n_books") > 1))
     hottest = tokens.where(F.col("n_books") > BOOKS_PER_CHUNK).orderBy(F.desc("n_books"), "token")
     hubs = [row["token"] for row in hottest.take(MAX_HUBS)]
@@ -115,3 +114,14 @@ def top_jaccard(members: DataFrame, k: int, min_shared: int = 1) -> DataFrame:
     # A pair found both ways has its true, higher figures from the first.
     partners = candidates.groupBy("item_id", "other_id").agg(*(F.max(c).alias(c) for c in ("n_shared", "jaccard")))
     return _best(partners, k).select("item_id", "rank", "other_id", "n_shared", "jaccard")
+
+
+def top_jaccard(members: DataFrame, k: int, min_shared: int = 1) -> DataFrame:
+    """From stored ``item_id, token`` rows, which may repeat, to ``item_id, rank, other_id, n_shared, jaccard``.
+
+    Partners must share ``min_shared`` tokens, at least one. Ties go to the lower ``other_id``.
+    """
+    item_ids = overlap_matrix.small_catalog(members, min_shared)
+    if item_ids is None:
+        return _top_in_large_catalog(materialize(members.distinct()), k, min_shared)
+    return overlap_matrix.top_jaccard(members, item_ids, k, min_shared)

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.functions import text
-from starshelf.operators.partitioning import join_lookup, key_sample, spread
+from starshelf.operators.lookups import join_terms, key_sample
+from starshelf.operators.partitioning import spread
 from starshelf.scratch import materialize
 
 # Every term starts from this many imagined comments that follow the prior, which mutes rare terms.
@@ -20,7 +21,7 @@ WEIGHT_SCALE = 1e6
 
 @dataclass(frozen=True)
 class StarModel:
-    """The levels seen in training with their shares, and per telling ``term`` one of ``weights`` for each."""
+    """The levels seen in training with their shares, and the telling terms: ``term, uses, weights`` by level."""
 
     terms: DataFrame
     levels: list[int]
@@ -51,7 +52,8 @@ def fit(training: DataFrame) -> StarModel:
         return F.rint(F.log(lift) * WEIGHT_SCALE)
 
     telling = counts.where(sum(map(surprise, shares), F.lit(0.0)) >= MIN_G_STATISTIC)
-    terms = telling.select("term", F.array(*map(weight, shares)).cast("array<bigint>").alias("weights"))
+    weights = F.array(*map(weight, shares)).cast("array<bigint>")
+    terms = telling.select("term", F.col("n").alias("uses"), weights.alias("weights"))
     return StarModel(materialize(terms), list(shares), list(shares.values()))
 
 
@@ -61,7 +63,7 @@ def predict(comments: DataFrame, model: StarModel) -> DataFrame:
     if not model.levels:
         return comments.select(*carried, F.lit(0).alias("rating")).limit(0)
     present = _present_terms(spread(comments, "doc_id"))
-    matched = join_lookup(present, model.terms, "term", "left", sample=_present_terms(key_sample(comments)))
+    matched = join_terms(present, model.terms, sample=_present_terms(key_sample(comments)))
     candidates = [
         F.struct(
             (F.zeroifnull(F.sum(F.col("weights")[index])) + round(math.log(share) * WEIGHT_SCALE)).alias("score"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starshelf.functions.numeric import dot
 from starshelf.operators import ratings, vector_search
 from starshelf.operators.factor_model import FactorModel
-from starshelf.operators.partitioning import join_lookup
+from starshelf.operators.lookups import join_lookup
 from starshelf.operators.ranking import number_rows, top_per_group, top_rows
 from starshelf.operators.vector_search import keyed
 from starshelf.scratch import materialize
@@ -35,7 +35,7 @@ def item_lists(
     Pairs of user and book that occur in ``seen`` are passed over and use up no places.
     """
     queries = keyed(model.users if users is None else users, "user_no", "query")
-    exclude = None if seen is None else ratings.distinct_pairs(seen).toDF("query", "candidate")
+    exclude = None if seen is None else seen.select(*ratings.PAIR).dropna().toDF("query", "candidate")
     candidates = keyed(model.items, "item_id", "candidate")
     lists = vector_search.search(queries, candidates, model.settings.rank, length, exclude, decimals, shortcut)
     return lists.toDF("user_no", "item_ids", "scores")
@@ -57,7 +57,7 @@ def item_rows(lists: DataFrame) -> DataFrame:
 
 def user_rows(model: FactorModel, length: int, seen: DataFrame) -> DataFrame:
     """Every book's best users outside the pairs in ``seen``: ``item_id, rank, user_no, score``."""
-    exclude = ratings.distinct_pairs(seen).toDF("candidate", "query")
+    exclude = seen.select(*ratings.PAIR).dropna().toDF("candidate", "query")
     queries, candidates = keyed(model.items, "item_id", "query"), keyed(model.users, "user_no", "candidate")
     lists = vector_search.search(queries, candidates, model.settings.rank, length, exclude)
     return vector_search.ranked_rows(lists, "item_id", "user_no")
@@ -76,7 +76,7 @@ def best_loved_unseen(users: DataFrame, stored_ratings: DataFrame, length: int)
     """
     fans = ratings.loved_pairs(stored_ratings).groupBy("item_id").agg(F.count("*").alias("n_fans"))
     chart = number_rows(fans, [F.desc("n_fans"), "item_id"], "place", start=1)
-    seen = join_lookup(ratings.distinct_pairs(stored_ratings), users, "user_no", "left_semi")
+    seen = ratings.distinct_pairs(join_lookup(stored_ratings.select(*ratings.PAIR), users, "user_no", "left_semi"))
     taken = materialize(join_lookup(seen, chart.select("item_id", "place"), "item_id").select("user_no", "place"))
 
     depths = users.join(taken.groupBy("user_no").count(), "user_no", "left").select(

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starshelf.operators.partitioning import hash_bucket, join_lookup, partition_by, spread, task_count
+from starshelf.operators.lookups import join_lookup
+from starshelf.operators.partitioning import hash_bucket, partition_by, spread, task_count
 from starshelf.operators.ranking import top_per_group
 from starshelf.operators.vector_kernels import CandidateBlock, nearest_centres, slabs, to_lists, to_matrix
 from starshelf.scratch import materialize
@@ -76,8 +77,8 @@ class CellIndex:
             for batch in batches:
                 points = to_matrix(batch["features"], width)
                 cells = nearest_centres(points, centres)
-                distances = np.linalg.norm(points - centres[cells], axis=1)
-                yield batch.append_column("cell", pa.array(cells, pa.int32())).append_column("distance", pa.array(distances))
+                distances = pa.array(np.linalg.norm(points - centres[cells], axis=1))
+                yield batch.append_column("cell", pa.array(cells, pa.int32())).append_column("distance", distances)
 
         schema = StructType(candidates.schema.fields + StructType.fromDDL("cell int, distance double").fields)
         members = materialize(spread(candidates, "candidate").mapInArrow(assign, schema))
@@ -126,10 +127,12 @@ class CellIndex:
             for batch in batches:
                 for slab in slabs(batch, len(occupied)):
                     probed = choose(to_matrix(slab["features"], width), slab) & occupied
-                    yield slab.append_column("cells", to_lists(probed.sum(axis=1), probed.nonzero()[1].astype(np.int32)))
+                    cells = to_lists(probed.sum(axis=1), probed.nonzero()[1].astype(np.int32))
+                    yield slab.append_column("cells", cells)
 
         schema = StructType(queries.schema.fields + StructType.fromDDL("cells array<int>").fields)
-        routed = materialize(partition_by(queries, "query").mapInArrow(route, schema))
+        # After a join on the bare key, Spark would drop a repartitioning by it and then merge the tasks.
+        routed = materialize(partition_by(queries, F.xxhash64("query")).mapInArrow(route, schema))
         return routed.withColumn("cell", F.explode("cells")).drop("cells")
 
     def _tiles(self, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -158,7 +161,7 @@ class CellIndex:
             homes = residents.where(F.col("lane") == 0).select("candidate", "cell", "slice")
             barred = join_lookup(exclude, homes, "candidate").groupBy("query", "cell", "slice")
             visitors = visitors.join(
-                barred.agg(F.collect_list("candidate").alias("excluded")), ["query", "cell", "slice"], "left"
+                barred.agg(F.collect_set("candidate").alias("excluded")), ["query", "cell", "slice"], "left"
             )
 
         def search_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:

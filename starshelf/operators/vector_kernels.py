@@ -89,5 +89,5 @@ class CandidateBlock:
         return scores
 
     def _result_schema(self, queries: pa.Schema) -> pa.Schema:
-        types = {"query": queries.field("query").type, "matches": pa.list_(self.keys.type), "scores": pa.list_(pa.float64())}
-        return pa.schema(types)
+        lists = {"matches": pa.list_(self.keys.type), "scores": pa.list_(pa.float64())}
+        return pa.schema({"query": queries.field("query").type, **lists})

@@ -26,7 +26,7 @@ BROADCAST_BYTES = 32 << 20
 
 @dataclass(frozen=True)
 class Shortcut:
-    """Leave to search only each query's ``n_probes`` most promising cells. Listed scores stay exact.
+    """Permission to search only each query's ``n_probes`` most promising cells. Listed scores stay exact.
 
     Up to ``exact_up_to`` candidates it is not taken, because scoring them all is faster than indexing them.
     """
@@ -48,7 +48,7 @@ def _search_broadcast(
     tasks = partition_by(queries, "query")
     if exclude is not None:
         barred = exclude.join(F.broadcast(candidates.select("candidate")), "candidate", "left_semi")
-        lists = barred.groupBy("query").agg(F.collect_list("candidate").alias("excluded"))
+        lists = barred.groupBy("query").agg(F.collect_set("candidate").alias("excluded"))
         tasks = tasks.join(lists.hint("merge"), "query", "left")
 
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +73,7 @@ def search(
     decimals: int | None = None,
     shortcut: Shortcut | None = None,
 ) -> DataFrame:
-    """Each query's ``k`` best candidates, apart from the distinct ``query, candidate`` pairs in ``exclude``.
+    """Each query's ``k`` best candidates, apart from the ``query, candidate`` pairs in ``exclude``.
 
     The candidates are measured first. A small set is broadcast and scored by matrix products; a
     large one is searched through a :class:`CellIndex`. Both ways give the same exact lists, unless
@@ -92,7 +92,8 @@ def search(
 def nearest_by_cosine(vectors: DataFrame, key: str, width: int, k: int, shortcut: Shortcut | None = None) -> DataFrame:
     """Each vector's ``k`` nearest others in the same table. All-zero vectors have no direction and take no part."""
     lengths = vectors.withColumn("length", F.sqrt(dot("features", "features", width))).where(F.col("length") > 0)
-    units = lengths.select(key, F.array(*(F.col("features")[i] / F.col("length") for i in range(width))).alias("features"))
+    direction = F.array(*(F.col("features")[i] / F.col("length") for i in range(width)))
+    units = lengths.select(key, direction.alias("features"))
     queries, candidates = keyed(units, key, "query"), keyed(units, key, "candidate")
     lists = search(queries, candidates, width, k + 1, decimals=TIE_DECIMALS, shortcut=shortcut)
     others = F.filter(F.arrays_zip("matches", "scores"), lambda entry: entry["matches"] != F.col("query"))
@@ -102,6 +103,4 @@ def nearest_by_cosine(vectors: DataFrame, key: str, width: int, k: int, shortcut
 def ranked_rows(lists: DataFrame, query: str, match: str, score: str = "score") -> DataFrame:
     """Unfold lists into one row per query and ``rank``, under the given column names."""
     entries = lists.select("query", "scores", F.posexplode("matches").alias("index", match))
-    return entries.select(
-        F.col("query").alias(query), (F.col("index") + 1).alias("rank"), match, F.col("scores")[F.col("index")].alias(score)
-    )
+    return entries.selectExpr(f"query AS {query}", "index + 1 AS rank", match, f"scores[index] AS {score}")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starshelf.functions import text
 from starshelf.operators import keywords
-from starshelf.operators.partitioning import join_lookup, spread
+from starshelf.operators.lookups import join_lookup
+from starshelf.operators.partitioning import spread
 from starshelf.operators.ranking import number_rows, top_per_group, top_rows
 
 VOCABULARY_CAP = 1000

@@ -20,12 +20,18 @@ def item_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_reports.rating_summary(inputs.table("book_ratings"), inputs.catalog())
 
 
-def item_comment_profile(spark: SparkSession, data_dir: str, model_dir: str | None = None, n_keywords: int = 10) -> DataFrame:
+def item_comment_profile(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    weights_dir: str | None = None,
+    n_keywords: int = 10,
+) -> DataFrame:
     """Sum up each book's stored comments: their number, their mean sentiment and their leading keywords."""
     inputs = Inputs(spark, data_dir)
     comments = inputs.table("book_comments").select("doc_id", *ratings.PAIR, "body")
     scored = naive_bayes.score_sentiment(comments.dropna(subset="item_id"), inputs.sentiment_model(model_dir))
-    leading = keywords.leading_keywords(comments, keywords.fit_term_weights(comments), n_keywords)
+    leading = keywords.leading_keywords(comments, inputs.term_weights(weights_dir), n_keywords)
     return catalog_reports.comment_profiles(scored, leading)
 
 

@@ -7,30 +7,25 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.numeric import count_sum
 from starshelf.functions.stars import POSITIVE_STARS, label_of_stars, level_of_stars
-from starshelf.operators import classifier_quality, keywords, naive_bayes, star_model
+from starshelf.operators import classifier_quality, keywords, naive_bayes, segmentation, star_model, vocabulary
+from starshelf.operators.vocabulary import VOCABULARY_CAP
 from starshelf.scratch import materialize
 from starshelf.sources import models
 from starshelf.sources.inputs import Inputs
 from starshelf.sources.outputs import Outputs
+from starshelf.sources.versions import VersionedFolder
 
 N_FOLDS = 5
 
 
-def keyword_documents(comments: DataFrame, *carried: str) -> DataFrame:
-    """Find all comments' keywords once, for both training and classifying."""
-    return materialize(naive_bayes.keyword_documents(comments, keywords.fit_term_weights(comments), *carried))
-
+def _training_documents(inputs: Inputs, weights_dir: str | None) -> DataFrame:
+    rated = keywords.rated(inputs.table("book_comments"))
+    return naive_bayes.keyword_documents(rated, inputs.term_weights(weights_dir))
 
-def fit_and_save(documents: DataFrame, vocabulary: DataFrame, outputs: Outputs) -> naive_bayes.NaiveBayesModel:
-    """Train the keyword model, save it and return it as loaded back."""
-    folder = outputs.folder("keyword_model")
-    models.save_naive_bayes(naive_bayes.fit(documents, vocabulary), folder)
-    return models.load_naive_bayes(folder)
 
-
-def _training_documents(inputs: Inputs) -> DataFrame:
-    comments = inputs.table("book_comments")
-    return naive_bayes.keyword_documents(keywords.rated(comments), keywords.fit_term_weights(comments))
+def _all_documents(inputs: Inputs, weights_dir: str | None) -> DataFrame:
+    """Find all comments' keywords once, for both training and classifying."""
+    return materialize(naive_bayes.keyword_documents(inputs.table("book_comments"), inputs.term_weights(weights_dir)))
 
 
 def _held_out() -> Column:
@@ -46,8 +41,8 @@ def binarize_label(spark: SparkSession, data_dir: str, positive: Sequence[str] =
 
 def balance_classes(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Store a training set with equally many positive and negative comments."""
-    rated = keywords.labelled(keywords.rated(Inputs(spark, data_dir).table("book_comments")), "user_no", "item_id", "stars")
-    balanced = classifier_quality.balance_classes(rated, seed)
+    rated = keywords.rated(Inputs(spark, data_dir).table("book_comments"))
+    balanced = classifier_quality.balance_classes(keywords.labelled(rated, "user_no", "item_id", "stars"), seed)
     return Outputs(spark, output_dir).replace("balanced_comments", balanced).select("doc_id", "label")
 
 
@@ -56,57 +51,110 @@ def class_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     return naive_bayes.class_prior(binarize_label(spark, data_dir))
 
 
-def class_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_term_counts(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
     """Count per class the rated comments that have each vocabulary term as a keyword, starting from 1."""
     inputs = Inputs(spark, data_dir)
-    counts = naive_bayes.class_term_counts(_training_documents(inputs), inputs.vocabulary())
+    counts = naive_bayes.class_term_counts(_training_documents(inputs, weights_dir), inputs.vocabulary())
     return counts.withColumns({f"smoothed_{n}": F.col(n) + naive_bayes.TERM_SMOOTHING for n in ("n0", "n1")})
 
 
-def class_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_token_totals(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
     """Total each class's vocabulary keywords, starting from 2: the denominators of the keyword model."""
-    totals = ((count_sum(f"n{label}") + naive_bayes.TOTAL_SMOOTHING).alias(f"smoothed_total{label}") for label in (0, 1))
-    return class_term_counts(spark, data_dir).agg(*totals)
+    return class_term_counts(spark, data_dir, weights_dir).agg(
+        *((count_sum(f"n{label}") + naive_bayes.TOTAL_SMOOTHING).alias(f"smoothed_total{label}") for label in (0, 1))
+    )
 
 
-def nb_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def nb_train(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, weights_dir: str | None = None
+) -> DataFrame:
     """Fit naive Bayes on the keywords of the stored rated comments, save it and return it as loaded back."""
     inputs = Inputs(spark, data_dir)
-    model = fit_and_save(materialize(_training_documents(inputs)), inputs.vocabulary(), Outputs(spark, output_dir))
+    fitted = naive_bayes.fit(_training_documents(inputs, weights_dir), inputs.vocabulary())
+    model = models.save_naive_bayes(fitted, Outputs(spark, output_dir).folder("keyword_model"))
     return model.terms.withColumn("prior", F.lit(model.prior).cast("double"))
 
 
-def nb_classify(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Classify the stored unrated comments with the saved keyword model, showing how sure each decision is."""
+def nb_classify(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    weights_dir: str | None = None,
+) -> DataFrame:
+    """Classify the stored unrated comments with a saved keyword model, showing how sure each decision is.
+
+    Without ``model_dir``, a model is first trained on the stored rated comments and saved.
+    """
     inputs = Inputs(spark, data_dir)
-    documents = keyword_documents(inputs.table("book_comments"))
-    model = fit_and_save(documents, inputs.vocabulary(), Outputs(spark, output_dir))
+    if model_dir:
+        unrated = keywords.unrated(inputs.table("book_comments"))
+        documents = naive_bayes.keyword_documents(unrated, inputs.term_weights(weights_dir))
+        return naive_bayes.classify(documents, models.load_naive_bayes(VersionedFolder(spark, model_dir)))
+    documents = _all_documents(inputs, weights_dir)
+    fitted = naive_bayes.fit(documents, inputs.vocabulary())
+    model = models.save_naive_bayes(fitted, Outputs(spark, output_dir).folder("keyword_model"))
     return naive_bayes.classify(naive_bayes.unlabelled(documents), model)
 
 
-def class_to_stars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def nb_classify_by_words(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cap: int = VOCABULARY_CAP, seed: int = 42
+) -> DataFrame:
+    """Classify the stored unrated comments by their lexicon keywords, with a model trained on balanced classes.
+
+    The vocabulary is the training set's commonest keywords. As these are whole words, it is also
+    written as a file that an editor can read, beside the saved model.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    comments = keywords.labelled(inputs.table("book_comments"))
+    lists = segmentation.lexicon_keyword_lists(comments, inputs.table("lexicon"))
+    documents = materialize(lists.withColumnRenamed("keywords", "terms"))
+    training = classifier_quality.balance_classes(documents.dropna(subset="label"), seed)
+    frequencies = vocabulary.keyword_frequencies(training.select(F.explode("terms").alias("term")))
+    words = materialize(vocabulary.cap_terms(frequencies, cap))
+    outputs.replace_vocabulary_lines(words)
+    model = models.save_naive_bayes(naive_bayes.fit(training, words), outputs.folder("word_model"))
+    return naive_bayes.classify(naive_bayes.unlabelled(documents), model)
+
+
+def class_to_stars(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    weights_dir: str | None = None,
+) -> DataFrame:
     """Show how many stored unrated comments each class takes, and the stars that it earns them."""
-    return nb_classify(spark, data_dir, output_dir).groupBy("label", "rating").agg(F.count("*").alias("n_comments"))
+    classified = nb_classify(spark, data_dir, output_dir, model_dir, weights_dir)
+    return classified.groupBy("label", "rating").agg(F.count("*").alias("n_comments"))
 
 
-def nb_cross_validation(spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS) -> DataFrame:
+def nb_cross_validation(
+    spark: SparkSession, data_dir: str, weights_dir: str | None = None, n_folds: int = N_FOLDS
+) -> DataFrame:
     """Measure by cross-validation how well the keyword model recognises five-star comments."""
     inputs = Inputs(spark, data_dir)
-    return classifier_quality.cross_validate(materialize(_training_documents(inputs)), inputs.vocabulary(), n_folds)
+    documents = materialize(_training_documents(inputs, weights_dir))
+    return classifier_quality.cross_validate(documents, inputs.vocabulary(), n_folds)
 
 
 def vocabulary_size_sweep(
-    spark: SparkSession, data_dir: str, caps: Sequence[int] = (100, 300, 1000, 3000, 10000)
+    spark: SparkSession,
+    data_dir: str,
+    weights_dir: str | None = None,
+    caps: Sequence[int] = (100, 300, 1000, 3000, 10000),
 ) -> DataFrame:
     """Show how the vocabulary cap changes coverage and accuracy on held-out comments."""
-    documents = materialize(_training_documents(Inputs(spark, data_dir)))
+    documents = materialize(_training_documents(Inputs(spark, data_dir), weights_dir))
     return classifier_quality.sweep_vocabulary_caps(documents.where(~_held_out()), documents.where(_held_out()), caps)
 
 
-def nb_self_training(spark: SparkSession, data_dir: str, passes: int = 3, confidence: float = 2.0) -> DataFrame:
+def nb_self_training(
+    spark: SparkSession, data_dir: str, weights_dir: str | None = None, passes: int = 3, confidence: float = 2.0
+) -> DataFrame:
     """Rate the stored unrated comments with a keyword model that has also learned from the clear cases among them."""
     inputs = Inputs(spark, data_dir)
-    documents = keyword_documents(inputs.table("book_comments"))
+    documents = _all_documents(inputs, weights_dir)
     rated = naive_bayes.self_train(documents, materialize(inputs.vocabulary()), passes, confidence)
     return rated.select("doc_id", "adopted", "log_odds", "rating")
 
@@ -117,10 +165,10 @@ def star_classifier(spark: SparkSession, data_dir: str, output_dir: str | None =
     comments = Inputs(spark, data_dir).table("book_comments").withColumn("level", level_of_stars(F.col("stars")))
     comments = comments.withColumn("is_test", F.isnotnull("level") & _held_out())
     training = comments.where(F.isnotnull("level") & ~F.col("is_test")).select("doc_id", "level", "body")
-    models.save_star_model(star_model.fit(training), outputs.folder("star_model"))
+    model = models.save_star_model(star_model.fit(training), outputs.folder("star_model"))
 
     to_rate = comments.where(F.col("is_test") | F.isnull("stars")).select("doc_id", "is_test", "level", "body")
-    rated = outputs.replace("star_ratings", star_model.predict(to_rate, models.load_star_model(outputs.folder("star_model"))))
+    rated = outputs.replace("star_ratings", star_model.predict(to_rate, model))
     n_test, accuracy = rated.agg(F.count("level"), F.avg((F.col("rating") == F.col("level")).cast("int"))).first()
     outputs.report("star_classifier", n_test=n_test, accuracy=accuracy)
     return rated.drop("level")

@@ -7,7 +7,6 @@ from starshelf.operators.keywords import KEYWORDS_PER_COMMENT
 from starshelf.sources import models
 from starshelf.sources.inputs import Inputs
 from starshelf.sources.outputs import Outputs
-from starshelf.sources.versions import VersionedFolder
 
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,20 +21,15 @@ def tokenize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_idf(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from all stored comments how rare each term is, and save these weights for the keyword jobs."""
     weights = keywords.fit_term_weights(_bodies(spark, data_dir))
-    models.save_term_weights(weights, Outputs(spark, output_dir).folder("term_weights"))
-    return weights.table
+    return models.save_term_weights(weights, Outputs(spark, output_dir).folder("term_weights")).table
 
 
 def extract_keywords(
     spark: SparkSession, data_dir: str, weights_dir: str | None = None, top: int = KEYWORDS_PER_COMMENT
 ) -> DataFrame:
     """Pick each stored comment's most telling terms by TF-IDF, with saved weights or freshly learned ones."""
-    comments = _bodies(spark, data_dir)
-    if weights_dir:
-        weights = models.load_term_weights(VersionedFolder(spark, weights_dir))
-    else:
-        weights = keywords.fit_term_weights(comments)
-    return keywords.keyword_rows(comments, weights, top).select("doc_id", "rank", "term", "weight")
+    weights = Inputs(spark, data_dir).term_weights(weights_dir)
+    return keywords.keyword_rows(_bodies(spark, data_dir), weights, top).select("doc_id", "rank", "term", "weight")
 
 
 def labelled_keywords(
@@ -63,7 +57,9 @@ def lexicon_keywords(spark: SparkSession, data_dir: str, top: int = KEYWORDS_PER
     return segmentation.lexicon_keywords(_bodies(spark, data_dir), Inputs(spark, data_dir).table("lexicon"), top)
 
 
-def discover_new_words(spark: SparkSession, data_dir: str, output_dir: str | None = None, min_uses: int = 5) -> DataFrame:
+def discover_new_words(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_uses: int = 5
+) -> DataFrame:
     """Find Chinese words and names that the comments use but the lexicon lacks, and store a lexicon that has them."""
     lexicon = Inputs(spark, data_dir).table("lexicon")
     found = new_words.discover(_bodies(spark, data_dir), lexicon, min_uses)

@@ -1,20 +1,25 @@
 """Jobs that turn unrated comments into ratings."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.functions.numeric import count_sum
 from starshelf.operators import keywords, naive_bayes, ratings
+from starshelf.operators.lookups import join_lookup
 from starshelf.operators.nearest_in_time import with_nearest_rating
-from starshelf.plans import classifiers
+from starshelf.operators.ranking import number_rows
 from starshelf.scratch import materialize
-from starshelf.sources import line_formats
+from starshelf.sources import line_formats, models
 from starshelf.sources.inputs import Inputs
 from starshelf.sources.line_formats import UNRATED, accepted
 from starshelf.sources.outputs import Outputs
 from starshelf.sources.versions import VersionedFolder
 
 FILES_PER_DELIVERY = 1000
+# Every delivery scans the lines, so a long backlog gets larger deliveries instead of more than this many.
+MAX_DELIVERIES_PER_RUN = 16
 # What is stored for each delivery of converted files.
 DELIVERY_TABLES = {
     "files": "file_name STRING, n_lines BIGINT",
@@ -26,16 +31,17 @@ DELIVERY_TABLES = {
 def rate_lines_by_keywords(inputs: Inputs, outputs: Outputs, strict: bool = False) -> DataFrame:
     """Train and save the keyword model on the rated comment lines, and rate the unrated lines with it."""
     comments = outputs.quarantine("comment_lines", inputs.comment_lines(), strict)
-    documents = classifiers.keyword_documents(comments, *ratings.PAIR)
-    model = classifiers.fit_and_save(documents, inputs.vocabulary(), outputs)
+    documents = materialize(naive_bayes.keyword_documents(comments, keywords.fit_term_weights(comments), *ratings.PAIR))
+    model = models.save_naive_bayes(naive_bayes.fit(documents, inputs.vocabulary()), outputs.folder("keyword_model"))
     return naive_bayes.classify(naive_bayes.unlabelled(documents), model).drop("log_odds", "label")
 
 
 def rate_stored_comments_both_ways(inputs: Inputs) -> DataFrame:
     """The stored unrated comments' keys and times, with their ``nb_rating`` and ``sentiment_rating``."""
     comments = inputs.table("book_comments")
-    documents = classifiers.keyword_documents(comments)
-    by_keywords = naive_bayes.classify(naive_bayes.unlabelled(documents), naive_bayes.fit(documents, inputs.vocabulary()))
+    documents = materialize(naive_bayes.keyword_documents(comments, inputs.term_weights()))
+    keyword_model = naive_bayes.fit(documents, inputs.vocabulary())
+    by_keywords = naive_bayes.classify(naive_bayes.unlabelled(documents), keyword_model)
     by_sentiment = naive_bayes.score_sentiment(keywords.unrated(comments).drop("stars"), inputs.sentiment_model())
     return materialize(
         by_sentiment.selectExpr("doc_id", *ratings.PAIR, "posted_at", "rating AS sentiment_rating").join(
@@ -44,7 +50,9 @@ def rate_stored_comments_both_ways(inputs: Inputs) -> DataFrame:
     )
 
 
-def ratings_from_nb(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def ratings_from_nb(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Give each unrated comment line 1 or 5 stars by a keyword model of the rated lines, and append the ratings."""
     outputs = Outputs(spark, output_dir)
     derived = materialize(rate_lines_by_keywords(Inputs(spark, data_dir), outputs, strict))
@@ -73,18 +81,23 @@ def converted_count(spark: SparkSession, data_dir: str, model_dir: str | None =
     return derived.agg(F.count("rating").alias("n_converted"), F.avg("rating").alias("mean_rating"))
 
 
-def append_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None, line_end: str = "\n") -> DataFrame:
+def append_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, line_end: str = "\n"
+) -> DataFrame:
     """Append the stored ratings to a folder of rating files, and return every line that the folder then holds."""
     outputs = Outputs(spark, output_dir)
     outputs.append_rating_lines(ratings.delivered_once(Inputs(spark, data_dir).table("book_ratings")), line_end)
     return spark.read.text(outputs.path("rating_lines")).toDF("line_text")
 
 
-def augment_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def augment_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Store training ratings: the explicit ones, plus those derived from comments where no explicit one exists."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     explicit = outputs.quarantine("rating_lines", inputs.rating_lines(), strict)
-    return outputs.replace("training_ratings", ratings.augment(explicit, rate_lines_by_keywords(inputs, outputs, strict)))
+    derived = rate_lines_by_keywords(inputs, outputs, strict)
+    return outputs.replace("training_ratings", ratings.augment(explicit, derived))
 
 
 def compare_converters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,28 +129,33 @@ def convert_comment_files(
     inputs = Inputs(spark, data_dir)
     deliveries = Outputs(spark, output_dir).folder("converted_comments")
     lines = inputs.table("comment_lines").where(F.col("kind") == UNRATED)
-    file_sizes = materialize(lines.groupBy("file_name").agg(F.count("*").alias("n_lines")))
-    while names := _waiting_files(file_sizes, deliveries, files_per_delivery):
-        in_delivery = F.col("file_name").isin(names)
-        parsed = line_formats.parse_comments(lines.where(in_delivery))
-        derived = naive_bayes.score_sentiment(accepted(parsed).drop("kind", "stars"), inputs.sentiment_model(model_dir))
-        deliveries.publish(
-            {"files": file_sizes.where(in_delivery), "ratings": derived, "quarantine": line_formats.rejected(parsed)}
-        )
+    file_sizes = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
+    unfinished = file_sizes.join(delivered(deliveries, "files"), "file_name", "left_anti")
+    waiting = number_rows(unfinished, ["file_name"], "place")
+    n_waiting = waiting.count()
+    step = max(1, files_per_delivery, math.ceil(n_waiting / MAX_DELIVERIES_PER_RUN))
+    for first in range(0, n_waiting, step):
+        files = waiting.where(F.col("place").between(first, first + step - 1)).drop("place")
+        deliveries.publish(_delivery(lines, files, inputs.sentiment_model(model_dir)))
         if one_delivery:
             break
     return _file_accounts(deliveries)
 
 
-def _waiting_files(files: DataFrame, deliveries: VersionedFolder, limit: int) -> list[str]:
-    waiting = files.join(delivered(deliveries, "files"), "file_name", "left_anti")
-    return [row["file_name"] for row in waiting.orderBy("file_name").take(limit)]
+def _delivery(lines: DataFrame, files: DataFrame, model: naive_bayes.NaiveBayesModel) -> dict[str, DataFrame]:
+    """The ``DELIVERY_TABLES`` for some files. The range of their names reaches the scan as a filter."""
+    first_name, last_name = files.agg(F.min("file_name"), F.max("file_name")).first()
+    in_range = lines.where(F.col("file_name").between(first_name, last_name))
+    parsed = line_formats.parse_comments(join_lookup(in_range, files.select("file_name"), "file_name", "left_semi"))
+    derived = naive_bayes.score_sentiment(accepted(parsed).drop("kind", "stars"), model)
+    return {"files": files, "ratings": derived, "quarantine": line_formats.rejected(parsed)}
 
 
 def _file_accounts(deliveries: VersionedFolder) -> DataFrame:
     entries = delivered(deliveries, "files")
     for table, column in (("quarantine", "reason"), ("ratings", "rating")):
-        entries = entries.unionByName(delivered(deliveries, table).select("file_name", column), allowMissingColumns=True)
+        lines = delivered(deliveries, table).select("file_name", column)
+        entries = entries.unionByName(lines, allowMissingColumns=True)
     return entries.groupBy("file_name").agg(
         F.sum("n_lines").alias("n_lines"),
         F.count("reason").alias("n_rejected"),
@@ -150,7 +168,7 @@ def resume_comment_conversion(spark: SparkSession, data_dir: str, output_dir: st
     """Rehearse the recovery of the file conversion: stop it half-way, restart it, and run it once more."""
     root = Outputs(spark, output_dir).root
     lines = Inputs(spark, data_dir).table("comment_lines").where(F.col("kind") == UNRATED)
-    first_share = min(FILES_PER_DELIVERY, lines.select("file_name").distinct().count() // 2)
-    convert_comment_files(spark, data_dir, root, files_per_delivery=first_share, one_delivery=True)
+    if half := lines.select("file_name").distinct().count() // 2:
+        convert_comment_files(spark, data_dir, root, files_per_delivery=half, one_delivery=True)
     convert_comment_files(spark, data_dir, root)
     return convert_comment_files(spark, data_dir, root)

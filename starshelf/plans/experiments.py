@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starshelf.operators import als, model_quality, ratings
 from starshelf.operators.factor_model import FactorModel, Settings, predict
-from starshelf.operators.partitioning import join_lookup
+from starshelf.operators.lookups import join_lookup
 from starshelf.operators.ratings import SPLIT_TIME
 from starshelf.plans import conversion
 from starshelf.scratch import materialize

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starshelf.operators import catalog_reports, keywords, ratings, set_similarity, taste_segments, vector_search
 from starshelf.operators.vector_search import Shortcut
+from starshelf.scratch import materialize
 from starshelf.sources.inputs import Inputs
 from starshelf.sources.outputs import Outputs
 
@@ -18,7 +19,11 @@ def similar_items(spark: SparkSession, data_dir: str, model_dir: str | None = No
 
 
 def approx_similar_users(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = N_NEIGHBOURS, shortcut: Shortcut = Shortcut()
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    k: int = N_NEIGHBOURS,
+    shortcut: Shortcut = Shortcut(),
 ) -> DataFrame:
     """Find for every user readers of nearly the most similar taste, comparing only within nearby clusters."""
     users, settings = Inputs(spark, data_dir).user_vectors(model_dir)
@@ -28,16 +33,17 @@ def approx_similar_users(
 
 def co_rated_items(spark: SparkSession, data_dir: str, k: int = N_NEIGHBOURS, min_shared: int = 2) -> DataFrame:
     """Find for each book the books that share the greatest part of their readers with it."""
-    readers = ratings.distinct_pairs(ratings.complete(Inputs(spark, data_dir).table("book_ratings")))
-    return set_similarity.top_jaccard(readers.withColumnRenamed("user_no", "token"), k, min_shared)
+    rated = ratings.complete(Inputs(spark, data_dir).table("book_ratings"))
+    return set_similarity.top_jaccard(rated.selectExpr("item_id", "user_no AS token"), k, min_shared)
 
 
-def similar_items_by_content(spark: SparkSession, data_dir: str, k: int = N_NEIGHBOURS, n_keywords: int = 10) -> DataFrame:
+def similar_items_by_content(
+    spark: SparkSession, data_dir: str, weights_dir: str | None = None, k: int = N_NEIGHBOURS, n_keywords: int = 10
+) -> DataFrame:
     """Find similar books by their tags and leading comment keywords, which books without a model vector have too."""
     inputs = Inputs(spark, data_dir)
-    comments = inputs.table("book_comments")
-    leading = keywords.leading_keywords(comments, keywords.fit_term_weights(comments), n_keywords)
-    partners = set_similarity.top_jaccard(catalog_reports.descriptors(inputs.catalog(), leading), k)
+    leading = keywords.leading_keywords(inputs.table("book_comments"), inputs.term_weights(weights_dir), n_keywords)
+    partners = set_similarity.top_jaccard(materialize(catalog_reports.descriptors(inputs.catalog(), leading)), k)
     return partners.withColumn("n_shared", partners["n_shared"].cast("int"))
 
 

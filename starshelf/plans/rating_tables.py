@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starshelf.operators import rating_graph, ratings
 from starshelf.operators import user_dictionary as dictionary
+from starshelf.scratch import materialize
 from starshelf.sources.growing_tables import AppendTable, ReplacingTable
 from starshelf.sources.inputs import Inputs
 from starshelf.sources.line_formats import accepted
@@ -24,18 +25,20 @@ def user_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_users(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Re-key the good rating lines by the saved model's user ids, leaving out users whom it lacks."""
     inputs = Inputs(spark, data_dir)
-    encoded = dictionary.encode(accepted(inputs.rating_lines()), inputs.factor_model(model_dir).users)
-    return encoded.select("line_id", "user_id", "item_id", "rating")
+    users, _ = inputs.user_vectors(model_dir)
+    return dictionary.encode(accepted(inputs.rating_lines()), users).select("line_id", "user_id", "item_id", "rating")
 
 
 def decode_users(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Turn the ratings that are keyed by the saved model's user ids back into ratings with user keys."""
-    users = Inputs(spark, data_dir).factor_model(model_dir).users
+    users, _ = Inputs(spark, data_dir).user_vectors(model_dir)
     decoded = dictionary.decode(encode_users(spark, data_dir, model_dir), users)
     return decoded.select("line_id", "user_id", "user_no", "item_id", "rating")
 
 
-def prepare_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def prepare_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Turn rating lines into training ratings with integer user ids, and store them with their dictionary."""
     outputs = Outputs(spark, output_dir)
     lines = outputs.quarantine("rating_lines", Inputs(spark, data_dir).rating_lines(), strict)
@@ -56,7 +59,8 @@ def extend_user_dictionary(
         Outputs(spark, output_dir).folder("user_dictionary"), "user_no STRING, user_id BIGINT, is_new BOOLEAN"
     )
     if not stored.exists():
-        stored.add(inputs.factor_model(model_dir).users.withColumn("is_new", F.lit(False)))
+        saved_users, _ = inputs.user_vectors(model_dir)
+        stored.add(saved_users.withColumn("is_new", F.lit(False)))
     seen = inputs.table("book_ratings").select("user_no").union(accepted(inputs.rating_lines()).select("user_no"))
     newcomers = dictionary.new_entries(stored.read(), seen)
     if not newcomers.isEmpty():
@@ -64,24 +68,33 @@ def extend_user_dictionary(
     return stored.read()
 
 
-def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def upsert_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Merge the delivered rating lines into the stored table of current ratings, and show what changed.
 
     On the first run the table starts from the latest stored rating of each user and book.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     lines = outputs.quarantine("rating_lines", inputs.rating_lines(), strict)
-    current = ReplacingTable(outputs.folder("current_ratings"), "user_no STRING, item_id BIGINT, rating INT", ratings.PAIR)
+    current = current_ratings(outputs)
     if not current.exists():
         current.add(ratings.latest_per_pair(ratings.complete(inputs.table("book_ratings")), "rated_at", "rating_id"))
     before = current.read().withColumnRenamed("rating", "previous_rating")
-    current.add(ratings.latest_per_pair(lines, "line_id"))
+    changes = materialize(ratings.latest_per_pair(lines, "line_id"))
+    current.add(changes)
     outcome = (
         F.when(F.isnull("previous_rating"), "inserted")
         .when(F.col("previous_rating") != F.col("rating"), "updated")
         .otherwise("unchanged")
     )
-    return current.read().join(before, ratings.PAIR, "left").withColumn("outcome", outcome)
+    merged = changes.join(before, ratings.PAIR, "full")
+    return merged.withColumns({"rating": F.coalesce("rating", "previous_rating"), "outcome": outcome})
+
+
+def current_ratings(outputs: Outputs) -> ReplacingTable:
+    """The table that :func:`upsert_ratings` maintains."""
+    return ReplacingTable(outputs.folder("current_ratings"), "user_no STRING, item_id BIGINT, rating INT", ratings.PAIR)
 
 
 def audit_ratings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -5,22 +5,17 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.stars import level_of_stars
 from starshelf.operators import classifier_quality, keywords, naive_bayes
-from starshelf.operators.partitioning import join_lookup
+from starshelf.operators.lookups import join_lookup
 from starshelf.sources import models
 from starshelf.sources.inputs import Inputs
 from starshelf.sources.line_formats import RATED, accepted
 from starshelf.sources.outputs import Outputs
 
 
-def _saved(model: naive_bayes.NaiveBayesModel, outputs: Outputs) -> naive_bayes.NaiveBayesModel:
-    folder = outputs.folder("sentiment_model")
-    models.save_naive_bayes(model, folder)
-    return models.load_naive_bayes(folder)
-
-
 def load_sentiment_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import the pretrained sentiment counts as a saved model, and return it as loaded back."""
-    model = _saved(Inputs(spark, data_dir).sentiment_model(), Outputs(spark, output_dir))
+    imported = Inputs(spark, data_dir).sentiment_model()
+    model = models.save_naive_bayes(imported, Outputs(spark, output_dir).folder("sentiment_model"))
     return model.terms.select("term", "log_p0", "log_p1", F.lit(model.prior).alias("prior"))
 
 
@@ -28,7 +23,7 @@ def sentiment_score(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Learn and save a sentiment model from the stored rated comments, and score the unrated ones with it."""
     comments = Inputs(spark, data_dir).table("book_comments")
     trained = naive_bayes.fit(naive_bayes.term_documents(keywords.labelled(keywords.rated(comments))))
-    model = _saved(trained, Outputs(spark, output_dir))
+    model = models.save_naive_bayes(trained, Outputs(spark, output_dir).folder("sentiment_model"))
     return naive_bayes.score_sentiment(keywords.unrated(comments).select("doc_id", "body"), model)
 
 
@@ -66,4 +61,5 @@ def update_sentiment_model(spark: SparkSession, data_dir: str, output_dir: str |
     else:
         counts = inputs.table("sentiment_terms").withColumn("outcome", F.lit("unchanged"))
     updated = naive_bayes.merge_pretrained_counts(counts, naive_bayes.term_documents(keywords.labelled(comments)))
-    return folder.publish({"sentiment_terms": updated, "merged_files": merged_files.distinct()}).table("sentiment_terms")
+    version = folder.publish({"sentiment_terms": updated, "merged_files": merged_files.distinct()})
+    return version.table("sentiment_terms")

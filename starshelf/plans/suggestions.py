@@ -7,7 +7,7 @@ from starshelf.functions.numeric import TIE_DECIMALS
 from starshelf.operators import als, catalog_reports, ratings, top_lists
 from starshelf.operators.factor_model import Settings
 from starshelf.operators.least_squares import SideFitter
-from starshelf.operators.partitioning import join_lookup
+from starshelf.operators.lookups import join_lookup
 from starshelf.operators.ratings import SPLIT_TIME
 from starshelf.operators.top_lists import LIST_LENGTH
 from starshelf.operators.vector_search import Shortcut
@@ -37,7 +37,11 @@ def top_items_for_user(
 
 
 def top_items_batch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, length: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Replace the stored table of every user's best books."""
     lists = top_lists.item_lists(Inputs(spark, data_dir).factor_model(model_dir), length)
@@ -51,7 +55,11 @@ def top_items_json(spark: SparkSession, data_dir: str, model_dir: str | None = N
 
 
 def answer_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, length: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Answer each request with its user's best books as JSON, and set aside those whose user is null or unknown.
 
@@ -75,8 +83,9 @@ def top_unread_items(
     """List each requesting user's best books among those they have neither rated nor commented on."""
     inputs = Inputs(spark, data_dir)
     model = inputs.factor_model(model_dir)
-    askers = top_lists.users_among(model, inputs.table("user_requests"))
-    return top_lists.item_rows(top_lists.item_lists(model, length, users=askers, seen=_interests(inputs)))
+    askers = materialize(top_lists.users_among(model, inputs.table("user_requests")))
+    read = join_lookup(_interests(inputs).drop("time"), askers.select("user_no"), "user_no", "left_semi")
+    return top_lists.item_rows(top_lists.item_lists(model, length, users=askers, seen=read))
 
 
 def cold_start_items(
@@ -85,7 +94,8 @@ def cold_start_items(
     """Give requesting users whom the model lacks the books with most five-star fans, minus those they rated."""
     inputs = Inputs(spark, data_dir)
     askers = inputs.table("user_requests").select("user_no").dropna().distinct()
-    strangers = materialize(askers.join(inputs.factor_model(model_dir).users, "user_no", "left_anti"))
+    known_users, _ = inputs.user_vectors(model_dir)
+    strangers = materialize(askers.join(known_users, "user_no", "left_anti"))
     return top_lists.best_loved_unseen(strangers, inputs.table("book_ratings"), length)
 
 
@@ -98,7 +108,11 @@ def top_users_for_item(
 
 
 def refresh_top_items(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, length: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Refit the vectors of just the users on the delivered rating lines, and replace their published lists.
 
@@ -115,10 +129,10 @@ def refresh_top_items(
         published.add(top_lists.item_lists(model, length).withColumn("refreshed", F.lit(False)))
 
     delivered = accepted(inputs.rating_lines()).select(*ratings.TRIPLE)
-    scorable = join_lookup(ratings.distinct_pairs(delivered), model.items.select("item_id"), "item_id", "left_semi")
+    scorable = join_lookup(delivered, model.items.select("item_id"), "item_id", "left_semi")
     active_users = materialize(scorable.select("user_no").distinct())
-    history = ratings.tally(inputs.table("book_ratings").select(*ratings.TRIPLE).unionByName(delivered))
-    theirs = join_lookup(history, active_users, "user_no", "left_semi")
+    history = inputs.table("book_ratings").select(*ratings.TRIPLE).unionByName(delivered)
+    theirs = ratings.stored_tally(join_lookup(history, active_users, "user_no", "left_semi"))
     vectors = SideFitter(theirs, model.settings).fit_users(model.items)
     lists = top_lists.item_lists(model, length, users=vectors, decimals=TIE_DECIMALS)
     published.add(lists.withColumn("refreshed", F.lit(True)))
@@ -126,7 +140,11 @@ def refresh_top_items(
 
 
 def approx_top_items(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, length: int = SHORT_LIST, shortcut: Shortcut = Shortcut()
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    length: int = SHORT_LIST,
+    shortcut: Shortcut = Shortcut(),
 ) -> DataFrame:
     """Find nearly the best books for every user by scoring only the most promising clusters of a large catalog."""
     model = Inputs(spark, data_dir).factor_model(model_dir)

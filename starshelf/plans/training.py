@@ -12,12 +12,6 @@ from starshelf.sources.inputs import Inputs
 from starshelf.sources.outputs import Outputs
 
 
-def _saved(model: FactorModel, outputs: Outputs) -> FactorModel:
-    """Save a model as the next version under ``model`` and return it as loaded back."""
-    models.save_factor_model(model, outputs.folder("model"))
-    return models.load_factor_model(outputs.folder("model"))
-
-
 def als_train(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Fit the rating model on the stored ratings and list its vectors."""
     model = als.fit(ratings.delivered_once(Inputs(spark, data_dir).table("book_ratings")), settings)
@@ -25,12 +19,17 @@ def als_train(spark: SparkSession, data_dir: str, settings: Settings = Settings(
 
 
 def train_and_save_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = Settings(), strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
+    strict: bool = False,
 ) -> DataFrame:
     """Fit the rating model on rating lines, save it with its keys and settings, and list it as loaded back."""
     outputs = Outputs(spark, output_dir)
     lines = outputs.quarantine("rating_lines", Inputs(spark, data_dir).rating_lines(), strict)
-    model = _saved(als.fit(materialize(lines.select(*ratings.TRIPLE)), settings), outputs)
+    fitted = als.fit(materialize(lines.select(*ratings.TRIPLE)), settings)
+    model = models.save_factor_model(fitted, outputs.folder("model"))
     return ratings.by_side(model.users, model.items, "n_ratings", "features")
 
 
@@ -42,7 +41,7 @@ def load_als_model(spark: SparkSession, data_dir: str, model_dir: str | None = N
 
 def save_als_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import the two factor tables as a versioned model, and list it as loaded back."""
-    model = _saved(Inputs(spark, data_dir).factor_model(), Outputs(spark, output_dir))
+    model = models.save_factor_model(Inputs(spark, data_dir).factor_model(), Outputs(spark, output_dir).folder("model"))
     return ratings.by_side(model.users, model.items, "features")
 
 
@@ -63,23 +62,28 @@ def als_warm_start(
     """Bring the saved model up to date with a few sweeps of least squares that start from its book vectors.
 
     Every sweep is stored with its training error. Run again with the same output folder, the job
-    goes on after the last stored sweep.
+    goes on after the last stored sweep, unless the ratings or the saved model have changed since.
     """
+    if sweeps < 1:
+        raise ValueError("A warm start needs at least one sweep")
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     saved_items, settings = inputs.item_vectors(model_dir)
-    tallied = ratings.stored_tally(inputs.table("book_ratings"))
+    origin = [inputs.fingerprint("book_ratings"), min(saved_items.inputFiles(), default=None)]
     progress = outputs.folder("warm_start_sweeps")
     finished = progress.latest()
+    if finished and (finished.notes["built_from"] != origin or len(finished.notes["training_mse"]) > sweeps):
+        finished = None
     errors = finished.notes["training_mse"] if finished else []
-    with least_squares.SideFitter(tallied, settings) as fitter:
+    with least_squares.SideFitter(ratings.stored_tally(inputs.table("book_ratings")), settings) as fitter:
         while len(errors) < sweeps:
             users = fitter.fit_users(finished.table("items") if finished else saved_items)
             items = fitter.fit_items(users)
             errors = [*errors, least_squares.training_error(items)]
-            finished = progress.publish({"users": users, "items": items}, training_mse=errors)
+            finished = progress.publish({"users": users, "items": items}, training_mse=errors, built_from=origin)
     outputs.report("als_warm_start", training_mse=errors)
 
     users, items = (finished.table(side).drop("squared_error") for side in ("users", "items"))
     unrated = saved_items.join(items, "item_id", "left_anti").select("item_id", F.lit(0).alias("n_ratings"), "features")
-    model = _saved(FactorModel(number_rows(users, ["user_no"], "user_id"), items.unionByName(unrated), settings), outputs)
+    updated = FactorModel(number_rows(users, ["user_no"], "user_id"), items.unionByName(unrated), settings)
+    model = models.save_factor_model(updated, outputs.folder("model"))
     return ratings.by_side(model.users, model.items, "n_ratings", "features")

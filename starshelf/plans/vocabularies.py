@@ -11,87 +11,102 @@ from starshelf.sources.inputs import Inputs
 from starshelf.sources.outputs import Outputs
 
 
-def _training_frequencies(comments: DataFrame) -> DataFrame:
-    """Keyword frequencies of the rated comments, with terms weighed over all comments."""
+def _training_frequencies(comments: DataFrame, weights: keywords.TermWeights) -> DataFrame:
     training = keywords.rated(comments).select("doc_id", "body")
-    return vocabulary.keyword_frequencies(keywords.keyword_rows(training, keywords.fit_term_weights(comments)))
+    return vocabulary.keyword_frequencies(keywords.keyword_rows(training, weights))
 
 
-def _labelled_keyword_rows(inputs: Inputs) -> DataFrame:
-    comments = inputs.table("book_comments")
-    return keywords.keyword_rows(keywords.labelled(comments), keywords.fit_term_weights(comments))
+def _labelled_keyword_rows(inputs: Inputs, weights_dir: str | None) -> DataFrame:
+    return keywords.keyword_rows(keywords.labelled(inputs.table("book_comments")), inputs.term_weights(weights_dir))
 
 
-def keyword_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_frequency(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
     """Count for every term the stored rated comments that have it as a keyword."""
-    return _training_frequencies(Inputs(spark, data_dir).table("book_comments"))
+    inputs = Inputs(spark, data_dir)
+    return _training_frequencies(inputs.table("book_comments"), inputs.term_weights(weights_dir))
 
 
-def rank_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_vocabulary(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
     """Rank all keywords of the stored rated comments, commonest first."""
-    return vocabulary.rank_terms(keyword_frequency(spark, data_dir))
+    return vocabulary.rank_terms(keyword_frequency(spark, data_dir, weights_dir))
 
 
-def cap_vocabulary(spark: SparkSession, data_dir: str, cap: int = VOCABULARY_CAP) -> DataFrame:
+def cap_vocabulary(
+    spark: SparkSession, data_dir: str, weights_dir: str | None = None, cap: int = VOCABULARY_CAP
+) -> DataFrame:
     """Keep the commonest keywords of the stored rated comments."""
-    return vocabulary.cap_terms(keyword_frequency(spark, data_dir), cap)
+    return vocabulary.cap_terms(keyword_frequency(spark, data_dir, weights_dir), cap)
 
 
-def vocabulary_index(spark: SparkSession, data_dir: str, cap: int = VOCABULARY_CAP) -> DataFrame:
+def vocabulary_index(
+    spark: SparkSession, data_dir: str, weights_dir: str | None = None, cap: int = VOCABULARY_CAP
+) -> DataFrame:
     """Give the commonest keywords of the stored rated comments their feature positions."""
-    return vocabulary.index_capped_terms(cap_vocabulary(spark, data_dir, cap).select("term"), cap)
+    return vocabulary.index_capped_terms(cap_vocabulary(spark, data_dir, weights_dir, cap).select("term"), cap)
 
 
-def distinct_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_vocabulary(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
     """Give every keyword of the stored rated comments a feature position, without any cap."""
-    return vocabulary.index_terms(keyword_frequency(spark, data_dir).select("term"))
+    return vocabulary.index_terms(keyword_frequency(spark, data_dir, weights_dir).select("term"))
 
 
-def write_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the ranked keywords of the stored rated comments as a vocabulary file, and return its lines as read back."""
+def write_vocabulary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, weights_dir: str | None = None
+) -> DataFrame:
+    """Write the ranked keywords of the stored rated comments as a vocabulary file, and read its lines back."""
     outputs = Outputs(spark, output_dir)
-    outputs.replace_vocabulary_lines(rank_vocabulary(spark, data_dir))
+    outputs.replace_vocabulary_lines(rank_vocabulary(spark, data_dir, weights_dir))
     return Inputs(spark, outputs.root).table("vocabulary_lines")
 
 
-def build_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Turn rated comment lines into a vocabulary file, ranked by how often each term is a keyword."""
+def build_vocabulary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Turn rated comment lines into a vocabulary file, ranked by how often each term is a keyword.
+
+    Terms are weighed over the rated and the unrated lines together.
+    """
     outputs = Outputs(spark, output_dir)
     comments = outputs.quarantine("comment_lines", Inputs(spark, data_dir).comment_lines(), strict)
-    ranked = vocabulary.rank_terms(_training_frequencies(comments))
+    ranked = vocabulary.rank_terms(_training_frequencies(comments, keywords.fit_term_weights(comments)))
     outputs.replace_vocabulary_lines(ranked)
     return ranked.select("*", line_formats.vocabulary_line())
 
 
 def curate_vocabulary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cap: int = VOCABULARY_CAP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    weights_dir: str | None = None,
+    cap: int = VOCABULARY_CAP,
 ) -> DataFrame:
     """Write a vocabulary file of the commonest keywords that are not blocked, and mark those not yet in use."""
     inputs = Inputs(spark, data_dir)
-    allowed = vocabulary.without_blocked(keyword_frequency(spark, data_dir), inputs.table("blocked_terms"))
+    allowed = vocabulary.without_blocked(keyword_frequency(spark, data_dir, weights_dir), inputs.table("blocked_terms"))
     kept = materialize(vocabulary.cap_terms(allowed, cap))
     Outputs(spark, output_dir).replace_vocabulary_lines(kept)
-    return kept.join(inputs.vocabulary(), "term", "left").select("rank", "term", "freq", F.isnull("term_id").alias("is_new"))
+    compared = kept.join(inputs.vocabulary(), "term", "left")
+    return compared.select("rank", "term", "freq", F.isnull("term_id").alias("is_new"))
 
 
-def in_vocab_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def in_vocab_terms(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
     """List the stored comments' keywords that are in the vocabulary in use, with their feature positions."""
     inputs = Inputs(spark, data_dir)
-    known = vocabulary.known_keywords(_labelled_keyword_rows(inputs), inputs.vocabulary())
+    known = vocabulary.known_keywords(_labelled_keyword_rows(inputs, weights_dir), inputs.vocabulary())
     return known.select("doc_id", "rank", "term", "term_id")
 
 
-def out_of_vocab_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_vocab_terms(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
     """Report the keywords that the vocabulary in use lacks, and how many comments lose each."""
     inputs = Inputs(spark, data_dir)
-    return vocabulary.missing_terms(_labelled_keyword_rows(inputs), inputs.vocabulary())
+    return vocabulary.missing_terms(_labelled_keyword_rows(inputs, weights_dir), inputs.vocabulary())
 
 
-def term_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_count_vectors(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
     """Build the sparse document-term matrix of the stored comments over the vocabulary in use."""
     inputs = Inputs(spark, data_dir)
-    comments = inputs.table("book_comments")
-    return vocabulary.sparse_vectors(comments, keywords.fit_term_weights(comments), inputs.vocabulary())
+    weights = inputs.term_weights(weights_dir)
+    return vocabulary.sparse_vectors(inputs.table("book_comments"), weights, inputs.vocabulary())
 
 
 def polar_terms(spark: SparkSession, data_dir: str, top: int = 500, min_comments: int = 5) -> DataFrame:

@@ -1,6 +1,6 @@
 """The whole way from delivered files to every user's list, in stages that can be resumed."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ STAGES = {"derive": "derived_ratings", "combine": "training_ratings", "train": "
 
 @dataclass(frozen=True)
 class Workflow:
-    """Each stage reads what the one before has stored, and notes which version that was."""
+    """Each stage reads what the one before has stored, and notes with its own result what that was built from."""
 
     inputs: Inputs
     outputs: Outputs
@@ -45,12 +45,12 @@ class Workflow:
         self.outputs.replace(STAGES["suggest"], catalog_reports.describe(best, catalog, "title"), **notes)
 
     def run(self, stage: str) -> None:
-        getattr(self, stage)(built_from=self._upstream_version(stage))
+        getattr(self, stage)(built_from=self._ingredients(stage))
 
     def is_finished(self, stage: str) -> bool:
-        """Whether the stage has a result that was built from the current result of the stage before."""
+        """Whether the stage has a result that was built from the current inputs, settings and earlier results."""
         latest = self.outputs.folder(STAGES[stage]).latest()
-        return latest is not None and latest.notes.get("built_from") == self._upstream_version(stage)
+        return latest is not None and latest.notes.get("built_from") == self._ingredients(stage)
 
     def result(self, stage: str) -> DataFrame:
         if stage == "train":
@@ -58,9 +58,19 @@ class Workflow:
             return ratings.by_side(model.users, model.items, "n_ratings", "features")
         return self.outputs.read(STAGES[stage])
 
-    def _upstream_version(self, stage: str) -> int:
-        position = list(STAGES).index(stage)
-        return self.outputs.folder(list(STAGES.values())[position - 1]).current().number if position else 0
+    def _ingredients(self, stage: str) -> list:
+        match stage:
+            case "derive":
+                return [self.inputs.fingerprint("comment_lines", "vocabulary_lines")]
+            case "combine":
+                return [self._version("derive"), self.inputs.fingerprint("rating_lines")]
+            case "train":
+                return [self._version("combine"), asdict(self.settings)]
+            case _:
+                return [self._version("train"), self.inputs.fingerprint("catalog_lines"), self.length]
+
+    def _version(self, stage: str) -> int:
+        return self.outputs.folder(STAGES[stage]).current().number
 
 
 def comments_to_top_items(
@@ -74,9 +84,9 @@ def comments_to_top_items(
 ) -> DataFrame:
     """Derive ratings from comments, add them to the explicit ones, train, and list every user's best books.
 
-    Without ``stage``, the job runs whatever is not finished in ``output_dir`` and returns the lists.
-    With one of ``derive``, ``combine``, ``train`` and ``suggest``, it runs that stage afresh and
-    returns its result; the later stages then count as unfinished.
+    Without ``stage``, the job runs whatever in ``output_dir`` is unfinished or out of date, and returns
+    the lists. With one of ``derive``, ``combine``, ``train`` and ``suggest``, it runs that stage afresh
+    and returns its result; the later stages then count as out of date.
     """
     if stage is not None and stage not in STAGES:
         raise ValueError(f"Unknown stage {stage!r}; choose from {', '.join(STAGES)}")

@@ -2,6 +2,7 @@
 
 Each instalment is one version of a :class:`VersionedFolder` that holds only the new rows and lists
 the earlier versions that still count. So adding costs as much as the instalment, not the table.
+Once there are many parts, the small recent ones are rewritten as one.
 """
 
 from collections.abc import Sequence
@@ -34,8 +35,25 @@ class AppendTable:
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add all of the rows or, after a stop, none. A ``batch_id`` that was added before is skipped."""
         parts, last_batch = self._state()
-        if batch_id is None or batch_id > last_batch:
-            self._publish(rows, parts, last_batch if batch_id is None else batch_id)
+        if batch_id is not None and batch_id <= last_batch:
+            return
+        last_batch = last_batch if batch_id is None else batch_id
+        parts = self._publish(self._instalment(rows, parts), parts, last_batch)
+        if len(parts) > MAX_PARTS:
+            self._compact(parts, last_batch)
+
+    def _instalment(self, rows: DataFrame, earlier_parts: list[int]) -> DataFrame:
+        """New rows in the form in which they are stored."""
+        return self._merged(rows)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _compact(self, parts: list[int], last_batch: int) -> None:
+        """A part is rewritten only when the later ones together have grown to its size, or it is among the last two."""
+        sizes = [estimated_bytes(self._read([part])) for part in parts]
+        n_kept = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(parts) - 2)
+        self._publish(self._merged(self._read(parts[n_kept:])), parts[:n_kept], last_batch)
 
     def _state(self) -> tuple[list[int], int]:
         latest = self._folder.latest()
@@ -44,8 +62,9 @@ class AppendTable:
     def _read(self, parts: list[int]) -> DataFrame:
         return self._folder.read(ROWS, parts, self._schema)
 
-    def _publish(self, rows: DataFrame, earlier_parts: list[int], last_batch: int) -> None:
-        self._folder.publish({ROWS: rows.to(self._schema)}, earlier_parts=earlier_parts, last_batch=last_batch)
+    def _publish(self, rows: DataFrame, earlier_parts: list[int], last_batch: int) -> list[int]:
+        tables = {ROWS: rows.to(self._schema)}
+        return [*earlier_parts, self._folder.publish(tables, earlier_parts=earlier_parts, last_batch=last_batch).number]
 
 
 class MergingTable(AppendTable):
@@ -64,17 +83,6 @@ class MergingTable(AppendTable):
         parts, _ = self._state()
         return self._merged(self._read(parts)) if len(parts) > 1 else self._read(parts)
 
-    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._add_distinct(self._merged(rows), batch_id)
-
-    def _add_distinct(self, rows: DataFrame, batch_id: int | None) -> None:
-        super().add(rows, batch_id)
-        parts, last_batch = self._state()
-        if len(parts) > MAX_PARTS:
-            # The oldest part is rewritten only when the others together have grown to its size.
-            n_kept = int(estimated_bytes(self._read(parts[1:])) < estimated_bytes(self._read(parts[:1])))
-            self._publish(self._merged(self._read(parts[n_kept:])), parts[:n_kept], last_batch)
-
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._key).agg(*self._merge).select(*self._schema.names)
 
@@ -90,14 +98,15 @@ class ReplacingTable(MergingTable):
     def read(self) -> DataFrame:
         parts, _ = self._state()
         oldest, changes = self._read(parts[:1]), self._read(parts[1:])
-        # The oldest part is usually by far the largest. It only passes a filter, which spares it the shuffle.
+        if len(parts) < 2:
+            return oldest.drop("instalment")
+        # The oldest part is usually by far the largest. It only passes a filter, which spares it the aggregation.
         replaced = [oldest[name].eqNullSafe(changes[name]) for name in self._key]
         kept = oldest.join(changes.select(*self._key), replaced, "left_anti")
         return kept.union(self._merged(changes) if len(parts) > 2 else changes).drop("instalment")
 
-    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        parts, _ = self._state()
-        self._add_distinct(rows.withColumn("instalment", F.lit(max(parts, default=0))), batch_id)
+    def _instalment(self, rows: DataFrame, earlier_parts: list[int]) -> DataFrame:
+        return rows.withColumn("instalment", F.lit(max(earlier_parts, default=0)))
 
 
 def summed(*columns: str) -> list[Column]:

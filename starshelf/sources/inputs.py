@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starshelf import files
-from starshelf.operators import naive_bayes
+from starshelf.operators import keywords, naive_bayes
 from starshelf.operators.factor_model import FactorModel, Settings
 from starshelf.operators.vocabulary import VOCABULARY_CAP
 from starshelf.sources import line_formats, models, schemas
@@ -31,9 +31,14 @@ class Inputs:
         return f"{self.data_dir}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        if name in schemas.LINE_NUMBERS and not files.exists(self.spark, self.parquet_path(name)):
-            return self._text_table(name)
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.parquet_path(name))
+        path = self._path(name)
+        if path != self.parquet_path(name):
+            return self._text_table(name, path)
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(path)
+
+    def fingerprint(self, *names: str) -> dict[str, list[int]]:
+        """What changes when files of these tables come, go or change size. No file is read for it."""
+        return {path: files.extent(self.spark, path) for path in map(self._path, names)}
 
     def rating_lines(self) -> DataFrame:
         """The parsed rating lines, good and bad."""
@@ -54,6 +59,12 @@ class Inputs:
     def vocabulary(self, cap: int = VOCABULARY_CAP) -> DataFrame:
         return line_formats.parse_vocabulary(self.table("vocabulary_lines"), cap)
 
+    def term_weights(self, weights_dir: str | None = None) -> keywords.TermWeights:
+        """The weights saved under ``weights_dir``, or else fresh ones learned from the stored comments."""
+        if weights_dir:
+            return models.load_term_weights(VersionedFolder(self.spark, weights_dir))
+        return keywords.fit_term_weights(self.table("book_comments"))
+
     def factor_model(self, model_dir: str | None = None) -> FactorModel:
         """The model saved under ``model_dir``, or else the one in the tables ``user_factors`` and ``item_factors``."""
         if model_dir:
@@ -80,15 +91,17 @@ class Inputs:
         model = self.factor_model(model_dir)
         return (model.users if name == "user_factors" else model.items), model.settings
 
-    def _text_table(self, name: str) -> DataFrame:
-        path = f"{self.data_dir}/{name}"
-        exported = VersionedFolder(self.spark, path).latest()
-        if exported:
-            path = exported.path
-        elif not files.exists(self.spark, path):
-            path = f"{path}.txt"
-        layouts = (line_formats.RATED, line_formats.UNRATED)
+    def _path(self, name: str) -> str:
+        if name not in schemas.LINE_NUMBERS or files.exists(self.spark, self.parquet_path(name)):
+            return self.parquet_path(name)
+        folder = f"{self.data_dir}/{name}"
+        if exported := VersionedFolder(self.spark, folder).latest():
+            return exported.path
+        return folder if files.exists(self.spark, folder) else f"{folder}.txt"
+
+    def _text_table(self, name: str, path: str) -> DataFrame:
+        folder_name = F.col("folder_name")
         misplaced = F.raise_error(F.format_string("%s lies in neither a rated nor an unrated folder", "file_name"))
+        kind = F.when(folder_name.isin(line_formats.RATED, line_formats.UNRATED), folder_name).otherwise(misplaced)
         lines = read_numbered_lines(self.spark, path).withColumnRenamed("number", schemas.LINE_NUMBERS[name])
-        lines = lines.withColumn("kind", F.when(F.col("folder_name").isin(*layouts), F.col("folder_name")).otherwise(misplaced))
-        return lines.select(*StructType.fromDDL(schemas.TABLES[name]).names)
+        return lines.withColumn("kind", kind).select(*StructType.fromDDL(schemas.TABLES[name]).names)

@@ -1,4 +1,7 @@
-"""Saving and loading models. Each save is a new version, so a stop never damages the one in use."""
+"""Saving and loading models.
+
+Each save is a new version, so a stop never damages the one in use. It returns the model as loaded back.
+"""
 
 from dataclasses import asdict
 
@@ -9,19 +12,22 @@ from starshelf.operators.star_model import StarModel
 from starshelf.sources.versions import VersionedFolder
 
 
-def save_factor_model(model: FactorModel, folder: VersionedFolder, **notes) -> None:
+def save_factor_model(model: FactorModel, folder: VersionedFolder, **notes) -> FactorModel:
     """Save the vectors together with their keys and the settings."""
     folder.publish({"user_factors": model.users, "item_factors": model.items}, settings=asdict(model.settings), **notes)
+    return load_factor_model(folder)
 
 
 def load_factor_model(folder: VersionedFolder) -> FactorModel:
     version = folder.current()
-    return FactorModel(version.table("user_factors"), version.table("item_factors"), Settings(**version.notes["settings"]))
+    settings = Settings(**version.notes["settings"])
+    return FactorModel(version.table("user_factors"), version.table("item_factors"), settings)
 
 
-def save_naive_bayes(model: NaiveBayesModel, folder: VersionedFolder) -> None:
+def save_naive_bayes(model: NaiveBayesModel, folder: VersionedFolder) -> NaiveBayesModel:
     """Save a keyword model or a sentiment model, trained or imported; all have the same layout."""
     folder.publish({"terms": model.terms}, prior=model.prior)
+    return load_naive_bayes(folder)
 
 
 def load_naive_bayes(folder: VersionedFolder) -> NaiveBayesModel:
@@ -29,8 +35,9 @@ def load_naive_bayes(folder: VersionedFolder) -> NaiveBayesModel:
     return NaiveBayesModel(version.table("terms"), version.notes["prior"])
 
 
-def save_term_weights(weights: TermWeights, folder: VersionedFolder) -> None:
+def save_term_weights(weights: TermWeights, folder: VersionedFolder) -> TermWeights:
     folder.publish({"terms": weights.table}, n_comments=weights.n_comments)
+    return load_term_weights(folder)
 
 
 def load_term_weights(folder: VersionedFolder) -> TermWeights:
@@ -38,8 +45,9 @@ def load_term_weights(folder: VersionedFolder) -> TermWeights:
     return TermWeights(version.table("terms"), version.notes["n_comments"])
 
 
-def save_star_model(model: StarModel, folder: VersionedFolder) -> None:
+def save_star_model(model: StarModel, folder: VersionedFolder) -> StarModel:
     folder.publish({"terms": model.terms}, levels=model.levels, shares=model.shares)
+    return load_star_model(folder)
 
 
 def load_star_model(folder: VersionedFolder) -> StarModel:

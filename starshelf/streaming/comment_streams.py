@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starshelf.operators import keywords, naive_bayes, ratings
 from starshelf.operators.nearest_in_time import with_nearest_rating
-from starshelf.operators.partitioning import join_lookup
+from starshelf.operators.lookups import join_lookup
 from starshelf.scratch import materialize
 from starshelf.sources import line_formats, models
 from starshelf.sources.growing_tables import AppendTable, MergingTable, ReplacingTable, summed
@@ -23,14 +23,14 @@ def _frozen_weights(job: StreamJob) -> keywords.TermWeights:
     """Term weights learned from the stored comments at the job's first start, and kept across restarts."""
     folder = job.folder("term_weights")
     if folder.latest() is None:
-        models.save_term_weights(keywords.fit_term_weights(job.inputs.table("book_comments")), folder)
+        models.save_term_weights(job.inputs.term_weights(), folder)
     return models.load_term_weights(folder)
 
 
 def _frozen_keyword_model(job: StreamJob, weights: keywords.TermWeights) -> naive_bayes.NaiveBayesModel:
     folder = job.folder("keyword_model")
     if folder.latest() is None:
-        documents = materialize(naive_bayes.keyword_documents(keywords.rated(job.inputs.table("book_comments")), weights))
+        documents = naive_bayes.keyword_documents(keywords.rated(job.inputs.table("book_comments")), weights)
         models.save_naive_bayes(naive_bayes.fit(documents, job.inputs.vocabulary()), folder)
     return models.load_naive_bayes(folder)
 
@@ -48,7 +48,8 @@ def stream_ratings_from_nb(
 
     def store(parsed: DataFrame, batch_id: int) -> None:
         comments = job.quarantine("comment_lines", parsed, batch_id)
-        derived.add(naive_bayes.classify(naive_bayes.keyword_documents(comments, weights, *ratings.PAIR), model), batch_id)
+        documents = naive_bayes.keyword_documents(comments, weights, *ratings.PAIR)
+        derived.add(naive_bayes.classify(documents, model), batch_id)
 
     job.run(_comment_lines(job, UNRATED), store)
     return derived.read()
@@ -92,7 +93,8 @@ def stream_item_sentiment(
         weeks.add(figures, batch_id)
 
     dated = job.source("book_comments").dropna(subset=["item_id", "posted_at"])
-    job.run(dated.select("doc_id", "item_id", F.trunc(F.to_date("posted_at"), "week").alias("week_start"), "body"), store)
+    week_start = F.trunc(F.to_date("posted_at"), "week").alias("week_start")
+    job.run(dated.select("doc_id", "item_id", week_start, "body"), store)
     mean_sentiment = (F.col("sentiment_sum") / F.col("n_comments")).alias("mean_sentiment")
     return weeks.read().select("item_id", "week_start", "n_comments", mean_sentiment, "n_harsh")
 

@@ -83,7 +83,7 @@ def stream_daily_error(
         )
         days.add(figures, batch_id)
 
-    job.run(_first_arrivals(job, *ratings.TRIPLE, "rated_at"), store)
+    job.run_with_state(_first_arrivals(job, *ratings.TRIPLE, "rated_at"), store)
     return days.read().withColumn("mse", F.try_divide("squared_error", "n_scored")).drop("squared_error")
 
 
@@ -102,7 +102,7 @@ def stream_trending_items(
     def store(arrivals: DataFrame, batch_id: int) -> None:
         daily.add(arrivals.withColumns({"rated_on": F.to_date("rated_at"), "n_ratings": F.lit(1)}), batch_id)
 
-    job.run(_first_arrivals(job, *ratings.TRIPLE, "rated_at"), store)
+    job.run_with_state(_first_arrivals(job, *ratings.TRIPLE, "rated_at"), store)
     ages = daily.read().withColumn("age", F.explode(F.lit(list(range(days)))))
     windows = ages.groupBy(F.date_add("rated_on", "age").alias("chart_date"), "item_id").agg(
         F.sum("n_ratings").alias("n_ratings"), (F.sum("rating") / F.sum("n_ratings")).alias("mean_rating")
@@ -125,5 +125,9 @@ def stream_user_vectors(
     )
     observations = _first_arrivals(job, *ratings.TRIPLE).join(items.select("item_id", "features"), "item_id")
     equations = least_squares.normal_equations(observations.withColumn("n", F.lit(1)), "user_no", settings)
-    job.run(equations, lambda changed, batch_id: vectors.add(least_squares.solve(changed, settings), batch_id), "update")
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        vectors.add(least_squares.solve(changed, settings), batch_id)
+
+    job.run_with_state(equations, store, "update")
     return vectors.read()

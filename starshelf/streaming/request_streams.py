@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.operators import top_lists
-from starshelf.operators.partitioning import join_lookup
+from starshelf.operators.lookups import join_lookup
 from starshelf.operators.top_lists import LIST_LENGTH
 from starshelf.scratch import materialize
 from starshelf.sources.growing_tables import AppendTable
@@ -33,5 +33,6 @@ def stream_answer_requests(
         filled = {column: F.coalesce(column, F.array()) for column in ("item_ids", "scores")}
         answers.add(join_lookup(requests, lists, "user_no", "left").withColumns({"status": status, **filled}), batch_id)
 
-    job.run(job.source("user_requests").select("request_id", "user_no").dropDuplicates(["request_id"]), store)
+    first_arrivals = job.source("user_requests").select("request_id", "user_no").dropDuplicates(["request_id"])
+    job.run_with_state(first_arrivals, store)
     return answers.read()

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from starshelf import files
 from starshelf.scratch import materialize, short_lived_results
@@ -27,6 +28,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+Store = Callable[[DataFrame, int], None]
+
 
 class StreamJob:
     """The sources, the checkpoint and the output folder of one named streaming job."""
@@ -56,14 +59,23 @@ class StreamJob:
         bad_lines.add(line_formats.rejected(parsed), batch_id)
         return line_formats.accepted(parsed)
 
-    def run(self, stream: DataFrame, store: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
-        """Pass every batch and its id to ``store``.
+    def run(self, stream: DataFrame, store: Store) -> None:
+        """Pass every batch of a stream without state, and the batch's id, to ``store``.
 
-        After a stop Spark repeats the last batch under the same id, which the stored tables
-        recognise. The batch is computed in full even then, or Spark would not commit its own state.
+        After a stop Spark repeats the last batch under the same id, which the stored tables recognise.
         """
-        writer = stream.writeStream.outputMode(output_mode)
-        writer = writer.foreachBatch(lambda batch, batch_id: _store_batch(batch, batch_id, store))
+        self._run(stream.writeStream, store)
+
+    def run_with_state(self, stream: DataFrame, store: Store, output_mode: str = "append") -> None:
+        """Like :meth:`run`, but compute every batch in full and just once, as Spark needs to commit its state."""
+        self._run(stream.writeStream.outputMode(output_mode), lambda rows, batch_id: store(materialize(rows), batch_id))
+
+    def _run(self, writer: DataStreamWriter, store: Store) -> None:
+        def store_batch(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_results(batch.sparkSession):
+                store(batch, batch_id)
+
+        writer = writer.foreachBatch(store_batch)
         if not self._follow:
             writer = writer.trigger(availableNow=True)
         with _state_on_disk(self._spark):
@@ -84,11 +96,6 @@ class StreamJob:
         return f"{backlog.current().path}/{ROWS}.parquet"
 
 
-def _store_batch(batch: DataFrame, batch_id: int, store: Callable[[DataFrame, int], None]) -> None:
-    with short_lived_results(batch.sparkSession):
-        store(materialize(batch), batch_id)
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the settings when it starts, so they need to hold only for that moment."""

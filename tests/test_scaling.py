@@ -5,7 +5,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from starshelf.operators.partitioning import join_lookup
+from starshelf.operators.lookups import join_lookup
 from starshelf.operators.ranking import number_rows, running_totals, top_per_group
 from starshelf.plans import book_reports, classifiers, comment_terms, conversion, evaluation, neighbours, suggestions
 from tests.support import NO_BROADCASTS, assert_matches_sql, physical_plan, rows, settings
