@@ -9,8 +9,8 @@ STAR_LEVELS = (1, 2, 3, 4, 5)
 TOP_RATING = STAR_LEVELS[-1]
 # The star fields that make a comment positive.
 POSITIVE_STARS = ("5",)
-# The highest sentiment that earns one, two, three, four and five stars.
-SENTIMENT_BOUNDS = (0.2, 0.4, 0.6, 0.8, 1.0)
+# The highest sentiment that earns one, two, three and four stars.
+SENTIMENT_BOUNDS = (0.2, 0.4, 0.6, 0.8)
 
 
 def label_of_stars(stars: Column, positive: Sequence[str] = POSITIVE_STARS) -> Column:
@@ -28,6 +28,7 @@ def rating_of_label(label: Column) -> Column:
     return F.when(label == 1, TOP_RATING).otherwise(STAR_LEVELS[0])
 
 
-def rating_of_sentiment(sentiment: Column) -> Column:
+def rating_of_sentiment(sentiment: Column, bounds: Sequence[float] = SENTIMENT_BOUNDS) -> Column:
     """The first star level whose bound is not exceeded; null for anything above 1 or not a number."""
-    return F.coalesce(*(F.when(sentiment <= bound, level) for level, bound in zip(STAR_LEVELS, SENTIMENT_BOUNDS)))
+    buckets = zip(STAR_LEVELS, (*bounds, 1.0), strict=True)
+    return F.coalesce(*(F.when(sentiment <= bound, level) for level, bound in buckets))

@@ -67,7 +67,7 @@ def solve(equations: DataFrame, settings: Settings, background: list[float] | No
 
 
 class SideFitter:
-    """Fits either side to tallied ratings. For many sweeps use it in a ``with`` block, which keeps the ratings in place."""
+    """Fits either side to tallied ratings. Over many sweeps, a ``with`` block keeps the ratings in place."""
 
     def __init__(self, tallied: DataFrame, settings: Settings):
         self._settings = settings

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starshelf.functions import text
 from starshelf.functions.numeric import TIE_DECIMALS
-from starshelf.functions.stars import rating_of_label, rating_of_sentiment
+from starshelf.functions.stars import SENTIMENT_BOUNDS, rating_of_label, rating_of_sentiment
 from starshelf.operators import keywords
 from starshelf.operators.lookups import join_lookup, join_terms, key_sample
 from starshelf.operators.partitioning import spread
@@ -179,12 +179,14 @@ def classify(documents: DataFrame, model: NaiveBayesModel) -> DataFrame:
     return decide(*_weigh_with(documents.drop("label"), model))
 
 
-def score_sentiment(comments: DataFrame, model: NaiveBayesModel) -> DataFrame:
+def score_sentiment(
+    comments: DataFrame, model: NaiveBayesModel, bounds: Sequence[float] = SENTIMENT_BOUNDS
+) -> DataFrame:
     """Replace every comment's body by the probability ``sentiment`` of class 1 and a ``rating`` of 1 to 5."""
     weighed, prior_log_odds = _weigh_with(term_documents(comments), model)
     sentiment = F.round(1 / (1 + F.exp(-(prior_log_odds + F.col("evidence")))), TIE_DECIMALS)
     scored = weighed.withColumn("sentiment", sentiment).drop("matched_terms", "evidence")
-    return scored.withColumn("rating", rating_of_sentiment(F.col("sentiment")))
+    return scored.withColumn("rating", rating_of_sentiment(F.col("sentiment"), bounds))
 
 
 def self_train(documents: DataFrame, vocabulary: DataFrame, passes: int, confidence: float) -> DataFrame:

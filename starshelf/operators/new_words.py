@@ -31,7 +31,8 @@ def _phrases(runs: DataFrame) -> DataFrame:
     """Every occurrence of up to ``MAX_PIECES`` adjacent pieces, with the piece ``before`` and ``after`` it."""
     start, length = F.col("start"), F.col("length")
     starts = runs.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words"))))
-    spans = starts.withColumn("length", F.explode(F.sequence(F.lit(1), F.least(F.size("words") - start + 1, F.lit(MAX_PIECES)))))
+    longest = F.least(F.size("words") - start + 1, F.lit(MAX_PIECES))
+    spans = starts.withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
     return spans.select(
         "doc_id",
         _phrase("words", start, length).alias("phrase"),
@@ -42,24 +43,27 @@ def _phrases(runs: DataFrame) -> DataFrame:
 
 def _cohesive(counts: DataFrame, n_pieces: int) -> DataFrame:
     """The phrases that hold together even at their weakest joint: ``phrase, n, cohesion``."""
-    joint = F.col("joint")
+    head, tail = _phrase("pieces", 1, F.col("joint")), _phrase("pieces", F.col("joint") + 1, MAX_PIECES)
     joints = (
         counts.withColumn("pieces", F.split("phrase", " "))
         .where(F.size("pieces") > 1)
         .withColumn("joint", F.explode(F.sequence(F.lit(1), F.size("pieces") - 1)))
-        .select("phrase", "n", _phrase("pieces", 1, joint).alias("head"), _phrase("pieces", joint + 1, MAX_PIECES).alias("tail"))
+        .select("phrase", "n", head.alias("head"), tail.alias("tail"))
     )
     for part in ("head", "tail"):
         joints = join_lookup(joints, counts.toDF(part, f"n_{part}"), part)
     information = F.log(F.col("n") / F.col("n_head") * (n_pieces / F.col("n_tail"))) / F.log(n_pieces / F.col("n"))
-    return joints.groupBy("phrase", "n").agg(F.min(information).alias("cohesion")).where(F.col("cohesion") >= MIN_COHESION)
+    weakest = joints.groupBy("phrase", "n").agg(F.min(information).alias("cohesion"))
+    return weakest.where(F.col("cohesion") >= MIN_COHESION)
 
 
 def _entropies(occurrences: DataFrame) -> DataFrame:
     """Each phrase's ``entropy`` on its less varied side. The edge of a run counts as a new neighbour every time."""
-    neighbours = occurrences.unpivot("phrase", ["before", "after"], "side", "piece").groupBy("phrase", "side", "piece").count()
+    adjacent = occurrences.unpivot("phrase", ["before", "after"], "side", "piece")
+    neighbours = adjacent.groupBy("phrase", "side", "piece").count()
     sameness = F.sum(F.when(F.isnotnull("piece"), F.col("count") * F.log("count")).otherwise(0.0))
-    sides = neighbours.groupBy("phrase", "side").agg((F.log(F.sum("count")) - sameness / F.sum("count")).alias("entropy"))
+    entropy = F.log(F.sum("count")) - sameness / F.sum("count")
+    sides = neighbours.groupBy("phrase", "side").agg(entropy.alias("entropy"))
     return sides.groupBy("phrase").agg(F.min("entropy").alias("entropy"))
 
 
@@ -71,11 +75,13 @@ def discover(comments: DataFrame, lexicon: DataFrame, min_uses: int) -> DataFram
     """
     run = F.explode(text.han_runs(F.regexp_replace("body", STUTTER, " ")))
     texts = spread(comments, "doc_id").select(run.alias("body")).distinct()
-    runs = materialize(segmentation.segment(materialize(texts.withColumn("doc_id", F.monotonically_increasing_id())), lexicon))
+    numbered = materialize(texts.withColumn("doc_id", F.monotonically_increasing_id()))
+    runs = materialize(segmentation.segment(numbered, lexicon))
     n_pieces = runs.agg(count_sum(F.size("words"))).first()[0]
     counts = _phrases(runs).groupBy("phrase").agg(F.count("*").alias("n")).where(F.col("n") >= min_uses)
     cohesive = materialize(_cohesive(materialize(counts), n_pieces))
-    occurrences = join_lookup(_phrases(runs), cohesive.select("phrase"), "phrase", "left_semi", _phrases(key_sample(runs)))
+    sample = _phrases(key_sample(runs))
+    occurrences = join_lookup(_phrases(runs), cohesive.select("phrase"), "phrase", "left_semi", sample)
     free = cohesive.join(_entropies(occurrences), "phrase").where(F.col("entropy") >= MIN_ENTROPY)
 
     words = free.groupBy(F.replace("phrase", F.lit(" ")).alias("word")).agg(

@@ -58,8 +58,9 @@ def _linked_partners(members: DataFrame, tokens: DataFrame, books: DataFrame, mi
     tile = ["token", "low", "high"]
     tiles = visits.repartition(n_tasks, *tile).groupBy(*tile).agg(F.collect_list("books").alias("sides"))
     one, other = F.col("one"), F.col("other")
+    first_side, last_side = F.element_at("sides", 1), F.element_at("sides", -1)
     links = (
-        tiles.select("low", "high", F.element_at("sides", -1).alias("others"), F.explode(F.col("sides")[0]).alias("one"))
+        tiles.select("low", "high", last_side.alias("others"), F.explode(first_side).alias("one"))
         .withColumn("other", F.explode("others"))
         .where((F.col("low") < F.col("high")) | (one["item_id"] < other["item_id"]))
     )

@@ -8,7 +8,8 @@ from starshelf.plans.sentiment_sql import PRETRAINED_SENTIMENTS
 BOOK_TAGS = f"SELECT item_id, unnest(tags) AS tag FROM ({CATALOG})"
 
 DESCRIBED_RATINGS = f"""
-SELECT line_id, user_no, item_id, rating, title, tags FROM ({GOOD_RATING_LINES}) LEFT JOIN ({CATALOG}) USING (item_id)"""
+SELECT line_id, user_no, item_id, rating, title, tags
+FROM ({GOOD_RATING_LINES}) LEFT JOIN ({CATALOG}) USING (item_id)"""
 
 RATING_SUMMARIES = f"""
 SELECT item_id, title, tags, count(rating) AS n_ratings, count(DISTINCT user_no) AS n_users, avg(rating) AS mean_rating,
@@ -20,11 +21,13 @@ COMMENT_PROFILES = f"""
 SELECT item_id, count(*) AS n_comments, count(DISTINCT user_no) AS n_users, avg(sentiment) AS mean_sentiment,
        coalesce(any_value(terms), []) AS top_keywords
 FROM book_comments JOIN ({PRETRAINED_SENTIMENTS}) USING (doc_id)
-LEFT JOIN (SELECT item_id, list(term ORDER BY place) AS terms FROM ({LEADING_KEYWORDS}) GROUP BY item_id) USING (item_id)
+LEFT JOIN (SELECT item_id, list(term ORDER BY place) AS terms FROM ({LEADING_KEYWORDS}) GROUP BY item_id)
+    USING (item_id)
 WHERE item_id IS NOT NULL GROUP BY item_id"""
 
 TAG_CHARTS = f"""
-SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY mean_rating DESC, n_ratings DESC, item_id) AS INT) AS rank,
+SELECT tag,
+       CAST(row_number() OVER (PARTITION BY tag ORDER BY mean_rating DESC, n_ratings DESC, item_id) AS INT) AS rank,
        item_id, title, n_ratings, mean_rating
 FROM ({RATING_SUMMARIES}) JOIN ({BOOK_TAGS}) USING (item_id)
 WHERE n_ratings >= 5 QUALIFY rank <= 10"""

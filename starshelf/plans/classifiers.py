@@ -98,7 +98,12 @@ def nb_classify(
 
 
 def nb_classify_by_words(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cap: int = VOCABULARY_CAP, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lexicon_dir: str | None = None,
+    cap: int = VOCABULARY_CAP,
+    seed: int = 42,
 ) -> DataFrame:
     """Classify the stored unrated comments by their lexicon keywords, with a model trained on balanced classes.
 
@@ -107,7 +112,7 @@ def nb_classify_by_words(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     comments = keywords.labelled(inputs.table("book_comments"))
-    lists = segmentation.lexicon_keyword_lists(comments, inputs.table("lexicon"))
+    lists = segmentation.lexicon_keyword_lists(comments, inputs.lexicon(lexicon_dir))
     documents = materialize(lists.withColumnRenamed("keywords", "terms"))
     training = classifier_quality.balance_classes(documents.dropna(subset="label"), seed)
     frequencies = vocabulary.keyword_frequencies(training.select(F.explode("terms").alias("term")))

@@ -27,7 +27,8 @@ def decisions(tests: str, training: str, vocabulary: str = VOCABULARY_IN_USE, te
            CAST(coalesce(log_odds > 1e-9, prior = 1) AS INT) AS label, 1 + 4 * label AS rating
     FROM (
         SELECT doc_id, CAST(count(log_p1) AS INT) AS matched_terms, coalesce(sum(log_p1 - log_p0), 0) AS evidence
-        FROM ({tests}) LEFT JOIN {test_keywords} USING (doc_id) LEFT JOIN ({keyword_model(training, vocabulary)}) USING (term)
+        FROM ({tests}) LEFT JOIN {test_keywords} USING (doc_id)
+        LEFT JOIN ({keyword_model(training, vocabulary)}) USING (term)
         GROUP BY doc_id
     ), (SELECT avg(label) AS prior FROM ({training}))
     WHERE prior IS NOT NULL"""
@@ -70,7 +71,8 @@ SELECT CAST(coalesce(sum(n0), 0) + 2 AS BIGINT) AS smoothed_total0,
 FROM ({CLASS_TERM_COUNTS})"""
 
 KEYWORD_MODEL = f"""
-{WITH_KEYWORDS} SELECT model.*, prior FROM ({keyword_model(LABELS)}) AS model, ({CLASS_PRIOR}) WHERE prior IS NOT NULL"""
+{WITH_KEYWORDS}
+SELECT model.*, prior FROM ({keyword_model(LABELS)}) AS model, ({CLASS_PRIOR}) WHERE prior IS NOT NULL"""
 
 CLASSIFIED_COMMENTS = f"{WITH_KEYWORDS} {decisions(UNRATED_COMMENTS, LABELS)}"
 

@@ -47,14 +47,16 @@ def approx_frequent_terms(
     return keywords.frequent_terms(_bodies(spark, data_dir), min_share, max_error)
 
 
-def segment_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_comments(spark: SparkSession, data_dir: str, lexicon_dir: str | None = None) -> DataFrame:
     """Cut every stored comment into its most probable sequence of lexicon words."""
-    return segmentation.segment(_bodies(spark, data_dir), Inputs(spark, data_dir).table("lexicon"))
+    return segmentation.segment(_bodies(spark, data_dir), Inputs(spark, data_dir).lexicon(lexicon_dir))
 
 
-def lexicon_keywords(spark: SparkSession, data_dir: str, top: int = KEYWORDS_PER_COMMENT) -> DataFrame:
+def lexicon_keywords(
+    spark: SparkSession, data_dir: str, lexicon_dir: str | None = None, top: int = KEYWORDS_PER_COMMENT
+) -> DataFrame:
     """Pick each stored comment's top words by the lexicon's weights, so that other comments play no part."""
-    return segmentation.lexicon_keywords(_bodies(spark, data_dir), Inputs(spark, data_dir).table("lexicon"), top)
+    return segmentation.lexicon_keywords(_bodies(spark, data_dir), Inputs(spark, data_dir).lexicon(lexicon_dir), top)
 
 
 def discover_new_words(

@@ -1,11 +1,13 @@
 """Jobs that turn unrated comments into ratings."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.functions.numeric import count_sum
+from starshelf.functions.stars import SENTIMENT_BOUNDS
 from starshelf.operators import keywords, naive_bayes, ratings
 from starshelf.operators.lookups import join_lookup
 from starshelf.operators.nearest_in_time import with_nearest_rating
@@ -61,13 +63,18 @@ def ratings_from_nb(
 
 
 def ratings_from_sentiment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    bounds: Sequence[float] = SENTIMENT_BOUNDS,
+    strict: bool = False,
 ) -> DataFrame:
     """Give each unrated comment line 1 to 5 stars by its sentiment, append the ratings and report their number."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     comments = outputs.quarantine("unrated_comment_lines", inputs.comment_lines(UNRATED), strict)
     bodies = comments.select("doc_id", *ratings.PAIR, "body")
-    derived = materialize(naive_bayes.score_sentiment(bodies, inputs.sentiment_model(model_dir)))
+    derived = materialize(naive_bayes.score_sentiment(bodies, inputs.sentiment_model(model_dir), bounds))
     outputs.append_rating_lines(derived)
     outputs.report("ratings_from_sentiment", n_converted=derived.count())
     return derived

@@ -43,7 +43,8 @@ def write_rating_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Replace the stored table that has each stored rating beside its prediction."""
-    return Outputs(spark, output_dir).replace("rating_predictions", join_ratings_predictions(spark, data_dir, model_dir))
+    scored = join_ratings_predictions(spark, data_dir, model_dir)
+    return Outputs(spark, output_dir).replace("rating_predictions", scored)
 
 
 def mean_squared_error(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -53,7 +54,11 @@ def mean_squared_error(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def evaluate_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Score rating lines with the saved model, store the predictions per pair and per line, and sum up the error."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
@@ -89,7 +94,9 @@ def ranking_metrics(
     return model_quality.ranking_metrics(ratings.loved_pairs(later), inputs.factor_model(model_dir), cutoffs)
 
 
-def item_exposure(spark: SparkSession, data_dir: str, model_dir: str | None = None, length: int = LIST_LENGTH) -> DataFrame:
+def item_exposure(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, length: int = LIST_LENGTH
+) -> DataFrame:
     """Set how often each book is suggested against how many read it, to expose neglected and over-promoted books."""
     inputs = Inputs(spark, data_dir)
     return model_quality.exposure(inputs.factor_model(model_dir), inputs.table("book_ratings"), length)

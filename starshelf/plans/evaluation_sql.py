@@ -20,7 +20,8 @@ RATING_PREDICTIONS = f"""
 SELECT rating_id, user_no, user_id, item_id, rating, prediction
 FROM ({with_predictions(DISTINCT_RATINGS)}) WHERE prediction IS NOT NULL"""
 
-STORED_RATINGS_ERROR = f"SELECT count(*) AS n_scored, avg(pow(rating - prediction, 2)) AS mse FROM ({RATING_PREDICTIONS})"
+STORED_RATINGS_ERROR = f"""
+SELECT count(*) AS n_scored, avg(pow(rating - prediction, 2)) AS mse FROM ({RATING_PREDICTIONS})"""
 
 RATING_LINES_ERROR = f"""
 SELECT count(*) AS n_ratings, count(prediction) AS n_scored,
@@ -60,5 +61,6 @@ ITEM_EXPOSURE = f"""
 SELECT item_id, count(rank) AS n_lists, count(*) FILTER (rank <= 10) AS n_top10, avg(rank) AS mean_rank,
        coalesce(any_value(readers), 0) AS n_readers
 FROM item_factors LEFT JOIN ({TOP_ITEMS}) USING (item_id)
-LEFT JOIN (SELECT item_id, count(DISTINCT user_no) AS readers FROM ({COMPLETE_RATINGS}) GROUP BY item_id) USING (item_id)
+LEFT JOIN (SELECT item_id, count(DISTINCT user_no) AS readers FROM ({COMPLETE_RATINGS}) GROUP BY item_id)
+    USING (item_id)
 GROUP BY item_id"""

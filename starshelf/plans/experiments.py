@@ -22,6 +22,7 @@ GRID_SCHEMA = (
     "n_factors INT, reg DECIMAL(3, 2), n_train BIGINT, n_test BIGINT, "
     "baseline_mse DOUBLE, train_mse DOUBLE, test_mse DOUBLE, is_best BOOLEAN"
 )
+LIFT_SCHEMA = "variant STRING, n_explicit BIGINT, n_derived BIGINT, n_test BIGINT, test_mse DOUBLE"
 
 
 def _split(inputs: Inputs, split_time: str) -> DataFrame:
@@ -54,9 +55,10 @@ def als_holdout(
     """Predict the later ratings from a model of the earlier ones, and report its training and test error."""
     rows = _split(Inputs(spark, data_dir), split_time)
     model = als.fit(rows.where(~F.col("is_test")), settings)
-    predicted = predict(rows, model, keep_unknown=True)
-    Outputs(spark, output_dir).report("als_holdout", **_errors(predicted).asDict())
-    return predicted.where("is_test").select("rating_id", "rating", F.isnotnull("prediction").alias("known"), "prediction")
+    errors = _errors(predict(rows, model, keep_unknown=True))
+    Outputs(spark, output_dir).report("als_holdout", **errors.asDict())
+    tests = predict(rows.where("is_test"), model, keep_unknown=True)
+    return tests.select("rating_id", "rating", F.isnotnull("prediction").alias("known"), "prediction")
 
 
 def als_grid_search(
@@ -85,7 +87,10 @@ def als_grid_search(
     best = tested[min(tested)] if tested else None
     if best:
         models.save_factor_model(best, Outputs(spark, output_dir).folder("model"))
-    table = [(model.settings.rank, Decimal(f"{model.settings.reg:.2f}"), *errors, model is best) for model, errors in attempts]
+    table = [
+        (model.settings.rank, Decimal(f"{model.settings.reg:.2f}"), *errors, model is best)
+        for model, errors in attempts
+    ]
     return local_frame(spark, table, GRID_SCHEMA)
 
 
@@ -107,7 +112,8 @@ def augmentation_lift(
     tests = join_lookup(rows.where("is_test").drop("is_test"), plain.users.select("user_no"), "user_no", "left_semi")
     tests = materialize(join_lookup(tests, plain.items.select("item_id"), "item_id", "left_semi"))
     comments = conversion.rate_stored_comments_both_ways(inputs).dropna(subset=[*ratings.PAIR, "posted_at"])
-    extra = materialize(ratings.without_pairs_of(comments.where(~ratings.at_or_after("posted_at", split_time)), explicit))
+    earlier_comments = comments.where(~ratings.at_or_after("posted_at", split_time))
+    extra = materialize(ratings.without_pairs_of(earlier_comments, explicit))
 
     def attempt(variant: str) -> tuple:
         trainer = plain
@@ -118,4 +124,4 @@ def augmentation_lift(
         return variant, plain.n_ratings, trainer.n_ratings - plain.n_ratings, n_test, test_mse
 
     table = run_side_by_side(spark, attempt, ("explicit", "nb", "sentiment"))
-    return local_frame(spark, table, "variant STRING, n_explicit BIGINT, n_derived BIGINT, n_test BIGINT, test_mse DOUBLE")
+    return local_frame(spark, table, LIFT_SCHEMA)

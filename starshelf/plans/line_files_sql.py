@@ -62,7 +62,8 @@ GROUP BY term"""
 
 EXPORTED_COMMENT_LINES = r"""
 SELECT doc_id,
-       CASE WHEN user_no IS NULL OR item_id IS NULL THEN 'rejected' WHEN stars IS NULL THEN 'unrated' ELSE 'rated' END AS kind,
+       CASE WHEN user_no IS NULL OR item_id IS NULL THEN 'rejected'
+            WHEN stars IS NULL THEN 'unrated' ELSE 'rated' END AS kind,
        CASE WHEN kind <> 'rejected' THEN array_to_string(
            [regexp_replace(field, '\r|\n|##\*##', ' ', 'g')
             FOR field IN [user_no, CAST(item_id AS VARCHAR), stars, coalesce(body, '')] IF field IS NOT NULL],

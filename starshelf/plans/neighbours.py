@@ -48,7 +48,11 @@ def similar_items_by_content(
 
 
 def taste_clusters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, n_segments: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    n_segments: int = 12,
 ) -> DataFrame:
     """Group the users into taste segments by their model vectors, and save the segments' centres."""
     users, settings = Inputs(spark, data_dir).user_vectors(model_dir)

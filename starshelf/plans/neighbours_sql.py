@@ -21,9 +21,11 @@ def _nearest_sets(members: str, min_shared: int, count_type: str) -> str:
 
 NEAREST_BY_VECTOR = """
 WITH vectors AS (
-    SELECT item_id, CAST(features AS DOUBLE[]) AS v FROM item_factors WHERE list_min(features) < 0 OR list_max(features) > 0
+    SELECT item_id, CAST(features AS DOUBLE[]) AS v
+    FROM item_factors WHERE list_min(features) < 0 OR list_max(features) > 0
 )
-SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY cosine DESC, other_id) AS INT) AS rank, other_id, cosine
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY cosine DESC, other_id) AS INT) AS rank,
+       other_id, cosine
 FROM (
     SELECT one.item_id, other.item_id AS other_id, round(list_cosine_similarity(one.v, other.v), 9) AS cosine
     FROM vectors AS one JOIN vectors AS other ON one.item_id <> other.item_id

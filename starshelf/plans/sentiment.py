@@ -1,9 +1,11 @@
 """Jobs that import, learn, update and check sentiment models, which score all terms of a comment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starshelf.functions.stars import level_of_stars
+from starshelf.functions.stars import SENTIMENT_BOUNDS, level_of_stars
 from starshelf.operators import classifier_quality, keywords, naive_bayes
 from starshelf.operators.lookups import join_lookup
 from starshelf.sources import models
@@ -27,11 +29,13 @@ def sentiment_score(spark: SparkSession, data_dir: str, output_dir: str | None =
     return naive_bayes.score_sentiment(keywords.unrated(comments).select("doc_id", "body"), model)
 
 
-def sentiment_to_stars(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def sentiment_to_stars(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, bounds: Sequence[float] = SENTIMENT_BOUNDS
+) -> DataFrame:
     """Give every stored comment its pretrained sentiment score and the 1 to 5 stars of that score's bucket."""
     inputs = Inputs(spark, data_dir)
     comments = inputs.table("book_comments").select("doc_id", "body")
-    return naive_bayes.score_sentiment(comments, inputs.sentiment_model(model_dir))
+    return naive_bayes.score_sentiment(comments, inputs.sentiment_model(model_dir), bounds)
 
 
 def calibrate_star_bounds(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,8 @@ def _log_probabilities(counts: str) -> str:
 
 def _class_counts(comments: str) -> str:
     return f"""
-    SELECT term, CAST(sum(if(stars = '5', 0, n)) AS BIGINT) AS neg_count, CAST(sum(if(stars = '5', n, 0)) AS BIGINT) AS pos_count
+    SELECT term, CAST(sum(if(stars = '5', 0, n)) AS BIGINT) AS neg_count,
+           CAST(sum(if(stars = '5', n, 0)) AS BIGINT) AS pos_count
     FROM ({term_counts_of(comments)}) JOIN ({comments}) USING (doc_id) WHERE stars IS NOT NULL GROUP BY term"""
 
 
@@ -61,5 +62,6 @@ FROM cuts LEFT JOIN scored ON place = n_low"""
 UPDATED_COUNTS = f"""
 SELECT term, coalesce(stored.neg_count, 0) + coalesce(added.neg_count, 0) AS neg_count,
        coalesce(stored.pos_count, 0) + coalesce(added.pos_count, 0) AS pos_count,
-       CASE WHEN stored.term IS NULL THEN 'inserted' WHEN added.term IS NULL THEN 'unchanged' ELSE 'updated' END AS outcome
+       CASE WHEN stored.term IS NULL THEN 'inserted'
+            WHEN added.term IS NULL THEN 'unchanged' ELSE 'updated' END AS outcome
 FROM sentiment_terms AS stored FULL JOIN ({_class_counts(GOOD_RATED_LINES)}) AS added USING (term)"""

@@ -48,7 +48,9 @@ def top_items_batch(
     return Outputs(spark, output_dir).replace("top_items", top_lists.item_rows(lists))
 
 
-def top_items_json(spark: SparkSession, data_dir: str, model_dir: str | None = None, length: int = LIST_LENGTH) -> DataFrame:
+def top_items_json(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, length: int = LIST_LENGTH
+) -> DataFrame:
     """Render every user's best books as a JSON array, ready to be loaded into a serving cache."""
     lists = top_lists.item_lists(Inputs(spark, data_dir).factor_model(model_dir), length)
     return lists.select("user_no", top_lists.json_response().alias("response"))
@@ -72,9 +74,9 @@ def answer_requests(
     answers = materialize(lists.select("user_no", "item_ids", top_lists.json_response().alias("response")))
     responses = join_lookup(requests, answers, "user_no").select("request_id", *answers.columns)
     reason = F.when(F.isnull("user_no"), "null_user").otherwise("unknown_user")
-    set_aside = join_lookup(requests, model.users.select("user_no"), "user_no", "left_anti").withColumn("reason", reason)
-    folder = Outputs(spark, output_dir).folder("answers")
-    return folder.publish({"responses": responses, "set_aside": set_aside}).table("responses")
+    unanswered = join_lookup(requests, model.users.select("user_no"), "user_no", "left_anti")
+    tables = {"responses": responses, "set_aside": unanswered.withColumn("reason", reason)}
+    return Outputs(spark, output_dir).folder("answers").publish(tables).table("responses")
 
 
 def top_unread_items(

@@ -8,7 +8,8 @@ _SCORES = f"SELECT user_no, item_id, {SCORE} AS score FROM user_factors, item_fa
 
 def _best_items(scores: str) -> str:
     return f"""
-    SELECT user_no, CAST(row_number() OVER (PARTITION BY user_no ORDER BY score DESC, item_id) AS INT) AS rank, item_id, score
+    SELECT user_no, CAST(row_number() OVER (PARTITION BY user_no ORDER BY score DESC, item_id) AS INT) AS rank,
+           item_id, score
     FROM ({scores}) QUALIFY rank <= 300"""
 
 
@@ -28,11 +29,13 @@ WITH strangers AS (
     SELECT item_id, count(DISTINCT user_no) AS n_fans FROM book_ratings
     WHERE rating = 5 AND item_id IS NOT NULL AND user_no IS NOT NULL GROUP BY item_id
 )
-SELECT user_no, CAST(row_number() OVER (PARTITION BY user_no ORDER BY n_fans DESC, item_id) AS INT) AS rank, item_id, n_fans
+SELECT user_no, CAST(row_number() OVER (PARTITION BY user_no ORDER BY n_fans DESC, item_id) AS INT) AS rank,
+       item_id, n_fans
 FROM (SELECT * FROM strangers, fans) ANTI JOIN book_ratings USING (user_no, item_id)
 QUALIFY rank <= 300"""
 
 TOP_USERS = f"""
-SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, user_no) AS INT) AS rank, user_no, score
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, user_no) AS INT) AS rank,
+       user_no, score
 FROM ({_SCORES}) ANTI JOIN book_ratings USING (user_no, item_id)
 QUALIFY rank <= 300"""

@@ -7,7 +7,8 @@ _RANK = "row_number() OVER (ORDER BY freq DESC, term)"
 _LINE = "'(''' || term || ''', ' || freq || ')'"
 
 KEYWORD_FREQUENCIES = f"""
-SELECT term, count(*) AS freq FROM ({KEYWORDS}) JOIN book_comments USING (doc_id) WHERE stars IS NOT NULL GROUP BY term"""
+SELECT term, count(*) AS freq
+FROM ({KEYWORDS}) JOIN book_comments USING (doc_id) WHERE stars IS NOT NULL GROUP BY term"""
 
 RANKED_VOCABULARY = f"SELECT {_RANK} AS rank, term, freq FROM ({KEYWORD_FREQUENCIES})"
 

@@ -80,10 +80,19 @@ class Inputs:
         return self._model_half("item_factors", model_dir)
 
     def sentiment_model(self, model_dir: str | None = None) -> naive_bayes.NaiveBayesModel:
-        """The model saved under ``model_dir``, or else the pretrained one in the table ``sentiment_terms``."""
-        if model_dir:
-            return models.load_naive_bayes(VersionedFolder(self.spark, model_dir))
-        return naive_bayes.from_pretrained_counts(self.table("sentiment_terms"))
+        """The model or updated counts under ``model_dir``, or else the pretrained counts in ``sentiment_terms``."""
+        if not model_dir:
+            return naive_bayes.from_pretrained_counts(self.table("sentiment_terms"))
+        saved = VersionedFolder(self.spark, model_dir).current()
+        if "sentiment_terms" in saved.schemas:
+            return naive_bayes.from_pretrained_counts(saved.table("sentiment_terms"))
+        return models.load_naive_bayes(saved.folder)
+
+    def lexicon(self, lexicon_dir: str | None = None) -> DataFrame:
+        """The extended lexicon saved under ``lexicon_dir``, or else the table ``lexicon``."""
+        if lexicon_dir:
+            return VersionedFolder(self.spark, lexicon_dir).current().table("lexicon")
+        return self.table("lexicon")
 
     def _model_half(self, name: str, model_dir: str | None) -> tuple[DataFrame, Settings]:
         if not model_dir:

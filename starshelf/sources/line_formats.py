@@ -49,7 +49,9 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
         "rating": integer(F.get("fields", 2), "int"),
     }
     faults = (
-        F.when(F.col("n_fields") < 3, "short").when(F.isnull("item_id"), "bad_item").when(F.isnull("rating"), "bad_rating")
+        F.when(F.col("n_fields") < 3, "short")
+        .when(F.isnull("item_id"), "bad_item")
+        .when(F.isnull("rating"), "bad_rating")
     )
     return _with_status(_cut(lines, F.col("line_text"), COMMA, 4, **values), lines.columns, faults, list(values))
 
@@ -94,7 +96,8 @@ def catalog_books(entries: DataFrame) -> DataFrame:
     """One row per book from accepted catalog lines; its last line wins. Tags are trimmed, distinct and sorted."""
     books = entries.groupBy("item_id").agg(F.count("*").alias("n_lines"), F.max_by("attrs", "line_no").alias("attrs"))
     trimmed = F.transform(F.slice("attrs", 2, F.size("attrs")), lambda tag: F.trim(tag))
-    return books.withColumns({"title": F.get("attrs", 0), "tags": F.sort_array(F.array_distinct(F.array_remove(trimmed, "")))})
+    tags = F.sort_array(F.array_distinct(F.array_remove(trimmed, "")))
+    return books.withColumns({"title": F.get("attrs", 0), "tags": tags})
 
 
 def parse_vocabulary(lines: DataFrame, cap: int) -> DataFrame:
@@ -126,4 +129,5 @@ def format_comments(comments: DataFrame) -> DataFrame:
     )
     fields = (F.col("user_no"), F.col("item_id").cast("string"), F.col("stars"), F.coalesce("body", F.lit("")))
     cleaned = (F.regexp_replace(field, rf"\r|\n|{re.escape(COMMENT_SEPARATOR)}", " ") for field in fields)
-    return comments.withColumns({"kind": kind, "line_text": F.when(kind != REJECTED, F.concat_ws(COMMENT_SEPARATOR, *cleaned))})
+    line = F.when(kind != REJECTED, F.concat_ws(COMMENT_SEPARATOR, *cleaned))
+    return comments.withColumns({"kind": kind, "line_text": line})

@@ -54,7 +54,8 @@ class Outputs:
 
     def append_rating_lines(self, ratings: DataFrame, line_end: str = "\n") -> None:
         """Add ``user_no,item_id,rating`` lines to the text folder ``rating_lines``, keeping earlier ones."""
-        ratings.select(line_formats.rating_line()).write.mode("append").text(self.path("rating_lines"), lineSep=line_end)
+        lines = ratings.select(line_formats.rating_line())
+        lines.write.mode("append").text(self.path("rating_lines"), lineSep=line_end)
 
     def replace_vocabulary_lines(self, ranked_terms: DataFrame) -> Version:
         """Write ``rank, term, freq`` as vocabulary files that give the rank order when read in name order."""

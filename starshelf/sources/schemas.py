@@ -2,7 +2,9 @@
 
 TABLES = {
     "book_ratings": "rating_id BIGINT, user_no STRING, item_id BIGINT, rating INT, rated_at TIMESTAMP_NTZ",
-    "book_comments": "doc_id BIGINT, user_no STRING, item_id BIGINT, stars STRING, body STRING, posted_at TIMESTAMP_NTZ",
+    "book_comments": (
+        "doc_id BIGINT, user_no STRING, item_id BIGINT, stars STRING, body STRING, posted_at TIMESTAMP_NTZ"
+    ),
     "rating_lines": "line_id BIGINT, file_name STRING, line_text STRING",
     "comment_lines": "doc_id BIGINT, file_name STRING, kind STRING, line_text STRING",
     "catalog_lines": "line_no BIGINT, line_text STRING",

@@ -17,9 +17,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     however Spark splits the files: each split counts its own lines and is told how many precede it.
     """
     raw = spark.read.schema("value STRING").option("recursiveFileLookup", True).text(path)
-    lines = materialize(
-        raw.select(*(f"_metadata.{field}" for field in SPLIT), "value", F.monotonically_increasing_id().alias("position"))
-    )
+    position = F.monotonically_increasing_id().alias("position")
+    lines = materialize(raw.select(*(f"_metadata.{field}" for field in SPLIT), "value", position))
     splits = lines.groupBy(*SPLIT).agg(F.count("*").alias("n"), F.max("position").alias("last"))
     shifts = running_totals(splits, SPLIT, ["n"]).select(*SPLIT, (F.col("n_so_far") - F.col("last")).alias("shift"))
     return join_lookup(lines, shifts, SPLIT).select(

@@ -92,4 +92,5 @@ class VersionedFolder:
         return Version(self, number, **manifest)
 
     def _numbers(self) -> list[int]:
-        return sorted(int(name[1:]) for name in files.list_names(self.spark, self.path) if re.fullmatch(r"v\d{6,}", name))
+        names = files.list_names(self.spark, self.path)
+        return sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d{6,}", name))

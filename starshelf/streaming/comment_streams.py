@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.operators import keywords, naive_bayes, ratings
-from starshelf.operators.nearest_in_time import with_nearest_rating
 from starshelf.operators.lookups import join_lookup
+from starshelf.operators.nearest_in_time import with_nearest_rating
 from starshelf.scratch import materialize
 from starshelf.sources import line_formats, models
 from starshelf.sources.growing_tables import AppendTable, MergingTable, ReplacingTable, summed
@@ -74,7 +74,11 @@ def stream_keyword_frequency(
 
 
 def stream_item_sentiment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, follow: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Track each book's comment sentiment week by week. Harsh comments are those that would get one star."""
     job = StreamJob("item_sentiment", spark, data_dir, output_dir, follow)
@@ -132,10 +136,10 @@ def _rematch(arrivals: DataFrame, events: DataFrame, max_gap: timedelta) -> Data
     """The current matches of all comments that the arrivals could affect."""
     first, last = arrivals.agg(F.zeroifnull(F.min("period")), F.zeroifnull(F.max("period"))).first()
     recent = events.where(F.col("period").between(first - 2, last + 2))
-    neighbouring = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
-    touched = arrivals.select(*ratings.PAIR, neighbouring).distinct()
     comments = recent.select(*ratings.PAIR, "period", "doc_id", "posted_at").dropna()
-    affected = materialize(join_lookup(comments, touched, [*ratings.PAIR, "period"], "left_semi"))
+    within_reach = comments.withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
+    touched = arrivals.select(*ratings.PAIR, "period").distinct()
+    affected = materialize(join_lookup(within_reach, touched, touched.columns, "left_semi").drop("period").distinct())
     gap = F.col("rated_at") - F.col("posted_at")
     close = with_nearest_rating(affected, recent).where(F.abs(gap) <= F.lit(max_gap))
     return close.select("doc_id", "rating_id", "rating", gap.cast("bigint").alias("gap_seconds"))

@@ -9,7 +9,8 @@ from starshelf.plans.sentiment_sql import PRETRAINED_SENTIMENTS
 FROZEN_MODEL_RATINGS = f"""
 {WITH_KEYWORDS}, line_keywords AS ({keywords_of(GOOD_UNRATED_LINES, STORED_COMMENTS)})
 SELECT doc_id, user_no, item_id, matched_terms, rating
-FROM ({decisions(GOOD_UNRATED_LINES, LABELS, test_keywords="line_keywords")}) JOIN ({GOOD_UNRATED_LINES}) USING (doc_id)"""
+FROM ({decisions(GOOD_UNRATED_LINES, LABELS, test_keywords="line_keywords")})
+JOIN ({GOOD_UNRATED_LINES}) USING (doc_id)"""
 
 CLASS_KEYWORD_COUNTS = f"""
 SELECT term, count(*) FILTER (stars = '5') AS n_pos, count(*) FILTER (stars <> '5') AS n_neg, count(*) AS freq

@@ -9,12 +9,12 @@ from starshelf.operators.ranking import top_per_group
 from starshelf.sources import line_formats
 from starshelf.sources.growing_tables import MergingTable, ReplacingTable, summed
 from starshelf.sources.line_formats import UNRATED, accepted
-from starshelf.streaming.runner import StreamJob
+from starshelf.streaming.runner import StreamJob, first_arrivals
 
 
-def _first_arrivals(job: StreamJob, *columns: str) -> DataFrame:
+def _new_ratings(job: StreamJob, *columns: str) -> DataFrame:
     """The stream of stored ratings that have all the given columns, each ``rating_id`` once."""
-    return job.source("book_ratings").select("rating_id", *columns).dropna().dropDuplicates(["rating_id"])
+    return first_arrivals(job.source("book_ratings").select("rating_id", *columns).dropna(), "rating_id")
 
 
 def stream_ingest_ratings(
@@ -37,7 +37,11 @@ def stream_ingest_ratings(
 
 
 def stream_augment_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, follow: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Keep one training rating per user and book from two streams; an explicit one displaces one from a comment."""
     job = StreamJob("augment_ratings", spark, data_dir, output_dir, follow)
@@ -62,7 +66,11 @@ def stream_augment_ratings(
 
 
 def stream_daily_error(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, follow: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Watch the saved model's coverage and error day by day, to see when it is time to retrain."""
     job = StreamJob("daily_error", spark, data_dir, output_dir, follow)
@@ -83,12 +91,17 @@ def stream_daily_error(
         )
         days.add(figures, batch_id)
 
-    job.run_with_state(_first_arrivals(job, *ratings.TRIPLE, "rated_at"), store)
+    job.run_with_state(_new_ratings(job, *ratings.TRIPLE, "rated_at"), store)
     return days.read().withColumn("mse", F.try_divide("squared_error", "n_scored")).drop("squared_error")
 
 
 def stream_trending_items(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False, days: int = 7, top: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    follow: bool = False,
+    days: int = 7,
+    top: int = 10,
 ) -> DataFrame:
     """Keep rating counts per book and day, and chart for every date the books rated most in the days up to it."""
     job = StreamJob("trending_items", spark, data_dir, output_dir, follow)
@@ -102,7 +115,7 @@ def stream_trending_items(
     def store(arrivals: DataFrame, batch_id: int) -> None:
         daily.add(arrivals.withColumns({"rated_on": F.to_date("rated_at"), "n_ratings": F.lit(1)}), batch_id)
 
-    job.run_with_state(_first_arrivals(job, *ratings.TRIPLE, "rated_at"), store)
+    job.run_with_state(_new_ratings(job, *ratings.TRIPLE, "rated_at"), store)
     ages = daily.read().withColumn("age", F.explode(F.lit(list(range(days)))))
     windows = ages.groupBy(F.date_add("rated_on", "age").alias("chart_date"), "item_id").agg(
         F.sum("n_ratings").alias("n_ratings"), (F.sum("rating") / F.sum("n_ratings")).alias("mean_rating")
@@ -112,7 +125,11 @@ def stream_trending_items(
 
 
 def stream_user_vectors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None, follow: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    follow: bool = False,
 ) -> DataFrame:
     """Keep users' vectors fresh as their ratings arrive, with the books' vectors held fixed.
 
@@ -123,7 +140,7 @@ def stream_user_vectors(
     vectors = ReplacingTable(
         job.folder("vectors"), "user_no STRING, n_ratings BIGINT, features ARRAY<DOUBLE>", key=["user_no"]
     )
-    observations = _first_arrivals(job, *ratings.TRIPLE).join(items.select("item_id", "features"), "item_id")
+    observations = _new_ratings(job, *ratings.TRIPLE).join(items.select("item_id", "features"), "item_id")
     equations = least_squares.normal_equations(observations.withColumn("n", F.lit(1)), "user_no", settings)
 
     def store(changed: DataFrame, batch_id: int) -> None:

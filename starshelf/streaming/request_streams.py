@@ -8,7 +8,7 @@ from starshelf.operators.lookups import join_lookup
 from starshelf.operators.top_lists import LIST_LENGTH
 from starshelf.scratch import materialize
 from starshelf.sources.growing_tables import AppendTable
-from starshelf.streaming.runner import StreamJob
+from starshelf.streaming.runner import StreamJob, first_arrivals
 
 
 def stream_answer_requests(
@@ -33,6 +33,5 @@ def stream_answer_requests(
         filled = {column: F.coalesce(column, F.array()) for column in ("item_ids", "scores")}
         answers.add(join_lookup(requests, lists, "user_no", "left").withColumns({"status": status, **filled}), batch_id)
 
-    first_arrivals = job.source("user_requests").select("request_id", "user_no").dropDuplicates(["request_id"])
-    job.run_with_state(first_arrivals, store)
+    job.run_with_state(first_arrivals(job.source("user_requests").select("request_id", "user_no"), "request_id"), store)
     return answers.read()

@@ -4,6 +4,8 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -96,6 +98,20 @@ class StreamJob:
         return f"{backlog.current().path}/{ROWS}.parquet"
 
 
+def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
+    """Let each id pass once, however late its copies come; run the result with :meth:`StreamJob.run_with_state`.
+
+    Spark's streaming deduplication shuffles every copy of an id to one task, so floods are thinned first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[id_column], return_index=True)
+            yield batch.take(first_rows)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the settings when it starts, so they need to hold only for that moment."""

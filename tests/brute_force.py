@@ -9,7 +9,9 @@ import numpy as np
 Rating = tuple[str, int, int]
 
 
-def ridge_vectors(ratings: Iterable[tuple], partners: Mapping, reg: float = 0.1) -> dict[Hashable, tuple[int, list[float]]]:
+def ridge_vectors(
+    ratings: Iterable[tuple], partners: Mapping, reg: float = 0.1
+) -> dict[Hashable, tuple[int, list[float]]]:
     """For ``key, partner, rating`` rows: each key's number of usable ratings and its best vector."""
     usable = defaultdict(list)
     for key, partner, rating in ratings:
@@ -30,7 +32,8 @@ def by_item(ratings: Iterable[Rating]) -> list[tuple]:
 
 def sided(users: Mapping, items: Mapping) -> list[tuple]:
     """Rows keyed by side and entity, from tuples of figures per user and per book."""
-    return [(side, str(key), *figures) for side, table in (("user", users), ("item", items)) for key, figures in table.items()]
+    sides = {"user": users, "item": items}
+    return [(side, str(key), *figures) for side, table in sides.items() for key, figures in table.items()]
 
 
 def best_matches(query: list[float], candidates: Mapping, k: int, decimals: int = 15) -> list[tuple]:

@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The suite runs thousands of tiny queries, so it pays to keep their compiled code.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=600m",
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Results must not depend on the time zone, so the tests use one that is not UTC and has summer time.

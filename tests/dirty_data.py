@@ -81,9 +81,13 @@ def _stored_tables(draw: _Draw) -> dict[str, list[tuple]]:
         for n in range(-10, 3000)
     ]
     stars = [draw.choice(STARS) if draw.random() < 0.6 else None for _ in range(400)]
-    comments = [(n - 20, *key(), s, draw.nullable(draw.body(s)), draw.nullable(draw.time())) for n, s in enumerate(stars)]
+    comments = [
+        (n - 20, *key(), s, draw.nullable(draw.body(s)), draw.nullable(draw.time())) for n, s in enumerate(stars)
+    ]
     comments += [(1000 + n, *comment[1:]) for n, comment in enumerate(comments[:30])]
-    comments += [(2000 + n, "guest", 1, None, body * 3000, draw.time()) for n, body in enumerate(["精彩", "无聊", "𠮷一", "a𐐀"])]
+    comments += [
+        (2000 + n, "guest", 1, None, body * 3000, draw.time()) for n, body in enumerate(["精彩", "无聊", "𠮷一", "a𐐀"])
+    ]
     askers = [*USERS, None, "nobody", *["guest"] * 20]
     requests = [(n, draw.choice(askers), draw.time()) for n in range(90)]
     return {
@@ -108,7 +112,9 @@ def _line_tables(draw: _Draw) -> dict[str, list[tuple]]:
     vocabulary = [f"('{term.lower()}', {n})" for n, term in enumerate(PRAISE + BLAME + FILLER + PRAISE[:1])]
     vocabulary += ["", WIDE_SPACE, "()", "好看", " ('值得', 2)", '("it\'s", 2)', "('', 7)", *[""] * 1000, "('一读', 1)"]
     return {
-        "rating_lines": draw.sample([(n, f"r{n // 300}.txt", line) for n, line in enumerate(rating_lines)], len(rating_lines)),
+        "rating_lines": draw.sample(
+            [(n, f"r{n // 300}.txt", line) for n, line in enumerate(rating_lines)], len(rating_lines)
+        ),
         "comment_lines": [(n, f"{kind} {n % 3}.txt", kind, line) for n, (kind, line) in enumerate(comment_lines)],
         "catalog_lines": list(enumerate(catalog))[::-1],
         "vocabulary_lines": [(3 * n, line) for n, line in enumerate(vocabulary)][::-1],
@@ -121,9 +127,13 @@ def _model_tables(draw: _Draw) -> dict[str, list[tuple]]:
     words = [*PRAISE, *BLAME, *FILLER, "值得", "一读", "好看", "不好", "不", "一丁", "丁丂", "一丁丂七"]
     return {
         "user_factors": [
-            (7 * n + 2**33, user, special[n - 20] if 20 <= n < 35 else draw.features()) for n, user in enumerate(USERS[:-8])
+            (7 * n + 2**33, user, special[n - 20] if 20 <= n < 35 else draw.features()) for n, user in enumerate(
+                USERS[:-8]
+            )
+        ],
+        "item_factors": [
+            (book, special[n - 20] if 20 <= n < 35 else draw.features()) for n, book in enumerate(BOOKS[:-20])
         ],
-        "item_factors": [(book, special[n - 20] if 20 <= n < 35 else draw.features()) for n, book in enumerate(BOOKS[:-20])],
         "blocked_terms": [("情节",), ("情节",), (None,), ("",), (" 人物",), ("SUPERB",)],
         "lexicon": [(word, draw.choice([10, 10, 500]), draw.choice([None, 2.0, 3.5, 9.25])) for word in words],
         "sentiment_terms": [

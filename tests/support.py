@@ -97,7 +97,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}), redirect_stdout(io.StringIO()) as plan:
+    unabridged = {"spark.sql.maxMetadataStringLength": "1000"}
+    with settings(frame.sparkSession, unabridged), redirect_stdout(io.StringIO()) as plan:
         frame.explain()
     return plan.getvalue()
 

@@ -1,18 +1,18 @@
 """The comment classifiers, on cases worked by hand and by held-out accuracy. All comments are made up."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from starshelf.functions.stars import label_of_stars, rating_of_sentiment
 from starshelf.operators import classifier_quality, naive_bayes
-from starshelf.plans import classifiers, sentiment
+from starshelf.plans import classifiers, classifiers_sql, comment_terms, line_files, sentiment
 from starshelf.session import local_frame
 from starshelf.sources.outputs import Outputs
 from tests.dirty_data import dirty_tables
-from tests.support import assert_rows, rows, sql_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, rows, sql_rows, write_tables
 
 TRAINING = [(1, ["good", "plot"]), (1, ["good", "superb"]), (0, ["plot", "bad"]), (0, ["bad", "dull"]), (0, ["good"])]
 
@@ -38,7 +38,9 @@ def test_class_totals_are_smoothed_by_two_and_the_prior_not_at_all(spark):
 
 def test_sentiment_counts_repeats_and_stays_a_probability(spark):
     texts = ["Good plot", "bad dull unknown", "good good plot bad dull", "good " * 5000, "bad " * 5000, None]
-    scored = naive_bayes.score_sentiment(local_frame(spark, enumerate(texts), "doc_id BIGINT, body STRING"), trained(spark, TRAINING))
+    scored = naive_bayes.score_sentiment(
+        local_frame(spark, enumerate(texts), "doc_id BIGINT, body STRING"), trained(spark, TRAINING)
+    )
     assert [(round(score, 4), rating) for _, score, rating in rows(scored)] == [
         (0.6622, 4),
         (0.1788, 1),
@@ -60,12 +62,16 @@ def test_sentiment_counts_repeats_and_stays_a_probability(spark):
     ids=["a tie is negative", "only positive", "only negative", "no training"],
 )
 def test_classification_at_the_edges(spark, training, wanted):
-    assert_rows(naive_bayes.classify(documents(spark, [(None, []), (None, ["good"])]), trained(spark, training)), wanted)
+    assert_rows(
+        naive_bayes.classify(documents(spark, [(None, []), (None, ["good"])]), trained(spark, training)), wanted
+    )
 
 
 def test_star_buckets_are_closed_on_the_right(spark):
     scores = [0.0, 0.2, 0.2001, 0.4, 0.6, 0.8, 0.8001, 1.0, 1.1, math.nan, None]
-    rated = local_frame(spark, enumerate(scores), "n INT, score DOUBLE").select("n", rating_of_sentiment(F.col("score")))
+    rated = local_frame(spark, enumerate(scores), "n INT, score DOUBLE").select(
+        "n", rating_of_sentiment(F.col("score"))
+    )
     assert [rating for _, rating in rows(rated)] == [1, 1, 2, 2, 3, 4, 5, 5, None, None, None]
 
 
@@ -79,11 +85,58 @@ def test_a_trained_or_imported_sentiment_model_serves_the_scoring_jobs(spark, di
     learned = rows(sentiment.sentiment_score(spark, dirty_dir, output_dir))
     assert set(learned) <= set(rows(sentiment.sentiment_to_stars(spark, dirty_dir, model_dir)))
     sentiment.load_sentiment_model(spark, dirty_dir, output_dir)
-    assert_rows(sentiment.sentiment_to_stars(spark, dirty_dir, model_dir), rows(sentiment.sentiment_to_stars(spark, dirty_dir)))
+    assert_rows(
+        sentiment.sentiment_to_stars(spark, dirty_dir, model_dir), rows(sentiment.sentiment_to_stars(spark, dirty_dir))
+    )
+
+
+def test_updated_counts_and_own_bounds_change_the_stars(spark, tmp_path, output_dir):
+    data = write_tables(
+        tmp_path,
+        sentiment_terms=[("dull", 3, 0)],
+        comment_lines=[(1, "new.txt", "rated", "u##*##1##*##5##*##gripping gripping gripping")],
+        book_comments=[(1, "v", 1, None, "gripping", None)],
+    )
+    sentiment.update_sentiment_model(spark, data, output_dir)
+    updated = f"{output_dir}/sentiment_counts"
+    assert_rows(sentiment.sentiment_to_stars(spark, data), [(1, 0.0, 1)])
+    assert_rows(sentiment.sentiment_to_stars(spark, data, updated), [(1, 0.8, 4)])
+    assert_rows(sentiment.sentiment_to_stars(spark, data, updated, bounds=(0.5, 0.9, 0.95, 0.99)), [(1, 0.8, 2)])
+
+
+def test_a_saved_keyword_model_classifies_without_any_rated_comment(spark, dirty_dir, tmp_path, output_dir):
+    weights_dir, model_dir = f"{output_dir}/term_weights", f"{output_dir}/keyword_model"
+    comment_terms.term_idf(spark, dirty_dir, output_dir)
+    classifiers.nb_train(spark, dirty_dir, output_dir, weights_dir)
+    unrated = write_tables(tmp_path, book_comments=[row for row in dirty_tables()["book_comments"] if row[3] is None])
+    classified = classifiers.nb_classify(spark, unrated, model_dir=model_dir, weights_dir=weights_dir)
+    assert_matches_sql(classified, classifiers_sql.CLASSIFIED_COMMENTS, dirty_dir)
+
+
+def test_word_classifier_matches_a_plain_count(spark, dirty_dir, output_dir):
+    words = defaultdict(list)
+    for doc_id, word in rows(comment_terms.lexicon_keywords(spark, dirty_dir), "doc_id", "word"):
+        words[doc_id].append(word)
+    training = rows(classifiers.balance_classes(spark, dirty_dir))
+    counts = [Counter(word for doc_id, label in training if label == own for word in words[doc_id]) for own in (0, 1)]
+    both = counts[0] + counts[1]
+    vocabulary = sorted(both, key=lambda word: (-both[word], word))[:8]
+
+    def log_p(word, label):
+        return math.log((counts[label][word] + 1) / (sum(counts[label][known] for known in vocabulary) + 2))
+
+    wanted = []
+    for (doc_id,) in sql_rows("SELECT doc_id FROM book_comments WHERE stars IS NULL", dirty_dir):
+        leanings = [log_p(word, 1) - log_p(word, 0) for word in words[doc_id] if word in vocabulary]
+        wanted.append((doc_id, len(leanings), math.fsum(leanings), *((1, 5) if sum(leanings) > 1e-9 else (0, 1))))
+    assert_rows(classifiers.nb_classify_by_words(spark, dirty_dir, output_dir, cap=8), wanted)
+    assert rows(line_files.load_vocabulary(spark, output_dir), "line_no", "term") == list(enumerate(vocabulary, 1))
 
 
 def test_balanced_draw_is_exact_even_and_independent_of_row_order(spark):
-    rated = spark.range(-5000, 15000).select(F.col("id").alias("doc_id"), (F.col("id") % 5 != 0).cast("int").alias("label"))
+    rated = spark.range(-5000, 15000).select(
+        F.col("id").alias("doc_id"), (F.col("id") % 5 != 0).cast("int").alias("label")
+    )
     drawn = rows(classifier_quality.balance_classes(rated, seed=1))
     assert Counter(label for _, label in set(drawn)) == {0: 4000, 1: 4000}
     slices = Counter((doc_id + 5000) // 2000 for doc_id, label in drawn if label == 1)
@@ -101,18 +154,23 @@ def test_balanced_comments_are_stored_with_their_text(spark, dirty_dir, output_d
 
 
 def test_star_classifier_beats_the_commonest_level(spark, medium_dir, output_dir):
-    levels = dict(sql_rows("SELECT doc_id, stars FROM book_comments WHERE stars IN ('1', '2', '3', '4', '5')", medium_dir))
+    levels = dict(
+        sql_rows("SELECT doc_id, stars FROM book_comments WHERE stars IN ('1', '2', '3', '4', '5')", medium_dir)
+    )
     tests = rows(classifiers.star_classifier(spark, medium_dir, output_dir).where("is_test"), "doc_id", "rating")
     assert [doc_id for doc_id, _ in tests] == [doc_id for doc_id in levels if doc_id % 5 == 0]
     [(commonest, _)] = Counter(level for doc_id, level in levels.items() if doc_id % 5).most_common(1)
     accuracy = sum(levels[doc_id] == str(rating) for doc_id, rating in tests) / len(tests)
     assert accuracy >= sum(levels[doc_id] == commonest for doc_id, _ in tests) / len(tests) + 0.2
-    assert Outputs(spark, output_dir).folder("reports/star_classifier").current().notes["accuracy"] == pytest.approx(accuracy)
+    report = Outputs(spark, output_dir).folder("reports/star_classifier").current().notes
+    assert report["accuracy"] == pytest.approx(accuracy)
 
 
 def test_star_classifier_sees_only_the_bodies_of_its_tests(spark, dirty_dir, tmp_path):
     comments = dirty_tables()["book_comments"]
-    falsified = [(n, u, i, "1" if n % 5 == 0 and stars in list("2345") else stars, *rest) for n, u, i, stars, *rest in comments]
+    falsified = [
+        (n, u, i, "1" if n % 5 == 0 and stars in list("2345") else stars, *rest) for n, u, i, stars, *rest in comments
+    ]
     rated = rows(classifiers.star_classifier(spark, dirty_dir))
     assert rated == rows(classifiers.star_classifier(spark, write_tables(tmp_path, book_comments=falsified)))
     texts = {comment[0]: comment[4] for comment in comments}

@@ -35,7 +35,9 @@ def test_file_conversion_survives_a_stop_in_the_middle_of_a_delivery(spark, dirt
 
     conversion.convert_comment_files(spark, dirty_dir, output_dir)
     complete = deliveries.current().number
-    assert_matches_sql(conversion.convert_comment_files(spark, dirty_dir, output_dir), conversion_sql.FILE_ACCOUNTS, dirty_dir)
+    assert_matches_sql(
+        conversion.convert_comment_files(spark, dirty_dir, output_dir), conversion_sql.FILE_ACCOUNTS, dirty_dir
+    )
     assert deliveries.current().number == complete
 
 
@@ -46,9 +48,13 @@ def test_sentiment_counts_take_each_file_once_across_runs_and_stops(spark, dirty
     sentiment.update_sentiment_model(spark, one_file, output_dir)
     with stopping_at("sentiment_counts"):
         sentiment.update_sentiment_model(spark, dirty_dir, output_dir)
-    assert_matches_sql(sentiment.update_sentiment_model(spark, one_file, output_dir), sentiment_sql.UPDATED_COUNTS, one_file)
+    assert_matches_sql(
+        sentiment.update_sentiment_model(spark, one_file, output_dir), sentiment_sql.UPDATED_COUNTS, one_file
+    )
     for data_dir in (dirty_dir, one_file, dirty_dir):
-        assert_matches_sql(sentiment.update_sentiment_model(spark, data_dir, output_dir), sentiment_sql.UPDATED_COUNTS, dirty_dir)
+        assert_matches_sql(
+            sentiment.update_sentiment_model(spark, data_dir, output_dir), sentiment_sql.UPDATED_COUNTS, dirty_dir
+        )
 
 
 def test_nearest_rating_looks_both_ways_and_across_hours(spark):
@@ -59,7 +65,9 @@ def test_nearest_rating_looks_both_ways_and_across_hours(spark):
     ratings = [(rating_id, "u", 1, 3, at(minutes)) for rating_id, minutes in stored]
     ratings += [(7, "u", 1, None, at(59)), (8, "u", 2, 3, at(59)), (10, None, 1, 3, at(59))]
     nearest = {-5000: 2, 0: 2, 10: 9, 30: 9, 59: 5, 50_000: 5, 50_100: 6}
-    comments = [(minutes, "u", 1, at(minutes)) for minutes in nearest] + [(1, None, 1, at(59)), (2, "u", 1, None), (3, "v", 1, at(0))]
+    comments = [(minutes, "u", 1, at(minutes)) for minutes in nearest] + [
+        (1, None, 1, at(59)), (2, "u", 1, None), (3, "v", 1, at(0))
+    ]
     matched = with_nearest_rating(
         local_frame(spark, comments, "doc_id BIGINT, user_no STRING, item_id BIGINT, posted_at TIMESTAMP_NTZ"),
         local_frame(spark, ratings, schemas.TABLES["book_ratings"]),

@@ -24,10 +24,13 @@ def test_tag_reach(spark, data_dir):
 
 def test_error_percentiles(spark, data_dir):
     errors = defaultdict(list)
-    for rating, error in sql_rows(f"SELECT rating, abs(rating - prediction) FROM ({evaluation_sql.RATING_PREDICTIONS})", data_dir):
+    all_errors = f"SELECT rating, abs(rating - prediction) FROM ({evaluation_sql.RATING_PREDICTIONS})"
+    for rating, error in sql_rows(all_errors, data_dir):
         errors[rating].append(error)
     estimated = rows(evaluation.approx_error_quantiles(spark, data_dir))
-    assert [row[:3] for row in estimated] == [(rating, pct, len(errors[rating])) for rating in errors for pct in (50, 90, 99)]
+    assert [row[:3] for row in estimated] == [
+        (rating, pct, len(errors[rating])) for rating in errors for pct in (50, 90, 99)
+    ]
     for rating, pct, n, estimate in estimated:
         ordered = sorted(errors[rating])
         lowest, highest = math.floor((pct / 100 - 0.001) * n), math.ceil((pct / 100 + 0.001) * n)

@@ -14,7 +14,8 @@ from tests.support import rows, sql_rows, write_tables
 IS_LATER = "coalesce(rated_at >= TIMESTAMP '2024-09-01', false)"
 TRAINING = f"SELECT * FROM ({rating_tables_sql.DISTINCT_RATINGS}) WHERE NOT {IS_LATER}"
 TESTS = f"""
-SELECT rating_id, rating, user_no IN (SELECT user_no FROM ({TRAINING})) AND item_id IN (SELECT item_id FROM ({TRAINING}))
+SELECT rating_id, rating,
+       user_no IN (SELECT user_no FROM ({TRAINING})) AND item_id IN (SELECT item_id FROM ({TRAINING}))
 FROM ({rating_tables_sql.DISTINCT_RATINGS}) WHERE {IS_LATER}"""
 
 
@@ -47,7 +48,9 @@ def test_later_ratings_have_no_influence_on_the_predictions(spark, dirty_dir, tm
 
 def test_grid_search_saves_its_best_model(spark, medium_dir, output_dir, split):
     grid = experiments.als_grid_search(spark, medium_dir, output_dir).orderBy("n_factors", "reg").collect()
-    assert [(row.n_factors, str(row.reg)) for row in grid] == [(n, reg) for n in (5, 10, 20) for reg in ("0.03", "0.10", "0.30")]
+    assert [(row.n_factors, str(row.reg)) for row in grid] == [
+        (n, reg) for n in (5, 10, 20) for reg in ("0.03", "0.10", "0.30")
+    ]
     assert all((row.n_train, row.n_test, row.baseline_mse) == pytest.approx(split) for row in grid)
     assert all(a.train_mse < b.train_mse for a, b in zip(grid, grid[1:]) if a.n_factors == b.n_factors)
     [best] = [row for row in grid if row.is_best]

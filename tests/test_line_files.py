@@ -30,7 +30,9 @@ def test_rating_lines_get_the_first_status_that_applies(spark, tmp_path):
 
 def test_only_rated_comment_lines_are_stripped_and_may_lack_a_book(spark, tmp_path):
     texts = [f'{WIDE_SPACE}u##*##1##*## 5##*##"good, 好{HARD_SPACE}', "u##*##x##*##5##*##", "u##*##1##*##a ", "u##*##1"]
-    lines = [(10 * k + n, "f", kind, text) for k, kind in enumerate(("rated", "unrated")) for n, text in enumerate(texts)]
+    lines = [
+        (10 * k + n, "f", kind, text) for k, kind in enumerate(("rated", "unrated")) for n, text in enumerate(texts)
+    ]
     data = write_tables(tmp_path, comment_lines=lines)
     assert rows(line_files.scan_rated_comments(spark, data)) == [
         (0, "ok", "u", 1, " 5", '"good, 好'),
@@ -89,7 +91,9 @@ def test_catalog_file_gives_each_book_its_last_line(spark, tmp_path, output_dir)
 def test_vocabulary_cap_counts_lines_rather_than_terms(spark, tmp_path):
     lines = ["('plot', 3)", "", "('plot', 3)", '("it\'s", 2)', " ('padded', 2)", "bare", "('late', 1)"]
     (tmp_path / "vocabulary_lines.txt").write_bytes("\r\n".join(lines).encode())
-    assert rows(line_files.load_vocabulary(spark, str(tmp_path), cap=6)) == [('"it', 0, 4), ("bare", 1, 6), ("plot", 2, 1)]
+    assert rows(line_files.load_vocabulary(spark, str(tmp_path), cap=6)) == [
+        ('"it', 0, 4), ("bare", 1, 6), ("plot", 2, 1)
+    ]
 
 
 def test_exported_comments_replace_earlier_ones_and_can_be_scanned(spark, tmp_path, dirty_dir, output_dir):
@@ -100,7 +104,9 @@ def test_exported_comments_replace_earlier_ones_and_can_be_scanned(spark, tmp_pa
     ]
     line_files.split_rated_unrated(spark, dirty_dir, output_dir)
     line_files.split_rated_unrated(spark, write_tables(tmp_path, book_comments=comments), output_dir)
-    assert [row[1:] for row in rows(line_files.scan_rated_comments(spark, output_dir))] == [("ok", "u", 1, "5", "a  b c")]
+    assert [row[1:] for row in rows(line_files.scan_rated_comments(spark, output_dir))] == [
+        ("ok", "u", 1, "5", "a  b c")
+    ]
     assert [row[1:] for row in rows(line_files.scan_unrated_comments(spark, output_dir))] == [("ok", "v", 2, "")]
     assert rows(Outputs(spark, output_dir).read("quarantine/book_comments"), "doc_id", "reason") == [(3, "null_user")]
 
@@ -117,7 +123,9 @@ def test_built_vocabulary_is_written_in_rank_order_and_replaced_by_a_rerun(spark
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         built = rows(vocabularies.build_vocabulary(spark, small_dir, output_dir), "rank", "line_text")
     assert [rank for rank, _ in built] == list(range(1, len(built) + 1))
-    assert text_lines(Outputs(spark, output_dir).folder("vocabulary_lines").current().path) == [line for _, line in built]
+    assert text_lines(Outputs(spark, output_dir).folder("vocabulary_lines").current().path) == [
+        line for _, line in built
+    ]
 
 
 def test_curated_vocabulary_can_be_loaded(spark, dirty_dir, output_dir):

@@ -1,10 +1,21 @@
 """Keying, merging and condensing ratings. All users and ratings are made up."""
 
-from starshelf.operators import user_dictionary
+from unittest import mock
+
+from starshelf.operators import rating_graph, user_dictionary
 from starshelf.plans import rating_tables, rating_tables_sql
 from starshelf.sources.outputs import Outputs
 from tests import brute_force
-from tests.support import NO_BROADCASTS, assert_matches_sql, assert_rows, rows, settings, sql_rows, stopping_at, write_tables
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches_sql,
+    assert_rows,
+    rows,
+    settings,
+    sql_rows,
+    stopping_at,
+    write_tables,
+)
 
 TRIPLES = f"SELECT user_no, item_id, rating FROM ({rating_tables_sql.COMPLETE_RATINGS})"
 
@@ -15,7 +26,9 @@ def lines_of(*users):
 
 def test_stored_dictionary_works_in_both_directions(spark, tmp_path, output_dir):
     data = write_tables(tmp_path, rating_lines=lines_of("zed", "4100", "amy", "zed", "rejected,x"))
-    assert rows(rating_tables.prepare_ratings(spark, data, output_dir), "line_id", "user_id") == list(enumerate([2, 0, 1, 2]))
+    assert rows(rating_tables.prepare_ratings(spark, data, output_dir), "line_id", "user_id") == list(
+        enumerate([2, 0, 1, 2])
+    )
     stored = Outputs(spark, output_dir).folder("prepared_ratings").current()
     decoded = user_dictionary.decode(stored.table("ratings").drop("user_no"), stored.table("user_dictionary"))
     assert rows(decoded, "line_id", "user_no") == list(enumerate(["zed", "4100", "amy", "zed"]))
@@ -38,6 +51,7 @@ def test_upsert_survives_a_stop_and_a_repeat(spark, dirty_dir, output_dir):
     assert_matches_sql(merged, rating_tables_sql.MERGED_RATINGS, dirty_dir)
     repeated = rating_tables.upsert_ratings(spark, dirty_dir, output_dir)
     assert_rows(repeated, [(user, item, rating, rating, "unchanged") for user, item, rating, _, _ in rows(merged)])
+    assert_rows(rating_tables.current_ratings(Outputs(spark, output_dir)).read(), [row[:3] for row in rows(merged)])
 
 
 def test_biases_match_a_plain_loop(spark, dirty_dir):
@@ -57,3 +71,12 @@ def test_dense_core_peels_a_chain_to_its_end(spark, tmp_path):
     chain = [(f"link{n}", item) for n in range(3) for item in (n, n + 1)]
     data = write_tables(tmp_path, book_ratings=[(n, *pair, 3, None) for n, pair in enumerate(core + chain * 2)])
     assert_rows(rating_tables.dense_rating_core(spark, data, min_degree=2), brute_force.dense_core(set(core), 2))
+
+
+def test_a_long_chain_takes_few_passes_and_spares_a_ring(spark, tmp_path):
+    ring = [(f"ring{n}", -item) for n in range(50) for item in (n, (n + 1) % 50)]
+    chain = [(f"link{n}", item) for n in range(500) for item in (n, n + 1)]
+    data = write_tables(tmp_path, book_ratings=[(n, *pair, 3, None) for n, pair in enumerate(ring + chain)])
+    with mock.patch.object(rating_graph, "materialize", wraps=rating_graph.materialize) as materialize:
+        assert_rows(rating_tables.dense_rating_core(spark, data, min_degree=2), brute_force.dense_core(set(ring), 2))
+    assert materialize.call_count < 20

@@ -5,9 +5,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from starshelf.operators.lookups import join_lookup
+from starshelf.operators.lookups import join_lookup, join_terms, key_sample
 from starshelf.operators.ranking import number_rows, running_totals, top_per_group
 from starshelf.plans import book_reports, classifiers, comment_terms, conversion, evaluation, neighbours, suggestions
+from starshelf.scratch import materialize
 from tests.support import NO_BROADCASTS, assert_matches_sql, physical_plan, rows, settings
 from tests.test_against_sql import JOBS_AND_SQL
 
@@ -33,10 +34,35 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, table, how):
 
 def test_salted_lookup_spreads_hot_and_null_keys(spark, skewed, table):
     with settings(spark, NO_BROADCASTS | UNMERGED_PARTITIONS | {"spark.sql.shuffle.partitions": "32"}):
-        loads = join_lookup(skewed, table, "key", "left").groupBy(F.spark_partition_id()).agg(F.count("id"), F.max("value"))
+        loads = join_lookup(skewed, table, "key", "left").groupBy(F.spark_partition_id()).agg(
+            F.count("id"), F.max("value")
+        )
         assert max(n for _, n, _ in rows(loads)) < 3 * 30_000 / 32
 
 
+def test_salted_lookup_spreads_exact_copies(spark, table):
+    copies = spark.range(0, 30_000, 1, 60).select(F.least("id", F.lit(7)).alias("key"))
+    with settings(spark, NO_BROADCASTS | UNMERGED_PARTITIONS):
+        loads = join_lookup(copies, table, "key").groupBy(F.spark_partition_id()).agg(F.count("value"))
+        assert max(n for _, n in rows(loads)) < 3 * 30_000 / 8
+
+
+def test_the_most_used_terms_of_a_large_table_skip_the_shuffle(spark):
+    table = materialize(spark.range(1, 5000).selectExpr("string(id) AS term", "-id AS value", "5000 div id AS uses"))
+    terms = spark.range(6000).selectExpr("id", "nullif(string(id), '0') AS term")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        joined = join_terms(terms, table, key_sample(terms))
+        assert rows(joined) == rows(terms.join(table.drop("uses"), "term", "left"))
+        unmoved = rows(join_terms(terms, table, key_sample(terms), regroup=lambda shuffled: shuffled.limit(0)), "id")
+    assert 50 < len(unmoved) <= 10_240 / 48 and unmoved == [(n + 1,) for n in range(len(unmoved))]
+
+
+@pytest.mark.parametrize("job", [comment_terms.extract_keywords, classifiers.nb_classify, conversion.converted_count])
+def test_jobs_match_their_sql_when_only_common_terms_may_be_broadcast(spark, small_dir, job):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert_matches_sql(job(spark, small_dir), JOBS_AND_SQL[job], small_dir)
+
+
 def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, skewed, table):
     assert "SortMergeJoin" not in physical_plan(join_lookup(skewed, table, "key"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):

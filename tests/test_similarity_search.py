@@ -1,10 +1,10 @@
-"""Both ways of searching vectors, and the set search with its hubs, agree with brute force."""
+"""Both ways of searching vectors, and both ways of searching sets, agree with brute force."""
 
 import random
 
 import pytest
 
-from starshelf.operators import set_similarity, vector_cells, vector_search
+from starshelf.operators import overlap_matrix, set_similarity, vector_cells, vector_search
 from starshelf.session import local_frame
 from tests import brute_force
 from tests.support import NO_BROADCASTS, assert_rows, settings
@@ -23,7 +23,9 @@ def test_vector_search_is_exact(spark, monkeypatch, session_settings, k, with_ex
     keys = ["", "𠮷", "ｚ", *map(str, range(300))]
     candidates = {key: [1.0, 2.0, 0.0] if n % 3 == 0 else coarse_vector() for n, key in enumerate(keys)}
     queries = {0: [0.0, 0.0, 0.0]} | {n: coarse_vector() for n in range(1, 40)}
-    barred = {(1, key) for key in keys} | {(n, key) for n in range(30, 50) for key in draw.sample([*keys, "unknown"], 200)}
+    barred = {(1, key) for key in keys} | {
+        (n, key) for n in range(30, 50) for key in draw.sample([*keys, "unknown"], 200)
+    }
     barred = barred if with_exclusions else set()
     wanted = []
     for query, features in queries.items():
@@ -42,17 +44,26 @@ def test_vector_search_is_exact(spark, monkeypatch, session_settings, k, with_ex
 
 
 @pytest.mark.parametrize("min_shared", [1, 2])
-@pytest.mark.parametrize("max_hubs", [0, 3, 10])
-def test_jaccard_search_is_exact_with_hubs_and_chunks(spark, monkeypatch, min_shared, max_hubs):
+@pytest.mark.parametrize("max_books, max_hubs", [(100, 0), (100, 3), (100, 10), (overlap_matrix.MAX_BOOKS, 10)])
+def test_jaccard_search_is_exact_in_large_and_small_catalogs(spark, monkeypatch, min_shared, max_books, max_hubs):
+    monkeypatch.setattr(overlap_matrix, "MAX_BOOKS", max_books)
     monkeypatch.setattr(set_similarity, "BOOKS_PER_CHUNK", 8)
     monkeypatch.setattr(set_similarity, "MAX_HUBS", max_hubs)
     draw = random.Random(max_hubs)
     sets = {item: {str(token) for token in range(150) if draw.random() < 0.9 / (token + 1)} for item in range(-20, 200)}
     members = [(item, token) for item, tokens in sets.items() for token in tokens]
+    members += members[::3]
     found = set_similarity.top_jaccard(local_frame(spark, members, "item_id BIGINT, token STRING"), 4, min_shared)
     assert_rows(found, brute_force.top_jaccard(sets, 4, min_shared))
 
 
+def test_overlaps_of_any_size_add_up_across_tasks(spark):
+    readers = {1: 600_000, 2: 540_000, 3: 3000, 4: 30}
+    books = local_frame(spark, readers.items(), "item_id BIGINT, n_readers BIGINT")
+    found = set_similarity.top_jaccard(books.selectExpr("item_id", "explode(sequence(1, n_readers)) AS token"), k=1)
+    assert_rows(found, [(1, 1, 2, 540_000, 0.9), (2, 1, 1, 540_000, 0.9), (3, 1, 4, 30, 0.01), (4, 1, 3, 30, 0.01)])
+
+
 def test_a_reader_of_every_book_links_no_pairs(spark):
     """Pairing the books of these two readers would take forty billion rows."""
     books = spark.range(200_000).withColumnRenamed("id", "item_id")

@@ -44,7 +44,8 @@ def test_compaction_changes_no_row(spark, tmp_path, monkeypatch, first_size):
     folders = [VersionedFolder(spark, str(tmp_path / name)) for name in ("sums", "latest")]
     sums, latest = MergingTable(folders[0], SCHEMA, ["name"], summed("n")), ReplacingTable(folders[1], SCHEMA, ["name"])
     untouched = [(f"z{n:04d}", n) for n in range(first_size)]
-    for batch_id, batch in enumerate([[("a", 9), *untouched], [("a", 7), (None, 1)], [("a", 5)], [("a", 3)], [(None, 2)]]):
+    batches = [[("a", 9), *untouched], [("a", 7), (None, 1)], [("a", 5)], [("a", 3)], [(None, 2)]]
+    for batch_id, batch in enumerate(batches):
         for table in (sums, latest):
             table.add(local_frame(spark, batch, SCHEMA), batch_id)
             table.add(local_frame(spark, [("repeated", 1)], SCHEMA), batch_id)
@@ -54,6 +55,15 @@ def test_compaction_changes_no_row(spark, tmp_path, monkeypatch, first_size):
         assert (compacted.current().notes["earlier_parts"] == [1]) == (first_size > 1)
 
 
+def test_an_append_table_keeps_all_rows_in_few_parts(spark, folder, monkeypatch):
+    monkeypatch.setattr(growing_tables, "MAX_PARTS", 3)
+    table = AppendTable(folder, SCHEMA)
+    for batch_id in range(8):
+        table.add(local_frame(spark, [("a", batch_id // 2)], SCHEMA), batch_id)
+    assert rows(table.read()) == [("a", n // 2) for n in range(8)]
+    assert len(folder.current().notes["earlier_parts"]) < 3
+
+
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):

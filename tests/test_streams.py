@@ -62,7 +62,9 @@ def test_shuffled_deliveries_with_a_stop_and_a_repeated_batch(spark, dirty_dir,
         name, parsed = QUARANTINES[job]
         folder = Outputs(spark, output_dir).folder(f"{name}/quarantine/{streamed[0]}")
         bad_lines = rows(AppendTable(folder, f"{schemas.TABLES[streamed[0]]}, reason STRING").read())
-        assert [(row[0], row[-1]) for row in bad_lines] == [row[:2] for row in sql_rows(parsed, dirty_dir) if row[1] != "ok"]
+        assert [(row[0], row[-1]) for row in bad_lines] == [
+            row[:2] for row in sql_rows(parsed, dirty_dir) if row[1] != "ok"
+        ]
 
 
 def test_a_following_stream_picks_up_new_files(spark, tmp_path, output_dir):
@@ -75,7 +77,9 @@ def test_a_following_stream_picks_up_new_files(spark, tmp_path, output_dir):
             time.sleep(0.1)
 
     deliver(tmp_path, "rating_lines", [(2, "second.txt", "u,1,5")])
-    follower = threading.Thread(target=rating_streams.stream_ingest_ratings, args=(spark, str(tmp_path), output_dir, True))
+    follower = threading.Thread(
+        target=rating_streams.stream_ingest_ratings, args=(spark, str(tmp_path), output_dir, True)
+    )
     follower.start()
     try:
         await_batches(1)

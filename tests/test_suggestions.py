@@ -24,7 +24,9 @@ def ranked_lists(frame):
     for key, rank, match, score in rows(frame):
         lists[key].append((match, score))
         assert rank == len(lists[key])
-    assert all(found == sorted(dict(found).items(), key=lambda entry: (-entry[1], entry[0])) for found in lists.values())
+    assert all(
+        found == sorted(dict(found).items(), key=lambda entry: (-entry[1], entry[0])) for found in lists.values()
+    )
     return lists
 
 

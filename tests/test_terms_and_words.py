@@ -4,6 +4,7 @@ import math
 import statistics
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import regex
 from hypothesis import given
@@ -12,13 +13,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starshelf.operators import keywords, new_words, segmentation
+from starshelf.operators.word_cuts import WordCutter
 from starshelf.plans import comment_terms, comment_terms_sql
 from starshelf.session import local_frame
 from starshelf.sources import schemas
 from starshelf.sources.inputs import Inputs
 from starshelf.sources.outputs import Outputs
 from tests import brute_force
-from tests.support import assert_rows, rows, sql_rows, write_tables
+from tests.support import NO_BROADCASTS, assert_rows, rows, settings, sql_rows, write_tables
 
 
 def bodies(spark, *texts):
@@ -47,16 +49,24 @@ def test_very_long_runs_are_read_to_the_end(spark):
 
 def test_saved_term_weights_rank_the_keywords_of_other_comments(spark, tmp_path, output_dir):
     def stored(name, *texts):
-        return write_tables(tmp_path / name, book_comments=[(n, "u", 1, None, text, None) for n, text in enumerate(texts)])
+        return write_tables(
+            tmp_path / name, book_comments=[(n, "u", 1, None, text, None) for n, text in enumerate(texts)]
+        )
 
     comment_terms.term_idf(spark, stored("old", "common rare", "common", None), output_dir)
-    found = comment_terms.extract_keywords(spark, stored("new", "common unseen rare rare rare"), f"{output_dir}/term_weights")
-    assert_rows(found, [(0, 1, "rare", 3 * math.log(2)), (0, 2, "unseen", math.log(4)), (0, 3, "common", math.log(4 / 3))])
+    found = comment_terms.extract_keywords(
+        spark, stored("new", "common unseen rare rare rare"), f"{output_dir}/term_weights"
+    )
+    assert_rows(
+        found, [(0, 1, "rare", 3 * math.log(2)), (0, 2, "unseen", math.log(4)), (0, 3, "common", math.log(4 / 3))]
+    )
 
 
 @pytest.mark.parametrize("min_share, max_error", [(0.0005, 0.0001), (0.005, 0.002)])
 def test_frequent_terms_stay_within_their_error(spark, medium_dir, min_share, max_error):
-    exact = dict(sql_rows(f"SELECT term, sum(n)::BIGINT FROM ({comment_terms_sql.TERM_COUNTS}) GROUP BY term", medium_dir))
+    exact = dict(
+        sql_rows(f"SELECT term, sum(n)::BIGINT FROM ({comment_terms_sql.TERM_COUNTS}) GROUP BY term", medium_dir)
+    )
     total = sum(exact.values())
     listed = rows(comment_terms.approx_frequent_terms(spark, medium_dir, min_share, max_error))
     assert {term for term, _, _ in listed} >= {term for term, n in exact.items() if n >= min_share * total} != set()
@@ -67,16 +77,23 @@ def test_frequent_terms_stay_within_their_error(spark, medium_dir, min_share, ma
 
 
 @hypothesis_settings(database=None, deadline=None, max_examples=500)
-@given(st.text("甲乙丙", max_size=9), st.dictionaries(st.text("甲乙丙", min_size=1, max_size=4), st.sampled_from([1, 2, 4, 16])))
+@given(
+    st.text("甲乙丙", max_size=9), st.dictionaries(st.text("甲乙丙", min_size=1, max_size=4), st.sampled_from([1, 2, 4, 16]))
+)
 def test_best_cut_equals_the_best_of_all_cuts(run, frequencies):
     unknown = -math.log(sum(frequencies.values()) or 1)
     known = {word: math.log(freq) + unknown for word, freq in frequencies.items()}
-    assert segmentation.best_cut(run, known, [2, 3, 4], unknown) == brute_force.best_cut(run, frequencies)
+    runs = pa.array([[run], [], ["甲乙", run[::-1], run]])
+    forward, backward = (brute_force.best_cut(text, frequencies) for text in (run, run[::-1]))
+    found = WordCutter(known, unknown).cut(runs, pa.array([[True], [], [False, True, True]]))
+    assert found.to_pylist() == [forward, [], ["甲乙", *backward, *forward]]
 
 
-def test_comments_are_cut_like_by_brute_force(spark, dirty_dir):
+@pytest.mark.parametrize("session_settings", [{}, NO_BROADCASTS], ids=["broadcast", "join"])
+def test_comments_are_cut_like_by_brute_force(spark, dirty_dir, session_settings):
     frequencies = dict(sql_rows("SELECT word, freq FROM lexicon", dirty_dir))
-    found = dict(rows(comment_terms.segment_comments(spark, dirty_dir)))
+    with settings(spark, session_settings):
+        found = dict(rows(comment_terms.segment_comments(spark, dirty_dir)))
     for doc_id, body in sql_rows("SELECT doc_id, coalesce(body, '') FROM book_comments", dirty_dir):
         runs = regex.findall(r"(?V1)(\p{Han}+)|([[\p{L}\p{N}]--\p{Han}]+)", body.lower())
         words = found.pop(doc_id)
@@ -110,7 +127,9 @@ def test_words_hidden_from_the_lexicon_are_found_again(spark, medium_dir):
     uses = Counter(word for _, words in rows(segmentation.segment(comments, lexicon)) for word in words)
     common = [word for (word,) in rows(lexicon, "word") if uses[word] >= 8 and regex.fullmatch(r"\p{Han}{2,4}", word)]
     hidden = common[::8]
-    found = {word for (word,) in rows(new_words.discover(comments, lexicon.where(~F.col("word").isin(hidden)), 5), "word")}
+    found = {
+        word for (word,) in rows(new_words.discover(comments, lexicon.where(~F.col("word").isin(hidden)), 5), "word")
+    }
     assert len(hidden) > 50
     assert len(found.intersection(hidden)) >= 0.85 * len(hidden)
 
@@ -127,3 +146,5 @@ def test_a_name_is_found_but_not_its_parts_nor_stock_phrases(spark, tmp_path, ou
     assert rows(comment_terms.discover_new_words(spark, data, output_dir), "word", "n_uses") == [("林黛玉", 12)]
     extended = Outputs(spark, output_dir).folder("extended_lexicon").current().table("lexicon")
     assert rows(segmentation.segment(bodies(spark, with_name[0]), extended)) == [(0, [known[0], "林黛玉", known[20]])]
+    ranked = comment_terms.lexicon_keywords(spark, data, f"{output_dir}/extended_lexicon")
+    assert rows(ranked.where("word = '林黛玉'"), "doc_id") == [(n,) for n in range(12)]

@@ -67,7 +67,9 @@ def test_a_saved_model_of_any_rank_serves_the_suggestion_jobs(spark, dirty_dir,
 @pytest.mark.parametrize("max_ratings_per_key", [10, als.MAX_RATINGS_PER_KEY], ids=["hot keys", "no hot keys"])
 def test_both_solvers_obey_the_same_equations(spark, dirty_dir, max_ratings_per_key):
     ratings = [row for row in sql_rows(DELIVERED, dirty_dir) if row[2] > 0]
-    trainer = als.Trainer(local_frame(spark, ratings, "user_no STRING, item_id BIGINT, rating INT"), max_ratings_per_key)
+    trainer = als.Trainer(
+        local_frame(spark, ratings, "user_no STRING, item_id BIGINT, rating INT"), max_ratings_per_key
+    )
 
     def fit(settings):
         model = trainer.fit(settings)
@@ -79,7 +81,9 @@ def test_both_solvers_obey_the_same_equations(spark, dirty_dir, max_ratings_per_
     users, items = fit(replace(settings, implicit=True))
     all_books = np.array(list(items.values()))
     for user, features in users.items():
-        books, confidence = map(np.array, zip(*((items[item], rating) for rater, item, rating in ratings if rater == user)))
+        books, confidence = map(
+            np.array, zip(*((items[item], rating) for rater, item, rating in ratings if rater == user))
+        )
         system = all_books.T @ all_books + (books.T * confidence) @ books + 0.1 * len(books) * np.eye(4)
         assert np.linalg.solve(system, (1 + confidence) @ books) == pytest.approx(features, abs=1e-4)
 
@@ -106,7 +110,9 @@ def test_warm_start_resumes_after_the_last_stored_sweep(spark, dirty_dir, output
         users = brute_force.ridge_vectors(ratings, {item: features for item, (_, features) in items.items()})
         user_vectors = {user: features for user, (_, features) in users.items()}
         items |= brute_force.ridge_vectors(brute_force.by_item(ratings), user_vectors)
-        errors.append(mean_squared_error(ratings, user_vectors, {item: features for item, (_, features) in items.items()}))
+        errors.append(
+            mean_squared_error(ratings, user_vectors, {item: features for item, (_, features) in items.items()})
+        )
 
     outputs = Outputs(spark, output_dir)
     with stopping_at("warm_start_sweeps", after_successes=2):

@@ -5,12 +5,22 @@ import statistics
 import pytest
 
 from starshelf import cli
+from starshelf.operators.factor_model import Settings
 from starshelf.plans import conversion_sql, line_files_sql
 from starshelf.plans.workflow import STAGES, comments_to_top_items
 from starshelf.sources import models
 from starshelf.sources.outputs import Outputs
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, assert_users_solved_last, rows, sql_rows, stopping_at
+from tests.dirty_data import dirty_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    assert_users_solved_last,
+    deliver,
+    rows,
+    sql_rows,
+    stopping_at,
+)
 
 TRAINING_RATINGS = f"SELECT user_no, item_id, rating FROM ({conversion_sql.AUGMENTED_RATINGS})"
 
@@ -47,10 +57,26 @@ def test_workflow_resumes_and_rebuilds_only_what_is_stale(spark, dirty_dir, outp
     assert finished_runs() == [1, 1, 2, 2]
 
 
+def test_new_files_and_settings_rebuild_just_the_stages_that_use_them(spark, tmp_path, output_dir):
+    def versions_after_run(**options):
+        comments_to_top_items(spark, str(tmp_path), output_dir, settings=Settings(iterations=1), **options)
+        return [Outputs(spark, output_dir).folder(name).current().number for name in STAGES.values()]
+
+    for name, table in dirty_tables().items():
+        deliver(tmp_path, name, table)
+    assert versions_after_run() == [1, 1, 1, 1]
+    assert versions_after_run(length=3) == [1, 1, 1, 2]
+    deliver(tmp_path, "rating_lines", [(10**6, "late.txt", "newcomer,100,5")])
+    assert versions_after_run(length=3) == [1, 2, 2, 3]
+    assert Outputs(spark, output_dir).read("top_items").where("user_no = 'newcomer'").count() == 3
+
+
 def test_listed_scores_fit_the_training_ratings(spark, small_dir):
     ratings = sql_rows(TRAINING_RATINGS, small_dir)
     scores = {(user, item): score for user, _, item, score, _ in rows(comments_to_top_items(spark, small_dir))}
-    error = statistics.fmean((rating - scores[user, item]) ** 2 for user, item, rating in ratings if (user, item) in scores)
+    error = statistics.fmean(
+        (rating - scores[user, item]) ** 2 for user, item, rating in ratings if (user, item) in scores
+    )
     assert error < 0.6 * statistics.pvariance(rating for *_, rating in ratings)
 
 
