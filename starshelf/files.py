@@ -32,10 +32,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def extent(spark: SparkSession, path: str) -> list[int]:
-    """The numbers of files and bytes under a path, and the time of its own last change."""
+    """The numbers of files and bytes under a path, and a single file's time; folders in object stores have none."""
     system, location = _locate(spark, path)
-    summary = system.getContentSummary(location)
-    return [summary.getFileCount(), summary.getLength(), system.getFileStatus(location).getModificationTime()]
+    summary, status = system.getContentSummary(location), system.getFileStatus(location)
+    return [summary.getFileCount(), summary.getLength(), status.getModificationTime() if status.isFile() else 0]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -80,7 +80,7 @@ class Trainer:
         noise = (F.xxhash64("user_no", F.lit(settings.seed), F.lit(i)) / 2.0**63 for i in range(settings.rank))
         users = self.users.select("user_no", F.array(*noise).alias("features"))
         with SideFitter(tallied, settings) as fitter:
-            for _ in range(settings.iterations):
+            for _ in range(settings.iterations if self.n_ratings else 1):
                 items = fitter.fit_items(users)
                 users = fitter.fit_users(items)
         single = F.col("features").cast("array<float>")

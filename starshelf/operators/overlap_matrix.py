@@ -1,87 +1,162 @@
-"""Jaccard neighbours in a catalog so small that a task can hold the overlaps of all its books.
+"""Counting the tokens that books share, as a blocked product of the token-by-book matrix with its transpose.
 
-The overlaps are the product of the token-by-book matrix with its own transpose. Every task multiplies
-its share of the tokens, the partial rows are added up by book, and only each book's best partners
-come out. Pairs of books never become rows, and the number of tokens has no limit.
+A book has a ``slot`` in a ``block``, and a tile is one block against another. Each tile gets lanes, that
+is tasks, in proportion to its load. A task multiplies its share of the tokens into counters, the
+partial rows are added up by book, and only each book's best partners in the tile come out. So pairs
+of books never become rows, and neither a hot token nor a hot book is gathered in one task.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, starmap
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.operators.partitioning import partition_by, spread
-from starshelf.operators.vector_kernels import best_columns
+from starshelf.functions.numeric import count_sum
+from starshelf.operators.lookups import join_lookup
+from starshelf.operators.partitioning import hash_bucket
 from starshelf.scratch import materialize
-from starshelf.session import local_frame
-
-# A task's counters take four bytes for each pair of books: at most 400 MB.
-MAX_BOOKS = 10_000
-PARTNER_COLUMNS = {"item_id": "bigint", "rank": "int", "other_id": "bigint", "n_shared": "bigint", "jaccard": "double"}
-
-
-def small_catalog(members: DataFrame, min_shared: int) -> list[int] | None:
-    """The sorted books with enough rows to have a partner, or nothing if they are more than ``MAX_BOOKS``."""
-    books = members.groupBy("item_id").count().where(F.col("count") >= min_shared)
-    first = books.select("item_id").orderBy("item_id").take(MAX_BOOKS + 1)
-    return [row["item_id"] for row in first] if len(first) <= MAX_BOOKS else None
-
-
-def _partial_rows(batches: Iterator[pa.RecordBatch], n_books: int) -> Iterator[pa.RecordBatch]:
-    """From tokens' lists of ``books`` to each book's ``overlaps``, packed in the narrowest unsigned type."""
-    overlaps = np.zeros((n_books, n_books), np.uint32)
-    for batch in batches:
-        lists = batch["books"]
-        books = lists.flatten().to_numpy()
-        tokens = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-        present, n_tokens = np.unique(books, return_counts=True)
-        tokens_by_book = np.split(tokens[np.argsort(books, kind="stable")], np.cumsum(n_tokens))
-        for book, own_tokens in zip(present, tokens_by_book):
-            neighbours = lists.take(own_tokens).flatten().to_numpy()
-            overlaps[book] += np.bincount(neighbours, minlength=n_books).astype(np.uint32)
-    present = np.flatnonzero(overlaps.diagonal())
-    packed = [overlaps[book].astype(np.min_scalar_type(overlaps[book, book])).tobytes() for book in present]
-    yield pa.record_batch({"book": present, "overlaps": pa.array(packed, pa.binary())})
-
-
-def _best_partners(
-    batches: Iterator[pa.RecordBatch], item_ids: np.ndarray, sizes: np.ndarray, k: int, min_shared: int
-) -> Iterator[pa.RecordBatch]:
-    """Add up partial rows that arrive in book order, holding one book's row at a time."""
-    rows = (row for batch in batches for row in zip(batch["book"].to_pylist(), batch["overlaps"].to_pylist()))
-    for book, parts in groupby(rows, itemgetter(0)):
-        shared = np.zeros(len(sizes), np.int64)
-        for _, packed in parts:
-            shared += np.frombuffer(packed, f"u{len(packed) // len(sizes)}")
-        shared[book] = 0
-        others = np.flatnonzero(shared >= min_shared)
-        jaccard = shared[others] / (sizes[book] + sizes[others] - shared[others])
-        best = best_columns(jaccard[None], k)[0]
-        ranks = np.arange(1, len(best) + 1, dtype=np.int32)
-        columns = [item_ids[book].repeat(len(best)), ranks, item_ids[others[best]], shared[others[best]], jaccard[best]]
-        yield pa.record_batch(columns, list(PARTNER_COLUMNS))
-
-
-def top_jaccard(members: DataFrame, item_ids: list[int], k: int, min_shared: int) -> DataFrame:
-    """The best partners among the books of a :func:`small_catalog`, whose size also bounds every token's list."""
-    positions = local_frame(members.sparkSession, enumerate(item_ids), "book SMALLINT, item_id BIGINT")
-    placed = members.join(F.broadcast(positions), "item_id")
-    lists = materialize(placed.groupBy("token").agg(F.collect_set("book").alias("books")))
-    sizes = dict(lists.select(F.explode("books").alias("book")).groupBy("book").count().collect())
-
-    multiply = partial(_partial_rows, n_books=len(item_ids))
-    partial_rows = spread(lists, "token").select("books").mapInArrow(multiply, "book bigint, overlaps binary")
-    choose = partial(
-        _best_partners,
-        item_ids=np.array(item_ids, np.int64),
-        sizes=np.array([sizes[book] for book in range(len(item_ids))]),
-        k=k,
-        min_shared=min_shared,
-    )
-    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in PARTNER_COLUMNS.items())
-    return partition_by(partial_rows, "book").sortWithinPartitions("book").mapInArrow(choose, schema)
+
+# A task's counters take four bytes for each pair of slots: at most 256 MB.
+BOOKS_PER_BLOCK = 8192
+SLOTS_PER_TASK = 100_000_000
+# Counters are filled and emptied in portions, which bounds the rest of a task's memory.
+STEPS_PER_SLAB = 1 << 18
+ROWS_PER_STRIP = 128
+
+TILE = ["block", "other_block"]
+PARTIAL_ROW = "block INT, other_block INT, n_lanes INT, slot SMALLINT, other_slots BINARY, counts BINARY"
+PARTNER = "item_id BIGINT, other_id BIGINT, n_shared BIGINT, jaccard DOUBLE"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def _by_tile(batches: Batches) -> Iterator[Batches]:
+    """Regroup sorted batches by tile, without holding a tile's rows at once."""
+
+    def pieces() -> Batches:
+        for batch in batches:
+            starts = np.flatnonzero(np.logical_or(*(np.diff(batch[name], prepend=-1) for name in TILE)))
+            yield from (batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)]))
+
+    return (tile for _, tile in groupby(pieces(), lambda piece: [piece[name][0].as_py() for name in TILE]))
+
+
+def _count(tokens: pa.RecordBatch, counters: np.ndarray) -> None:
+    """Add the outer product of every token's ``slots`` and ``other_slots`` to a square of counters."""
+    slots, other_slots = tokens["slots"].flatten().to_numpy(), tokens["other_slots"]
+    in_row_order = np.argsort(slots, kind="stable")
+    owners = np.repeat(np.arange(len(tokens)), tokens["slots"].value_lengths())
+    steps = other_slots.value_lengths().to_numpy()[owners]
+    slab_numbers = np.cumsum(steps[in_row_order], dtype=np.int64) // STEPS_PER_SLAB
+    for slab in np.split(in_row_order, np.flatnonzero(np.diff(slab_numbers)) + 1):
+        row_starts = np.repeat(slots[slab].astype(np.int64) * len(counters), steps[slab])
+        np.add.at(counters.ravel(), row_starts + other_slots.take(owners[slab]).flatten().to_numpy(), np.uint32(1))
+
+
+def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    offsets = (np.concatenate(([0], np.cumsum(lengths))) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _drained(counters: np.ndarray) -> Iterator[dict]:
+    """Empty the counters into sparse rows, whose counts have the narrowest unsigned type that holds them."""
+    for first in range(0, len(counters), ROWS_PER_STRIP):
+        strip = counters[first : first + ROWS_PER_STRIP].ravel()
+        if len(cells := np.flatnonzero(strip > 0)):
+            counts, strip[cells] = strip[cells], 0
+            rows, lengths = np.unique(cells // len(counters), return_counts=True)
+            yield {
+                "slot": (first + rows).astype(np.int16),
+                "other_slots": _packed((cells % len(counters)).astype(np.int16), lengths),
+                "counts": _packed(counts.astype(np.min_scalar_type(counts.max())), lengths),
+            }
+
+
+def _multiply(batches: Batches, n_slots: int) -> Batches:
+    """From a task's tokens to one ``PARTIAL_ROW`` per tile and book."""
+    counters = np.zeros((n_slots, n_slots), np.uint32)
+    for tile in _by_tile(batches):
+        for tokens in tile:
+            _count(tokens, counters)
+        for rows in _drained(counters):
+            address = {name: pa.repeat(tokens[name][0], len(rows["slot"])) for name in (*TILE, "n_lanes")}
+            yield pa.record_batch(address | rows)
+
+
+def _summed_rows(tile: Batches, n_slots: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Add up partial rows that arrive in slot order, holding one book's row at a time."""
+    columns = (batch.select(["slot", "other_slots", "counts"]).drop_null().to_pydict().values() for batch in tile)
+    for slot, parts in groupby(chain.from_iterable(starmap(zip, columns)), itemgetter(0)):
+        total = np.zeros(n_slots, np.int64)
+        for _, other_slots, counts in parts:
+            others = np.frombuffer(other_slots, np.int16)
+            total[others] += np.frombuffer(counts, f"u{len(counts) // len(others)}")
+        yield slot, total
+
+
+def _choose(batches: Batches, k: int, min_shared: int) -> Batches:
+    """Each book's best partners per tile. A tile's first row lists the books of its two blocks."""
+    for tile in _by_tile(batches):
+        first = next(tile)
+        _, ids, sizes, hubs = map(np.asarray, first["books"][0].values.flatten())
+        _, other_ids, other_sizes, other_hubs = map(np.asarray, first["other_books"][0].values.flatten())
+        found = []
+        for slot, total in _summed_rows(chain([first], tile), len(other_ids)):
+            others = np.flatnonzero(total > 0)
+            shared = total[others] + np.bitwise_count(hubs[slot] & other_hubs[others])
+            is_partner = (shared >= min_shared) & (other_ids[others] != ids[slot])
+            others, shared = others[is_partner], shared[is_partner]
+            jaccard = shared / (sizes[slot] + other_sizes[others] - shared)
+            best = np.lexsort((other_ids[others], -jaccard))[:k]
+            found.append((np.full(len(best), ids[slot]), other_ids[others[best]], shared[best], jaccard[best]))
+        if found:
+            columns = [np.concatenate(parts) for parts in zip(*found)]
+            yield pa.record_batch(columns, ["item_id", "other_id", "n_shared", "jaccard"])
+
+
+def _visits(lists: DataFrame, one_block: bool) -> DataFrame:
+    """One row per token and tile in which it has books on both sides."""
+    if one_block:
+        return lists.withColumns({"other_block": F.col("block"), "other_slots": F.col("slots")})
+    reach = materialize(lists.groupBy("token").agg(F.collect_list("block").alias("blocks")))
+    invited = join_lookup(lists, reach, "token").select(*lists.columns, F.explode("blocks").alias("other_block"))
+    others = lists.withColumnsRenamed({"block": "other_block", "slots": "other_slots"})
+    return materialize(join_lookup(invited, others, ["token", "other_block"]))
+
+
+def _headers(tiles: DataFrame, books: DataFrame) -> DataFrame:
+    """One row for each lane that can receive partial rows, with its tile's ``books`` and ``other_books``."""
+    entry = F.struct("slot", "item_id", "size", "hubs")
+    shelves = materialize(books.groupBy("block").agg(F.sort_array(F.collect_list(entry)).alias("books")))
+    last_lane = F.least("n_lanes", F.lit(BOOKS_PER_BLOCK)) - 1
+    lanes = tiles.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
+    return join_lookup(join_lookup(lanes, shelves, "block"), shelves.toDF("other_block", "other_books"), "other_block")
+
+
+def best_per_tile(lists: DataFrame, books: DataFrame, n_books: int, k: int, min_shared: int) -> DataFrame:
+    """Each book's ``k`` best partners in every block that one of its tokens reaches, with the columns ``PARTNER``.
+
+    ``lists`` has ``token, block, slots``. ``books`` has ``block, slot, item_id, size`` and ``hubs``, a
+    bit mask of the book's tokens that were left out of the lists.
+    """
+    visits = _visits(lists, one_block=n_books <= BOOKS_PER_BLOCK)
+    loads = materialize(visits.groupBy(*TILE).agg(F.sum(F.size("slots") + F.size("other_slots")).alias("load")))
+    whole_load = loads.agg(count_sum("load")).first()[0]
+    n_tasks = max(lists.sparkSession.sparkContext.defaultParallelism, math.ceil(whole_load / SLOTS_PER_TASK))
+    tiles = loads.select(*TILE, F.ceil(F.col("load") / whole_load * n_tasks).cast("int").alias("n_lanes"))
+
+    def dealt(rows: DataFrame, lane: Column) -> DataFrame:
+        return rows.repartitionById(n_tasks, hash_bucket(TILE, F.lit(n_tasks)) + lane)
+
+    shares = dealt(join_lookup(visits, tiles, TILE), hash_bucket(["token"], F.col("n_lanes"))).drop("token")
+    multiply = partial(_multiply, n_slots=min(n_books, BOOKS_PER_BLOCK))
+    partial_rows = shares.sortWithinPartitions(*TILE).mapInArrow(multiply, PARTIAL_ROW)
+    rows = partial_rows.withColumn("lane", F.col("slot") % F.col("n_lanes"))
+    headed = dealt(rows.unionByName(_headers(tiles, books), allowMissingColumns=True), F.col("lane"))
+    return headed.sortWithinPartitions(*TILE, "slot").mapInArrow(partial(_choose, k=k, min_shared=min_shared), PARTNER)

@@ -38,11 +38,16 @@ def partition_count(frame: DataFrame) -> int:
     return spark.sparkContext.defaultParallelism if _is_small(frame) else task_count(spark)
 
 
-def partition_by(frame: DataFrame, *keys: Column | str) -> DataFrame:
+def partition_by(frame: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition rows that are light in bytes but heavy in work, so that Spark doesn't merge the tasks."""
     return frame.repartition(partition_count(frame), *keys)
 
 
+def scatter(frame: DataFrame, key: str) -> DataFrame:
+    """Like :func:`partition_by`, even after a join on ``key``, where Spark would drop that step and merge the tasks."""
+    return frame.repartition(partition_count(frame), F.xxhash64(key))
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a small input. A large one has enough splits and is not shuffled."""
     if _is_small(frame):

@@ -1,82 +1,38 @@
 """Each book's exact nearest books by the Jaccard index of their sets of tokens, such as readers or tags.
 
-A catalog that is measured to be small goes to :mod:`overlap_matrix`. In a large one, only books that
-share a token are compared. A token that ``d`` books share links ``d * d`` of them, so the work must
-be kept away from hot tokens.
-
-* The hottest tokens, the hubs, link no pairs at all. Every book notes its hubs in a bit mask, which
-  completes the count of any pair found otherwise. Among partners that share nothing but hubs, those
-  with the smallest sets are the best, and a short list of them per combination of hubs is enough.
-* The other tokens' books are cut into chunks, and overlaps are counted chunk against chunk and
-  summed up within each task, so no task holds more than two chunks of one token.
+Books are placed in blocks by popularity, so that most tokens touch few blocks, and :mod:`overlap_matrix`
+multiplies the blocks. There a token that ``d`` books share costs ``d * d`` steps, so the hottest
+tokens of a large catalog, the hubs, stay out of the product. Every book notes its hubs in a bit mask,
+which completes the count of any pair found otherwise. Among partners that share nothing but hubs, those
+with the smallest sets are the best, and a short list of them per combination of hubs is enough.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.operators import overlap_matrix
-from starshelf.operators.lookups import join_lookup, key_sample
-from starshelf.operators.partitioning import hash_bucket
-from starshelf.operators.ranking import top_per_group
+from starshelf.operators.lookups import join_lookup
+from starshelf.operators.ranking import number_rows, top_per_group
 from starshelf.scratch import materialize
 
-BOOKS_PER_CHUNK = 256
 # The short lists have at most 2 ** MAX_HUBS * MAX_HUBS * (k + 1) rows, whatever the data.
 MAX_HUBS = 10
-LINKS_PER_TASK = 10_000_000
-MAX_TASKS = 200_000
-
-
-def _with_jaccard(overlaps: DataFrame) -> DataFrame:
-    jaccard = F.col("n_shared") / (F.col("both_sizes") - F.col("n_shared"))
-    return overlaps.select("item_id", "other_id", "n_shared", jaccard.alias("jaccard"))
 
 
-def _best(partners: DataFrame, k: int) -> DataFrame:
-    return top_per_group(partners, ["item_id"], [F.desc("jaccard"), "other_id"], k)
+def _places(members: DataFrame, min_shared: int) -> DataFrame:
+    """The ``block`` and ``slot`` of every book that has enough rows to have a partner."""
+    books = members.groupBy("item_id").count().where(F.col("count") >= min_shared)
+    width = overlap_matrix.BOOKS_PER_BLOCK
+    return number_rows(books, [F.desc("count"), "item_id"], "place").selectExpr(
+        "item_id", f"int(place div {width}) AS block", f"smallint(place % {width}) AS slot"
+    )
 
 
-def _linked_partners(members: DataFrame, tokens: DataFrame, books: DataFrame, min_shared: int) -> DataFrame:
-    """The true overlap, in both directions, of all books that share one of ``tokens``."""
-    n_links = tokens.agg(F.sum(F.pow("n_books", 2) / 2)).first()[0] or 0
-    cores = members.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(MAX_TASKS, max(cores, math.ceil(n_links / LINKS_PER_TASK)))
-
-    sample = key_sample(members)
-    widths = tokens.select("token", F.ceil(F.col("n_books") / BOOKS_PER_CHUNK).cast("int").alias("n_chunks"))
-    chunks = (
-        join_lookup(join_lookup(members, widths, "token", sample=sample), books, "item_id", sample=sample)
-        .groupBy("token", "n_chunks", hash_bucket(["item_id"], F.col("n_chunks")).alias("chunk"))
-        .agg(F.collect_list(F.struct("item_id", "size", "hubs")).alias("books"))
-    )
-    # A chunk goes to one tile for each chunk of its token, so a tile gets one chunk or two.
-    visits = chunks.withColumn("opposite", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1))).select(
-        "token", F.least("chunk", "opposite").alias("low"), F.greatest("chunk", "opposite").alias("high"), "books"
-    )
-    tile = ["token", "low", "high"]
-    tiles = visits.repartition(n_tasks, *tile).groupBy(*tile).agg(F.collect_list("books").alias("sides"))
-    one, other = F.col("one"), F.col("other")
-    first_side, last_side = F.element_at("sides", 1), F.element_at("sides", -1)
-    links = (
-        tiles.select("low", "high", last_side.alias("others"), F.explode(first_side).alias("one"))
-        .withColumn("other", F.explode("others"))
-        .where((F.col("low") < F.col("high")) | (one["item_id"] < other["item_id"]))
-    )
-    overlaps = (
-        links.groupBy(
-            F.least(one["item_id"], other["item_id"]).alias("first"),
-            F.greatest(one["item_id"], other["item_id"]).alias("second"),
-        )
-        .agg(
-            (F.count("*") + F.max(F.bit_count(one["hubs"].bitwiseAND(other["hubs"])))).alias("n_shared"),
-            F.max(one["size"] + other["size"]).alias("both_sizes"),
-        )
-        .where(F.col("n_shared") >= min_shared)
-    )
-    directions = F.stack(F.lit(2), "first", "second", "second", "first").alias("item_id", "other_id")
-    return _with_jaccard(overlaps.select(directions, "n_shared", "both_sizes"))
+def _hubs(lists: DataFrame) -> list:
+    """The hottest of the tokens that have more books than a block."""
+    tokens = lists.groupBy("token").agg(F.sum(F.size("slots")).alias("n_books"))
+    hottest = tokens.where(F.col("n_books") > overlap_matrix.BOOKS_PER_BLOCK).orderBy(F.desc("n_books"), "token")
+    return [row["token"] for row in hottest.take(MAX_HUBS)]
 
 
 def _hub_subsets(mask: str, min_shared: int) -> Column:
@@ -100,21 +56,11 @@ def _hub_partners(books: DataFrame, k: int, min_shared: int) -> DataFrame:
     offers = masks.join(F.broadcast(per_subset), "subset").where(is_whole_overlap)
     short_lists = smallest(offers.withColumn("n_shared", F.bit_count("subset").cast("bigint")), "hubs", "n_shared")
     paired = in_hubs.join(F.broadcast(short_lists), "hubs").where(F.col("item_id") != F.col("other_id"))
-    return _with_jaccard(paired.withColumn("both_sizes", F.col("size") + F.col("other_size")))
-
+    return paired.selectExpr("item_id", "other_id", "n_shared", "n_shared / (size + other_size - n_shared) AS jaccard")
 
-def _top_in_large_catalog(members: DataFrame, k: int, min_shared: int) -> DataFrame:
-    tokens = materialize(members.groupBy("token").agg(F.count("*").alias("n_books")).where(F.col("n_books") > 1))
-    hottest = tokens.where(F.col("n_books") > BOOKS_PER_CHUNK).orderBy(F.desc("n_books"), "token")
-    hubs = [row["token"] for row in hottest.take(MAX_HUBS)]
-    hub_bit = F.coalesce(*(F.when(F.col("token") == hub, 1 << bit) for bit, hub in enumerate(hubs)), F.lit(0))
-    books = materialize(members.groupBy("item_id").agg(F.count("*").alias("size"), F.bit_or(hub_bit).alias("hubs")))
 
-    linked = _best(_linked_partners(members, tokens.where(~F.col("token").isin(hubs)), books, min_shared), k)
-    candidates = linked.drop("rank").unionByName(_hub_partners(books, k, min_shared))
-    # A pair found both ways has its true, higher figures from the first.
-    partners = candidates.groupBy("item_id", "other_id").agg(*(F.max(c).alias(c) for c in ("n_shared", "jaccard")))
-    return _best(partners, k).select("item_id", "rank", "other_id", "n_shared", "jaccard")
+def _best(partners: DataFrame, k: int) -> DataFrame:
+    return top_per_group(partners, ["item_id"], [F.desc("jaccard"), "other_id"], k)
 
 
 def top_jaccard(members: DataFrame, k: int, min_shared: int = 1) -> DataFrame:
@@ -122,7 +68,18 @@ def top_jaccard(members: DataFrame, k: int, min_shared: int = 1) -> DataFrame:
 
     Partners must share ``min_shared`` tokens, at least one. Ties go to the lower ``other_id``.
     """
-    item_ids = overlap_matrix.small_catalog(members, min_shared)
-    if item_ids is None:
-        return _top_in_large_catalog(materialize(members.distinct()), k, min_shared)
-    return overlap_matrix.top_jaccard(members, item_ids, k, min_shared)
+    places = _places(members, min_shared)
+    n_books = places.count()
+    placed = join_lookup(members, places, "item_id")
+    lists = materialize(placed.groupBy("token", "block").agg(F.collect_set("slot").alias("slots")))
+    hubs = _hubs(lists) if n_books > overlap_matrix.BOOKS_PER_BLOCK else []
+
+    hub_bit = F.coalesce(*(F.when(F.col("token") == hub, 1 << bit) for bit, hub in enumerate(hubs)), F.lit(0))
+    sets = lists.withColumn("slot", F.explode("slots")).groupBy("block", "slot")
+    books = places.join(sets.agg(F.count("*").alias("size"), F.bit_or(hub_bit).alias("hubs")), ["block", "slot"])
+    partners = overlap_matrix.best_per_tile(lists.where(~F.col("token").isin(hubs)), books, n_books, k, min_shared)
+    if len(hubs) >= min_shared:
+        both_ways = _best(partners, k).drop("rank").unionByName(_hub_partners(materialize(books), k, min_shared))
+        # A pair found both ways has its true, higher figures from the product.
+        partners = both_ways.groupBy("item_id", "other_id").agg(*(F.max(c).alias(c) for c in ("n_shared", "jaccard")))
+    return _best(partners, k).select("item_id", "rank", "other_id", "n_shared", "jaccard")

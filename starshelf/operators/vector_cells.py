@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starshelf.operators.lookups import join_lookup
-from starshelf.operators.partitioning import hash_bucket, partition_by, spread, task_count
+from starshelf.operators.partitioning import hash_bucket, scatter, spread, task_count
 from starshelf.operators.ranking import top_per_group
 from starshelf.operators.vector_kernels import CandidateBlock, nearest_centres, slabs, to_lists, to_matrix
 from starshelf.scratch import materialize
@@ -131,8 +131,7 @@ class CellIndex:
                     yield slab.append_column("cells", cells)
 
         schema = StructType(queries.schema.fields + StructType.fromDDL("cells array<int>").fields)
-        # After a join on the bare key, Spark would drop a repartitioning by it and then merge the tasks.
-        routed = materialize(partition_by(queries, F.xxhash64("query")).mapInArrow(route, schema))
+        routed = materialize(scatter(queries, "query").mapInArrow(route, schema))
         return routed.withColumn("cell", F.explode("cells")).drop("cells")
 
     def _tiles(self, probes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.functions.numeric import TIE_DECIMALS, count_sum, dot
-from starshelf.operators.partitioning import partition_by, spread
+from starshelf.operators.partitioning import scatter, spread
 from starshelf.operators.ranking import top_per_group
 from starshelf.operators.vector_cells import CellIndex, list_schema
 from starshelf.operators.vector_kernels import CandidateBlock
@@ -45,18 +45,17 @@ def _search_broadcast(
 ) -> DataFrame:
     """Search candidates whose size has been checked, which also bounds every query's list of exclusions."""
     block = queries.sparkSession.sparkContext.broadcast(candidates.toArrow())
-    tasks = partition_by(queries, "query")
     if exclude is not None:
         barred = exclude.join(F.broadcast(candidates.select("candidate")), "candidate", "left_semi")
         lists = barred.groupBy("query").agg(F.collect_set("candidate").alias("excluded"))
-        tasks = tasks.join(lists.hint("merge"), "query", "left")
+        queries = queries.join(lists.hint("merge"), "query", "left")
 
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searchable = CandidateBlock(block.value, width)
         for batch in batches:
             yield from searchable.search(batch, k, decimals)
 
-    return tasks.mapInArrow(search_batches, list_schema(queries, candidates))
+    return scatter(queries, "query").mapInArrow(search_batches, list_schema(queries, candidates))
 
 
 def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:

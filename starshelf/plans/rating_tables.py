@@ -29,13 +29,6 @@ def encode_users(spark: SparkSession, data_dir: str, model_dir: str | None = Non
     return dictionary.encode(accepted(inputs.rating_lines()), users).select("line_id", "user_id", "item_id", "rating")
 
 
-def decode_users(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Turn the ratings that are keyed by the saved model's user ids back into ratings with user keys."""
-    users, _ = Inputs(spark, data_dir).user_vectors(model_dir)
-    decoded = dictionary.decode(encode_users(spark, data_dir, model_dir), users)
-    return decoded.select("line_id", "user_id", "user_no", "item_id", "rating")
-
-
 def prepare_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

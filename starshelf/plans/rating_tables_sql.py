@@ -11,10 +11,10 @@ USER_DICTIONARY = """
 SELECT user_no, row_number() OVER (ORDER BY user_no) - 1 AS user_id
 FROM book_ratings WHERE user_no IS NOT NULL GROUP BY user_no"""
 
-DECODED_RATINGS = f"""
+RATINGS_OF_KNOWN_USERS = f"""
 SELECT line_id, user_id, user_no, item_id, rating FROM ({GOOD_RATING_LINES}) JOIN user_factors USING (user_no)"""
 
-ENCODED_RATINGS = f"SELECT * EXCLUDE (user_no) FROM ({DECODED_RATINGS})"
+ENCODED_RATINGS = f"SELECT * EXCLUDE (user_no) FROM ({RATINGS_OF_KNOWN_USERS})"
 
 PREPARED_RATINGS = f"""
 SELECT line_id, user_no, dense_rank() OVER (ORDER BY user_no) - 1 AS user_id, item_id, rating

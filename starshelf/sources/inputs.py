@@ -3,15 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starshelf import files
 from starshelf.operators import keywords, naive_bayes
 from starshelf.operators.factor_model import FactorModel, Settings
 from starshelf.operators.vocabulary import VOCABULARY_CAP
-from starshelf.sources import line_formats, models, schemas
-from starshelf.sources.text_files import read_numbered_lines
+from starshelf.sources import line_formats, models, schemas, text_files
 from starshelf.sources.versions import VersionedFolder
 
 
@@ -27,18 +24,26 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
-    def parquet_path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+    def path(self, name: str) -> str:
+        """Where a table lies, in whichever form it is given."""
+        stem = f"{self.data_dir}/{name}"
+        if not self.is_text(name):
+            return f"{stem}.parquet"
+        if exported := VersionedFolder(self.spark, stem).latest():
+            return exported.path
+        return stem if files.exists(self.spark, stem) else f"{stem}.txt"
+
+    def is_text(self, name: str) -> bool:
+        return name in schemas.LINE_NUMBERS and not files.exists(self.spark, f"{self.data_dir}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        path = self._path(name)
-        if path != self.parquet_path(name):
-            return self._text_table(name, path)
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(path)
+        if self.is_text(name):
+            return text_files.line_table(name, text_files.raw_lines(self.spark.read, self.path(name)))
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
     def fingerprint(self, *names: str) -> dict[str, list[int]]:
         """What changes when files of these tables come, go or change size. No file is read for it."""
-        return {path: files.extent(self.spark, path) for path in map(self._path, names)}
+        return {path: files.extent(self.spark, path) for path in map(self.path, names)}
 
     def rating_lines(self) -> DataFrame:
         """The parsed rating lines, good and bad."""
@@ -46,8 +51,7 @@ class Inputs:
 
     def comment_lines(self, kind: str | None = None) -> DataFrame:
         """The parsed comment lines, good and bad, of one layout or of both."""
-        lines = self.table("comment_lines")
-        return line_formats.parse_comments(lines if kind is None else lines.where(F.col("kind") == kind))
+        return line_formats.parse_comments(self.table("comment_lines"), kind)
 
     def catalog_lines(self) -> DataFrame:
         """The parsed catalog lines, good and bad."""
@@ -99,18 +103,3 @@ class Inputs:
             return self.table(name), Settings()
         model = self.factor_model(model_dir)
         return (model.users if name == "user_factors" else model.items), model.settings
-
-    def _path(self, name: str) -> str:
-        if name not in schemas.LINE_NUMBERS or files.exists(self.spark, self.parquet_path(name)):
-            return self.parquet_path(name)
-        folder = f"{self.data_dir}/{name}"
-        if exported := VersionedFolder(self.spark, folder).latest():
-            return exported.path
-        return folder if files.exists(self.spark, folder) else f"{folder}.txt"
-
-    def _text_table(self, name: str, path: str) -> DataFrame:
-        folder_name = F.col("folder_name")
-        misplaced = F.raise_error(F.format_string("%s lies in neither a rated nor an unrated folder", "file_name"))
-        kind = F.when(folder_name.isin(line_formats.RATED, line_formats.UNRATED), folder_name).otherwise(misplaced)
-        lines = read_numbered_lines(self.spark, path).withColumnRenamed("number", schemas.LINE_NUMBERS[name])
-        return lines.withColumn("kind", kind).select(*StructType.fromDDL(schemas.TABLES[name]).names)

@@ -56,12 +56,14 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     return _with_status(_cut(lines, F.col("line_text"), COMMA, 4, **values), lines.columns, faults, list(values))
 
 
-def parse_comments(lines: DataFrame) -> DataFrame:
-    """Add ``status, user_no, item_id, stars, body`` to lines whose ``kind`` names their layout.
+def parse_comments(lines: DataFrame, only_kind: str | None = None) -> DataFrame:
+    """Add ``status, user_no, item_id, stars, body`` to lines whose ``kind`` names their layout, or to one kind of them.
 
     Only rated lines are stripped of surrounding white space, and only they may lack a valid book
     number, because training does not use it. A body ends at the first separator inside it.
     """
+    if only_kind:
+        lines = lines.where(F.col("kind") == only_kind)
     rated = F.col("kind") == RATED
     body_index = F.when(rated, 3).otherwise(2)
     text = F.when(rated, strip(F.col("line_text"))).otherwise(F.col("line_text"))

@@ -1,5 +1,7 @@
 """The declared schema of every input table. Nothing is inferred."""
 
+from pyspark.sql.types import StructType
+
 TABLES = {
     "book_ratings": "rating_id BIGINT, user_no STRING, item_id BIGINT, rating INT, rated_at TIMESTAMP_NTZ",
     "book_comments": (
@@ -24,3 +26,7 @@ LINE_NUMBERS = {
     "catalog_lines": "line_no",
     "vocabulary_lines": "line_no",
 }
+
+
+def column_names(table: str) -> list[str]:
+    return StructType.fromDDL(TABLES[table]).names

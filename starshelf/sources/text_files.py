@@ -1,29 +1,43 @@
-"""Reading text files as numbered lines."""
+"""Reading text files as tables of numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starshelf.operators.lookups import join_lookup
 from starshelf.operators.ranking import running_totals
 from starshelf.scratch import materialize
+from starshelf.sources import schemas
+from starshelf.sources.line_formats import RATED, UNRATED
 
 SPLIT = ["file_name", "file_path", "file_block_start"]
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a UTF-8 file, or all files under a folder, as ``number, folder_name, file_name, line_text``.
+def raw_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of a UTF-8 file, or of all files under a folder, with their splits. They may end in LF, CRLF or CR."""
+    lines = reader.schema("line_text STRING").option("recursiveFileLookup", True).text(path)
+    return lines.select(*(f"_metadata.{field}" for field in SPLIT), "line_text")
 
-    Lines may end in LF, CRLF or CR. They are numbered from 1 by file name and then by position,
-    however Spark splits the files: each split counts its own lines and is told how many precede it.
+
+def _layout() -> Column:
+    folder_name = F.split_part("file_path", F.lit("/"), F.lit(-2))
+    misplaced = F.raise_error(F.format_string("%s lies in neither a rated nor an unrated folder", "file_name"))
+    return F.when(folder_name.isin(RATED, UNRATED), folder_name).otherwise(misplaced)
+
+
+def line_table(name: str, raw: DataFrame, start: int = 1) -> DataFrame:
+    """Turn :func:`raw_lines` into the named line table.
+
+    Lines are numbered by file name and then by position, however Spark splits the files: each split
+    counts its own lines and is told how many precede it.
     """
-    raw = spark.read.schema("value STRING").option("recursiveFileLookup", True).text(path)
-    position = F.monotonically_increasing_id().alias("position")
-    lines = materialize(raw.select(*(f"_metadata.{field}" for field in SPLIT), "value", position))
+    lines = materialize(raw.withColumn("position", F.monotonically_increasing_id()))
     splits = lines.groupBy(*SPLIT).agg(F.count("*").alias("n"), F.max("position").alias("last"))
-    shifts = running_totals(splits, SPLIT, ["n"]).select(*SPLIT, (F.col("n_so_far") - F.col("last")).alias("shift"))
-    return join_lookup(lines, shifts, SPLIT).select(
-        (F.col("position") + F.col("shift")).alias("number"),
-        F.split_part("file_path", F.lit("/"), F.lit(-2)).alias("folder_name"),
-        F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
+    shift = F.col("n_so_far") - F.col("last") + (start - 1)
+    shifts = running_totals(splits, SPLIT, ["n"]).select(*SPLIT, shift.alias("shift"))
+    columns = {
+        schemas.LINE_NUMBERS[name]: F.col("position") + F.col("shift"),
+        "file_name": F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))),
+        "kind": _layout(),
+    }
+    return join_lookup(lines, shifts, SPLIT).withColumns(columns).select(*schemas.column_names(name))

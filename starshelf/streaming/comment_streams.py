@@ -15,10 +15,6 @@ from starshelf.sources.line_formats import RATED, UNRATED, accepted
 from starshelf.streaming.runner import StreamJob
 
 
-def _comment_lines(job: StreamJob, kind: str) -> DataFrame:
-    return line_formats.parse_comments(job.source("comment_lines").where(F.col("kind") == kind))
-
-
 def _frozen_weights(job: StreamJob) -> keywords.TermWeights:
     """Term weights learned from the stored comments at the job's first start, and kept across restarts."""
     folder = job.folder("term_weights")
@@ -46,12 +42,12 @@ def stream_ratings_from_nb(
         job.folder("ratings"), "doc_id BIGINT, user_no STRING, item_id BIGINT, matched_terms INT, rating INT"
     )
 
-    def store(parsed: DataFrame, batch_id: int) -> None:
-        comments = job.quarantine("comment_lines", parsed, batch_id)
+    def store(lines: DataFrame, batch_id: int) -> None:
+        comments = job.quarantine("comment_lines", line_formats.parse_comments(lines, UNRATED), batch_id)
         documents = naive_bayes.keyword_documents(comments, weights, *ratings.PAIR)
         derived.add(naive_bayes.classify(documents, model), batch_id)
 
-    job.run(_comment_lines(job, UNRATED), store)
+    job.run_on_lines(["comment_lines"], store)
     return derived.read()
 
 
@@ -65,11 +61,12 @@ def stream_keyword_frequency(
         job.folder("counts"), "term STRING, n_pos BIGINT, n_neg BIGINT", key=["term"], merge=summed("n_pos", "n_neg")
     )
 
-    def store(comments: DataFrame, batch_id: int) -> None:
+    def store(lines: DataFrame, batch_id: int) -> None:
+        comments = accepted(line_formats.parse_comments(lines, RATED))
         new_counts = naive_bayes.class_term_counts(naive_bayes.keyword_documents(comments, weights))
         counts.add(new_counts.withColumnsRenamed({"n1": "n_pos", "n0": "n_neg"}), batch_id)
 
-    job.run(accepted(_comment_lines(job, RATED)), store)
+    job.run_on_lines(["comment_lines"], store)
     return counts.read().withColumn("freq", F.col("n_pos") + F.col("n_neg"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starshelf.operators import least_squares, model_quality, naive_bayes, ratings
 from starshelf.operators.factor_model import predict
+from starshelf.operators.lookups import join_lookup, key_sample
 from starshelf.operators.ranking import top_per_group
 from starshelf.sources import line_formats
 from starshelf.sources.growing_tables import MergingTable, ReplacingTable, summed
@@ -29,10 +30,11 @@ def stream_ingest_ratings(
         merge=[F.max_by("rating", "line_id").alias("rating"), F.max("line_id").alias("line_id"), *summed("n_lines")],
     )
 
-    def store(parsed: DataFrame, batch_id: int) -> None:
-        current.add(job.quarantine("rating_lines", parsed, batch_id).withColumn("n_lines", F.lit(1)), batch_id)
+    def store(lines: DataFrame, batch_id: int) -> None:
+        good_lines = job.quarantine("rating_lines", line_formats.parse_ratings(lines), batch_id)
+        current.add(good_lines.withColumn("n_lines", F.lit(1)), batch_id)
 
-    job.run(line_formats.parse_ratings(job.source("rating_lines")), store)
+    job.run_on_lines(["rating_lines"], store)
     return current.read()
 
 
@@ -54,14 +56,13 @@ def stream_augment_ratings(
         merge=[F.max_by(column, precedence).alias(column) for column in ("rating", "origin", "source_id")],
     )
 
-    def store(lines: DataFrame, batch_id: int) -> None:
-        explicit = accepted(line_formats.parse_ratings(lines.dropna(subset="line_id")))
-        comments = accepted(line_formats.parse_comments(lines.dropna(subset="doc_id")))
+    def store(rating_lines: DataFrame, comment_lines: DataFrame, batch_id: int) -> None:
+        explicit = accepted(line_formats.parse_ratings(rating_lines))
+        comments = accepted(line_formats.parse_comments(comment_lines, UNRATED))
         derived = naive_bayes.score_sentiment(comments.select("doc_id", *ratings.PAIR, "body"), model)
         training.add(ratings.with_origin(explicit, derived), batch_id)
 
-    comment_lines = job.source("comment_lines").where(F.col("kind") == UNRATED)
-    job.run(job.source("rating_lines").unionByName(comment_lines, allowMissingColumns=True), store)
+    job.run_on_lines(["rating_lines", "comment_lines"], store)
     return training.read()
 
 
@@ -140,7 +141,9 @@ def stream_user_vectors(
     vectors = ReplacingTable(
         job.folder("vectors"), "user_no STRING, n_ratings BIGINT, features ARRAY<DOUBLE>", key=["user_no"]
     )
-    observations = _new_ratings(job, *ratings.TRIPLE).join(items.select("item_id", "features"), "item_id")
+    so_far = key_sample(job.inputs.table("book_ratings"))
+    partners = items.select("item_id", "features")
+    observations = join_lookup(_new_ratings(job, *ratings.TRIPLE), partners, "item_id", sample=so_far)
     equations = least_squares.normal_equations(observations.withColumn("n", F.lit(1)), "user_no", settings)
 
     def store(changed: DataFrame, batch_id: int) -> None:

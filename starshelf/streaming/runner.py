@@ -1,17 +1,19 @@
 """Reading tables as streams and running a stream into stored tables."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from starshelf import files
 from starshelf.scratch import materialize, short_lived_results
-from starshelf.sources import line_formats, schemas
+from starshelf.sources import line_formats, schemas, text_files
 from starshelf.sources.growing_tables import ROWS, AppendTable
 from starshelf.sources.inputs import Inputs
 from starshelf.sources.outputs import Outputs
@@ -21,6 +23,8 @@ from starshelf.sources.versions import VersionedFolder
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 MIN_ROWS_PER_TASK = 20_000
+# Lines of text files are numbered from their batch's id times this, so later batches have higher numbers.
+LINE_NUMBERS_PER_BATCH = 10**11
 # State has no watermark to expire it, so it belongs on disk. A session's own choice takes precedence.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,13 +51,10 @@ class StreamJob:
 
     def source(self, table: str) -> DataFrame:
         """A table as a stream of the Parquet files that arrive in its folder."""
-        path = self.inputs.parquet_path(table)
+        path = self.inputs.path(table)
         if not files.is_folder(self._spark, path):
             path = self._cut_into_files(table)
-        backlog = len(files.list_names(self._spark, path))
-        per_batch = MAX_FILES_PER_BATCH if self._follow else math.ceil(max(1, backlog) / BACKLOG_BATCHES)
-        reader = self._spark.readStream.schema(schemas.TABLES[table])
-        return reader.option("maxFilesPerTrigger", min(per_batch, MAX_FILES_PER_BATCH)).parquet(path)
+        return self._reader(len(files.list_names(self._spark, path))).schema(schemas.TABLES[table]).parquet(path)
 
     def quarantine(self, table: str, parsed: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's bad lines once, with their reasons, and return its good ones."""
@@ -68,6 +69,21 @@ class StreamJob:
         """
         self._run(stream.writeStream, store)
 
+    def run_on_lines(self, tables: Sequence[str], store: Callable[..., None]) -> None:
+        """Stream line tables, from Parquet or text files. ``store`` gets each one's new lines, then the batch's id."""
+        as_text = [t for t in tables if self.inputs.is_text(t) and files.is_folder(self._spark, self.inputs.path(t))]
+        streams = {table: self._text_source(table) if table in as_text else self.source(table) for table in tables}
+
+        def new_lines(table: str, batch: DataFrame, batch_id: int) -> DataFrame:
+            lines = batch.where(F.col("table") == table).select(*streams[table].columns)
+            if table in as_text:
+                return text_files.line_table(table, lines, start=batch_id * LINE_NUMBERS_PER_BATCH + 1)
+            return lines
+
+        tagged = (stream.withColumn("table", F.lit(table)) for table, stream in streams.items())
+        merged = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
+        self.run(merged, lambda batch, batch_id: store(*(new_lines(t, batch, batch_id) for t in tables), batch_id))
+
     def run_with_state(self, stream: DataFrame, store: Store, output_mode: str = "append") -> None:
         """Like :meth:`run`, but compute every batch in full and just once, as Spark needs to commit its state."""
         self._run(stream.writeStream.outputMode(output_mode), lambda rows, batch_id: store(materialize(rows), batch_id))
@@ -87,6 +103,15 @@ class StreamJob:
         finally:
             query.stop()
 
+    def _reader(self, n_waiting_files: int) -> DataStreamReader:
+        per_batch = MAX_FILES_PER_BATCH if self._follow else math.ceil(max(1, n_waiting_files) / BACKLOG_BATCHES)
+        return self._spark.readStream.option("maxFilesPerTrigger", min(per_batch, MAX_FILES_PER_BATCH))
+
+    def _text_source(self, table: str) -> DataFrame:
+        path = self.inputs.path(table)
+        waiting = text_files.raw_lines(self._spark.read, path).inputFiles()
+        return text_files.raw_lines(self._reader(len(waiting)), path)
+
     def _cut_into_files(self, table: str) -> str:
         """Spark streams folders only, so a table in a single file is cut up once, keeping its row order."""
         backlog = self.folder(f"backlog/{table}")

@@ -3,7 +3,8 @@
 import io
 import itertools
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
@@ -136,6 +137,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def running_ahead(request: pytest.FixtureRequest, action: Callable) -> Iterator[dict[Callable, Future]]:
+    """Start ``action`` for the ``job`` of each selected test in a module; one tiny job alone leaves most cores idle."""
+    jobs = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(action, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 

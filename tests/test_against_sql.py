@@ -36,7 +36,7 @@ from starshelf.streaming import (
     request_streams,
     request_streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, running_ahead
 
 JOBS_AND_SQL = {
     line_files.scan_ratings: line_files_sql.PARSED_RATING_LINES,
@@ -48,7 +48,6 @@ JOBS_AND_SQL = {
     rating_tables.project_user_keys: rating_tables_sql.USER_KEYS,
     rating_tables.user_dictionary: rating_tables_sql.USER_DICTIONARY,
     rating_tables.encode_users: rating_tables_sql.ENCODED_RATINGS,
-    rating_tables.decode_users: rating_tables_sql.DECODED_RATINGS,
     rating_tables.prepare_ratings: rating_tables_sql.PREPARED_RATINGS,
     rating_tables.extend_user_dictionary: rating_tables_sql.EXTENDED_DICTIONARY,
     rating_tables.upsert_ratings: rating_tables_sql.MERGED_RATINGS,
@@ -129,6 +128,12 @@ JOBS_AND_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, dirty_dir):
+    with running_ahead(request, lambda job: job(spark, dirty_dir)) as started:
+        yield started
+
+
 @pytest.mark.parametrize("job", JOBS_AND_SQL)
-def test_job_matches_its_sql(spark, dirty_dir, job):
-    assert_matches_sql(job(spark, dirty_dir), JOBS_AND_SQL[job], dirty_dir)
+def test_job_matches_its_sql(results, dirty_dir, job):
+    assert_matches_sql(results[job].result(), JOBS_AND_SQL[job], dirty_dir)

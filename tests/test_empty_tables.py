@@ -3,9 +3,11 @@
 import pytest
 
 from starshelf.cli import JOBS
+from tests.support import running_ahead
 
 # Reports that always have the same rows; every other job returns none.
 FIXED_ROWS = {
+    "als_grid_search": 9,
     "audit_ratings": 10,
     "augmentation_lift": 3,
     "calibrate_star_bounds": 4,
@@ -18,6 +20,12 @@ FIXED_ROWS = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.fixture(scope="module")
+def results(request, spark, empty_dir):
+    with running_ahead(request, lambda job: job(spark, empty_dir).collect()) as started:
+        yield started
+
+
+@pytest.mark.parametrize("job", JOBS.values())
+def test_job_runs_on_empty_tables(results, job):
+    assert len(results[job].result()) == FIXED_ROWS.get(job.__name__, 0)

@@ -1,4 +1,4 @@
-"""Both ways of searching vectors, and both ways of searching sets, agree with brute force."""
+"""Both ways of searching vectors, and the set search with its blocks and hubs, agree with brute force."""
 
 import random
 
@@ -44,10 +44,9 @@ def test_vector_search_is_exact(spark, monkeypatch, session_settings, k, with_ex
 
 
 @pytest.mark.parametrize("min_shared", [1, 2])
-@pytest.mark.parametrize("max_books, max_hubs", [(100, 0), (100, 3), (100, 10), (overlap_matrix.MAX_BOOKS, 10)])
-def test_jaccard_search_is_exact_in_large_and_small_catalogs(spark, monkeypatch, min_shared, max_books, max_hubs):
-    monkeypatch.setattr(overlap_matrix, "MAX_BOOKS", max_books)
-    monkeypatch.setattr(set_similarity, "BOOKS_PER_CHUNK", 8)
+@pytest.mark.parametrize("block_size, max_hubs", [(8, 0), (8, 3), (8, 10), (overlap_matrix.BOOKS_PER_BLOCK, 10)])
+def test_jaccard_search_is_exact_with_hubs_and_blocks(spark, monkeypatch, min_shared, block_size, max_hubs):
+    monkeypatch.setattr(overlap_matrix, "BOOKS_PER_BLOCK", block_size)
     monkeypatch.setattr(set_similarity, "MAX_HUBS", max_hubs)
     draw = random.Random(max_hubs)
     sets = {item: {str(token) for token in range(150) if draw.random() < 0.9 / (token + 1)} for item in range(-20, 200)}

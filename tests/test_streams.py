@@ -13,7 +13,17 @@ from starshelf.sources.outputs import Outputs
 from starshelf.streaming import comment_streams, rating_streams, request_streams
 from tests import brute_force
 from tests.dirty_data import dirty_tables
-from tests.support import assert_matches_sql, assert_rows, deliver, rows, saved_vectors, sql_rows, stopping_at
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches_sql,
+    assert_rows,
+    deliver,
+    rows,
+    saved_vectors,
+    settings,
+    sql_rows,
+    stopping_at,
+)
 from tests.test_against_sql import JOBS_AND_SQL
 
 # Each job with the tables that it streams and the table whose write is interrupted.
@@ -67,6 +77,29 @@ def test_shuffled_deliveries_with_a_stop_and_a_repeated_batch(spark, dirty_dir,
         ]
 
 
+def test_text_files_are_streamed_and_later_deliveries_win(spark, tmp_path, output_dir):
+    def table_after(file_name, text):
+        (tmp_path / file_name).write_bytes(text.encode())
+        return rows(rating_streams.stream_augment_ratings(spark, str(tmp_path), output_dir).drop("source_id"))
+
+    # The comments and ratings are made up.
+    deliver(tmp_path, "sentiment_terms", [("good", 0, 50), ("bad", 50, 0)])
+    for folder in ("rating_lines", "comment_lines/unrated"):
+        (tmp_path / folder).mkdir(parents=True)
+    comments = "u##*##1##*##bad\r\nu##*##2##*##bad\r\nu##*##2##*##good\r\n"
+    assert table_after("comment_lines/unrated/a.txt", comments) == [("u", 1, 1, "derived"), ("u", 2, 5, "derived")]
+    assert table_after("rating_lines/z.txt", "u,1,2\ru,1,3\r") == [("u", 1, 3, "explicit"), ("u", 2, 5, "derived")]
+    assert table_after("rating_lines/a.txt", "u,1,4\n") == [("u", 1, 4, "explicit"), ("u", 2, 5, "derived")]
+
+
+def test_user_vectors_need_no_broadcast(spark, small_dir):
+    ratings = sql_rows(f"SELECT user_no, item_id, rating FROM ({rating_tables_sql.DISTINCT_RATINGS})", small_dir)
+    fitted = brute_force.ridge_vectors(ratings, saved_vectors(small_dir)[1])
+    with settings(spark, NO_BROADCASTS):
+        vectors = rating_streams.stream_user_vectors(spark, small_dir)
+        assert_rows(vectors, [(user, *figures) for user, figures in fitted.items()])
+
+
 def test_a_following_stream_picks_up_new_files(spark, tmp_path, output_dir):
     folder = Outputs(spark, output_dir).folder("ingest_ratings/current_ratings")
 
