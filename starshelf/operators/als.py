@@ -91,7 +91,7 @@ class Trainer:
 
 
 def fit(rows: DataFrame, settings: Settings = Settings()) -> FactorModel:
-    """Fit one model on ``user_no, item_id, rating``. Repeated ratings all count."""
+    """Fit one model on ``user_no, item_id, rating``, which are read several times. Repeated ratings all count."""
     return Trainer(rows).fit(settings)
 
 

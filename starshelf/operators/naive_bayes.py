@@ -200,9 +200,10 @@ def self_train(documents: DataFrame, vocabulary: DataFrame, passes: int, confide
     model = fit(labelled, vocabulary)
     if model.prior in (None, 0, 1):
         pool, passes = pool.limit(0), 0
+    guessed = pool
     for _ in range(passes):
-        guesses = classify(pool.withColumn("kept_terms", F.col("terms")), model)
+        decisions = classify(pool.withColumn("kept_terms", F.col("terms")), model)
         sure_label = F.when(F.abs("log_odds") > confidence, F.col("label"))
-        pool = materialize(guesses.select("doc_id", sure_label.alias("label"), F.col("kept_terms").alias("terms")))
-        model = fit(labelled.unionByName(pool.drop("doc_id")), vocabulary)
-    return classify(pool.withColumn("adopted", F.isnotnull("label")), model)
+        guessed = decisions.select("doc_id", sure_label.alias("label"), F.col("kept_terms").alias("terms"))
+        model = fit(labelled.unionByName(guessed.drop("doc_id")), vocabulary)
+    return classify(guessed.withColumn("adopted", F.isnotnull("label")), model)

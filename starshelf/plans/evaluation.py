@@ -9,6 +9,7 @@ from starshelf.operators import model_quality, ratings
 from starshelf.operators.factor_model import predict
 from starshelf.operators.ratings import SPLIT_TIME
 from starshelf.operators.top_lists import LIST_LENGTH
+from starshelf.scratch import materialize
 from starshelf.sources.inputs import Inputs
 from starshelf.sources.line_formats import accepted
 from starshelf.sources.outputs import Outputs
@@ -62,7 +63,8 @@ def evaluate_model(
 ) -> DataFrame:
     """Score rating lines with the saved model, store the predictions per pair and per line, and sum up the error."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    lines = outputs.quarantine("rating_lines", inputs.rating_lines(), strict).select("line_id", *ratings.TRIPLE)
+    good_lines = outputs.quarantine("rating_lines", inputs.rating_lines(), strict)
+    lines = materialize(good_lines.select("line_id", *ratings.TRIPLE))
     pairs = outputs.replace("evaluation/pairs", model_quality.pair_predictions(lines, inputs.factor_model(model_dir)))
     scored = outputs.replace("evaluation/ratings", model_quality.beside_predictions(lines, pairs))
     return model_quality.error_summary(scored, lines.count(), pairs.count())

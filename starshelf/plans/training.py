@@ -14,7 +14,8 @@ from starshelf.sources.outputs import Outputs
 
 def als_train(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Fit the rating model on the stored ratings and list its vectors."""
-    model = als.fit(ratings.delivered_once(Inputs(spark, data_dir).table("book_ratings")), settings)
+    once = ratings.delivered_once(Inputs(spark, data_dir).table("book_ratings"))
+    model = als.fit(materialize(once.select(*ratings.TRIPLE)), settings)
     return ratings.by_side(model.users, model.items, "n_ratings", "features")
 
 
