@@ -15,15 +15,16 @@ MAX_ITERATIONS = 20
 def assign(users: DataFrame, n_segments: int, seed: int) -> DataFrame:
     """Add a k-means ``segment`` to ``user_no, features``. Few distinct vectors leave segments unused."""
     vectors = users.select("user_no", "features")
-    if vectors.isEmpty():
+    tastes = materialize(vectors.groupBy("features").count())
+    k = min(n_segments, tastes.count())
+    if k < 2:
         return vectors.withColumn("segment", F.lit(0))
+    # Spark's solver fails when it starts with fewer than k centres. Drawing them from distinct vectors rules that out.
+    k_means = KMeans(k=k, initMode="random", maxIter=MAX_ITERATIONS, seed=seed)
+    k_means.setParams(featuresCol="point", weightCol="count", predictionCol="segment")
     point = array_to_vector("features").alias("point")
-    # Equal vectors train as one weighted point, since copies would give the solver coinciding centres.
-    distinct = spread(vectors.groupBy("features").count(), "features").sortWithinPartitions("features")
-    k_means = KMeans(
-        k=n_segments, maxIter=MAX_ITERATIONS, seed=seed, featuresCol="point", weightCol="count", predictionCol="segment"
-    )
-    return materialize(k_means.fit(distinct.select(point, "count")).transform(vectors.select("*", point)).drop("point"))
+    fitted = k_means.fit(spread(tastes, "features").sortWithinPartitions("features").select(point, "count"))
+    return materialize(fitted.transform(vectors.select("*", point)).drop("point"))
 
 
 def centres(assigned: DataFrame, width: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from starshelf.operators.lookups import join_lookup
 from starshelf.operators.partitioning import hash_bucket, scatter, spread, task_count
 from starshelf.operators.ranking import top_per_group
-from starshelf.operators.vector_kernels import CandidateBlock, nearest_centres, slabs, to_lists, to_matrix
+from starshelf.operators.vector_kernels import CandidateBlock, best_columns, nearest_centres, slabs, to_lists, to_matrix
 from starshelf.scratch import materialize
 from starshelf.session import local_frame
 
@@ -27,6 +27,7 @@ MAX_CELLS = 8192
 LISTS_PER_CELL = 4
 TRAINING_POINTS_PER_CELL = 24
 TRAINING_PASSES = 8
+TRIAL_QUERIES = 512
 CANDIDATES_PER_SLICE = 100_000
 QUERIES_PER_LANE = 50_000
 # When ranking cells, a query expects to find a member this share of the radius beyond the centre.
@@ -45,10 +46,24 @@ def list_schema(queries: DataFrame, candidates: DataFrame) -> StructType:
     )
 
 
+def _sample(vectors: DataFrame, key: str, size: int, width: int) -> np.ndarray:
+    drawn = vectors.orderBy(F.xxhash64(key)).limit(size)
+    return to_matrix(drawn.select("features").toArrow()["features"], width)
+
+
+def _reach(points: np.ndarray, centres: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """Per query and cell, the highest score of any vector within the cell's margin around its centre."""
+    return points @ centres.T + np.linalg.norm(points, axis=1, keepdims=True) * margins
+
+
+def _by_promise(points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Per query, all cells from the most promising to the least."""
+    return np.argsort(-_reach(points, centres, OPTIMISM * radii), axis=1, kind="stable")
+
+
 def _train_centres(candidates: DataFrame, n_cells: int, width: int) -> np.ndarray:
     """Place the centres by k-means on a sample whose size depends only on the number of cells."""
-    sample = candidates.orderBy(F.xxhash64("candidate")).limit(n_cells * TRAINING_POINTS_PER_CELL)
-    points = to_matrix(sample.select("features").toArrow()["features"], width)
+    points = _sample(candidates, "candidate", n_cells * TRAINING_POINTS_PER_CELL, width)
     centres = points[:n_cells].copy()
     for _ in range(TRAINING_PASSES):
         cells = nearest_centres(points, centres)
@@ -87,6 +102,27 @@ class CellIndex:
             radii[cell], sizes[cell] = radius, size
         return cls(members.drop("distance"), centres, radii, sizes)
 
+    def probes_needed(self, queries: DataFrame, k: int, recall: float) -> int:
+        """How many of its most promising cells a query must search to find the share ``recall`` of its best ``k``.
+
+        That depends on how the vectors lie, so it is measured: some trial queries are scored against all members.
+        """
+        width = self.centres.shape[1]
+        trials = _sample(queries, "query", TRIAL_QUERIES, width)
+        depths = np.argsort(_by_promise(trials, self.centres, self.radii), axis=1) + 1
+
+        def best_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                scores = trials @ to_matrix(batch["features"], width).T
+                best = best_columns(scores, k)
+                trial, member = np.arange(len(trials)).repeat(best.shape[1]), best.ravel()
+                depth = depths[trial, batch["cell"].to_numpy()[member]]
+                yield pa.record_batch({"trial": trial, "score": scores[trial, member], "depth": depth})
+
+        found = spread(self.members, "candidate").mapInArrow(best_members, "trial bigint, score double, depth bigint")
+        true_best = top_per_group(found, ["trial"], [F.desc("score"), "depth"], k)
+        return math.ceil(true_best.agg(F.percentile("depth", recall)).first()[0] or 1)
+
     def search(
         self, queries: DataFrame, k: int, exclude: DataFrame | None, decimals: int | None, n_probes: int | None
     ) -> DataFrame:
@@ -98,19 +134,16 @@ class CellIndex:
         """
         centres, radii, sizes = self.centres, self.radii, self.sizes
 
-        def reach(points: np.ndarray, share_of_radius: float) -> np.ndarray:
-            return points @ centres.T + share_of_radius * np.linalg.norm(points, axis=1, keepdims=True) * radii
-
         def promising(points: np.ndarray, n_cells: int) -> np.ndarray:
             """The best cells, and further ones until they hold ``k`` members."""
-            order = np.argsort(-reach(points, OPTIMISM), axis=1, kind="stable")
+            order = _by_promise(points, centres, radii)
             members_before = sizes[order].cumsum(axis=1) - sizes[order]
             probed = np.empty(order.shape, bool)
             np.put_along_axis(probed, order, (np.arange(len(sizes)) < n_cells) | (members_before < k), axis=1)
             return probed
 
         def worth_a_visit(points: np.ndarray, slab: pa.RecordBatch) -> np.ndarray:
-            reachable = reach(points, 1.0) >= slab["floor"].to_numpy()[:, None]
+            reachable = _reach(points, centres, radii) >= slab["floor"].to_numpy()[:, None]
             return reachable & promising(points, n_probes) if n_probes else reachable
 
         first_look = self._search(self._probes(queries, lambda points, _: promising(points, 1)), k, exclude, decimals)

@@ -26,12 +26,12 @@ BROADCAST_BYTES = 32 << 20
 
 @dataclass(frozen=True)
 class Shortcut:
-    """Permission to search only each query's ``n_probes`` most promising cells. Listed scores stay exact.
+    """Permission to search only as many cells as yield the share ``recall`` of the best matches. Scores stay exact.
 
     Up to ``exact_up_to`` candidates it is not taken, because scoring them all is faster than indexing them.
     """
 
-    n_probes: int = 16
+    recall: float = 0.995
     exact_up_to: int = 20_000
 
 
@@ -80,12 +80,14 @@ def search(
     """
     key_bytes = count_sum(F.octet_length(F.col("candidate").cast("string")))
     n_candidates, n_bytes = candidates.agg(F.count("*"), key_bytes + F.count("*") * 8 * width).first()
-    n_probes = shortcut.n_probes if shortcut and n_candidates > shortcut.exact_up_to else None
-    if not n_probes and n_bytes <= int(queries.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
+    approximate = shortcut is not None and n_candidates > shortcut.exact_up_to
+    if not approximate and n_bytes <= int(queries.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
         return _search_broadcast(queries, candidates, width, k, exclude, decimals)
     if exclude is None:
         candidates = _without_surplus_copies(candidates, k)
-    return CellIndex.build(candidates, n_candidates, width, k).search(queries, k, exclude, decimals, n_probes)
+    index = CellIndex.build(candidates, n_candidates, width, k)
+    n_probes = index.probes_needed(queries, k, shortcut.recall) if approximate else None
+    return index.search(queries, k, exclude, decimals, n_probes)
 
 
 def nearest_by_cosine(vectors: DataFrame, key: str, width: int, k: int, shortcut: Shortcut | None = None) -> DataFrame:

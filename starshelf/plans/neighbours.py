@@ -23,7 +23,7 @@ def approx_similar_users(
     data_dir: str,
     model_dir: str | None = None,
     k: int = N_NEIGHBOURS,
-    shortcut: Shortcut = Shortcut(),
+    shortcut: Shortcut = Shortcut(recall=0.95),
 ) -> DataFrame:
     """Find for every user readers of nearly the most similar taste, comparing only within nearby clusters."""
     users, settings = Inputs(spark, data_dir).user_vectors(model_dir)

@@ -125,6 +125,17 @@ def test_approximate_neighbours_find_nearly_all_of_the_nearest_users(spark, appr
     assert np.mean(list(hits_per_list(lists, units, units, allow_self=False))) >= 9
 
 
+def test_approximate_lists_keep_their_recall_when_the_books_form_no_clusters(spark, tmp_path):
+    vectors = (np.random.default_rng(3).normal(size=(80_300, 10)) * 1024).round() / 1024
+    users = {f"reader{n}": features for n, features in enumerate(vectors[:300].tolist())}
+    items = dict(enumerate(vectors[300:].tolist()))
+    data = write_tables(
+        tmp_path, user_factors=[(n, *user) for n, user in enumerate(users.items())], item_factors=list(items.items())
+    )
+    hits = list(hits_per_list(ranked_lists(suggestions.approx_top_items(spark, data)), users, items, allow_self=True))
+    assert np.mean(hits) >= 9.9 and min(hits) >= 5
+
+
 def test_taste_segments_are_compact_and_stable(spark, medium_dir, output_dir):
     users, _ = saved_vectors(medium_dir)
     names, segments, distances = map(np.array, zip(*rows(neighbours.taste_clusters(spark, medium_dir, output_dir))))
@@ -142,3 +153,8 @@ def test_fewer_tastes_than_segments(spark, tmp_path):
     data = write_tables(tmp_path, user_factors=[(n, name, vector(n // 2)) for n, name in enumerate("abc")])
     (_, a, _), (_, b, _), (_, c, distance) = rows(neighbours.taste_clusters(spark, data))
     assert a == b != c and distance == 0
+
+
+def test_users_of_one_taste_share_a_segment(spark, tmp_path):
+    data = write_tables(tmp_path, user_factors=[(1, "a", vector(1)), (2, "b", vector(1))])
+    assert rows(neighbours.taste_clusters(spark, data)) == [("a", 0, 0.0), ("b", 0, 0.0)]
