@@ -28,14 +28,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _is_small(frame: DataFrame) -> bool:
+def is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession.sparkContext.defaultParallelism * SMALL_BYTES_PER_CORE
 
 
 def partition_count(frame: DataFrame) -> int:
     """One partition per core for a small frame, and :func:`task_count` for any other."""
     spark = frame.sparkSession
-    return spark.sparkContext.defaultParallelism if _is_small(frame) else task_count(spark)
+    return spark.sparkContext.defaultParallelism if is_small(frame) else task_count(spark)
 
 
 def partition_by(frame: DataFrame, *keys: str) -> DataFrame:
@@ -50,7 +50,7 @@ def scatter(frame: DataFrame, key: str) -> DataFrame:
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a small input. A large one has enough splits and is not shuffled."""
-    if _is_small(frame):
+    if is_small(frame):
         return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, key)
     return frame
 

@@ -1,6 +1,5 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +11,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from starshelf import files
+from starshelf.session import on_one_machine
 
 _transient_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder and not re.fullmatch(r"local(-cluster)?(\[.*])?", context.master):
+    if not folder and not on_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="starshelf-"))

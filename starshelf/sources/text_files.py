@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starshelf.operators.lookups import join_lookup
+from starshelf.operators.partitioning import is_small
 from starshelf.operators.ranking import running_totals
 from starshelf.scratch import materialize
 from starshelf.sources import schemas
@@ -40,4 +41,6 @@ def line_table(name: str, raw: DataFrame, start: int = 1) -> DataFrame:
         "file_name": F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))),
         "kind": _layout(),
     }
-    return join_lookup(lines, shifts, SPLIT).withColumns(columns).select(*schemas.column_names(name))
+    table = join_lookup(lines, shifts, SPLIT).withColumns(columns).select(*schemas.column_names(name))
+    # Spark takes the result of any join for huge. A small table is stored, so that it can be broadcast later.
+    return materialize(table) if is_small(lines) else table

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from starshelf import files
 from starshelf.scratch import materialize, short_lived_results
+from starshelf.session import on_one_machine
 from starshelf.sources import line_formats, schemas, text_files
 from starshelf.sources.growing_tables import ROWS, AppendTable
 from starshelf.sources.inputs import Inputs
@@ -96,7 +97,7 @@ class StreamJob:
         writer = writer.foreachBatch(store_batch)
         if not self._follow:
             writer = writer.trigger(availableNow=True)
-        with _state_on_disk(self._spark):
+        with _state_settings(self._spark):
             query = writer.start(checkpointLocation=self._outputs.path("checkpoint"))
         try:
             query.awaitTermination()
@@ -138,11 +139,15 @@ def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the settings when it starts, so they need to hold only for that moment."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = dict(STATE_SETTINGS)
+    if on_one_machine(spark):
+        # Every partition opens a store of its own, and Spark's default of 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

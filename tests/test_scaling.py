@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starshelf.operators.lookups import join_lookup, join_terms, key_sample
+from starshelf.operators.partitioning import fits_broadcast
 from starshelf.operators.ranking import number_rows, running_totals, top_per_group
 from starshelf.plans import book_reports, classifiers, comment_terms, conversion, evaluation, neighbours, suggestions
 from starshelf.scratch import materialize
+from starshelf.sources.inputs import Inputs
 from tests.support import NO_BROADCASTS, assert_matches_sql, physical_plan, rows, settings
 from tests.test_against_sql import JOBS_AND_SQL
 
@@ -69,6 +71,11 @@ def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, skewed, table)
         assert "SortMergeJoin" in physical_plan(join_lookup(skewed, table, "key"))
 
 
+def test_a_small_catalog_file_can_be_broadcast(spark, tmp_path):
+    (tmp_path / "catalog_lines.txt").write_text("".join(f"{n},Title {n},novel\n" for n in range(20_000)))
+    assert fits_broadcast(Inputs(spark, str(tmp_path)).catalog())
+
+
 def test_numbers_and_totals_run_on_across_partitions(spark):
     values = spark.range(5000).selectExpr("id", "id % 3 AS n").repartition(5)
     with settings(spark, UNMERGED_PARTITIONS):
