@@ -22,6 +22,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The address of an existing path with its file system, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.resolvePath(location).toString()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names inside a folder, without hidden ones. A missing folder has none."""
     system, location = _locate(spark, path)
@@ -60,6 +66,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is missing, and return its :func:`full_path`."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return full_path(spark, path)
+
+
 def create_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new folder under ``parent`` that goes away when the application ends."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"

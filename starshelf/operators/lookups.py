@@ -58,6 +58,10 @@ class Lookup:
         """
         if fits_broadcast(table if sized_like is None else sized_like):
             return self._rows.join(F.broadcast(table), self._keys, how)
+        return self.shuffle_join(table, how)
+
+    def shuffle_join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join without a broadcast, for a table that may be far larger in memory than in its files."""
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
         copies = self._partitioned(self._with_salts(table).select(*table.columns, every_salt))
         return self._dealt().join(copies, [*self._keys, "_salt"], how).drop("_salt")

@@ -51,6 +51,11 @@ def short_lived_results(spark: SparkSession) -> Iterator[None]:
             _short_lived_folder.reset(token)
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path on the shared storage, for files that go away with the other intermediate results."""
+    return f"{_short_lived_folder.get() or _scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and read it back.
 
@@ -58,6 +63,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     later joins see its true size.
     """
     spark = frame.sparkSession
-    path = f"{_short_lived_folder.get() or _scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
