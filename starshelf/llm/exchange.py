@@ -54,12 +54,14 @@ def reduce_buckets(
     return parcels.repartitionById(n_buckets, "bucket").mapInArrow(run, schema)
 
 
-def fold(parts: Iterable[np.ndarray], layout: np.dtype, combine: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Combine all entries, and do so whenever they pile up, so that the copies of a hot key never fill the memory."""
-    held, n_new = [np.empty(0, layout)], 0
+def piles(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join parts into piles of a bucket's usual size. Reduced pile by pile, a hot key never fills the memory."""
+    held, size = [], 0
     for part in parts:
         held.append(part)
-        n_new += len(part)
-        if n_new > max(ENTRIES_PER_BUCKET, len(held[0])):
-            held, n_new = [combine(np.concatenate(held))], 0
-    return combine(np.concatenate(held))
+        size += len(part)
+        if size > ENTRIES_PER_BUCKET:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if size:
+        yield np.concatenate(held)
