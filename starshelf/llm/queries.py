@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from starshelf.llm import packing, secret_scan, warc
 from starshelf.llm.content_archive import ContentArchive
+from starshelf.llm.decontamination import contamination
 from starshelf.llm.digest_index import DigestIndex
+from starshelf.llm.jaccard_join import JaccardJoin
 from starshelf.llm.language_id import fit_languages
+from starshelf.llm.repeated_spans import remove_repeats
 from starshelf.llm.token_records import write_token_records
 from starshelf.llm.tokens import tokenizer_file
+from starshelf.llm.toxicity import fit_toxicity
 from starshelf.scratch import scratch_path
 
 RECORD_TOKENIZER = "word_bpe_49k.json"
@@ -34,6 +38,11 @@ def token_records(
     return records.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked, directly or not, by 75 percent of their five-word shingles."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).components()
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Add the documents to the digest index under ``index_dir``, or to a new one, and say which of them stay."""
     return DigestIndex(spark, index_dir or scratch_path(spark)).add(read_table(spark, data_dir, "documents"))
@@ -56,6 +65,11 @@ def archived_pages(
     return warc.describe_pages(warc.read_warc(spark, f"{folder}/warc"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether it holds items of the benchmark, and which."""
+    return contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets of every document as ``kind:start:end``, and count and digest those of the fixed patterns."""
 
@@ -73,6 +87,24 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every repeated string of 400 bytes, and report what each document loses and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score all documents."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    return model.classify(docs).select("doc_id", held_out(), "score", "predicted")
+
+
 def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents, with a checksum in place of each piece's ids."""
     pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
