@@ -20,8 +20,8 @@ LOOKALIKES = {
 }
 # What the channel charges for each step, as negative logarithms of probabilities.
 LOOKALIKE_COST = 1.0
-LOOKALIKE_AS_GAP_COST = 1.0
-SPACER_COST = 1.0
+LOOKALIKE_AS_GAP_COST = 1.5
+SPACER_COST = 0.5
 DOUBLED_COST = 5.0
 STRETCHED_COST = 0.5
 
@@ -95,7 +95,7 @@ def _written_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """What lies between white space, and each text's offset. Three or more lone characters in a row are one word."""
     data, offsets = flat_bytes(texts)
     starts, ends = marked_spans(~is_space(data), offsets)
-    lone = ends - starts == 1 + (data[starts] >= 0xC0)
+    lone = ends - starts <= 1 + (data[starts] >= 0xC0) + np.isin(data[ends - 1], list(b".,;:!?"), kind="table")
     run_starts, run_ends = marked_spans(lone, np.searchsorted(starts, offsets))
     spelled = run_ends - run_starts >= 3
     starts = np.delete(starts, ranges(run_starts[spelled] + 1, (run_ends - run_starts)[spelled] - 1))

@@ -52,6 +52,9 @@ timeout token type update user username validate value variable version your
 
 CUE_REACH_CHARS = 48
 PREFIX_CHARS = 6
+# A random key costs a byte per character until a code for its 64 characters has paid off.
+RANDOM_BYTES_PER_CHAR = 0.75
+RANDOM_START_BYTES = 8
 BATCH_BYTES = 4 << 20
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, novelty: double>>"
 ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()}))
@@ -59,10 +62,10 @@ ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end
 
 @dataclass(frozen=True)
 class Novelty:
-    """A candidate is reported from ``min_bytes_per_char`` on, given ``context_chars`` on either side of it
-    and a dictionary of the corpus's ``n_identifiers`` commonest identifiers."""
+    """A candidate is reported if it costs ``min_novelty`` of the bytes that a random key would, given
+    ``context_chars`` on either side of it and a dictionary of the corpus's ``n_identifiers`` commonest identifiers."""
 
-    min_bytes_per_char: float = 0.8
+    min_novelty: float = 0.8
     context_chars: int = 1000
     n_identifiers: int = 4096
 
@@ -80,7 +83,7 @@ def _matching_rows(texts: pa.Array, pattern: str) -> list[int]:
 
 class Scanner:
     def __init__(self, identifiers: Sequence[str], settings: Novelty):
-        usual = [form for name in USUAL_NAMES for form in (f"{name.upper()}_", name.title(), f"{name}_")]
+        usual = [form for name in USUAL_NAMES for form in (f"{name.upper()}_", name.title())]
         # Near matches are the cheapest, so the commonest identifiers come last.
         primer = "".join(usual) + " ".join(reversed(identifiers))
         dictionary = zstandard.ZstdCompressionDict(primer.encode(), zstandard.DICT_TYPE_RAWCONTENT)
@@ -90,13 +93,16 @@ class Scanner:
         dictionary.precompute_compress(compression_params=parameters)
         self._compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
         self._settings = settings
+        # Every frame opens with these names, since a tiny one would be stored as it is and tell nothing.
+        self._opening = "_".join(USUAL_NAMES)
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes that a span adds to its surroundings, per character. Its own copies don't help it."""
+        """The compressed bytes that a span adds, over those of a random key. Its own copies don't help it."""
         reach, candidate = self._settings.context_chars, text[start:end]
         around = f"{text[end : end + reach]}\n{text[max(start - reach, 0) : start]}".replace(candidate, "")
-        with_it, without = (len(self._compressor.compress(part.encode())) for part in (around + candidate, around))
-        return (with_it - without) / len(candidate)
+        frame = self._opening + around
+        with_it, without = (len(self._compressor.compress(part.encode())) for part in (frame + candidate, frame))
+        return (with_it - without) / min(len(candidate), RANDOM_START_BYTES + RANDOM_BYTES_PER_CHAR * len(candidate))
 
     def spans(self, text: str) -> list[Span]:
         found = [
@@ -117,7 +123,7 @@ class Scanner:
             start, end = match.span()
             next_line_of_key = last_end is not None and start - last_end <= 2 and text[start - 1] == "\n"
             if next_line_of_key or cue.search(text, max(start - CUE_REACH_CHARS, 0), start + PREFIX_CHARS):
-                if (novelty := self.novelty(text, start, end)) >= self._settings.min_bytes_per_char:
+                if (novelty := self.novelty(text, start, end)) >= self._settings.min_novelty:
                     last_end = end
                     yield Span(NOVEL, start, end, novelty)
 
