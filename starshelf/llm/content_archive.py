@@ -1,37 +1,34 @@
 """A content-addressed store of WARC records: every payload once, and every header exactly as it was."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starshelf import files
+from starshelf.llm.digest_table import DigestTable
+from starshelf.llm.frames import stored
 from starshelf.llm.warc import RECORD_PARTS, strong_digest
-from starshelf.operators.lookups import Lookup
+from starshelf.operators.lookups import SALT_SHARE, Lookup
 from starshelf.operators.ranking import top_per_group
 
 HEADERS = "header binary, http_head binary, digest binary"
-PAYLOADS = "digest binary, payload binary"
-# Dictionaries and value ranges only slow down the writing of large values that are all different.
-PAYLOAD_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+MIN_HOT_RECORDS = 100
 
 
-@dataclass(frozen=True)
 class ContentArchive:
-    """Two Parquet tables under ``folder``: ``payloads`` by their SHA-256, and ``headers`` that point to them.
+    """Two Parquet tables under ``folder``: ``payloads``, bucketed by their SHA-256, and ``headers`` that name them.
 
     Payloads are written before their headers, so a job that stops half-way leaves no header without
     its payload. A folder must have one writer at a time.
     """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int | None = None):
+        self._spark, self._headers = spark, f"{folder}/headers"
+        self._payloads = DigestTable(spark, f"{folder}/payloads", "payload BINARY", n_buckets)
 
     def headers(self) -> DataFrame:
-        return self.spark.read.schema(HEADERS).parquet(f"{self.folder}/headers")
+        return self._spark.read.schema(HEADERS).parquet(self._headers)
 
     def payloads(self) -> DataFrame:
-        return self.spark.read.schema(PAYLOADS).parquet(f"{self.folder}/payloads")
+        return self._payloads.read()
 
     def add(self, headers: DataFrame, payloads: DataFrame) -> None:
         """Append headers, and those of the payloads that are new. A header with a null ``digest`` has no payload.
@@ -40,11 +37,11 @@ class ContentArchive:
         are dropped before the shuffle, so a page that was captured a billion times does no harm.
         """
         addressed = payloads.select(strong_digest(F.col("payload")).alias("digest"), "payload")
-        new = top_per_group(addressed, ["digest"], ["digest"], 1).drop("rank")
-        if files.exists(self.spark, f"{self.folder}/payloads"):
-            new = new.join(self.payloads().select("digest"), "digest", "left_anti")
-        new.write.mode("append").options(**PAYLOAD_OPTIONS).parquet(f"{self.folder}/payloads")
-        headers.select("header", "http_head", "digest").write.mode("append").parquet(f"{self.folder}/headers")
+        once = top_per_group(addressed, ["digest"], ["digest"], 1).drop("rank")
+        # Spark would move an anti-join in front of that thinning.
+        known = self.payloads().select("digest", F.lit(True).alias("known")).hint("merge")
+        self._payloads.append(once.join(known, "digest", "left").where(F.isnull("known")).drop("known"))
+        headers.select("header", "http_head", "digest").write.parquet(self._headers, "append", compression="zstd")
 
     def add_records(self, records: DataFrame) -> None:
         """Append whole records, such as those of :func:`starshelf.llm.warc.read_warc`. A null part counts as empty."""
@@ -53,11 +50,20 @@ class ContentArchive:
 
     def records(self) -> DataFrame:
         """Every record that was added, byte for byte. A payload that is missing or altered fails the job."""
-        joined = Lookup(self.headers(), "digest").shuffle_join(self.payloads(), "left")
-        complaint = F.concat(F.lit("missing or damaged payload "), F.hex("digest"))
-        payload = (
-            F.when(F.isnull("digest"), F.lit(b""))
-            .when(strong_digest(F.col("payload")) == F.col("digest"), F.col("payload"))
-            .otherwise(F.raise_error(complaint))
-        )
-        return joined.select("header", "http_head", payload.alias("payload"))
+        headers = self.headers()
+        complaint = F.raise_error(F.concat(F.lit("missing or damaged payload "), F.hex("digest")))
+        payload = F.when(strong_digest(F.col("payload")) == F.col("digest"), F.col("payload")).otherwise(complaint)
+        full = self._with_payloads(headers.dropna(subset="digest")).withColumn("payload", payload)
+        bare = headers.where(F.isnull("digest")).withColumn("payload", F.lit(b""))
+        return full.unionByName(bare).select(*RECORD_PARTS)
+
+    def _with_payloads(self, headers: DataFrame) -> DataFrame:
+        """Headers travel to their payloads' buckets, except that a payload which would crowd its bucket is copied."""
+        crowd = max(SALT_SHARE * headers.count() / self._payloads.n_buckets, MIN_HOT_RECORDS)
+        # There is room for only a few such payloads per bucket.
+        hot = F.broadcast(stored(headers.groupBy("digest").count().where(F.col("count") > crowd).select("digest")))
+        if hot.isEmpty():
+            return self._payloads.merge(headers, "left")
+        popular, payloads = (frame.join(hot, "digest", "left_semi") for frame in (headers, self.payloads()))
+        usual = self._payloads.merge(headers.join(hot, "digest", "left_anti"), "left")
+        return usual.unionByName(Lookup(popular, "digest").shuffle_join(payloads, "left"))

@@ -1,15 +1,11 @@
 """Exact deduplication against a persistent index of text digests, in Spark SQL alone."""
 
-import json
 import string
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starshelf import files
+from starshelf.llm.digest_table import DigestTable
 from starshelf.llm.frames import keep_rows, on_all_cores, or_empty, row_key, stored
 from starshelf.operators.lookups import join_lookup
 from starshelf.operators.partitioning import task_count
@@ -32,30 +28,7 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int | None = None):
-        self._spark = spark
-        self._location = files.create_folder(spark, f"{folder}/digests")
-        layout = f"{folder}/layout.json"
-        if not files.exists(spark, layout):
-            files.create_text(spark, layout, json.dumps({"n_buckets": n_buckets or task_count(spark)}))
-        self.n_buckets = int(json.loads(files.read_text(spark, layout))["n_buckets"])
-
-    @contextmanager
-    def as_table(self) -> Iterator[str]:
-        """Name the files in the catalog for the length of the block, which is how Spark learns of their buckets."""
-        name = f"digest_index_{uuid.uuid4().hex}"
-        location = self._location.replace("\\", "\\\\").replace("'", "\\'")
-        self._spark.sql(
-            f"CREATE TABLE {name} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.n_buckets} BUCKETS LOCATION '{location}'"
-        )
-        try:
-            yield name
-        finally:
-            self._spark.sql(f"DROP TABLE {name}")
-
-    def merge(self, groups: DataFrame, table: str, how: str) -> DataFrame:
-        """Sort-merge join rows that have a ``digest`` with the index, bucket by bucket."""
-        return groups.repartition(self.n_buckets, "digest").join(self._spark.table(table).hint("merge"), "digest", how)
+        self.table = DigestTable(spark, folder, "keep_id BIGINT", n_buckets)
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Append the new texts of a delivery, and say for each of its rows whether it stays.
@@ -81,8 +54,7 @@ class DigestIndex:
             F.coalesce(F.max_by("row", "row_key.doc_id"), F.max("row")).alias("last_row"),
             F.count("*").alias("group_size"),
         )
-        with self.as_table() as table:
-            self.merge(groups.select("digest", "last_id"), table, "left_anti").write.insertInto(table)
-            verdicts = stored(self.merge(groups, table, "inner"))
+        self.table.append(self.table.merge(groups.select("digest", "last_id"), "left_anti"))
+        verdicts = stored(self.table.merge(groups, "inner"))
         kept = (F.col("row") == F.col("last_row")) & F.col("keep_id").eqNullSafe(F.col("last_id"))
         return join_lookup(rows, verdicts, "digest").withColumn("kept", kept)

@@ -1,6 +1,7 @@
 """What the corpus operators share on the Spark side: their input, row keys, stored steps and models."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -50,15 +51,21 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return single.join(keys.select("row_key"), "row_key", "left_semi").select("row.*")
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Compute a frame into the shared folder, where it outlives any executor, and free its shuffle files at once."""
-    settings = frame.sparkSession.conf
-    before = settings.get(RELEASE_SHUFFLES)
-    settings.set(RELEASE_SHUFFLES, "true")
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the writes in the block as they end, not at some later garbage collection."""
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
-        return materialize(frame)
+        yield
     finally:
-        settings.set(RELEASE_SHUFFLES, before)
+        spark.conf.set(RELEASE_SHUFFLES, before)
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Compute a frame into the shared folder, where it outlives any executor, and read it back."""
+    with releasing_shuffles(frame.sparkSession):
+        return materialize(frame)
 
 
 def total(frame: DataFrame, amount: Column | str) -> int:
