@@ -49,11 +49,13 @@ class DigestIndex:
     def _decide(self, docs: DataFrame) -> DataFrame:
         digests = on_all_cores(docs).select(row_key().alias("row_key"), text_digest(or_empty()).alias("digest"))
         rows = stored(digests.withColumn("row", F.monotonically_increasing_id()))
-        groups = rows.groupBy("digest").agg(
+        summaries = rows.groupBy("digest").agg(
             F.max("row_key.doc_id").alias("last_id"),
             F.coalesce(F.max_by("row", "row_key.doc_id"), F.max("row")).alias("last_row"),
             F.count("*").alias("group_size"),
         )
+        # Unless the groups are stored, Spark moves the anti-join in front of the aggregation and shuffles every copy.
+        groups = stored(summaries)
         self.table.append(self.table.merge(groups.select("digest", "last_id"), "left_anti"))
         verdicts = stored(self.table.merge(groups, "inner"))
         kept = (F.col("row") == F.col("last_row")) & F.col("keep_id").eqNullSafe(F.col("last_id"))

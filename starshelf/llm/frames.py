@@ -48,7 +48,7 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
     single = rows.withColumn("copy", copy).where(F.col("copy") == 1)
-    return single.join(keys.select("row_key"), "row_key", "left_semi").select("row.*")
+    return single.join(keys.select("row_key").distinct(), "row_key").select("row.*")
 
 
 @contextmanager
