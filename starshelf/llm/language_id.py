@@ -18,6 +18,7 @@ from starshelf.llm.frames import apply_to_text, on_all_cores, once_per_worker, o
 from starshelf.llm.suffix_automaton import Automaton, build_automaton, count_phrases, to_lanes
 from starshelf.llm.words import within
 from starshelf.operators.ranking import top_per_group
+from starshelf.session import local_frame
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
@@ -106,16 +107,26 @@ class LanguageModel:
         return judged.where(known & (F.col("found.score") >= min_score)).select("row.*")
 
 
-def fit_languages(docs: DataFrame, sample: Sample = Sample()) -> LanguageModel:
-    """Learn from the rows that have a ``lang`` and a letter. Each language's automaton is built in a task."""
+def _draw(docs: DataFrame, sample: Sample) -> DataFrame:
+    """The excerpts of each language's rows with the lowest lots. Only about twice as many are shuffled."""
     text = or_empty()
     middle = F.greatest(F.lit(1), ((F.length(text) - sample.excerpt_chars) / 2).cast("int"))
-    excerpts = docs.where(F.col("lang").isNotNull()).select(
+    labelled = docs.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"),
         F.substring(text, middle, sample.excerpt_chars).alias("excerpt"),
-        F.xxhash64("doc_id", text).alias("lot"),
+        (F.xxhash64("doc_id", text) / 2.0**64 + 0.5).alias("lot"),
     )
-    drawn = top_per_group(excerpts.where(F.col("excerpt").rlike(LETTER)), ["lang"], ["lot"], sample.rows_per_language)
+    excerpts = labelled.where(F.col("excerpt").rlike(LETTER))
+    sizes = excerpts.groupBy("lang").agg(F.approx_count_distinct("lot")).take(sample.max_languages + 1)
+    if len(sizes) > sample.max_languages:
+        raise ValueError(f"the labels name more than {sample.max_languages} languages")
+    sized = excerpts.join(F.broadcast(local_frame(docs.sparkSession, sizes, "lang string, n_rows bigint")), "lang")
+    likely = sized.where(F.col("lot") * F.col("n_rows") <= 2 * sample.rows_per_language).distinct()
+    return top_per_group(likely, ["lang"], ["lot"], sample.rows_per_language)
+
+
+def fit_languages(docs: DataFrame, sample: Sample = Sample()) -> LanguageModel:
+    """Learn from the rows that have a ``lang`` and a letter. Each language's automaton is built in a task."""
 
     def learn(rows: pa.Table) -> pa.Table:
         data, _ = letters_only(pc.binary_join_element_wise(rows.sort_by("lot")["excerpt"].unique(), "", " "))
@@ -123,8 +134,6 @@ def fit_languages(docs: DataFrame, sample: Sample = Sample()) -> LanguageModel:
         parts = {name: [part.tobytes()] for name, part in build_automaton(reference)._asdict().items()}
         return pa.table({"lang": rows["lang"][:1], "n_bytes": [len(reference)], **parts})
 
-    automata = drawn.groupBy("lang").applyInArrow(learn, AUTOMATA).orderBy("lang").take(sample.max_languages + 1)
-    if len(automata) > sample.max_languages:
-        raise ValueError(f"the labels name more than {sample.max_languages} languages")
+    automata = sorted(_draw(docs, sample).groupBy("lang").applyInArrow(learn, AUTOMATA).collect())
     parser = once_per_worker(docs.sparkSession, CrossParser, [row.asDict() for row in automata])
     return LanguageModel(tuple(row.lang for row in automata), parser)
