@@ -39,15 +39,15 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 IDENTIFIER = r"(?<![A-Za-z0-9])(?:[A-Za-z][a-z]{2,23}(?:[A-Z][a-z]{2,15}){0,4}|[A-Z]{4,16})(?![A-Za-z0-9])"
 # Parts of names that are common in any code, for corpora too small to show them.
 USUAL_NAMES = """
-access account address admin application argument attribute authentication authorization bucket buffer
-cache callback certificate change class client cluster config configuration connection content context
+access account address admin api application argument attribute auth authentication authorization bucket
+buffer cache callback certificate change class client cluster config configuration connection content context
 controller cookie create credentials current database default delete description development directory
-encrypted endpoint environment error example exception expires factory field file format function generate
-handler header here identifier index information instance interface internal length local location
+encrypted endpoint env environment error example exception expires factory field file format function generate
+get handler header here identifier index information instance interface internal key length local location
 manager message method module name network number object options output parameter password path placeholder
-private process production project property provider public refresh replace request required resource
-response result secret security server service session settings signature source storage string system
-timeout token type update user username validate value variable version your
+private process production project property provider public refresh replace request required resource response
+result secret security server service session set settings signature source storage string system test timeout
+token type update url user username validate value variable version your
 """.split()
 
 CUE_REACH_CHARS = 48
@@ -83,7 +83,7 @@ def _matching_rows(texts: pa.Array, pattern: str) -> list[int]:
 
 class Scanner:
     def __init__(self, identifiers: Sequence[str], settings: Novelty):
-        usual = [form for name in USUAL_NAMES for form in (f"{name.upper()}_", name.title())]
+        usual = [form for name in USUAL_NAMES for form in (f"{name.upper()}_", name.title(), f"-{name}-")]
         # Near matches are the cheapest, so the commonest identifiers come last.
         primer = "".join(usual) + " ".join(reversed(identifiers))
         dictionary = zstandard.ZstdCompressionDict(primer.encode(), zstandard.DICT_TYPE_RAWCONTENT)
