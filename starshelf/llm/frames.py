@@ -15,6 +15,7 @@ from starshelf.scratch import materialize
 ROW_KEY = "row_key struct<doc_id: bigint, text_hash: bigint>"
 # Spark makes no file split smaller than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
+MAX_FILTER_WORDS = 1 << 20
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Model = TypeVar("Model")
@@ -43,6 +44,19 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("row_key"), or_empty().alias("text"))
 
 
+def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join stored rows that have a ``row_key`` to their texts.
+
+    A bitmap of their keys, of bounded size, keeps most other texts out of the shuffle. Beyond some
+    tens of millions of keys it fills up and saves less, but the result is the same.
+    """
+    n_words = min(wanted.count() // 4 + 1, MAX_FILTER_WORDS)
+    word, bit = F.expr(f"pmod(xxhash64(row_key) >> 6, {n_words})"), F.expr("1L << int(xxhash64(row_key) & 63)")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return texts.join(F.broadcast(bitmap), is_marked, "left_semi").join(wanted.hint("merge"), "row_key")
+
+
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each ``row_key`` in ``keys``. Repeated rows are thinned before the shuffle."""
     rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starshelf.llm import exchange
 from starshelf.llm.arrays import changes, offsets_of, ranges, small_batches
-from starshelf.llm.frames import ROW_KEY, stored, total
+from starshelf.llm.frames import ROW_KEY, stored, total, with_texts
 from starshelf.llm.segments import Sets, Similarity, in_all_bands, shingle_sets
 from starshelf.operators.lookups import join_lookup
 from starshelf.operators.ranking import running_totals, top_per_group
@@ -137,6 +137,6 @@ def contender_blocks(texts: DataFrame, sets: DataFrame, similarity: Similarity,
     place = F.min(F.when(~F.col("unshared"), F.col("mark"))).alias("place")
     placed = join_lookup(marks, rarity, "mark").groupBy("digest", "first", "weight").agg(place)
     lined_up = running_totals(placed, ["place", "digest"], ["weight"]).withColumnRenamed("weight_so_far", "node")
-    with_text = texts.join(lined_up, F.col("row_key") == F.col("first.row_key"))
+    with_text = with_texts(lined_up.withColumn("row_key", F.col("first.row_key")), texts)
     block = F.expr(f"(node - weight) DIV {block_weight}").alias("block")
     return top_per_group(with_text, ["node"], ["node"], 1).select("node", block, "digest", "first", "weight", "text")
