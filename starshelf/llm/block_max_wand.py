@@ -45,7 +45,8 @@ class BlockMaxIndex:
             blocks = np.searchsorted(self._block_last, list_keys + pivots)
             promising = (np.add.reduceat(self._block_max[blocks] * leading, firsts) >= threshold)[lanes]
             # Otherwise nothing can reach the threshold until one of these blocks ends or another list joins in.
-            next_chance = np.minimum.reduceat(np.where(leading, self._block_last[blocks] - list_keys + 1, entries), firsts)
+            block_ends = self._block_last[blocks] - list_keys + 1
+            next_chance = np.minimum.reduceat(np.where(leading, block_ends, entries), firsts)
             targets = np.where(promising, pivots, np.minimum(next_chance, self._end)[lanes])
             cursors[leading] = np.searchsorted(self._keys, (list_keys + targets)[leading])
 

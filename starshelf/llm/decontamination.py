@@ -58,7 +58,8 @@ def questions_and_answers(benchmark: DataFrame) -> DataFrame:
         answer = F.substr(or_empty(), F.length(question) + 1)
     else:
         question, answer = or_empty("question"), or_empty("answer") if "answer" in benchmark.columns else F.lit("")
-    return benchmark.select(F.col("item_id").cast("bigint"), question.alias("question"), answer.alias("answer")).distinct()
+    items = benchmark.select(F.col("item_id").cast("bigint"), question.alias("question"), answer.alias("answer"))
+    return items.distinct()
 
 
 def _terms(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +122,8 @@ class LeakFinder:
         threshold = max(math.ceil(self._overlap.min_bm25_share * FULL_SCORE), 1)
         starts, entries, scores = self._index.search(pairs >> 32, pairs & 0xFFFFFFFF, threshold).T
         retrieved = defaultdict(list)
-        for row, item, *hit in zip(np.searchsorted(offsets, starts, "right") - 1, self._item_of[entries], starts, scores):
+        rows = np.searchsorted(offsets, starts, "right") - 1
+        for row, item, *hit in zip(rows, self._item_of[entries], starts, scores):
             retrieved[row, item].append(hit)
         return retrieved
 

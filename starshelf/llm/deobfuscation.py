@@ -73,7 +73,7 @@ def viterbi(readings: np.ndarray, costs: np.ndarray, borders: np.ndarray, counts
         steps.append((survivors[paths[best]], positions[best], read[best], np.flatnonzero(final[best])))
         survivors = np.flatnonzero(~final[best])
         going_on = best[survivors]
-        lanes, positions, histories, totals = lanes[going_on], positions[going_on] + 1, histories[going_on], totals[going_on]
+        lanes, positions, histories, totals = (each[going_on] for each in (lanes, positions + 1, histories, totals))
 
     decoded, traced = np.zeros(len(readings), np.uint32), np.zeros(0, np.int64)
     for parents, positions, read, finals in reversed(steps):

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starshelf.llm.digest_table import DigestTable
 from starshelf.llm.frames import keep_rows, on_all_cores, or_empty, row_key, stored
 from starshelf.operators.lookups import join_lookup
-from starshelf.operators.partitioning import task_count
 
 
 def text_digest(text: Column) -> Column:

@@ -67,7 +67,7 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of the writes in the block as they end, not at some later garbage collection."""
+    """Have Spark free the shuffle files of the block's writes as they end, not at a later garbage collection."""
     before = spark.conf.get(RELEASE_SHUFFLES)
     spark.conf.set(RELEASE_SHUFFLES, "true")
     try:

@@ -29,6 +29,7 @@ LISTINGS = "signature bigint, block bigint, group bigint, n_whole int, n_cut int
 REPORTED = -1
 # Subsets that arise only by deletions match nothing, but beyond this many they are passed on rather than held.
 MAX_HELD_LISTINGS = 64
+BLOCKS_PER_LIST = 4096
 PAIRS = "doc_id bigint, other_id bigint, intersection bigint, union bigint"
 
 
@@ -83,7 +84,8 @@ class JaccardJoin:
 
     def membership(self) -> DataFrame:
         """For every row, ``doc_id`` and ``class_id``: the smallest id with the same non-empty set, or its own."""
-        classed = join_lookup(self._rows.select("row_key", "digest"), self._sets.select("digest", "first"), "digest", "left")
+        firsts = self._sets.select("digest", "first")
+        classed = join_lookup(self._rows.select("row_key", "digest"), firsts, "digest", "left")
         return classed.select("row_key.doc_id", F.coalesce("first.row_key.doc_id", "row_key.doc_id").alias("class_id"))
 
     def pairs(self) -> DataFrame:
@@ -187,7 +189,8 @@ class JaccardJoin:
         both_lists = f"stack(2, signature, n_whole, signature | {AFTER_DELETION}, n_cut) AS (key, n)"
         entries = listings.selectExpr("block", "group AS holder", both_lists).where("n > 0")
         # A group's blocks travel in short lists, so that its own members can skip them all at once.
-        holders = entries.groupBy("key", "holder", F.expr("block DIV 4096")).agg(F.collect_list("block").alias("blocks"))
+        lists = entries.groupBy("key", "holder", F.expr(f"block DIV {BLOCKS_PER_LIST}"))
+        holders = lists.agg(F.collect_list("block").alias("blocks"))
         met = probes.join(holders, "key").where("holder != group").withColumn("target", F.explode("blocks"))
         return met.where("target != block").select("node", "target").distinct()
 

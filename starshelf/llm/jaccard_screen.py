@@ -69,7 +69,8 @@ def _claims(texts: pa.Array, similarity: Similarity) -> np.ndarray:
     sets = shingle_sets(texts.unique(), similarity)
     rows, below, segments = in_all_bands(sets, similarity)
     filled = segments.filled()
-    return np.stack(((_digests(sets)[1][rows] | below)[segments.owners[filled]], segments.signatures[filled].view("i8")), 1)
+    owners = _digests(sets)[1][rows] | below
+    return np.stack((owners[segments.owners[filled]], segments.signatures[filled].view(np.int64)), 1)
 
 
 def _sole_owners(parcels: Iterator[np.ndarray]) -> np.ndarray:
@@ -108,7 +109,8 @@ def _private_segments(texts: DataFrame, similarity: Similarity, n_shingles: int)
     tallies = exchange.reduce_buckets(claims, n_buckets, CLAIM, tally, exchange.PARCELS)
     sums = exchange.reduce_buckets(tallies, n_buckets, TALLY, add_up, "claimant bigint, n_sum bigint")
     return sums.groupBy(F.expr("claimant & -2").alias("owner")).agg(
-        F.expr("sum(n_sum * (1 - (claimant & 1))) AS own_private"), F.expr("sum(n_sum * (claimant & 1)) AS private_below")
+        F.expr("sum(if(claimant & 1 = 0, n_sum, 0)) AS own_private"),
+        F.expr("sum(if(claimant & 1 = 1, n_sum, 0)) AS private_below"),
     )
 
 
@@ -121,7 +123,9 @@ def distinct_sets(measures: DataFrame) -> DataFrame:
 
 def _contenders(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     private = _private_segments(texts, similarity, total(sets, "n_shingles"))
-    counted = sets.join(private, "owner", "left").withColumn("namesakes", F.count("*").over(Window.partitionBy("owner")))
+    # Different sets with one hash share their counts, which then prove nothing.
+    namesakes = F.count("*").over(Window.partitionBy("owner"))
+    counted = sets.join(private, "owner", "left").withColumn("namesakes", namesakes)
     alone = F.expr("namesakes = 1 AND own_private >= own_units AND private_below >= units_below").eqNullSafe(True)
     weight = (F.col("n_shingles") + SET_WEIGHT).alias("weight")
     return stored(counted.where(~alone).select("digest", "first", weight, "landmarks"))
@@ -132,7 +136,7 @@ def contender_blocks(texts: DataFrame, sets: DataFrame, similarity: Similarity,
 
     Sets are lined up by their smallest shingle that another one has too, so most near copies share a block.
     """
-    marks = _contenders(texts, sets, similarity).select("digest", "first", "weight", F.explode("landmarks").alias("mark"))
+    marks = _contenders(texts, sets, similarity).withColumn("mark", F.explode("landmarks")).drop("landmarks")
     rarity = marks.groupBy("mark").agg((F.count("*") == 1).alias("unshared"))
     place = F.min(F.when(~F.col("unshared"), F.col("mark"))).alias("place")
     placed = join_lookup(marks, rarity, "mark").groupBy("digest", "first", "weight").agg(place)

@@ -28,6 +28,7 @@ LETTER = r"\p{L}"
 PHRASE_LENGTH_BITS = 8
 # A language that needs this many bits more than another is held to be e times less likely.
 BITS_PER_LOG_ODDS = 16
+PREDICTION = "lang_pred string, score double"
 AUTOMATA = "lang string, n_bytes bigint, sources binary, labels binary, targets binary"
 
 
@@ -63,7 +64,8 @@ class CrossParser:
         self._names = pa.array([language["lang"] for language in languages], pa.string())
         self._phrase_bits = np.log2([language["n_bytes"] for language in languages]) + PHRASE_LENGTH_BITS
         self._automata = [
-            Automaton(*(np.frombuffer(language[part], np.int32) for part in Automaton._fields)) for language in languages
+            Automaton(*(np.frombuffer(language[part], np.int32) for part in Automaton._fields))
+            for language in languages
         ]
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
@@ -94,7 +96,7 @@ class LanguageModel:
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
         parser = self.parser
-        return apply_to_text(lambda texts: parser().identify(texts), text, "lang_pred string, score double", BATCH_BYTES)
+        return apply_to_text(lambda texts: parser().identify(texts), text, PREDICTION, BATCH_BYTES)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``lang_pred`` and ``score`` for every row; see :meth:`predict`."""

@@ -46,7 +46,9 @@ WITH captures AS (
 )
 SELECT page_id, payload_bytes,
        array_to_string([
-           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + (('0x' || substr(sha1, i // 4 * 5 + 1, 5))::BIGINT >> 15 - i % 4 * 5) % 32]
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               1 + (('0x' || substr(sha1, i // 4 * 5 + 1, 5))::BIGINT >> 15 - i % 4 * 5) % 32
+           ]
            FOR i IN range(32)
        ], '') AS payload_digest,
        CASE WHEN revisit THEN 'revisit' ELSE 'response' END AS record_type,

@@ -32,7 +32,8 @@ HITS = "passage bigint, first int, last int"
 
 def _hits(passages: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> pa.RecordBatch:
     """Ranges of repeated windows, by their offsets in their passages."""
-    return pa.record_batch({"passage": passages.copy(), "first": firsts.astype(np.int32), "last": lasts.astype(np.int32)})
+    offsets = {"first": firsts.astype(np.int32), "last": lasts.astype(np.int32)}
+    return pa.record_batch({"passage": passages.copy(), **offsets})
 
 
 class Shard:

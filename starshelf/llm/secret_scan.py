@@ -57,7 +57,7 @@ RANDOM_BYTES_PER_CHAR = 0.75
 RANDOM_START_BYTES = 8
 BATCH_BYTES = 4 << 20
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, novelty: double>>"
-ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()}))
+SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -131,7 +131,7 @@ class Scanner:
         spans: list[list[Span]] = [[] for _ in range(len(texts))]
         for row in _matching_rows(texts, "|".join((*BASE_PATTERNS.values(), SENSITIVE))):
             spans[row] = self.spans(texts[row].as_py())
-        return pa.array(spans, ARROW_SPANS)
+        return pa.array(spans, pa.list_(SPAN))
 
 
 def usual_identifiers(docs: DataFrame, settings: Novelty = Novelty()) -> list[str]:
@@ -145,7 +145,8 @@ def usual_identifiers(docs: DataFrame, settings: Novelty = Novelty()) -> list[st
                 text, found, done = batch["text"][row].as_py(), set(), 0
                 for cue in re.finditer(SENSITIVE, text, re.ASCII):
                     if cue.start() >= done:
-                        start, done = max(cue.start() - settings.context_chars, done), cue.end() + settings.context_chars
+                        start = max(cue.start() - settings.context_chars, done)
+                        done = cue.end() + settings.context_chars
                         found.update(identifier.findall(text, start, done))
                 names.append(" ".join(found))
             hashes = batch["text_hash"].take(pa.array(rows, pa.int64()))
@@ -154,7 +155,8 @@ def usual_identifiers(docs: DataFrame, settings: Novelty = Novelty()) -> list[st
     texts = id_and_text(on_all_cores(docs)).select("text", F.xxhash64("text").alias("text_hash"))
     lists = texts.mapInArrow(near_cues, "text_hash bigint, names string")
     uses = lists.select("text_hash", F.explode(F.split("names", " ")).alias("name"))
-    counts = uses.groupBy("name").agg(F.count("*").alias("n"), (F.min("text_hash") < F.max("text_hash")).alias("shared"))
+    shared = (F.min("text_hash") < F.max("text_hash")).alias("shared")
+    counts = uses.groupBy("name").agg(F.count("*").alias("n"), shared)
     return [row.name for row in counts.where("shared").orderBy(F.desc("n"), "name").take(settings.n_identifiers)]
 
 
@@ -166,7 +168,8 @@ def find_secrets(docs: DataFrame, settings: Novelty = Novelty()) -> DataFrame:
     patterns leave some of it uncovered. A null or empty text has no spans. Repeated rows and rows
     without an id are scanned like any other.
     """
-    scanner = once_per_worker(docs.sparkSession, lambda names: Scanner(names, settings), usual_identifiers(docs, settings))
+    identifiers = usual_identifiers(docs, settings)
+    scanner = once_per_worker(docs.sparkSession, lambda names: Scanner(names, settings), identifiers)
     spans = apply_to_text(lambda texts: scanner().scan(texts), "text", SPANS, BATCH_BYTES)
     return id_and_text(on_all_cores(docs)).withColumn("spans", spans)
 

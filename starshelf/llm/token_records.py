@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starshelf import files
 from starshelf.llm import shard_files, tokens
@@ -108,7 +109,7 @@ class TokenRecords:
                         start += len(ids) // 4
 
         shards = self.shards().repartition(task_count(self.spark))
-        return shards.mapInArrow(lambda rows: _in_batches(scan(rows), schema), "doc_id bigint, start bigint, ids binary")
+        return shards.mapInArrow(lambda rows: _in_batches(scan(rows), schema), from_arrow_schema(schema))
 
     def read_shuffled(self, seed: int) -> DataFrame:
         """Read every record once, in an order that ``seed`` fixes. Gives ``doc_id``, ``turn`` and ``ids``.
@@ -127,7 +128,7 @@ class TokenRecords:
 
         turns = self.index().withColumn("turn", F.xxhash64(F.lit(seed), "file", "offset"))
         dealt = turns.repartition(task_count(self.spark), "turn").sortWithinPartitions("turn")
-        return dealt.mapInArrow(lambda rows: _in_batches(fetch(rows), schema), "doc_id bigint, turn bigint, ids binary")
+        return dealt.mapInArrow(lambda rows: _in_batches(fetch(rows), schema), from_arrow_schema(schema))
 
 
 def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = tokens.END_ID) -> TokenRecords:

@@ -21,6 +21,7 @@ THRESHOLD = 0.7
 BATCH_BYTES = 4 << 20
 # A word's terms are the word with its closing space, and its beginnings of these lengths.
 STEM_CHARS = (3, 4, 5, 6, 7, 8)
+N_FEATURES = 3
 N_FOLDS = 5
 RIDGE = 0.1
 NEWTON_STEPS = 30
@@ -173,5 +174,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
                 yield pa.record_batch({"toxic": own["toxic"].cast(pa.int32()), "features": features})
 
     rows = sorted(examples.mapInArrow(unseen_features, "toxic int, features array<double>").collect())
-    features, classes = np.array([row.features for row in rows]).reshape(-1, 3), np.array([row.toxic for row in rows], int)
+    features = np.array([row.features for row in rows]).reshape(-1, N_FEATURES)
+    classes = np.array([row.toxic for row in rows], int)
     return ToxicityModel(characters, _lexicon(terms, counts, exposure, training), _calibrate(features, classes))

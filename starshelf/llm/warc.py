@@ -21,6 +21,7 @@ from starshelf.operators.lookups import join_lookup
 from starshelf.operators.partitioning import task_count
 
 RECORD_PARTS = ("header", "http_head", "payload")
+RECORDS = "header binary, http_head binary, payload binary"
 LINE_END = "\r\n"
 RECORD_END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -96,7 +97,8 @@ def page_headers(pages: DataFrame, min_revisit_bytes: int = 0, date: str = UNKNO
     escaped, and a missing one becomes ``about:blank``.
     """
     captures = _captures(pages)
-    firsts = stored(captures.groupBy("digest").agg(F.min("capture").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    groups = captures.groupBy("digest").agg(F.min("capture").alias("first"), F.count("*").alias("n"))
+    firsts = stored(groups.where("n > 1"))
     own, first = F.col("capture"), F.col("first")
     revisit = F.coalesce((own.row != first.row) & (F.col("size") >= min_revisit_bytes), F.lit(False))
     http_head = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("size")})
@@ -130,7 +132,8 @@ def describe_pages(records: DataFrame) -> DataFrame:
         base32_sha1(F.col("payload")).alias("payload_digest"),
     )
     names = {"WARC-Type": "record_type", "WARC-Record-ID": "record_id", "WARC-Refers-To": "target"}
-    facts = stored(records.select(own.alias("own"), *(header_field(field).alias(name) for field, name in names.items())))
+    fields = [header_field(field).alias(name) for field, name in names.items()]
+    facts = stored(records.select(own.alias("own"), *fields))
     responses, revisits = (facts.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     targets = responses.select(F.col("record_id").alias("target"), F.col("own").alias("full"))
     resolved = responses.withColumn("full", F.col("own")).unionByName(join_lookup(revisits, targets, "target", "left"))
@@ -198,4 +201,4 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         if held:
             yield as_batch(held)
 
-    return names.repartition(task_count(spark)).mapInArrow(read_files, "header binary, http_head binary, payload binary")
+    return names.repartition(task_count(spark)).mapInArrow(read_files, RECORDS)
