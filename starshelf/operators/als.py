@@ -1,13 +1,12 @@
 """Training factor models by alternating least squares (Zhou et al., 2008; Hu et al., 2008)."""
 
 import math
-from functools import partial
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from starshelf.operators import ratings, user_dictionary
+from starshelf.operators import als_blocks, ratings, user_dictionary
 from starshelf.operators.factor_model import FactorModel, Settings
 from starshelf.operators.least_squares import SideFitter
 from starshelf.operators.lookups import join_lookup, key_sample
@@ -15,84 +14,101 @@ from starshelf.operators.ranking import number_rows
 from starshelf.scratch import materialize
 from starshelf.session import run_side_by_side
 
-# Spark's solver holds all ratings of one user or book in a single task, and numbers keys in 32 bits.
-MAX_RATINGS_PER_KEY = 5_000_000
-MAX_KEYS = 2**31 - 1
-# Blocks form a square grid, with about this many ratings in a cell.
-RATINGS_PER_GRID_CELL = 50_000
-MIN_BLOCKS = 4
+RATINGS_PER_BLOCK = 2_000_000
+# A key with more ratings than this part of a block is split into shares of that size.
+SHARE_OF_BLOCK = 1 / 4
+# The mail is stored after this many sweeps, so a lost executor never costs more of them.
+SWEEPS_PER_JOB = 3
 
 
 class Trainer:
-    """Complete ratings (``user_no, item_id, rating``) prepared once, to fit any number of models on them.
+    """Complete ratings (``user_no, item_id, rating``) dealt into :mod:`als_blocks`, to fit any number of models.
 
-    ``pyspark.ml``'s solver does the work, unless a hot key would overwhelm one of its tasks. The
-    same objective is then minimised with the partial sums of :mod:`least_squares`. Either way users
-    are solved last, and the result depends on the data and the settings but not on the cluster.
+    Users are solved last. A model depends on the ratings and the settings, and apart from rounding
+    on nothing else: ``n_blocks`` only divides the work. The end of a ``with`` block frees the blocks.
     """
 
-    def __init__(self, rows: DataFrame, max_ratings_per_key: int = MAX_RATINGS_PER_KEY):
-        def numbered(key: str) -> DataFrame:
-            return number_rows(rows.groupBy(key).agg(F.count("*").alias("n_ratings")), [key], "id")
+    def __init__(self, rows: DataFrame, n_blocks: int | None = None):
+        spark, count = rows.sparkSession, F.count("*").alias("n_ratings")
+        preparations = (
+            lambda: number_rows(rows.groupBy("user_no").agg(count), ["user_no"], "id"),
+            lambda: materialize(rows.groupBy("item_id").agg(count)).withColumn("id", F.col("item_id").cast("bigint")),
+            rows.count,
+        )
+        self.users, self.items, self.n_ratings = run_side_by_side(spark, lambda prepare: prepare(), preparations)
+        needed = math.ceil(self.n_ratings / RATINGS_PER_BLOCK)
+        self._n_blocks = n_blocks or max(spark.sparkContext.defaultParallelism, needed)
+        self.dealt = materialize(self._deal(rows))
+        self._user_blocks, self._item_blocks = run_side_by_side(spark, self._pack, [("user", "item"), ("item", "user")])
+
+    def __enter__(self) -> "Trainer":
+        return self
 
-        self.users, self.items = run_side_by_side(rows.sparkSession, numbered, ratings.PAIR)
-        loads = self.users.select("n_ratings", "id").unionByName(self.items.select("n_ratings", "id"))
-        both_sides, heaviest, last_id = loads.agg(F.sum("n_ratings"), F.max("n_ratings"), F.max("id")).first()
-        self.n_ratings = (both_sides or 0) // 2
-        if self.n_ratings and heaviest <= max_ratings_per_key and last_id < MAX_KEYS:
-            n_blocks = max(MIN_BLOCKS, 2 ** round(math.log2(self.n_ratings / RATINGS_PER_GRID_CELL) / 2))
-            self._solve = partial(self._solve_in_blocks, self._encoded(rows, n_blocks), n_blocks)
-        else:
-            self._solve = partial(self._solve_from_sums, ratings.stored_tally(rows))
+    def __exit__(self, *_) -> None:
+        for blocks in (self._user_blocks, self._item_blocks):
+            blocks.unpersist()
 
     def fit(self, settings: Settings = Settings()) -> FactorModel:
         """Fit a model. Both of its tables also have each key's ``n_ratings``."""
-        users, items = self._solve(settings)
+        from_users = None
+        for sweep in range(1, settings.iterations):
+            from_users = self._solve(self._user_blocks, self._solve(self._item_blocks, from_users, settings), settings)
+            if sweep % SWEEPS_PER_JOB == 0 or sweep == settings.iterations - 1:
+                from_users = materialize(from_users)
+
+        def final(keys: DataFrame, blocks: DataFrame, mail: DataFrame | None) -> DataFrame:
+            results = self._solve(blocks, mail, settings, last=True).groupBy("receiver")
+            schema = "id BIGINT, features ARRAY<FLOAT>"
+            return keys.join(results.applyInArrow(lambda own: als_blocks.final_vectors(own, settings), schema), "id")
+
+        users = final(self.users, self._user_blocks, self._solve(self._item_blocks, from_users, settings))
         sides = (
             users.select(F.col("id").alias("user_id"), "user_no", "n_ratings", "features"),
-            items.select("item_id", "n_ratings", "features"),
+            final(self.items, self._item_blocks, from_users).select("item_id", "n_ratings", "features"),
         )
         return FactorModel(*run_side_by_side(users.sparkSession, materialize, sides), settings)
 
-    def _encoded(self, rows: DataFrame, n_blocks: int) -> DataFrame:
-        """The ratings under 32-bit ids. Their fixed order fixes the order in which the solver adds numbers."""
+    def _deal(self, rows: DataFrame) -> DataFrame:
+        """The distinct ratings with their copies ``n``, under their ids and with a block on either side."""
+        share = max(SHARE_OF_BLOCK * self.n_ratings / self._n_blocks, 1)
         encoded, sample = rows.select(*ratings.TRIPLE), key_sample(rows)
-        encoded = join_lookup(encoded, self.users.selectExpr("user_no", "int(id) AS user"), "user_no", sample=sample)
-        encoded = join_lookup(encoded, self.items.selectExpr("item_id", "int(id) AS item"), "item_id", sample=sample)
-        # A partition is one diagonal of the grid of blocks, so it has an equal share of every hot key.
-        diagonal = F.col("user") % n_blocks + F.col("item") % n_blocks
-        blocks = encoded.select("user", "item", "rating").repartitionById(n_blocks, diagonal)
-        return materialize(blocks.sortWithinPartitions(*blocks.columns))
-
-    def _solve_in_blocks(self, encoded: DataFrame, n_blocks: int, settings: Settings) -> tuple[DataFrame, DataFrame]:
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.reg,
-            implicitPrefs=settings.implicit,
-            seed=settings.seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-        ).fit(encoded)
-        return self.users.join(fitted.userFactors, "id"), self.items.join(fitted.itemFactors, "id")
-
-    def _solve_from_sums(self, tallied: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
-        noise = (F.xxhash64("user_no", F.lit(settings.seed), F.lit(i)) / 2.0**63 for i in range(settings.rank))
-        users = self.users.select("user_no", F.array(*noise).alias("features"))
-        with SideFitter(tallied, settings) as fitter:
-            for _ in range(settings.iterations if self.n_ratings else 1):
-                items = fitter.fit_items(users)
-                users = fitter.fit_users(items)
-        single = F.col("features").cast("array<float>")
-        return (
-            self.users.join(users.select("user_no", single), "user_no"),
-            self.items.join(items.select("item_id", single), "item_id"),
+        for side, key, table in (("user", "user_no", self.users), ("item", "item_id", self.items)):
+            shares = F.ceil(F.col("n_ratings") / share).alias(f"{side}_shares")
+            encoded = join_lookup(encoded, table.select(key, F.col("id").alias(side), shares), key, sample=sample)
+        blocks = (
+            f"int(pmod(hash({side}) + pmod(hash(user, item, rating), {side}_shares), {self._n_blocks})) AS {side}_block"
+            for side in ("user", "item")
         )
+        tallied = encoded.groupBy("user", "item", "rating", "user_shares", "item_shares").agg(F.count("*").alias("n"))
+        return tallied.selectExpr("*", *blocks)
+
+    def _pack(self, sides: tuple[str, str]) -> DataFrame:
+        own, other = sides
+        rows = self.dealt.selectExpr(f"{own}_block", own, f"{own}_shares > 1", other, f"{other}_block", "rating", "n")
+        named = rows.toDF("block", "key", "is_split", "partner", "partner_block", "rating", "n")
+        packed = self._by_block(named, "block").groupBy("block").applyInArrow(als_blocks.pack, als_blocks.BLOCK)
+        blocks = self._by_block(packed, "block").persist()
+        # Only once they are computed does Spark know that the blocks are in place.
+        blocks.select().write.format("noop").mode("append").save()
+        return blocks
+
+    def _by_block(self, frame: DataFrame, column: str) -> DataFrame:
+        return frame.repartitionById(self._n_blocks, column)
+
+    def _solve(self, blocks: DataFrame, mail: DataFrame | None, settings: Settings, last: bool = False) -> DataFrame:
+        """One half-sweep: the mail that these blocks write in answer to the other side's."""
+        how, schema = (settings, self._n_blocks, last), from_arrow_schema(als_blocks.MAIL)
+        grouped = blocks.groupBy("block")
+        if mail is None:
+            return grouped.applyInArrow(lambda block: als_blocks.half_sweep(block, None, *how), schema)
+        delivered = grouped.cogroup(self._by_block(mail, "receiver").groupBy("receiver"))
+        return delivered.applyInArrow(lambda block, letters: als_blocks.half_sweep(block, letters, *how), schema)
 
 
 def fit(rows: DataFrame, settings: Settings = Settings()) -> FactorModel:
     """Fit one model on ``user_no, item_id, rating``, which are read several times. Repeated ratings all count."""
-    return Trainer(rows).fit(settings)
+    with Trainer(rows) as trainer:
+        return trainer.fit(settings)
 
 
 def fold_in(rows: DataFrame, model: FactorModel) -> tuple[DataFrame, DataFrame]:

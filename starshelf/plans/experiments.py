@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starshelf.operators import als, model_quality, ratings
 from starshelf.operators.factor_model import FactorModel, Settings, predict
-from starshelf.operators.lookups import join_lookup
+from starshelf.operators.lookups import join_lookup, key_sample
 from starshelf.operators.ratings import SPLIT_TIME
 from starshelf.plans import conversion
 from starshelf.scratch import materialize
@@ -72,13 +72,13 @@ def als_grid_search(
 ) -> DataFrame:
     """Try ranks and regularisations against the later ratings, and save the best model; ties go to the simpler."""
     rows = _split(Inputs(spark, data_dir), split_time)
-    trainer = als.Trainer(rows.where(~F.col("is_test")))
 
     def attempt(choice: tuple[int, float]) -> tuple[FactorModel, Row]:
         model = trainer.fit(replace(settings, rank=choice[0], reg=choice[1]))
         return model, _errors(predict(rows, model, keep_unknown=True))
 
-    attempts = run_side_by_side(spark, attempt, product(ranks, regs))
+    with als.Trainer(rows.where(~F.col("is_test"))) as trainer:
+        attempts = run_side_by_side(spark, attempt, product(ranks, regs))
     tested = {
         (errors["test_mse"], model.settings.rank, -model.settings.reg): model
         for model, errors in attempts
@@ -108,20 +108,21 @@ def augmentation_lift(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     rows = _split(inputs, split_time)
     explicit = rows.where(~F.col("is_test")).select(*ratings.TRIPLE)
-    plain = als.Trainer(explicit)
-    tests = join_lookup(rows.where("is_test").drop("is_test"), plain.users.select("user_no"), "user_no", "left_semi")
-    tests = materialize(join_lookup(tests, plain.items.select("item_id"), "item_id", "left_semi"))
+    n_explicit, tests = explicit.count(), rows.where("is_test").drop("is_test")
+    for key in ratings.PAIR:
+        tests = join_lookup(tests, explicit.select(key).distinct(), key, "left_semi", key_sample(rows.where("is_test")))
+    tests = materialize(tests)
     comments = conversion.rate_stored_comments_both_ways(inputs).dropna(subset=[*ratings.PAIR, "posted_at"])
     earlier_comments = comments.where(~ratings.at_or_after("posted_at", split_time))
     extra = materialize(ratings.without_pairs_of(earlier_comments, explicit))
 
     def attempt(variant: str) -> tuple:
-        trainer = plain
+        training = explicit
         if variant != "explicit":
-            trainer = als.Trainer(explicit.union(extra.select(*ratings.PAIR, f"{variant}_rating").dropna()))
-        predicted = outputs.replace(f"test_predictions/{variant}", predict(tests, trainer.fit(settings)))
+            training = explicit.union(extra.select(*ratings.PAIR, f"{variant}_rating").dropna())
+        predicted = outputs.replace(f"test_predictions/{variant}", predict(tests, als.fit(training, settings)))
         n_test, test_mse = predicted.agg(F.count("*"), model_quality.mse()).first()
-        return variant, plain.n_ratings, trainer.n_ratings - plain.n_ratings, n_test, test_mse
+        return variant, n_explicit, training.count() - n_explicit, n_test, test_mse
 
     table = run_side_by_side(spark, attempt, ("explicit", "nb", "sentiment"))
     return local_frame(spark, table, LIFT_SCHEMA)
