@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.stars import STAR_LEVELS
 from starshelf.operators import ratings
-from starshelf.operators.lookups import join_lookup
+from starshelf.operators.lookups import join_costly, join_lookup
 from starshelf.operators.ranking import in_rank_order, top_per_group
 
 # 2 ** 13 registers give a standard error of about 1.2%.
@@ -15,7 +15,7 @@ WHOLE_PERIOD = "all"
 
 def describe(rows: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
     """Add catalog columns to rows that have an ``item_id``; they are null for unlisted books."""
-    return join_lookup(rows, catalog.select("item_id", *columns), "item_id", "left").select(*rows.columns, *columns)
+    return join_costly(rows, catalog.select("item_id", *columns), "item_id", "left").select(*rows.columns, *columns)
 
 
 def _per_tag(rows: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:

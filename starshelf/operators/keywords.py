@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from starshelf.functions import text
 from starshelf.functions.numeric import tie_key
 from starshelf.functions.stars import label_of_stars
-from starshelf.operators.lookups import join_terms, key_sample
-from starshelf.operators.partitioning import partition_by, partition_count, spread
+from starshelf.operators.lookups import join_terms
+from starshelf.operators.partitioning import partition_by, spread
 from starshelf.operators.ranking import in_rank_order, top_per_group
 from starshelf.scratch import materialize
 
@@ -72,12 +72,7 @@ def ranked_terms(comments: DataFrame, weights: TermWeights) -> DataFrame:
 
     A comment without terms keeps one row, with a null term.
     """
-    counts = join_terms(
-        _counts(comments),
-        weights.table.selectExpr("term", "idf", "df AS uses"),
-        sample=_occurrences(key_sample(comments)),
-        regroup=lambda rare: rare.repartition(partition_count(comments), "doc_id"),
-    )
+    counts = join_terms(_counts(comments), weights.table.selectExpr("term", "idf", "df AS uses"))
     weighted = counts.withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(weights.unseen_idf))).drop("idf")
     by_weight = Window.partitionBy("doc_id").orderBy(tie_key(F.col("weight")).desc(), "term")
     return weighted.withColumn("rank", F.row_number().over(by_weight))

@@ -1,7 +1,7 @@
 """Joining many rows, whose keys may be hot, to tables that have one row per key."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 from itertools import accumulate
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.operators.partitioning import broadcast_limit, fits_broadcast, hash_bucket, task_count
+from starshelf.scratch import materialize
 from starshelf.session import local_frame
 
 SAMPLE_FRACTION = 0.01
@@ -58,12 +59,17 @@ class Lookup:
         """
         if fits_broadcast(table if sized_like is None else sized_like):
             return self._rows.join(F.broadcast(table), self._keys, how)
-        return self.shuffle_join(table, how)
+        return self._join_dealt(self._copies(table), how)
 
     def shuffle_join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join without a broadcast, for a table that may be far larger in memory than in its files."""
+        return self._join_dealt(self._copies(table).hint("merge"), how)
+
+    def _copies(self, table: DataFrame) -> DataFrame:
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
-        copies = self._partitioned(self._with_salts(table).select(*table.columns, every_salt))
+        return self._partitioned(self._with_salts(table).select(*table.columns, every_salt))
+
+    def _join_dealt(self, copies: DataFrame, how: str) -> DataFrame:
         return self._dealt().join(copies, [*self._keys, "_salt"], how).drop("_salt")
 
     @cached_property
@@ -105,6 +111,18 @@ def join_lookup(
     return Lookup(rows, on, sample).join(table, how)
 
 
+def join_costly(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Like :func:`join_lookup`, for rows that must be computed just once: they are stored if hot keys are sought."""
+    return join_lookup(rows if fits_broadcast(table) else materialize(rows), table, on, how)
+
+
+def join_lists(rows: DataFrame, lists: DataFrame, on: str, bytes_per_list: int, how: str = "inner") -> DataFrame:
+    """Like :func:`join_lookup`, for stored lists. Similar lists compress so well that their files say nothing."""
+    if lists.count() * bytes_per_list <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(lists), on, how)
+    return Lookup(rows, on).shuffle_join(lists, how)
+
+
 def _most_used(table: DataFrame) -> DataFrame | None:
     """As many of the terms with the most ``uses`` as the broadcast limit allows, found without a sort."""
     limit = broadcast_limit(table.sparkSession)
@@ -117,23 +135,16 @@ def _most_used(table: DataFrame) -> DataFrame | None:
     return table.where(magnitude >= fitting[-1]).drop("uses") if fitting else None
 
 
-def join_terms(
-    rows: DataFrame,
-    table: DataFrame,
-    sample: DataFrame,
-    on: Sequence[str] = ("term",),
-    regroup: Callable[[DataFrame], DataFrame] = lambda shuffled: shuffled,
-) -> DataFrame:
-    """Left-join the terms of texts to a table that also has each term's number of ``uses``.
+def join_terms(rows: DataFrame, table: DataFrame, on: Sequence[str] = ("term",)) -> DataFrame:
+    """Left-join the terms of texts, computing them once, to a table that also has each term's number of ``uses``.
 
     A few terms make up most of any text. So if the table is too large to broadcast, its most used
-    terms are broadcast all the same, and only the rows with rare terms are shuffled. ``regroup`` can
-    return these to the partitions they came from, so that the others never have to move.
+    terms are broadcast all the same, that result is stored, and only the rows with rare terms are shuffled.
     """
     keys, values = list(on), table.drop("uses")
     common = None if fits_broadcast(values) else _most_used(table)
     if common is None:
-        return join_lookup(rows, values, keys, "left", sample)
-    rare, rare_sample = (part.join(F.broadcast(common), keys, "left_anti") for part in (rows, sample))
-    shuffled = join_lookup(rare, values, keys, "left", rare_sample)
-    return rows.join(F.broadcast(common), keys).unionByName(regroup(shuffled))
+        return join_costly(rows, values, keys, "left")
+    tried = materialize(rows.join(F.broadcast(common.withColumn("_common", F.lit(True))), keys, "left"))
+    rare = tried.where(F.isnull("_common")).select(*rows.columns)
+    return tried.where("_common").drop("_common").unionByName(join_lookup(rare, values, keys, "left"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starshelf.functions.numeric import constant_array, count_sum, power_of_ten_floor
 from starshelf.operators import ratings, top_lists
 from starshelf.operators.factor_model import FactorModel, predict
-from starshelf.operators.lookups import join_lookup, key_sample
+from starshelf.operators.lookups import join_lists, join_lookup, key_sample
+from starshelf.operators.top_lists import NUMBER_BYTES
 from starshelf.scratch import materialize
 
 # An approximate percentile is off by at most one part in this many of the rows.
@@ -81,7 +82,7 @@ def ranking_metrics(relevant: DataFrame, model: FactorModel, cutoffs: Sequence[i
     """Mean precision, recall, NDCG and hit rate of the model's lists against distinct relevant pairs."""
     wanted = materialize(relevant)
     lists = top_lists.item_lists(model, max(cutoffs), users=top_lists.users_among(model, wanted))
-    ranked = join_lookup(wanted, materialize(lists.drop("scores")), "user_no").select(
+    ranked = join_lists(wanted, materialize(lists.drop("scores")), "user_no", max(cutoffs) * NUMBER_BYTES).select(
         "user_no", F.nullifzero(F.array_position("item_ids", F.col("item_id"))).alias("rank")
     )
     gain = 1 / F.log2(F.col("rank") + 1)

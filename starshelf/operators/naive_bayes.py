@@ -18,7 +18,7 @@ from starshelf.functions import text
 from starshelf.functions.numeric import TIE_DECIMALS
 from starshelf.functions.stars import SENTIMENT_BOUNDS, rating_of_label, rating_of_sentiment
 from starshelf.operators import keywords
-from starshelf.operators.lookups import join_lookup, join_terms, key_sample
+from starshelf.operators.lookups import join_lookup, join_terms
 from starshelf.operators.partitioning import spread
 from starshelf.scratch import materialize
 from starshelf.session import local_frame
@@ -148,12 +148,9 @@ def weigh(documents: DataFrame, model_terms: DataFrame, variant: Sequence[str] =
     ``variant`` names columns of both frames that tell several models in one table apart.
     """
     carried = [column for column in documents.columns if column != "terms"]
-
-    def occurrences(rows: DataFrame) -> DataFrame:
-        return rows.select(*carried, F.explode_outer("terms").alias("term"))
-
+    occurrences = documents.select(*carried, F.explode_outer("terms").alias("term"))
     leanings = model_terms.selectExpr(*variant, "term", "log_p1 - log_p0 AS leaning", "double(n0) + n1 AS uses")
-    matched = join_terms(occurrences(documents), leanings, occurrences(key_sample(documents)), [*variant, "term"])
+    matched = join_terms(occurrences, leanings, [*variant, "term"])
     return matched.groupBy(*carried).agg(
         F.count("leaning").cast("int").alias("matched_terms"), F.zeroifnull(F.sum("leaning")).alias("evidence")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.numeric import count_sum
 from starshelf.functions.stars import STAR_LEVELS, TOP_RATING
-from starshelf.operators.lookups import join_lookup, key_sample
+from starshelf.operators.lookups import join_costly, join_lookup, key_sample
 from starshelf.scratch import materialize
 
 PAIR = ["user_no", "item_id"]
@@ -56,9 +56,17 @@ def latest_per_pair(ratings: DataFrame, *recency: str) -> DataFrame:
     return ratings.groupBy(*PAIR).agg(F.max_by("rating", order).alias("rating"))
 
 
+def current(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each pair's ``rating`` on its last line, with that ``line_id``, or else its latest stored one."""
+    last_line = F.max_by("rating", "line_id").alias("delivered"), F.max("line_id").alias("line_id")
+    latest = latest_per_pair(complete(stored), "rated_at", "rating_id")
+    merged = latest.join(lines.groupBy(*PAIR).agg(*last_line), PAIR, "full")
+    return merged.select(*PAIR, F.coalesce("delivered", "rating").alias("rating"), "line_id")
+
+
 def without_pairs_of(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows whose pair of user and book does not occur in ``others``."""
-    return join_lookup(rows, distinct_pairs(others), PAIR, "left_anti")
+    return join_costly(rows, distinct_pairs(others), PAIR, "left_anti")
 
 
 def with_origin(explicit: DataFrame, derived: DataFrame) -> DataFrame:

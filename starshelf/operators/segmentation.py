@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starshelf.functions import text
 from starshelf.functions.numeric import tie_key
 from starshelf.operators.keywords import KEYWORDS_PER_COMMENT
-from starshelf.operators.lookups import join_lookup, key_sample
+from starshelf.operators.lookups import join_costly, join_lookup, key_sample
 from starshelf.operators.partitioning import fits_broadcast, partition_by, spread
 from starshelf.operators.ranking import in_rank_order, number_rows, top_per_group
 from starshelf.operators.word_cuts import WordCutter
@@ -94,7 +94,7 @@ def lexicon_keywords(comments: DataFrame, lexicon: DataFrame, top: int = KEYWORD
         .groupBy("doc_id", "n_all", "word")
         .count()
     )
-    weighted = join_lookup(counts, lexicon.select("word", "weight"), "word", "left")
+    weighted = join_costly(counts, lexicon.select("word", "weight"), "word", "left")
     rarity = F.coalesce("weight", F.lit(median_rarity(lexicon)))
     scored = weighted.withColumn("score", rarity * F.col("count") / F.col("n_all"))
     ranked = top_per_group(scored, ["doc_id"], [tie_key(F.col("score")).desc(), "word"], top)

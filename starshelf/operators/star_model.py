@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.functions import text
-from starshelf.operators.lookups import join_terms, key_sample
+from starshelf.operators.lookups import join_terms
 from starshelf.operators.partitioning import spread
 from starshelf.scratch import materialize
 
@@ -63,7 +63,7 @@ def predict(comments: DataFrame, model: StarModel) -> DataFrame:
     if not model.levels:
         return comments.select(*carried, F.lit(0).alias("rating")).limit(0)
     present = _present_terms(spread(comments, "doc_id"))
-    matched = join_terms(present, model.terms, sample=_present_terms(key_sample(comments)))
+    matched = join_terms(present, model.terms)
     candidates = [
         F.struct(
             (F.zeroifnull(F.sum(F.col("weights")[index])) + round(math.log(share) * WEIGHT_SCALE)).alias("score"),

@@ -15,6 +15,8 @@ LIST_LENGTH = 300
 # The members of each object in a JSON response.
 JSON_BOOK, JSON_SCORE = "bookId", "score"
 PLACES_PER_STRIDE = 1000
+# The most memory that one place of a list takes: its book or its score, and both as JSON.
+NUMBER_BYTES, JSON_BYTES = 8, 65
 
 
 def users_among(model: FactorModel, rows: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.operators import top_lists
-from starshelf.operators.lookups import join_lookup
-from starshelf.operators.top_lists import LIST_LENGTH
+from starshelf.operators.lookups import join_lists
+from starshelf.operators.top_lists import LIST_LENGTH, NUMBER_BYTES
 from starshelf.scratch import materialize
 from starshelf.sources.growing_tables import AppendTable
 from starshelf.streaming.runner import StreamJob, first_arrivals
@@ -31,7 +31,8 @@ def stream_answer_requests(
         lists = materialize(top_lists.item_lists(model, length, users=top_lists.users_among(model, requests)))
         status = F.when(F.isnull("item_ids"), "unknown_user").otherwise("ok")
         filled = {column: F.coalesce(column, F.array()) for column in ("item_ids", "scores")}
-        answers.add(join_lookup(requests, lists, "user_no", "left").withColumns({"status": status, **filled}), batch_id)
+        answered = join_lists(requests, lists, "user_no", 2 * length * NUMBER_BYTES, "left")
+        answers.add(answered.withColumns({"status": status, **filled}), batch_id)
 
     job.run_with_state(first_arrivals(job.source("user_requests").select("request_id", "user_no"), "request_id"), store)
     return answers.read()

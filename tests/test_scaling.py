@@ -1,11 +1,13 @@
 """The ways that jobs take on large or skewed data give the same results and spread their work."""
 
 from itertools import accumulate
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from starshelf.operators.lookups import join_lookup, join_terms, key_sample
+from starshelf.operators import lookups
+from starshelf.operators.lookups import join_costly, join_lists, join_lookup, join_terms
 from starshelf.operators.partitioning import fits_broadcast
 from starshelf.operators.ranking import number_rows, running_totals, top_per_group
 from starshelf.plans import book_reports, classifiers, comment_terms, conversion, evaluation, neighbours, suggestions
@@ -53,12 +55,36 @@ def test_the_most_used_terms_of_a_large_table_skip_the_shuffle(spark):
     table = materialize(spark.range(1, 5000).selectExpr("string(id) AS term", "-id AS value", "5000 div id AS uses"))
     terms = spark.range(6000).selectExpr("id", "nullif(string(id), '0') AS term")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        joined = join_terms(terms, table, key_sample(terms))
+        with mock.patch.object(lookups, "join_lookup", wraps=join_lookup) as shuffle:
+            joined = join_terms(terms, table)
         assert rows(joined) == rows(terms.join(table.drop("uses"), "term", "left"))
-        unmoved = rows(join_terms(terms, table, key_sample(terms), regroup=lambda shuffled: shuffled.limit(0)), "id")
+        unmoved = rows(terms.subtract(shuffle.call_args.args[0]), "id")
     assert 50 < len(unmoved) <= 10_240 / 48 and unmoved == [(n + 1,) for n in range(len(unmoved))]
 
 
+@pytest.mark.parametrize("limit", ["-1", "10k", "10m"])
+@pytest.mark.parametrize("join", [join_terms, join_costly])
+def test_costly_rows_are_computed_once_whatever_may_be_broadcast(spark, join, limit):
+    table = materialize(spark.range(1, 5000).selectExpr("string(id) AS term", "-id AS value", "5000 div id AS uses"))
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    terms = spark.range(1, 3001).selectExpr("string(id) AS term").mapInArrow(counting, "term STRING")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert len(rows(join(terms, table, ["term"]))) == computed.value == 3000
+
+
+def test_lists_are_broadcast_by_their_size_in_memory(spark, skewed):
+    lists = materialize(spark.range(20_000).selectExpr("id AS key", "sequence(1L, 300L) AS item_ids"))
+    assert fits_broadcast(lists)
+    assert "SortMergeJoin" in physical_plan(join_lists(skewed, lists, "key", bytes_per_list=2400))
+    assert "SortMergeJoin" not in physical_plan(join_lists(skewed, lists.where("key < 99"), "key", bytes_per_list=2400))
+
+
 @pytest.mark.parametrize("job", [comment_terms.extract_keywords, classifiers.nb_classify, conversion.converted_count])
 def test_jobs_match_their_sql_when_only_common_terms_may_be_broadcast(spark, small_dir, job):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
