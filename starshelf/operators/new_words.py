@@ -5,6 +5,9 @@ they follow each other far more often than chance (normalised mutual information
 the phrase as a whole has many different neighbours (branching entropy; Jin and Tanaka-Ishii, 2006).
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +18,11 @@ from starshelf.operators.lookups import join_lookup, key_sample
 from starshelf.operators.partitioning import spread
 from starshelf.scratch import materialize
 
-# What counts as a word: a phrase of at most this many pieces that is this cohesive and this free.
-MAX_PIECES = 6
+# What counts as a word: a phrase of any length that is this cohesive and this free.
 MIN_COHESION = 0.5
 MIN_ENTROPY = 1.0
+# Phrases are counted up to this many pieces at first. The length doubles for as long as some can grow.
+FIRST_PIECES = 4
 # One character three or more times, as in laughter, is no word and only separates.
 STUTTER = r"(.)\1\1++"
 
@@ -27,33 +31,60 @@ def _phrase(pieces: Column | str, start: Column | int, length: Column | int) ->
     return F.array_join(F.slice(pieces, start, length), " ")
 
 
-def _phrases(runs: DataFrame) -> DataFrame:
-    """Every occurrence of up to ``MAX_PIECES`` adjacent pieces, with the piece ``before`` and ``after`` it."""
+def _phrases(runs: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """The phrases of these lengths at each run's ``starts``, with the piece ``before`` and ``after`` them."""
     start, length = F.col("start"), F.col("length")
-    starts = runs.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words"))))
-    longest = F.least(F.size("words") - start + 1, F.lit(MAX_PIECES))
-    spans = starts.withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
-    return spans.select(
-        "doc_id",
+    room = F.least(F.size("words") - start + 1, F.lit(longest))
+    starts = runs.withColumn("start", F.explode("starts")).where(room >= shortest)
+    return starts.withColumn("length", F.explode(F.sequence(F.lit(shortest), room))).select(
+        *("doc_id", "copies", "start", "length"),
         _phrase("words", start, length).alias("phrase"),
         F.get("words", start - 2).alias("before"),
         F.get("words", start + length - 1).alias("after"),
     )
 
 
+def _growing(occurrences: DataFrame) -> DataFrame:
+    """Per run, the ``starts`` of those phrases that a longer word can begin with.
+
+    A longer phrase has no more neighbours before it than its beginning has, and one that mostly
+    repeats its own pieces is a stutter.
+    """
+    n_neighbours = F.count_distinct("before") + F.count_if(F.isnull("before"))
+    varied = 2 * F.size(F.array_distinct(F.split("phrase", " "))) >= F.col("length")
+    phrases = occurrences.where(varied).groupBy("phrase").agg(n_neighbours.alias("n"))
+    free = phrases.where(F.col("n") >= math.exp(MIN_ENTROPY)).select("phrase")
+    return join_lookup(occurrences, free, "phrase").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+
+
+def _frequent_phrases(runs: DataFrame, min_uses: int) -> tuple[DataFrame, DataFrame]:
+    """The ``phrase, n, n_uses`` of the frequent phrases, and the occurrences of those with several pieces."""
+    counts, occurrences, shortest, longest = [], [], 1, FIRST_PIECES
+    growing = runs.withColumn("starts", F.sequence(F.lit(1), F.size("words")))
+    while not counts or not growing.isEmpty():
+        phrases, sample = (_phrases(part, shortest, longest) for part in (growing, key_sample(growing)))
+        tally = phrases.groupBy("phrase").agg(F.count("*").alias("n"), F.sum("copies").alias("n_uses"))
+        counts.append(materialize(tally.where(F.col("n") >= min_uses)))
+        frequent = join_lookup(phrases.where("length > 1"), counts[-1].select("phrase"), "phrase", "left_semi", sample)
+        occurrences.append(materialize(frequent))
+        growing = materialize(runs.join(_growing(occurrences[-1].where(F.col("length") == longest)), "doc_id"))
+        shortest, longest = longest + 1, 2 * longest
+    return reduce(DataFrame.union, counts), reduce(DataFrame.union, occurrences)
+
+
 def _cohesive(counts: DataFrame, n_pieces: int) -> DataFrame:
-    """The phrases that hold together even at their weakest joint: ``phrase, n, cohesion``."""
-    head, tail = _phrase("pieces", 1, F.col("joint")), _phrase("pieces", F.col("joint") + 1, MAX_PIECES)
+    """The phrases that hold together even at their weakest joint: ``phrase, n_uses, cohesion``."""
+    head, tail = _phrase("pieces", 1, F.col("joint")), _phrase("pieces", F.col("joint") + 1, F.size("pieces"))
     joints = (
         counts.withColumn("pieces", F.split("phrase", " "))
         .where(F.size("pieces") > 1)
         .withColumn("joint", F.explode(F.sequence(F.lit(1), F.size("pieces") - 1)))
-        .select("phrase", "n", head.alias("head"), tail.alias("tail"))
+        .select("phrase", "n", "n_uses", head.alias("head"), tail.alias("tail"))
     )
     for part in ("head", "tail"):
-        joints = join_lookup(joints, counts.toDF(part, f"n_{part}"), part)
+        joints = join_lookup(joints, counts.drop("n_uses").toDF(part, f"n_{part}"), part)
     information = F.log(F.col("n") / F.col("n_head") * (n_pieces / F.col("n_tail"))) / F.log(n_pieces / F.col("n"))
-    weakest = joints.groupBy("phrase", "n").agg(F.min(information).alias("cohesion"))
+    weakest = joints.groupBy("phrase", "n_uses").agg(F.min(information).alias("cohesion"))
     return weakest.where(F.col("cohesion") >= MIN_COHESION)
 
 
@@ -70,24 +101,22 @@ def _entropies(occurrences: DataFrame) -> DataFrame:
 def discover(comments: DataFrame, lexicon: DataFrame, min_uses: int) -> DataFrame:
     """New words with their evidence and a lexicon entry: ``word, n_uses, cohesion, entropy, freq, weight``.
 
-    Equal runs of characters count once, so double posts and stock phrases invent no words. ``freq``
-    is the word's share of the comments scaled to the lexicon's total, and ``weight`` is its rarity.
+    As evidence, and for ``min_uses``, equal runs of characters count once, so double posts and stock
+    phrases invent no words. ``n_uses`` counts them all. ``freq`` is the word's share of the comments
+    scaled to the lexicon's total, and ``weight`` is its rarity.
     """
     run = F.explode(text.han_runs(F.regexp_replace("body", STUTTER, " ")))
-    texts = spread(comments, "doc_id").select(run.alias("body")).distinct()
+    texts = spread(comments, "doc_id").select(run.alias("body")).groupBy("body").agg(F.count("*").alias("copies"))
     numbered = materialize(texts.withColumn("doc_id", F.monotonically_increasing_id()))
-    runs = materialize(segmentation.segment(numbered, lexicon))
-    n_pieces = runs.agg(count_sum(F.size("words"))).first()[0]
-    counts = _phrases(runs).groupBy("phrase").agg(F.count("*").alias("n")).where(F.col("n") >= min_uses)
-    cohesive = materialize(_cohesive(materialize(counts), n_pieces))
-    sample = _phrases(key_sample(runs))
-    occurrences = join_lookup(_phrases(runs), cohesive.select("phrase"), "phrase", "left_semi", sample)
-    free = cohesive.join(_entropies(occurrences), "phrase").where(F.col("entropy") >= MIN_ENTROPY)
+    runs = materialize(segmentation.segment(numbered, lexicon).join(numbered.drop("body"), "doc_id"))
+    n_pieces, n_written = runs.agg(count_sum(F.size("words")), count_sum(F.size("words") * F.col("copies"))).first()
+    counts, occurrences = _frequent_phrases(runs, min_uses)
+    free = _cohesive(counts, n_pieces).join(_entropies(occurrences), "phrase").where(F.col("entropy") >= MIN_ENTROPY)
 
     words = free.groupBy(F.replace("phrase", F.lit(" ")).alias("word")).agg(
-        F.sum("n").alias("n_uses"), F.max("cohesion").alias("cohesion"), F.max("entropy").alias("entropy")
+        F.sum("n_uses").alias("n_uses"), F.max("cohesion").alias("cohesion"), F.max("entropy").alias("entropy")
     )
-    share = F.col("n_uses") / n_pieces
+    share = F.col("n_uses") / n_written
     lexicon_total = lexicon.agg(F.sum(F.col("freq").cast("double"))).first()[0] or n_pieces
     new = words.join(lexicon, "word", "left_anti")
     return materialize(new.withColumns({"freq": F.ceil(share * lexicon_total), "weight": -F.log(share)}))

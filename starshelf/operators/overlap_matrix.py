@@ -4,6 +4,9 @@ A book has a ``slot`` in a ``block``, and a tile is one block against another. E
 is tasks, in proportion to its load. A task multiplies its share of the tokens into counters, the
 partial rows are added up by book, and only each book's best partners in the tile come out. So pairs
 of books never become rows, and neither a hot token nor a hot book is gathered in one task.
+
+Every block meets itself first. That gives each book a floor for its last listed partner, and the book
+then visits only the blocks whose sets are close enough to its own in size to reach that floor.
 """
 
 import math
@@ -17,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.functions.numeric import count_sum
-from starshelf.operators.lookups import join_lookup
+from starshelf.functions.numeric import constant_array, count_sum
+from starshelf.operators.lookups import join_costly, join_lookup
 from starshelf.operators.partitioning import hash_bucket
 from starshelf.scratch import materialize
 
@@ -28,6 +31,8 @@ SLOTS_PER_TASK = 100_000_000
 # Counters are filled and emptied in portions, which bounds the rest of a task's memory.
 STEPS_PER_SLAB = 1 << 18
 ROWS_PER_STRIP = 128
+# A tile with fewer steps than this part of its cells is counted by sorting, without any counters.
+SPARSE_SHARE = 1 / 16
 
 TILE = ["block", "other_block"]
 PARTIAL_ROW = "block INT, other_block INT, n_lanes INT, slot SMALLINT, other_slots BINARY, counts BINARY"
@@ -47,16 +52,34 @@ def _by_tile(batches: Batches) -> Iterator[Batches]:
     return (tile for _, tile in groupby(pieces(), lambda piece: [piece[name][0].as_py() for name in TILE]))
 
 
-def _count(tokens: pa.RecordBatch, counters: np.ndarray) -> None:
-    """Add the outer product of every token's ``slots`` and ``other_slots`` to a square of counters."""
+def _steps(tokens: pa.RecordBatch, n_slots: int) -> Iterator[np.ndarray]:
+    """The cells of the outer product of every token's ``slots`` and ``other_slots``, slab by slab."""
     slots, other_slots = tokens["slots"].flatten().to_numpy(), tokens["other_slots"]
     in_row_order = np.argsort(slots, kind="stable")
     owners = np.repeat(np.arange(len(tokens)), tokens["slots"].value_lengths())
     steps = other_slots.value_lengths().to_numpy()[owners]
     slab_numbers = np.cumsum(steps[in_row_order], dtype=np.int64) // STEPS_PER_SLAB
     for slab in np.split(in_row_order, np.flatnonzero(np.diff(slab_numbers)) + 1):
-        row_starts = np.repeat(slots[slab].astype(np.int64) * len(counters), steps[slab])
-        np.add.at(counters.ravel(), row_starts + other_slots.take(owners[slab]).flatten().to_numpy(), np.uint32(1))
+        row_starts = np.repeat(slots[slab].astype(np.int64) * n_slots, steps[slab])
+        yield row_starts + other_slots.take(owners[slab]).flatten().to_numpy()
+
+
+def _counted(tile: Batches, counters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A tile's filled cells and their counts, in order and in whole rows. The counters are left empty."""
+    slabs, first_slabs, n_steps = chain.from_iterable(_steps(tokens, len(counters)) for tokens in tile), [], 0
+    while n_steps <= SPARSE_SHARE * counters.size:
+        if (slab := next(slabs, None)) is None:
+            yield np.unique(np.concatenate(first_slabs, dtype=np.int32), return_counts=True)
+            return
+        first_slabs.append(slab)
+        n_steps += len(slab)
+    for slab in chain(first_slabs, slabs):
+        np.add.at(counters.ravel(), slab, np.uint32(1))
+    for first in range(0, len(counters), ROWS_PER_STRIP):
+        strip = counters[first : first + ROWS_PER_STRIP].ravel()
+        if len(cells := np.flatnonzero(strip > 0)):
+            counts, strip[cells] = strip[cells], 0
+            yield first * len(counters) + cells, counts
 
 
 def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
@@ -64,29 +87,20 @@ def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def _drained(counters: np.ndarray) -> Iterator[dict]:
-    """Empty the counters into sparse rows, whose counts have the narrowest unsigned type that holds them."""
-    for first in range(0, len(counters), ROWS_PER_STRIP):
-        strip = counters[first : first + ROWS_PER_STRIP].ravel()
-        if len(cells := np.flatnonzero(strip > 0)):
-            counts, strip[cells] = strip[cells], 0
-            rows, lengths = np.unique(cells // len(counters), return_counts=True)
-            yield {
-                "slot": (first + rows).astype(np.int16),
-                "other_slots": _packed((cells % len(counters)).astype(np.int16), lengths),
-                "counts": _packed(counts.astype(np.min_scalar_type(counts.max())), lengths),
-            }
-
-
 def _multiply(batches: Batches, n_slots: int) -> Batches:
-    """From a task's tokens to one ``PARTIAL_ROW`` per tile and book."""
+    """From a task's tokens to one ``PARTIAL_ROW`` per tile and book, with counts in the narrowest type."""
     counters = np.zeros((n_slots, n_slots), np.uint32)
     for tile in _by_tile(batches):
-        for tokens in tile:
-            _count(tokens, counters)
-        for rows in _drained(counters):
-            address = {name: pa.repeat(tokens[name][0], len(rows["slot"])) for name in (*TILE, "n_lanes")}
-            yield pa.record_batch(address | rows)
+        first = next(tile)
+        for cells, counts in _counted(chain([first], tile), counters):
+            slots, lengths = np.unique(cells // n_slots, return_counts=True)
+            rows = {
+                **{name: pa.repeat(first[name][0], len(slots)) for name in (*TILE, "n_lanes")},
+                "slot": slots.astype(np.int16),
+                "other_slots": _packed((cells % n_slots).astype(np.int16), lengths),
+                "counts": _packed(counts.astype(np.min_scalar_type(counts.max())), lengths),
+            }
+            yield pa.record_batch(rows)
 
 
 def _summed_rows(tile: Batches, n_slots: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -120,14 +134,33 @@ def _choose(batches: Batches, k: int, min_shared: int) -> Batches:
             yield pa.record_batch(columns, ["item_id", "other_id", "n_shared", "jaccard"])
 
 
-def _visits(lists: DataFrame, one_block: bool) -> DataFrame:
-    """One row per token and tile in which it has books on both sides."""
-    if one_block:
-        return lists.withColumns({"other_block": F.col("block"), "other_slots": F.col("slots")})
+def _worthwhile_blocks(books: DataFrame, at_home: DataFrame, k: int) -> DataFrame:
+    """For every book, the ``first`` and ``last`` block that can match its ``k``-th partner in its own block.
+
+    No Jaccard index exceeds the smaller set's size over the larger one's.
+    """
+    floors = at_home.groupBy("item_id").agg(F.when(F.count("*") == k, F.min("jaccard")).alias("floor"))
+    sizes = sorted(books.groupBy("block").agg(F.min("size"), F.max("size")).collect())
+    blocks, smallest, largest = (constant_array(column, "bigint") for column in zip(*sizes))
+
+    def can_match(block: Column) -> Column:
+        return F.least("size", largest[block]) / F.greatest("size", smallest[block]) >= F.zeroifnull("floor")
+
+    chosen = books.join(floors, "item_id", "left").withColumn("blocks", F.filter(blocks.cast("array<int>"), can_match))
+    return chosen.select("block", "slot", F.array_min("blocks").alias("first"), F.array_max("blocks").alias("last"))
+
+
+def _visits_abroad(lists: DataFrame, worthwhile: DataFrame) -> DataFrame:
+    """One row per token and tile of two blocks, if it has books in one that must meet those in the other."""
+    slots = lists.select("token", "block", F.explode("slots").alias("slot"))
+    members = join_lookup(slots, worthwhile, ["block", "slot"])
+    parties = members.groupBy("token", "block", "first", "last").agg(F.collect_list("slot").alias("slots"))
     reach = materialize(lists.groupBy("token").agg(F.collect_list("block").alias("blocks")))
-    invited = join_lookup(lists, reach, "token").select(*lists.columns, F.explode("blocks").alias("other_block"))
+    invited = join_costly(parties, reach, "token").withColumn("other_block", F.explode("blocks"))
+    wanted = invited.where("other_block BETWEEN first AND last AND other_block != block")
+    visitors = wanted.groupBy("token", *TILE).agg(F.flatten(F.collect_list("slots")).alias("slots"))
     others = lists.withColumnsRenamed({"block": "other_block", "slots": "other_slots"})
-    return materialize(join_lookup(invited, others, ["token", "other_block"]))
+    return materialize(join_costly(visitors, others, ["token", "other_block"]))
 
 
 def _headers(tiles: DataFrame, books: DataFrame) -> DataFrame:
@@ -139,16 +172,10 @@ def _headers(tiles: DataFrame, books: DataFrame) -> DataFrame:
     return join_lookup(join_lookup(lanes, shelves, "block"), shelves.toDF("other_block", "other_books"), "other_block")
 
 
-def best_per_tile(lists: DataFrame, books: DataFrame, n_books: int, k: int, min_shared: int) -> DataFrame:
-    """Each book's ``k`` best partners in every block that one of its tokens reaches, with the columns ``PARTNER``.
-
-    ``lists`` has ``token, block, slots``. ``books`` has ``block, slot, item_id, size`` and ``hubs``, a
-    bit mask of the book's tokens that were left out of the lists.
-    """
-    visits = _visits(lists, one_block=n_books <= BOOKS_PER_BLOCK)
+def _best_in_tiles(visits: DataFrame, books: DataFrame, n_books: int, k: int, min_shared: int) -> DataFrame:
     loads = materialize(visits.groupBy(*TILE).agg(F.sum(F.size("slots") + F.size("other_slots")).alias("load")))
     whole_load = loads.agg(count_sum("load")).first()[0]
-    n_tasks = max(lists.sparkSession.sparkContext.defaultParallelism, math.ceil(whole_load / SLOTS_PER_TASK))
+    n_tasks = max(visits.sparkSession.sparkContext.defaultParallelism, math.ceil(whole_load / SLOTS_PER_TASK))
     tiles = loads.select(*TILE, F.ceil(F.col("load") / whole_load * n_tasks).cast("int").alias("n_lanes"))
 
     def dealt(rows: DataFrame, lane: Column) -> DataFrame:
@@ -160,3 +187,18 @@ def best_per_tile(lists: DataFrame, books: DataFrame, n_books: int, k: int, min_
     rows = partial_rows.withColumn("lane", F.col("slot") % F.col("n_lanes"))
     headed = dealt(rows.unionByName(_headers(tiles, books), allowMissingColumns=True), F.col("lane"))
     return headed.sortWithinPartitions(*TILE, "slot").mapInArrow(partial(_choose, k=k, min_shared=min_shared), PARTNER)
+
+
+def best_per_tile(lists: DataFrame, books: DataFrame, n_books: int, k: int, min_shared: int) -> DataFrame:
+    """Each book's ``k`` best partners in every block that one of its tokens reaches, with the columns ``PARTNER``.
+
+    ``lists`` has ``token, block, slots``. ``books`` has ``block, slot, item_id, size`` and ``hubs``, a
+    bit mask of the book's tokens that were left out of the lists.
+    """
+    own_block = lists.withColumns({"other_block": F.col("block"), "other_slots": F.col("slots")})
+    if n_books <= BOOKS_PER_BLOCK:
+        return _best_in_tiles(own_block, books, n_books, k, min_shared)
+    books = materialize(books)
+    at_home = materialize(_best_in_tiles(own_block, books, n_books, k, min_shared))
+    abroad = _visits_abroad(lists, materialize(_worthwhile_blocks(books, at_home, k)))
+    return at_home.union(_best_in_tiles(abroad, books, n_books, k, min_shared))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -130,7 +130,8 @@ class CellIndex:
 
         A look into the most promising cell gives each query a floor that its ``k``-th score must
         reach. No member of a cell scores more than ``query . centre + |query| * radius``, so cells
-        whose bound lies under the floor are skipped without loss.
+        whose bound lies under the floor are skipped without loss. A cell whose bound reaches the best
+        score of that look is searched in any case, so the best match of all is never missed.
         """
         centres, radii, sizes = self.centres, self.radii, self.sizes
 
@@ -143,13 +144,17 @@ class CellIndex:
             return probed
 
         def worth_a_visit(points: np.ndarray, slab: pa.RecordBatch) -> np.ndarray:
-            reachable = _reach(points, centres, radii) >= slab["floor"].to_numpy()[:, None]
-            return reachable & promising(points, n_probes) if n_probes else reachable
+            bounds = _reach(points, centres, radii)
+            reachable, may_lead = (bounds >= slab[score].to_numpy()[:, None] for score in ("floor", "lead"))
+            return reachable & (may_lead | promising(points, n_probes)) if n_probes else reachable
+
+        def safely_under(place: int) -> Column:
+            score = F.get("scores", place)
+            return F.coalesce(F.max(score - BOUND_SLACK * (1 + F.abs(score))), F.lit(-math.inf))
 
         first_look = self._search(self._probes(queries, lambda points, _: promising(points, 1)), k, exclude, decimals)
-        kth_score = F.get("scores", k - 1)
-        floor = F.coalesce(F.max(kth_score - BOUND_SLACK * (1 + F.abs(kth_score))), F.lit(-math.inf))
-        floored = queries.join(first_look.groupBy("query").agg(floor.alias("floor")), "query")
+        marks = first_look.groupBy("query").agg(safely_under(k - 1).alias("floor"), safely_under(0).alias("lead"))
+        floored = queries.join(marks, "query")
         return _merge(self._search(self._probes(floored, worth_a_visit), k, exclude, decimals), k)
 
     def _probes(self, queries: DataFrame, choose: Callable[[np.ndarray, pa.RecordBatch], np.ndarray]) -> DataFrame:

@@ -26,13 +26,12 @@ BROADCAST_BYTES = 32 << 20
 
 @dataclass(frozen=True)
 class Shortcut:
-    """Permission to search only as many cells as yield the share ``recall`` of the best matches. Scores stay exact.
+    """Permission to search only as many cells as yield the share ``recall`` of the best matches.
 
-    Up to ``exact_up_to`` candidates it is not taken, because scoring them all is faster than indexing them.
+    Scores stay exact, and so does each query's very best match.
     """
 
     recall: float = 0.995
-    exact_up_to: int = 20_000
 
 
 def keyed(vectors: DataFrame, key: str, role: str) -> DataFrame:
@@ -75,12 +74,12 @@ def search(
     """Each query's ``k`` best candidates, apart from the ``query, candidate`` pairs in ``exclude``.
 
     The candidates are measured first. A small set is broadcast and scored by matrix products; a
-    large one is searched through a :class:`CellIndex`. Both ways give the same exact lists, unless
-    a ``shortcut`` is allowed.
+    large one is searched through a :class:`CellIndex`. Both ways give the same exact lists. With a
+    ``shortcut``, a set of any size is searched through the index.
     """
     key_bytes = count_sum(F.octet_length(F.col("candidate").cast("string")))
     n_candidates, n_bytes = candidates.agg(F.count("*"), key_bytes + F.count("*") * 8 * width).first()
-    approximate = shortcut is not None and n_candidates > shortcut.exact_up_to
+    approximate = shortcut is not None and n_candidates > 0
     if not approximate and n_bytes <= int(queries.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
         return _search_broadcast(queries, candidates, width, k, exclude, decimals)
     if exclude is None:
@@ -90,11 +89,16 @@ def search(
     return index.search(queries, k, exclude, decimals, n_probes)
 
 
-def nearest_by_cosine(vectors: DataFrame, key: str, width: int, k: int, shortcut: Shortcut | None = None) -> DataFrame:
-    """Each vector's ``k`` nearest others in the same table. All-zero vectors have no direction and take no part."""
+def directions(vectors: DataFrame, key: str, width: int) -> DataFrame:
+    """The vectors scaled to length one, without the all-zero ones."""
     lengths = vectors.withColumn("length", F.sqrt(dot("features", "features", width))).where(F.col("length") > 0)
     direction = F.array(*(F.col("features")[i] / F.col("length") for i in range(width)))
-    units = lengths.select(key, direction.alias("features"))
+    return lengths.select(key, direction.alias("features"))
+
+
+def nearest_by_cosine(vectors: DataFrame, key: str, width: int, k: int, shortcut: Shortcut | None = None) -> DataFrame:
+    """Each vector's ``k`` nearest others in the same table. All-zero vectors have no direction and take no part."""
+    units = directions(vectors, key, width)
     queries, candidates = keyed(units, key, "query"), keyed(units, key, "candidate")
     lists = search(queries, candidates, width, k + 1, decimals=TIE_DECIMALS, shortcut=shortcut)
     others = F.filter(F.arrays_zip("matches", "scores"), lambda entry: entry["matches"] != F.col("query"))

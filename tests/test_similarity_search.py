@@ -1,13 +1,14 @@
 """Both ways of searching vectors, and the set search with its blocks and hubs, agree with brute force."""
 
 import random
+from unittest import mock
 
 import pytest
 
 from starshelf.operators import overlap_matrix, set_similarity, vector_cells, vector_search
 from starshelf.session import local_frame
 from tests import brute_force
-from tests.support import NO_BROADCASTS, assert_rows, settings
+from tests.support import NO_BROADCASTS, assert_rows, physical_plan, settings
 
 
 @pytest.mark.parametrize("session_settings", [{}, NO_BROADCASTS], ids=["broadcast", "cells"])
@@ -56,6 +57,33 @@ def test_jaccard_search_is_exact_with_hubs_and_blocks(spark, monkeypatch, min_sh
     assert_rows(found, brute_force.top_jaccard(sets, 4, min_shared))
 
 
+def test_tiles_of_sets_too_different_in_size_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(overlap_matrix, "BOOKS_PER_BLOCK", 8)
+    sets = {item: {str(token) for token in range(20 + 3 * item)} for item in range(64)}
+    members = [(item, token) for item, tokens in sets.items() for token in tokens]
+    with mock.patch.object(overlap_matrix, "_best_in_tiles", wraps=overlap_matrix._best_in_tiles) as product:
+        found = set_similarity.top_jaccard(local_frame(spark, members, "item_id BIGINT, token STRING"), k=2)
+    assert_rows(found, brute_force.top_jaccard(sets, 2, 1))
+    visits = [call.args[0] for call in product.call_args_list]
+    tiles = {tuple(tile) for part in visits for tile in part.select(overlap_matrix.TILE).collect()}
+    assert tiles == {(block, other) for block in range(8) for other in range(8) if abs(block - other) <= 1}
+
+
+def test_a_shortcut_uses_the_index_at_any_size_and_never_misses_the_best_match(spark):
+    draw = random.Random(1)
+    queries, candidates = ({n: [draw.gauss() for _ in range(6)] for n in range(size)} for size in (200, 2000))
+    found = vector_search.search(
+        local_frame(spark, queries.items(), "query BIGINT, features ARRAY<DOUBLE>"),
+        local_frame(spark, candidates.items(), "candidate BIGINT, features ARRAY<DOUBLE>"),
+        width=6,
+        k=10,
+        shortcut=vector_search.Shortcut(recall=0.01),
+    )
+    assert "FlatMapCoGroupsInArrow" in physical_plan(found)
+    best = [(query, brute_force.best_matches(features, candidates, 1)[0][0], 10) for query, features in queries.items()]
+    assert_rows(found.selectExpr("query", "matches[0]", "size(matches)"), best)
+
+
 def test_overlaps_of_any_size_add_up_across_tasks(spark):
     readers = {1: 600_000, 2: 540_000, 3: 3000, 4: 30}
     books = local_frame(spark, readers.items(), "item_id BIGINT, n_readers BIGINT")

@@ -132,6 +132,19 @@ def test_words_hidden_from_the_lexicon_are_found_again(spark, medium_dir):
     }
     assert len(hidden) > 50
     assert len(found.intersection(hidden)) >= 0.85 * len(hidden)
+    cuts = rows(segmentation.segment(bodies(spark, *found), lexicon))
+    glued = [words for _, words in cuts if len(words) > 1 and any(len(word) > 1 for word in words)]
+    assert len(glued) <= 0.1 * len(found)
+
+
+@pytest.mark.parametrize("name", ["陀思妥耶夫斯基传", "".join(map(chr, range(0x7000, 0x7013)))], ids=["8", "19"])
+def test_a_name_of_any_length_is_found_with_all_its_uses(spark, name):
+    known = [chr(0x5000 + n) + chr(0x6000 + n) for n in range(60)]
+    with_name = [f"{known[n]}{name}{known[n + 20]}" for n in range(12)]
+    chants = [f"{word}{'好看' * 3000}" for word in known[:6]]
+    texts = [*with_name, *with_name[:1] * 30, *chants, *(a + b for a, b in zip(known, known[7:]))]
+    lexicon = local_frame(spark, [(word, 100, 5.0) for word in [*known, "好看"]], schemas.TABLES["lexicon"])
+    assert rows(new_words.discover(bodies(spark, *texts), lexicon, 5), "word", "n_uses") == [(name, 42)]
 
 
 def test_a_name_is_found_but_not_its_parts_nor_stock_phrases(spark, tmp_path, output_dir):
