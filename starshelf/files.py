@@ -4,7 +4,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,11 +38,23 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def extent(spark: SparkSession, path: str) -> list[int]:
-    """The numbers of files and bytes under a path, and a single file's time; folders in object stores have none."""
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of the file system to a folder, or to the folder that holds a file."""
     system, location = _locate(spark, path)
-    summary, status = system.getContentSummary(location), system.getFileStatus(location)
-    return [summary.getFileCount(), summary.getLength(), status.getModificationTime() if status.isFile() else 0]
+    return system.makeQualified(location).depth() - (not is_folder(spark, path))
+
+
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of all files under a path. None of them is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
+
+
+def fingerprint(spark: SparkSession, path: str) -> list[int]:
+    """Numbers that change whenever a file at or under a path comes, goes, moves or is written to."""
+    system, location = _locate(spark, path)
+    if (status := system.getFileStatus(location)).isFile():
+        return [status.getLen(), status.getModificationTime()]
+    return list(listing(spark, path).agg(F.count("*"), F.zeroifnull(F.bit_xor(F.xxhash64("*")))).first())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -7,7 +7,7 @@ from starshelf.functions import text
 from starshelf.operators import keywords
 from starshelf.operators.lookups import join_lookup
 from starshelf.operators.partitioning import spread
-from starshelf.operators.ranking import number_rows, top_per_group, top_rows
+from starshelf.operators.ranking import in_rank_order, number_rows, top_per_group, top_rows
 
 VOCABULARY_CAP = 1000
 
@@ -46,6 +46,13 @@ def known_keywords(keyword_rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return join_lookup(keyword_rows, vocabulary.select("term", "term_id"), "term")
 
 
+def with_known_terms(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add ``known_terms``: those of a document's ``terms`` that are in the vocabulary, in their own order."""
+    known = known_keywords(documents.select("doc_id", F.posexplode("terms").alias("rank", "term")), vocabulary)
+    lists = known.groupBy("doc_id").agg(in_rank_order("term").alias("known_terms"))
+    return documents.join(lists, "doc_id", "left").withColumn("known_terms", F.coalesce("known_terms", F.array()))
+
+
 def missing_terms(keyword_rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per keyword outside the vocabulary: the labelled and unlabelled comments that lose it, and the first one."""
     losses = keyword_rows.groupBy("term").agg(

@@ -23,9 +23,9 @@ def _training_documents(inputs: Inputs, weights_dir: str | None) -> DataFrame:
     return naive_bayes.keyword_documents(rated, inputs.term_weights(weights_dir))
 
 
-def _all_documents(inputs: Inputs, weights_dir: str | None) -> DataFrame:
+def _all_documents(inputs: Inputs, weights: keywords.TermWeights) -> DataFrame:
     """Find all comments' keywords once, for both training and classifying."""
-    return materialize(naive_bayes.keyword_documents(inputs.table("book_comments"), inputs.term_weights(weights_dir)))
+    return materialize(naive_bayes.keyword_documents(inputs.table("book_comments"), weights))
 
 
 def _held_out() -> Column:
@@ -70,8 +70,9 @@ def nb_train(
 ) -> DataFrame:
     """Fit naive Bayes on the keywords of the stored rated comments, save it and return it as loaded back."""
     inputs = Inputs(spark, data_dir)
-    fitted = naive_bayes.fit(_training_documents(inputs, weights_dir), inputs.vocabulary())
-    model = models.save_naive_bayes(fitted, Outputs(spark, output_dir).folder("keyword_model"))
+    weights, rated = inputs.term_weights(weights_dir), keywords.rated(inputs.table("book_comments"))
+    fitted = naive_bayes.fit(naive_bayes.keyword_documents(rated, weights), inputs.vocabulary())
+    model = models.save_keyword_model(fitted, weights, Outputs(spark, output_dir).folder("keyword_model"))
     return model.terms.withColumn("prior", F.lit(model.prior).cast("double"))
 
 
@@ -84,16 +85,17 @@ def nb_classify(
 ) -> DataFrame:
     """Classify the stored unrated comments with a saved keyword model, showing how sure each decision is.
 
-    Without ``model_dir``, a model is first trained on the stored rated comments and saved.
+    A saved model brings the term weights that it was trained with. Without ``model_dir``, a model is
+    first trained on the stored rated comments and saved.
     """
     inputs = Inputs(spark, data_dir)
+    weights = inputs.term_weights(weights_dir or model_dir)
     if model_dir:
-        unrated = keywords.unrated(inputs.table("book_comments"))
-        documents = naive_bayes.keyword_documents(unrated, inputs.term_weights(weights_dir))
+        documents = naive_bayes.keyword_documents(keywords.unrated(inputs.table("book_comments")), weights)
         return naive_bayes.classify(documents, models.load_naive_bayes(VersionedFolder(spark, model_dir)))
-    documents = _all_documents(inputs, weights_dir)
+    documents = _all_documents(inputs, weights)
     fitted = naive_bayes.fit(documents, inputs.vocabulary())
-    model = models.save_naive_bayes(fitted, Outputs(spark, output_dir).folder("keyword_model"))
+    model = models.save_keyword_model(fitted, weights, Outputs(spark, output_dir).folder("keyword_model"))
     return naive_bayes.classify(naive_bayes.unlabelled(documents), model)
 
 
@@ -104,21 +106,26 @@ def nb_classify_by_words(
     lexicon_dir: str | None = None,
     cap: int = VOCABULARY_CAP,
     seed: int = 42,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Classify the stored unrated comments by their lexicon keywords, with a model trained on balanced classes.
 
     The vocabulary is the training set's commonest keywords. As these are whole words, it is also
-    written as a file that an editor can read, beside the saved model.
+    written as a file that an editor can read, beside the saved model. With ``model_dir``, a saved word
+    model and its own lexicon are applied instead.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     comments = keywords.labelled(inputs.table("book_comments"))
-    lists = segmentation.lexicon_keyword_lists(comments, inputs.lexicon(lexicon_dir))
+    lexicon = inputs.lexicon(model_dir or lexicon_dir)
+    lists = segmentation.lexicon_keyword_lists(naive_bayes.unlabelled(comments) if model_dir else comments, lexicon)
     documents = materialize(lists.withColumnRenamed("keywords", "terms"))
+    if model_dir:
+        return naive_bayes.classify(documents, models.load_naive_bayes(VersionedFolder(spark, model_dir)))
     training = classifier_quality.balance_classes(documents.dropna(subset="label"), seed)
     frequencies = vocabulary.keyword_frequencies(training.select(F.explode("terms").alias("term")))
     words = materialize(vocabulary.cap_terms(frequencies, cap))
     outputs.replace_vocabulary_lines(words)
-    model = models.save_naive_bayes(naive_bayes.fit(training, words), outputs.folder("word_model"))
+    model = models.save_word_model(naive_bayes.fit(training, words), lexicon, outputs.folder("word_model"))
     return naive_bayes.classify(naive_bayes.unlabelled(documents), model)
 
 
@@ -159,18 +166,26 @@ def nb_self_training(
 ) -> DataFrame:
     """Rate the stored unrated comments with a keyword model that has also learned from the clear cases among them."""
     inputs = Inputs(spark, data_dir)
-    documents = _all_documents(inputs, weights_dir)
+    documents = _all_documents(inputs, inputs.term_weights(weights_dir))
     rated = naive_bayes.self_train(documents, materialize(inputs.vocabulary()), passes, confidence)
     return rated.select("doc_id", "adopted", "log_odds", "rating")
 
 
-def star_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn all five star levels from the text, and rate the unrated comments and a held-out fifth of the rated."""
+def star_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Learn all five star levels from the text, and rate the unrated comments and a held-out fifth of the rated.
+
+    With ``model_dir``, a saved star model is applied instead of a new one.
+    """
     outputs = Outputs(spark, output_dir)
     comments = Inputs(spark, data_dir).table("book_comments").withColumn("level", level_of_stars(F.col("stars")))
     comments = comments.withColumn("is_test", F.isnotnull("level") & _held_out())
-    training = comments.where(F.isnotnull("level") & ~F.col("is_test")).select("doc_id", "level", "body")
-    model = models.save_star_model(star_model.fit(training), outputs.folder("star_model"))
+    if model_dir:
+        model = models.load_star_model(VersionedFolder(spark, model_dir))
+    else:
+        training = comments.where(F.isnotnull("level") & ~F.col("is_test")).select("doc_id", "level", "body")
+        model = models.save_star_model(star_model.fit(training), outputs.folder("star_model"))
 
     to_rate = comments.where(F.col("is_test") | F.isnull("stars")).select("doc_id", "is_test", "level", "body")
     rated = outputs.replace("star_ratings", star_model.predict(to_rate, model))

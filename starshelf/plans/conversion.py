@@ -1,6 +1,5 @@
 """Jobs that turn unrated comments into ratings."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,20 +7,15 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.numeric import count_sum
 from starshelf.functions.stars import SENTIMENT_BOUNDS
-from starshelf.operators import keywords, naive_bayes, ratings
-from starshelf.operators.lookups import join_lookup
+from starshelf.operators import keywords, naive_bayes, ratings, segmentation, vocabulary
 from starshelf.operators.nearest_in_time import with_nearest_rating
-from starshelf.operators.ranking import number_rows
 from starshelf.scratch import materialize
-from starshelf.sources import line_formats, models
-from starshelf.sources.inputs import Inputs
+from starshelf.sources import line_formats, models, text_files
+from starshelf.sources.inputs import FILES_PER_DELIVERY, Inputs
 from starshelf.sources.line_formats import UNRATED, accepted
 from starshelf.sources.outputs import Outputs
 from starshelf.sources.versions import VersionedFolder
 
-FILES_PER_DELIVERY = 1000
-# Every delivery scans the lines, so a long backlog gets larger deliveries instead of more than this many.
-MAX_DELIVERIES_PER_RUN = 16
 # What is stored for each delivery of converted files.
 DELIVERY_TABLES = {
     "files": "file_name STRING, n_lines BIGINT",
@@ -33,11 +27,26 @@ DELIVERY_TABLES = {
 def rate_lines_by_keywords(inputs: Inputs, outputs: Outputs, strict: bool = False) -> DataFrame:
     """Train and save the keyword model on the rated comment lines, and rate the unrated lines with it."""
     comments = outputs.quarantine("comment_lines", inputs.comment_lines(), strict)
-    documents = materialize(naive_bayes.keyword_documents(comments, keywords.fit_term_weights(comments), *ratings.PAIR))
-    model = models.save_naive_bayes(naive_bayes.fit(documents, inputs.vocabulary()), outputs.folder("keyword_model"))
+    weights = keywords.fit_term_weights(comments)
+    documents = materialize(naive_bayes.keyword_documents(comments, weights, *ratings.PAIR))
+    fitted = naive_bayes.fit(documents, inputs.vocabulary())
+    model = models.save_keyword_model(fitted, weights, outputs.folder("keyword_model"))
     return naive_bayes.classify(naive_bayes.unlabelled(documents), model).drop("log_odds", "label")
 
 
+def rate_lines_by_sentiment(
+    inputs: Inputs,
+    outputs: Outputs,
+    strict: bool = False,
+    model_dir: str | None = None,
+    bounds: Sequence[float] = SENTIMENT_BOUNDS,
+) -> DataFrame:
+    """Rate the unrated comment lines with the pretrained sentiment model, or with a saved one."""
+    comments = outputs.quarantine("unrated_comment_lines", inputs.comment_lines(UNRATED), strict)
+    bodies = comments.select("doc_id", *ratings.PAIR, "body")
+    return naive_bayes.score_sentiment(bodies, inputs.sentiment_model(model_dir), bounds)
+
+
 def rate_stored_comments_both_ways(inputs: Inputs) -> DataFrame:
     """The stored unrated comments' keys and times, with their ``nb_rating`` and ``sentiment_rating``."""
     comments = inputs.table("book_comments")
@@ -71,15 +80,49 @@ def ratings_from_sentiment(
     strict: bool = False,
 ) -> DataFrame:
     """Give each unrated comment line 1 to 5 stars by its sentiment, append the ratings and report their number."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    comments = outputs.quarantine("unrated_comment_lines", inputs.comment_lines(UNRATED), strict)
-    bodies = comments.select("doc_id", *ratings.PAIR, "body")
-    derived = materialize(naive_bayes.score_sentiment(bodies, inputs.sentiment_model(model_dir), bounds))
+    outputs = Outputs(spark, output_dir)
+    derived = materialize(rate_lines_by_sentiment(Inputs(spark, data_dir), outputs, strict, model_dir, bounds))
     outputs.append_rating_lines(derived)
     outputs.report("ratings_from_sentiment", n_converted=derived.count())
     return derived
 
 
+def ratings_from_edited_words(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    edited_file: str | None = None,
+    lexicon_dir: str | None = None,
+    cap: int = vocabulary.VOCABULARY_CAP,
+    strict: bool = False,
+) -> DataFrame:
+    """Give each unrated comment line 1 or 5 stars by an edited list of whole words, and append the ratings.
+
+    The lexicon keywords of the rated lines are ranked and written to ``vocabulary_lines``. A person's
+    edited copy of that list may be named as ``edited_file``, which is only ever read. Without one, the
+    edit is to delete the blocked terms. The model learns the words on the first ``cap`` edited lines.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    comments = keywords.labelled(outputs.quarantine("comment_lines", inputs.comment_lines(), strict), *ratings.PAIR)
+    lexicon = inputs.lexicon(lexicon_dir)
+    lists = segmentation.lexicon_keyword_lists(comments, lexicon)
+    documents = materialize(lists.withColumnRenamed("keywords", "terms"))
+    uses = documents.dropna(subset="label").select(F.explode("terms").alias("term"))
+    ranked = vocabulary.rank_terms(vocabulary.keyword_frequencies(uses))
+    outputs.replace_vocabulary_lines(ranked)
+    if edited_file is None:
+        allowed = vocabulary.without_blocked(ranked, inputs.table("blocked_terms"))
+        edited_file = outputs.replace_vocabulary_lines(allowed, "edited_vocabulary_lines").path
+    edited = text_files.line_table("vocabulary_lines", text_files.raw_lines(spark, edited_file))
+    words = materialize(line_formats.parse_vocabulary(edited, cap))
+
+    model = models.save_word_model(naive_bayes.fit(documents, words), lexicon, outputs.folder("word_model"))
+    rated = naive_bayes.classify(vocabulary.with_known_terms(naive_bayes.unlabelled(documents), words), model)
+    derived = materialize(rated.selectExpr("doc_id", *ratings.PAIR, "known_terms AS matched_words", "rating"))
+    outputs.append_rating_lines(derived)
+    return derived
+
+
 def converted_count(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Count the unrated comment lines that a sentiment conversion would give a rating, without storing anything."""
     inputs = Inputs(spark, data_dir)
@@ -135,25 +178,18 @@ def convert_comment_files(
     """
     inputs = Inputs(spark, data_dir)
     deliveries = Outputs(spark, output_dir).folder("converted_comments")
-    lines = inputs.table("comment_lines").where(F.col("kind") == UNRATED)
-    file_sizes = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
-    unfinished = file_sizes.join(delivered(deliveries, "files"), "file_name", "left_anti")
-    waiting = number_rows(unfinished, ["file_name"], "place")
-    n_waiting = waiting.count()
-    step = max(1, files_per_delivery, math.ceil(n_waiting / MAX_DELIVERIES_PER_RUN))
-    for first in range(0, n_waiting, step):
-        files = waiting.where(F.col("place").between(first, first + step - 1)).drop("place")
-        deliveries.publish(_delivery(lines, files, inputs.sentiment_model(model_dir)))
+    finished = delivered(deliveries, "files")
+    next_id = finished.agg(count_sum("n_lines")).first()[0] + 1
+    for lines in inputs.new_comment_lines(UNRATED, finished, files_per_delivery, next_id):
+        deliveries.publish(_delivery(lines, inputs.sentiment_model(model_dir)))
         if one_delivery:
             break
     return _file_accounts(deliveries)
 
 
-def _delivery(lines: DataFrame, files: DataFrame, model: naive_bayes.NaiveBayesModel) -> dict[str, DataFrame]:
-    """The ``DELIVERY_TABLES`` for some files. The range of their names reaches the scan as a filter."""
-    first_name, last_name = files.agg(F.min("file_name"), F.max("file_name")).first()
-    in_range = lines.where(F.col("file_name").between(first_name, last_name))
-    parsed = line_formats.parse_comments(join_lookup(in_range, files.select("file_name"), "file_name", "left_semi"))
+def _delivery(lines: DataFrame, model: naive_bayes.NaiveBayesModel) -> dict[str, DataFrame]:
+    """The ``DELIVERY_TABLES`` for the lines of some files."""
+    files, parsed = lines.groupBy("file_name").agg(F.count("*").alias("n_lines")), line_formats.parse_comments(lines)
     derived = naive_bayes.score_sentiment(accepted(parsed).drop("kind", "stars"), model)
     return {"files": files, "ratings": derived, "quarantine": line_formats.rejected(parsed)}
 
@@ -174,8 +210,7 @@ def _file_accounts(deliveries: VersionedFolder) -> DataFrame:
 def resume_comment_conversion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rehearse the recovery of the file conversion: stop it half-way, restart it, and run it once more."""
     root = Outputs(spark, output_dir).root
-    lines = Inputs(spark, data_dir).table("comment_lines").where(F.col("kind") == UNRATED)
-    if half := lines.select("file_name").distinct().count() // 2:
+    if half := min(Inputs(spark, data_dir).comment_files(UNRATED).count() // 2, FILES_PER_DELIVERY):
         convert_comment_files(spark, data_dir, root, files_per_delivery=half, one_delivery=True)
     convert_comment_files(spark, data_dir, root)
     return convert_comment_files(spark, data_dir, root)

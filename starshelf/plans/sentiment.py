@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starshelf.functions.stars import SENTIMENT_BOUNDS, level_of_stars
 from starshelf.operators import classifier_quality, keywords, naive_bayes
-from starshelf.operators.lookups import join_lookup
+from starshelf.session import local_frame
 from starshelf.sources import models
 from starshelf.sources.inputs import Inputs
-from starshelf.sources.line_formats import RATED, accepted
+from starshelf.sources.line_formats import RATED, accepted, parse_comments
 from starshelf.sources.outputs import Outputs
 
 
@@ -54,16 +54,15 @@ def update_sentiment_model(spark: SparkSession, data_dir: str, output_dir: str |
     """
     inputs = Inputs(spark, data_dir)
     folder = Outputs(spark, output_dir).folder("sentiment_counts")
-    comments = accepted(inputs.comment_lines(RATED))
-    merged_files = comments.select("file_name")
     if stored := folder.latest():
-        counts = stored.table("sentiment_terms")
-        comments = join_lookup(comments, stored.table("merged_files"), "file_name", "left_anti")
-        if comments.isEmpty():
-            return counts
-        merged_files = merged_files.union(stored.table("merged_files"))
+        counts, merged_files = stored.table("sentiment_terms"), stored.table("merged_files")
     else:
         counts = inputs.table("sentiment_terms").withColumn("outcome", F.lit("unchanged"))
-    updated = naive_bayes.merge_pretrained_counts(counts, naive_bayes.term_documents(keywords.labelled(comments)))
-    version = folder.publish({"sentiment_terms": updated, "merged_files": merged_files.distinct()})
-    return version.table("sentiment_terms")
+        merged_files = local_frame(spark, [], "file_name STRING")
+    for lines in inputs.new_comment_lines(RATED, merged_files):
+        documents = naive_bayes.term_documents(keywords.labelled(accepted(parse_comments(lines))))
+        updated, names = naive_bayes.merge_pretrained_counts(counts, documents), lines.select("file_name").distinct()
+        stored = folder.publish({"sentiment_terms": updated, "merged_files": merged_files.union(names)})
+        counts, merged_files = stored.table("sentiment_terms"), stored.table("merged_files")
+    stored = stored or folder.publish({"sentiment_terms": counts, "merged_files": merged_files})
+    return stored.table("sentiment_terms")

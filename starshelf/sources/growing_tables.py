@@ -19,10 +19,10 @@ MAX_PARTS = 16
 
 
 class AppendTable:
-    """A table to which rows are only added."""
+    """A table to which rows are only added. A filter on the columns ``sorted_by`` skips most of every file."""
 
-    def __init__(self, folder: VersionedFolder, schema: str):
-        self._folder = folder
+    def __init__(self, folder: VersionedFolder, schema: str, sorted_by: Sequence[str] = ()):
+        self._folder, self._sorted_by = folder, sorted_by
         self._schema = StructType.fromDDL(schema)
 
     def exists(self) -> bool:
@@ -42,12 +42,17 @@ class AppendTable:
         if len(parts) > MAX_PARTS:
             self._compact(parts, last_batch)
 
+    def expired_paths(self) -> list[str]:
+        """The versions that compaction has replaced. They may be deleted once no earlier :meth:`read` is in use."""
+        parts, _ = self._state()
+        return [old.path for old in self._folder.newest_first() if old.number < parts[-1] and old.number not in parts]
+
     def _instalment(self, rows: DataFrame, earlier_parts: list[int]) -> DataFrame:
         """New rows in the form in which they are stored."""
         return self._merged(rows)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return rows
+        return rows.sortWithinPartitions(*self._sorted_by) if self._sorted_by else rows
 
     def _compact(self, parts: list[int], last_batch: int) -> None:
         """A part is rewritten only when the later ones together have grown to its size, or it is among the last two."""

@@ -1,24 +1,29 @@
 """A job's view of its data folder."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starshelf import files
 from starshelf.operators import keywords, naive_bayes
 from starshelf.operators.factor_model import FactorModel, Settings
+from starshelf.operators.ranking import number_rows
 from starshelf.operators.vocabulary import VOCABULARY_CAP
 from starshelf.sources import line_formats, models, schemas, text_files
 from starshelf.sources.versions import VersionedFolder
 
+FILES_PER_DELIVERY = 1000
+
 
 @dataclass(frozen=True)
 class Inputs:
     """The tables under ``data_dir``.
 
     A table is the Parquet file or folder ``<name>.parquet``. The four line tables may instead be
-    the text file ``<name>.txt`` or a folder ``<name>`` of text files; comment files then lie in the
-    subfolders ``rated`` and ``unrated``.
+    the text file ``<name>.txt`` or a folder ``<name>`` of text files; comment files then lie in
+    subfolders named ``rated`` and ``unrated``. A text file's ``file_name`` is its path below that folder.
     """
 
     spark: SparkSession
@@ -38,12 +43,37 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         if self.is_text(name):
-            return text_files.line_table(name, text_files.raw_lines(self.spark.read, self.path(name)))
+            return text_files.line_table(name, text_files.raw_lines(self.spark, self.path(name)))
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
     def fingerprint(self, *names: str) -> dict[str, list[int]]:
-        """What changes when files of these tables come, go or change size. No file is read for it."""
-        return {path: files.extent(self.spark, path) for path in map(self.path, names)}
+        """What changes when files of these tables come, go or are written to. No file is read for it."""
+        return {path: files.fingerprint(self.spark, path) for path in map(self.path, names)}
+
+    def comment_files(self, kind: str) -> DataFrame:
+        """The ``file_name`` of every comment file of one layout."""
+        if self.is_text("comment_lines"):
+            return text_files.file_names(self.spark, self.path("comment_lines")).where(text_files.layout() == kind)
+        return self.table("comment_lines").where(F.col("kind") == kind).select("file_name").distinct()
+
+    def new_comment_lines(
+        self, kind: str, finished: DataFrame, files_per_delivery: int = FILES_PER_DELIVERY, start: int = 1
+    ) -> Iterator[DataFrame]:
+        """The lines of the files whose ``file_name`` is not in ``finished``, a delivery at a time.
+
+        Finished text files are not read, and the lines of the others are numbered on from ``start``.
+        """
+        unfinished = self.comment_files(kind).join(finished, "file_name", "left_anti")
+        waiting, as_text = number_rows(unfinished, ["file_name"], "place"), self.is_text("comment_lines")
+        path = self.path("comment_lines")
+        source = text_files.raw_lines(self.spark, path) if as_text else self.table("comment_lines")
+        for first in range(0, waiting.count(), files_per_delivery):
+            names = waiting.where(F.col("place").between(first, first + files_per_delivery - 1)).collect()
+            lines = source.where(F.col("file_name").isin([row["file_name"] for row in names]))
+            if as_text:
+                lines = text_files.line_table("comment_lines", lines, start)
+                start += lines.count()
+            yield lines.where(F.col("kind") == kind)
 
     def rating_lines(self) -> DataFrame:
         """The parsed rating lines, good and bad."""

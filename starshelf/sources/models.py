@@ -5,6 +5,8 @@ Each save is a new version, so a stop never damages the one in use. It returns t
 
 from dataclasses import asdict
 
+from pyspark.sql import DataFrame
+
 from starshelf.operators.factor_model import FactorModel, Settings
 from starshelf.operators.keywords import TermWeights
 from starshelf.operators.naive_bayes import NaiveBayesModel
@@ -25,24 +27,37 @@ def load_factor_model(folder: VersionedFolder) -> FactorModel:
 
 
 def save_naive_bayes(model: NaiveBayesModel, folder: VersionedFolder) -> NaiveBayesModel:
-    """Save a keyword model or a sentiment model, trained or imported; all have the same layout."""
+    """Save the terms and the prior of a model, trained or imported."""
     folder.publish({"terms": model.terms}, prior=model.prior)
     return load_naive_bayes(folder)
 
 
+def save_keyword_model(model: NaiveBayesModel, weights: TermWeights, folder: VersionedFolder) -> NaiveBayesModel:
+    """Save a model in one version with the weights that chose its keywords, for :func:`load_term_weights`."""
+    tables = {"terms": model.terms, "term_weights": weights.table}
+    folder.publish(tables, prior=model.prior, n_comments=weights.n_comments)
+    return load_naive_bayes(folder)
+
+
+def save_word_model(model: NaiveBayesModel, lexicon: DataFrame, folder: VersionedFolder) -> NaiveBayesModel:
+    """Save a model in one version with the lexicon that cut and weighed its words."""
+    folder.publish({"terms": model.terms, "lexicon": lexicon}, prior=model.prior)
+    return load_naive_bayes(folder)
+
+
 def load_naive_bayes(folder: VersionedFolder) -> NaiveBayesModel:
     version = folder.current()
     return NaiveBayesModel(version.table("terms"), version.notes["prior"])
 
 
 def save_term_weights(weights: TermWeights, folder: VersionedFolder) -> TermWeights:
-    folder.publish({"terms": weights.table}, n_comments=weights.n_comments)
+    folder.publish({"term_weights": weights.table}, n_comments=weights.n_comments)
     return load_term_weights(folder)
 
 
 def load_term_weights(folder: VersionedFolder) -> TermWeights:
     version = folder.current()
-    return TermWeights(version.table("terms"), version.notes["n_comments"])
+    return TermWeights(version.table("term_weights"), version.notes["n_comments"])
 
 
 def save_star_model(model: StarModel, folder: VersionedFolder) -> StarModel:

@@ -4,7 +4,8 @@ import json
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starshelf.scratch import shared_folder
 from starshelf.sources import line_formats
@@ -53,11 +54,18 @@ class Outputs:
         return line_formats.accepted(parsed)
 
     def append_rating_lines(self, ratings: DataFrame, line_end: str = "\n") -> None:
-        """Add ``user_no,item_id,rating`` lines to the text folder ``rating_lines``, keeping earlier ones."""
-        lines = ratings.select(line_formats.rating_line())
+        """Add ``user_no,item_id,rating`` lines to the text folder ``rating_lines``, keeping earlier ones.
+
+        The format cannot escape a comma in a user's key, so lines that would be misread are counted and reported.
+        """
+        misfits, has_comma = Observation(), F.col("user_no").contains(line_formats.COMMA)
+        watched = ratings.observe(misfits, F.count_if(has_comma).alias("n_lines"))
+        lines = watched.select(line_formats.rating_line())
         lines.write.mode("append").text(self.path("rating_lines"), lineSep=line_end)
+        if misfits.get.get("n_lines"):
+            self.report("user_keys_with_commas", **misfits.get)
 
-    def replace_vocabulary_lines(self, ranked_terms: DataFrame) -> Version:
+    def replace_vocabulary_lines(self, ranked_terms: DataFrame, name: str = "vocabulary_lines") -> Version:
         """Write ``rank, term, freq`` as vocabulary files that give the rank order when read in name order."""
         lines = ranked_terms.orderBy("rank").select(line_formats.vocabulary_line())
-        return self.folder("vocabulary_lines").publish(texts={"lines": lines})
+        return self.folder(name).publish(texts={"lines": lines})

@@ -1,9 +1,10 @@
 """Reading text files as tables of numbered lines."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from starshelf import files
 from starshelf.operators.lookups import join_lookup
 from starshelf.operators.partitioning import is_small
 from starshelf.operators.ranking import running_totals
@@ -11,17 +12,33 @@ from starshelf.scratch import materialize
 from starshelf.sources import schemas
 from starshelf.sources.line_formats import RATED, UNRATED
 
-SPLIT = ["file_name", "file_path", "file_block_start"]
+SPLIT = ["file_name", "file_block_start"]
 
 
-def raw_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of a UTF-8 file, or of all files under a folder, with their splits. They may end in LF, CRLF or CR."""
-    lines = reader.schema("line_text STRING").option("recursiveFileLookup", True).text(path)
-    return lines.select(*(f"_metadata.{field}" for field in SPLIT), "line_text")
+def _file_name(spark: SparkSession, path: str) -> Column:
+    """A file's path below the table's folder, so that equal names in different subfolders stay apart."""
+    folder = rf"^[^:/]+:(//[^/]*)?(/[^/]+){{{files.folder_depth(spark, path)}}}/"
+    address = F.regexp_replace("_metadata.file_path", folder, "")
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _layout() -> Column:
-    folder_name = F.split_part("file_path", F.lit("/"), F.lit(-2))
+def file_names(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every file that has lines, without reading any."""
+    return files.listing(spark, path).where(F.col("length") > 0).select(_file_name(spark, path))
+
+
+def raw_lines(spark: SparkSession, path: str, stream: DataStreamReader | None = None) -> DataFrame:
+    """The lines of a UTF-8 file, or of all files under a folder, with their splits. They may end in LF, CRLF or CR.
+
+    A filter on ``file_name`` keeps the other files from being opened.
+    """
+    lines = (stream or spark.read).schema("line_text STRING").option("recursiveFileLookup", True).text(path)
+    return lines.select(_file_name(spark, path), "_metadata.file_block_start", "line_text")
+
+
+def layout() -> Column:
+    """The ``kind`` of a comment file, which is the name of the folder that it lies in."""
+    folder_name = F.split_part("file_name", F.lit("/"), F.lit(-2))
     misplaced = F.raise_error(F.format_string("%s lies in neither a rated nor an unrated folder", "file_name"))
     return F.when(folder_name.isin(RATED, UNRATED), folder_name).otherwise(misplaced)
 
@@ -36,11 +53,7 @@ def line_table(name: str, raw: DataFrame, start: int = 1) -> DataFrame:
     splits = lines.groupBy(*SPLIT).agg(F.count("*").alias("n"), F.max("position").alias("last"))
     shift = F.col("n_so_far") - F.col("last") + (start - 1)
     shifts = running_totals(splits, SPLIT, ["n"]).select(*SPLIT, shift.alias("shift"))
-    columns = {
-        schemas.LINE_NUMBERS[name]: F.col("position") + F.col("shift"),
-        "file_name": F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))),
-        "kind": _layout(),
-    }
+    columns = {schemas.LINE_NUMBERS[name]: F.col("position") + F.col("shift"), "kind": layout()}
     table = join_lookup(lines, shifts, SPLIT).withColumns(columns).select(*schemas.column_names(name))
     # Spark takes the result of any join for huge. A small table is stored, so that it can be broadcast later.
     return materialize(table) if is_small(lines) else table

@@ -14,7 +14,7 @@ A folder must have only one writer at a time.
 import json
 import re
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,23 +42,21 @@ class Version:
         return self.folder.read(name, [self.number], StructType.fromJson(self.schemas[name]))
 
 
-@dataclass(frozen=True)
+@dataclass
 class VersionedFolder:
     spark: SparkSession
     path: str
+    _highest_seen: int | None = field(default=None, init=False, repr=False, compare=False)
 
     def version_path(self, number: int) -> str:
         return f"{self.path}/v{number:06d}"
 
     def newest_first(self) -> Iterator[Version]:
         """The complete versions."""
-        for number in reversed(self._numbers()):
-            manifest = f"{self.version_path(number)}/{MANIFEST}"
-            if files.exists(self.spark, manifest):
-                yield Version(self, number, **json.loads(files.read_text(self.spark, manifest)))
+        return filter(None, map(self._complete, reversed(self._numbers())))
 
     def latest(self) -> Version | None:
-        return next(self.newest_first(), None)
+        return self._complete(self._highest()) or next(self.newest_first(), None)
 
     def current(self) -> Version:
         """The latest version, which must exist."""
@@ -72,25 +70,35 @@ class VersionedFolder:
         return self.spark.read.schema(schema).parquet(*(f"{self.version_path(n)}/{name}.parquet" for n in numbers))
 
     def publish(
-        self,
-        tables: Mapping[str, DataFrame] | None = None,
-        texts: Mapping[str, DataFrame] | None = None,
-        rows_per_file: int = 0,
-        **notes,
+        self, tables: Mapping[str, DataFrame] | None = None, texts: Mapping[str, DataFrame] | None = None, **notes
     ) -> Version:
         """Write Parquet ``tables`` and one-column ``texts`` as the next version, with JSON-like notes."""
         tables, texts = tables or {}, texts or {}
-        number = max(self._numbers(), default=0) + 1
+        number = self._highest() + 1
         path = self.version_path(number)
         writers = [
             *(frame.write.format("parquet").option("path", f"{path}/{name}.parquet") for name, frame in tables.items()),
             *(frame.write.format("text").option("path", f"{path}/{name}") for name, frame in texts.items()),
         ]
-        run_side_by_side(self.spark, lambda writer: writer.save(maxRecordsPerFile=rows_per_file), writers)
+        run_side_by_side(self.spark, lambda writer: writer.save(), writers)
         manifest = {"schemas": {name: frame.schema.jsonValue() for name, frame in tables.items()}, "notes": notes}
         files.create_text(self.spark, f"{path}/{MANIFEST}", json.dumps(manifest))
         return Version(self, number, **manifest)
 
+    def _complete(self, number: int) -> Version | None:
+        manifest = f"{self.version_path(number)}/{MANIFEST}"
+        if not files.exists(self.spark, manifest):
+            return None
+        return Version(self, number, **json.loads(files.read_text(self.spark, manifest)))
+
+    def _highest(self) -> int:
+        """The highest number in use. Numbers rise by one, so after a first listing it is enough to look further."""
+        if self._highest_seen is None or not files.exists(self.spark, self.version_path(self._highest_seen)):
+            self._highest_seen = max(self._numbers(), default=0)
+        while files.exists(self.spark, self.version_path(self._highest_seen + 1)):
+            self._highest_seen += 1
+        return self._highest_seen
+
     def _numbers(self) -> list[int]:
         names = files.list_names(self.spark, self.path)
         return sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d{6,}", name))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.operators import keywords, naive_bayes, ratings
@@ -113,6 +113,7 @@ def stream_match_comment_ratings(
         job.folder("events"),
         "user_no STRING, item_id BIGINT, period BIGINT, "
         "doc_id BIGINT, posted_at TIMESTAMP_NTZ, rating_id BIGINT, rating INT, rated_at TIMESTAMP_NTZ",
+        sorted_by=["period"],
     )
     matches = ReplacingTable(
         job.folder("matches"), "doc_id BIGINT, rating_id BIGINT, rating INT, gap_seconds BIGINT", key=["doc_id"]
@@ -129,10 +130,20 @@ def stream_match_comment_ratings(
     return matches.read()
 
 
+def near_periods_of(arrivals: DataFrame, reach: int) -> Column:
+    """Whether a ``period`` lies within ``reach`` of one of the arrivals', as ranges that a scan can skip by."""
+    ranges: list[list[int]] = []
+    for (period,) in sorted(arrivals.select("period").distinct().collect()):
+        if ranges and period - reach <= ranges[-1][1] + 1:
+            ranges[-1][1] = period + reach
+        else:
+            ranges.append([period - reach, period + reach])
+    return F.expr(" OR ".join(f"period >= {first} AND period <= {last}" for first, last in ranges) or "false")
+
+
 def _rematch(arrivals: DataFrame, events: DataFrame, max_gap: timedelta) -> DataFrame:
     """The current matches of all comments that the arrivals could affect."""
-    first, last = arrivals.agg(F.zeroifnull(F.min("period")), F.zeroifnull(F.max("period"))).first()
-    recent = events.where(F.col("period").between(first - 2, last + 2))
+    recent = events.where(near_periods_of(arrivals, reach=2))
     comments = recent.select(*ratings.PAIR, "period", "doc_id", "posted_at").dropna()
     within_reach = comments.withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
     touched = arrivals.select(*ratings.PAIR, "period").distinct()

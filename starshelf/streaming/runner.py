@@ -15,7 +15,7 @@ from starshelf import files
 from starshelf.scratch import materialize, short_lived_results
 from starshelf.session import on_one_machine
 from starshelf.sources import line_formats, schemas, text_files
-from starshelf.sources.growing_tables import ROWS, AppendTable
+from starshelf.sources.growing_tables import AppendTable
 from starshelf.sources.inputs import Inputs
 from starshelf.sources.outputs import Outputs
 from starshelf.sources.versions import VersionedFolder
@@ -38,6 +38,10 @@ STATE_SETTINGS = {
 Store = Callable[[DataFrame, int], None]
 
 
+class InputRewrittenError(RuntimeError):
+    """Raised when rows that a stream has taken from a single file have since been changed or removed."""
+
+
 class StreamJob:
     """The sources, the checkpoint and the output folder of one named streaming job."""
 
@@ -110,18 +114,29 @@ class StreamJob:
 
     def _text_source(self, table: str) -> DataFrame:
         path = self.inputs.path(table)
-        waiting = text_files.raw_lines(self._spark.read, path).inputFiles()
-        return text_files.raw_lines(self._reader(len(waiting)), path)
+        waiting = text_files.raw_lines(self._spark, path).inputFiles()
+        return text_files.raw_lines(self._spark, path, self._reader(len(waiting)))
 
     def _cut_into_files(self, table: str) -> str:
-        """Spark streams folders only, so a table in a single file is cut up once, keeping its row order."""
-        backlog = self.folder(f"backlog/{table}")
-        if backlog.latest() is None:
+        """Spark streams folders only, so a table in a single file is copied into one, in parts.
+
+        Rows that were added to the file since the last start are added to the copy.
+        """
+        copy, copied_from = self._outputs.path(f"backlog/{table}/rows"), self.folder(f"backlog/{table}")
+        fingerprint, earlier = self.inputs.fingerprint(table), copied_from.latest()
+        if earlier is None or earlier.notes["source"] != fingerprint:
             rows = self.inputs.table(table)
+            if files.exists(self._spark, copy):
+                copied = self._spark.read.schema(rows.schema).parquet(copy)
+                if not copied.exceptAll(rows).isEmpty():
+                    raise InputRewrittenError(f"Streamed rows of {table} have changed; use a new output folder")
+                rows = materialize(rows.exceptAll(copied))
             per_batch = math.ceil(rows.count() / BACKLOG_BATCHES)
             per_core = math.ceil(per_batch / self._spark.sparkContext.defaultParallelism)
-            backlog.publish({ROWS: rows}, rows_per_file=min(per_batch, max(MIN_ROWS_PER_TASK, per_core)))
-        return f"{backlog.current().path}/{ROWS}.parquet"
+            per_file = min(per_batch, max(MIN_ROWS_PER_TASK, per_core))
+            rows.write.option("maxRecordsPerFile", per_file).parquet(copy, "append")
+            copied_from.publish(source=fingerprint)
+        return copy
 
 
 def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:

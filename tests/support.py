@@ -45,6 +45,11 @@ def deliver(folder: Path, name: str, rows: Sequence[tuple]) -> None:
     (table / "_arriving").rename(table / f"part-{len(list(table.iterdir())):03d}.parquet")
 
 
+def write_text(path: Path, *lines: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), "utf-8")
+
+
 def sql_table(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         for name in schemas.TABLES:

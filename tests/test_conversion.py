@@ -1,16 +1,28 @@
 """What the conversion jobs store, and how they recover. All comments are made up."""
 
+import math
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 
+from starshelf.operators import segmentation
 from starshelf.operators.nearest_in_time import with_nearest_rating
-from starshelf.plans import conversion, conversion_sql, sentiment, sentiment_sql
+from starshelf.plans import (
+    classifiers,
+    conversion,
+    conversion_sql,
+    line_files,
+    line_files_sql,
+    sentiment,
+    sentiment_sql,
+)
 from starshelf.session import local_frame
 from starshelf.sources import models, schemas
+from starshelf.sources.inputs import Inputs
 from starshelf.sources.outputs import Outputs
 from tests.dirty_data import dirty_tables
-from tests.support import assert_matches_sql, rows, stopping_at, text_lines, write_tables
+from tests.support import assert_matches_sql, deliver, rows, sql_rows, stopping_at, text_lines, write_tables, write_text
 
 
 @pytest.mark.parametrize("job", [conversion.ratings_from_nb, conversion.ratings_from_sentiment])
@@ -57,6 +69,91 @@ def test_sentiment_counts_take_each_file_once_across_runs_and_stops(spark, dirty
         )
 
 
+def test_files_of_the_same_name_in_later_folders_are_not_lost(spark, tmp_path):
+    data, resumed, unbroken = tmp_path / "a 100% odd+name", str(tmp_path / "resumed"), str(tmp_path / "unbroken")
+    jobs = conversion.convert_comment_files, conversion.resume_comment_conversion, sentiment.update_sentiment_model
+    deliver(data, "sentiment_terms", [("good", 0, 50), ("bad", 50, 0)])
+    for day, n_lines in (("day 2", 2), ("day+1", 3)):
+        write_text(data / f"comment_lines/{day}/unrated/m.txt", *["u##*##1##*##good"] * n_lines)
+        write_text(data / f"comment_lines/{day}/rated/m.txt", *["u##*##1##*##5##*##fine"] * n_lines)
+        results = [rows(job(spark, str(data), resumed)) for job in jobs]
+    assert results == [rows(job(spark, str(data), f"{unbroken}/{job.__name__}")) for job in jobs]
+    assert results[0] == [("day 2/unrated/m.txt", 2, 0, 2, 10), ("day+1/unrated/m.txt", 3, 0, 3, 15)]
+    assert ("fine", 0, 5, "inserted") in results[2]
+    stored = conversion.delivered(Outputs(spark, resumed).folder("converted_comments"), "ratings")
+    assert rows(stored, "doc_id") == [(1,), (2,), (3,), (4,), (5,)]
+
+
+def test_a_delivery_has_as_many_files_as_asked_and_finished_ones_are_not_read_again(spark, tmp_path, output_dir):
+    deliver(tmp_path, "sentiment_terms", [("good", 0, 50)])
+    for number in range(40):
+        write_text(tmp_path / f"comment_lines/unrated/{number:02d}.txt", "u##*##1##*##good")
+    for n_finished in (2, 4):
+        accounts = conversion.convert_comment_files(spark, str(tmp_path), output_dir, None, 2, one_delivery=True)
+        assert accounts.count() == n_finished
+        # A wrong checksum, made up for the test, makes any further read of the first file fail.
+        (tmp_path / "comment_lines/unrated/.00.txt.crc").write_bytes(b"crc\0\0\0\2\0oops")
+
+
+def test_user_keys_with_commas_are_reported(spark, output_dir):
+    outputs, schema = Outputs(spark, output_dir), "user_no STRING, item_id BIGINT, rating INT"
+    outputs.append_rating_lines(local_frame(spark, [("x", 1, 5)], schema))
+    assert outputs.folder("reports/user_keys_with_commas").latest() is None
+    outputs.append_rating_lines(local_frame(spark, [("x,7", 12, 5), ("y", 1, 5)], schema))
+    assert outputs.folder("reports/user_keys_with_commas").current().notes == {"n_lines": 1}
+
+
+@pytest.mark.parametrize("by_hand", [False, True])
+def test_ratings_follow_the_edited_list_of_words(spark, small_dir, tmp_path, output_dir, by_hand):
+    rated = sql_rows(f"SELECT doc_id, body, stars = '5' FROM ({line_files_sql.GOOD_RATED_LINES})", small_dir)
+    unrated = sql_rows(f"SELECT doc_id, body, user_no, item_id FROM ({line_files_sql.GOOD_UNRATED_LINES})", small_dir)
+    bodies = local_frame(spark, rated + unrated, "doc_id BIGINT, body STRING")
+    keywords = dict(rows(segmentation.lexicon_keyword_lists(bodies, Inputs(spark, small_dir).lexicon())))
+    uses = [Counter(word for doc_id, _, own in rated if own == label for word in keywords[doc_id]) for label in (0, 1)]
+    ranked = sorted(uses[0] + uses[1], key=lambda word: (-uses[0][word] - uses[1][word], word))
+    blocked = {term for (term,) in sql_rows("SELECT term FROM blocked_terms", small_dir)}
+    edited = ranked[::2] if by_hand else [word for word in ranked if word not in blocked]
+    write_text(edited_file := tmp_path / "edited.txt", *edited)
+    known = edited[:150]
+
+    def score(words, label):
+        prior, total = sum(own == label for *_, own in rated) / len(rated), sum(uses[label][word] for word in known)
+        return math.log(prior) + sum(math.log((uses[label][word] + 1) / (total + 2)) for word in words)
+
+    matched = [(doc_id, *pair, [word for word in keywords[doc_id] if word in known]) for doc_id, _, *pair in unrated]
+    wanted = [(*row, 5 if score(row[-1], 1) - score(row[-1], 0) > 1e-9 else 1) for row in matched]
+    edit = {"edited_file": str(edited_file)} if by_hand else {}
+    found = conversion.ratings_from_edited_words(spark, small_dir, output_dir, cap=150, **edit)
+    assert rows(found) == wanted
+    appended = [f"{user},{item},{rating}" for _, user, item, _, rating in wanted]
+    assert sorted(text_lines(f"{output_dir}/rating_lines")) == sorted(appended)
+    written = line_files.load_vocabulary(spark, output_dir, cap=len(ranked))
+    assert rows(written, "line_no", "term") == list(enumerate(ranked, 1))
+    assert edited_file.read_text("utf-8").split() == edited
+
+
+@pytest.mark.parametrize(
+    "train, apply, folder",
+    [
+        (conversion.ratings_from_nb, classifiers.nb_classify, "keyword_model"),
+        (conversion.ratings_from_edited_words, classifiers.nb_classify_by_words, "word_model"),
+    ],
+)
+def test_a_saved_model_repeats_its_ratings_elsewhere(spark, small_dir, tmp_path, output_dir, train, apply, folder):
+    first = rows(train(spark, small_dir, output_dir), "doc_id", "rating")
+    as_comments = f"SELECT doc_id, user_no, item_id, NULL, body FROM ({line_files_sql.GOOD_UNRATED_LINES})"
+    lines = sql_rows(as_comments, small_dir)
+    elsewhere = write_tables(tmp_path / "elsewhere", book_comments=lines[::2])
+    assert rows(apply(spark, elsewhere, model_dir=f"{output_dir}/{folder}"), "doc_id", "rating") == first[::2]
+
+
+def test_a_saved_star_model_repeats_its_ratings(spark, small_dir, tmp_path, output_dir):
+    first = rows(classifiers.star_classifier(spark, small_dir, output_dir).where("NOT is_test"))
+    comments = sql_rows("SELECT * FROM book_comments WHERE stars IS NULL", small_dir)
+    unrated = write_tables(tmp_path / "unrated", book_comments=comments)
+    assert rows(classifiers.star_classifier(spark, unrated, model_dir=f"{output_dir}/star_model")) == first
+
+
 def test_nearest_rating_looks_both_ways_and_across_hours(spark):
     def at(minutes):
         return datetime(1969, 12, 31, 23) + timedelta(minutes=minutes)

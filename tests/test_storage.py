@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 
-from starshelf import scratch
+from starshelf import files, scratch
 from starshelf.session import local_frame
 from starshelf.sources import growing_tables
 from starshelf.sources.growing_tables import AppendTable, MergingTable, ReplacingTable, summed
@@ -62,6 +62,18 @@ def test_an_append_table_keeps_all_rows_in_few_parts(spark, folder, monkeypatch)
         table.add(local_frame(spark, [("a", batch_id // 2)], SCHEMA), batch_id)
     assert rows(table.read()) == [("a", n // 2) for n in range(8)]
     assert len(folder.current().notes["earlier_parts"]) < 3
+    in_use = {str(Path(name.removeprefix("file://")).parents[1]) for name in table.read().inputFiles()}
+    assert sorted([*table.expired_paths(), *in_use]) == sorted(version.path for version in folder.newest_first())
+
+
+def test_adding_never_lists_the_versions_again(spark, folder):
+    table, reader = AppendTable(folder, SCHEMA), VersionedFolder(spark, folder.path)
+    table.add(local_frame(spark, [("a", 0)], SCHEMA))
+    assert (folder.current().number, reader.current().number) == (1, 1)
+    with mock.patch.object(files, "list_names", side_effect=AssertionError("listed")):
+        for n in (1, 2):
+            table.add(local_frame(spark, [("a", n)], SCHEMA))
+        assert (table.read().count(), reader.current().number) == (3, 3)
 
 
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark, tmp_path):

@@ -7,10 +7,12 @@ import time
 import pytest
 
 from starshelf.plans import line_files_sql, rating_tables_sql
+from starshelf.scratch import materialize
 from starshelf.sources import schemas
 from starshelf.sources.growing_tables import AppendTable
 from starshelf.sources.outputs import Outputs
 from starshelf.streaming import comment_streams, rating_streams, request_streams
+from starshelf.streaming.runner import InputRewrittenError
 from tests import brute_force
 from tests.dirty_data import dirty_tables
 from tests.support import (
@@ -18,11 +20,14 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     deliver,
+    physical_plan,
     rows,
     saved_vectors,
     settings,
     sql_rows,
     stopping_at,
+    write_tables,
+    write_text,
 )
 from tests.test_against_sql import JOBS_AND_SQL
 
@@ -92,6 +97,32 @@ def test_text_files_are_streamed_and_later_deliveries_win(spark, tmp_path, outpu
     assert table_after("rating_lines/a.txt", "u,1,4\n") == [("u", 1, 4, "explicit"), ("u", 2, 5, "derived")]
 
 
+def test_lines_appended_to_a_single_file_are_ingested_once_and_a_rewrite_is_refused(spark, tmp_path, output_dir):
+    def table_after(*lines):
+        write_text(tmp_path / "rating_lines.txt", *lines)
+        return rows(rating_streams.stream_ingest_ratings(spark, str(tmp_path), output_dir))
+
+    assert table_after("u,1,2", "v,1,3") == [("u", 1, 2, 1, 1), ("v", 1, 3, 2, 1)]
+    for _ in range(2):
+        assert table_after("u,1,2", "v,1,3", "v,1,3", "u,1,5") == [("u", 1, 5, 4, 2), ("v", 1, 3, 3, 2)]
+    with pytest.raises(InputRewrittenError):
+        table_after("u,1,1", "v,1,3", "v,1,3", "u,1,5")
+
+
+def test_a_parquet_file_that_was_replaced_by_a_longer_one_is_streamed_on(spark, tmp_path, output_dir):
+    lines = [(1, "f", "u,1,2"), (2, "f", "u,1,4")]
+    for n, rating in ((1, 2), (2, 4)):
+        data = write_tables(tmp_path / "data", rating_lines=lines[:n])
+        assert rows(rating_streams.stream_ingest_ratings(spark, data, output_dir)) == [("u", 1, rating, n, n)]
+
+
+def test_a_year_old_row_does_not_make_a_batch_read_the_year(spark):
+    log = materialize(spark.range(100).toDF("period"))
+    needed = log.where(comment_streams.near_periods_of(log.where("period IN (10, 62, 63)"), reach=2))
+    assert "LessThanOrEqual(period,12)),And(GreaterThanOrEqual(period,60)" in physical_plan(needed)
+    assert rows(needed) == [(period,) for period in (*range(8, 13), *range(60, 66))]
+
+
 def test_user_vectors_need_no_broadcast(spark, small_dir):
     ratings = sql_rows(f"SELECT user_no, item_id, rating FROM ({rating_tables_sql.DISTINCT_RATINGS})", small_dir)
     fitted = brute_force.ridge_vectors(ratings, saved_vectors(small_dir)[1])
