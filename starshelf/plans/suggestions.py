@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.functions.numeric import TIE_DECIMALS
-from starshelf.operators import als, catalog_reports, ratings, top_lists
+from starshelf.operators import als, catalog_reports, explanations, ratings, top_lists
 from starshelf.operators.factor_model import Settings
 from starshelf.operators.least_squares import SideFitter
-from starshelf.operators.lookups import join_lookup
+from starshelf.operators.lookups import join_lists, join_lookup
 from starshelf.operators.ratings import SPLIT_TIME
-from starshelf.operators.top_lists import LIST_LENGTH
+from starshelf.operators.top_lists import JSON_BYTES, LIST_LENGTH, NUMBER_BYTES
 from starshelf.operators.vector_search import Shortcut
 from starshelf.scratch import materialize
 from starshelf.sources.growing_tables import ReplacingTable
@@ -49,10 +49,16 @@ def top_items_batch(
 
 
 def top_items_json(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, length: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    length: int = LIST_LENGTH,
+    user_no: str | None = None,
 ) -> DataFrame:
-    """Render every user's best books as a JSON array, ready to be loaded into a serving cache."""
-    lists = top_lists.item_lists(Inputs(spark, data_dir).factor_model(model_dir), length)
+    """Render the best books of every user, or just of ``user_no``, as a JSON array for a serving cache."""
+    model = Inputs(spark, data_dir).factor_model(model_dir)
+    users = model.users if user_no is None else model.users.where(F.col("user_no") == user_no)
+    lists = top_lists.item_lists(model, length, users)
     return lists.select("user_no", top_lists.json_response().alias("response"))
 
 
@@ -72,7 +78,8 @@ def answer_requests(
     requests = inputs.table("user_requests").select("request_id", "user_no").distinct()
     lists = top_lists.item_lists(model, length, users=top_lists.users_among(model, requests))
     answers = materialize(lists.select("user_no", "item_ids", top_lists.json_response().alias("response")))
-    responses = join_lookup(requests, answers, "user_no").select("request_id", *answers.columns)
+    answered = join_lists(requests, answers, "user_no", length * (NUMBER_BYTES + JSON_BYTES))
+    responses = answered.select("request_id", *answers.columns)
     reason = F.when(F.isnull("user_no"), "null_user").otherwise("unknown_user")
     unanswered = join_lookup(requests, model.users.select("user_no"), "user_no", "left_anti")
     tables = {"responses": responses, "set_aside": unanswered.withColumn("reason", reason)}
@@ -90,6 +97,17 @@ def top_unread_items(
     return top_lists.item_rows(top_lists.item_lists(model, length, users=askers, seen=read))
 
 
+def explain_top_items(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, length: int = LIST_LENGTH
+) -> DataFrame:
+    """Give each of the requesting users' best unread books a reason: the most similar book that they love."""
+    inputs = Inputs(spark, data_dir)
+    items, settings = inputs.item_vectors(model_dir)
+    loved = ratings.loved_pairs(inputs.table("book_ratings"))
+    suggested = top_unread_items(spark, data_dir, model_dir, length)
+    return explanations.most_similar_loved(suggested, loved, items, settings.rank)
+
+
 def cold_start_items(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, length: int = LIST_LENGTH
 ) -> DataFrame:

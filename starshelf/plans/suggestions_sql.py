@@ -22,6 +22,20 @@ TOP_UNREAD_ITEMS = _best_items(f"""
 SELECT * FROM ({_SCORES}) SEMI JOIN user_requests USING (user_no)
 ANTI JOIN book_ratings USING (user_no, item_id) ANTI JOIN book_comments USING (user_no, item_id)""")
 
+EXPLAINED_ITEMS = f"""
+WITH suggested AS MATERIALIZED ({TOP_UNREAD_ITEMS}), vectors AS (
+    SELECT item_id, CAST(features AS DOUBLE[]) AS v, sqrt(list_dot_product(v, v)) AS norm
+    FROM item_factors WHERE norm > 0
+), loved AS (
+    SELECT DISTINCT user_no, item_id AS because_id FROM book_ratings WHERE rating = 5
+), reasons AS (
+    SELECT user_no, rank, because_id, round(list_dot_product(a.v, b.v) / (a.norm * b.norm), 9) AS cosine
+    FROM suggested JOIN vectors AS a USING (item_id)
+    JOIN loved USING (user_no) JOIN vectors AS b ON b.item_id = because_id
+    QUALIFY row_number() OVER (PARTITION BY user_no, rank ORDER BY cosine DESC, because_id) = 1
+)
+SELECT user_no, rank, item_id, because_id, cosine FROM suggested LEFT JOIN reasons USING (user_no, rank)"""
+
 BEST_LOVED_ITEMS = """
 WITH strangers AS (
     SELECT DISTINCT user_no FROM user_requests ANTI JOIN user_factors USING (user_no) WHERE user_no IS NOT NULL

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.operators import als, least_squares, ratings
-from starshelf.operators.factor_model import FactorModel, Settings
+from starshelf.operators.factor_model import FactorModel, Settings, predict
 from starshelf.operators.ranking import number_rows
 from starshelf.scratch import materialize
 from starshelf.sources import models
@@ -88,3 +88,39 @@ def als_warm_start(
     updated = FactorModel(number_rows(users, ["user_no"], "user_id"), items.unionByName(unrated), settings)
     model = models.save_factor_model(updated, outputs.folder("model"))
     return ratings.by_side(model.users, model.items, "n_ratings", "features")
+
+
+def retrain_and_promote(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
+    test_every: int = 5,
+    strict: bool = False,
+) -> DataFrame:
+    """Retrain on the current ratings, and put the new model into service only if it beats the serving one.
+
+    Both are tested on the pairs whose last rating line has an id divisible by ``test_every``, which the
+    candidate never sees. The model in service is the latest version of ``model`` in the output folder,
+    which starts as the data folder's. The candidate is kept in ``candidate_model`` either way.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    in_service = outputs.folder("model")
+    if in_service.latest() is None:
+        models.save_factor_model(inputs.factor_model(), in_service)
+    lines = outputs.quarantine("rating_lines", inputs.rating_lines(), strict)
+    current = materialize(ratings.current(inputs.table("book_ratings"), lines))
+    is_test = (F.col("line_id") % test_every).eqNullSafe(0)
+    candidate = models.save_factor_model(als.fit(current.where(~is_test), settings), outputs.folder("candidate_model"))
+
+    tests = current.where(is_test).select(*ratings.TRIPLE)
+    for score, model in (("old_score", models.load_factor_model(in_service)), ("new_score", candidate)):
+        predicted = predict(tests, model, keep_unknown=True)
+        tests = materialize(predicted.select(*tests.columns, F.col("prediction").alias(score)))
+    errors = (F.avg(F.pow(F.col("rating") - F.col(score), 2)) for score in ("old_score", "new_score"))
+    n_tests, old_mse, new_mse = tests.dropna().agg(F.count("*"), *errors).first()
+    promoted = n_tests > 0 and new_mse < old_mse
+    if promoted:
+        models.save_factor_model(candidate, in_service)
+    outputs.report("retrain_and_promote", n_tests=n_tests, old_mse=old_mse, new_mse=new_mse, promoted=promoted)
+    return tests.withColumn("promoted", F.lit(promoted))

@@ -4,16 +4,22 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starshelf.operators import als, catalog_reports, ratings, top_lists
-from starshelf.operators.factor_model import Settings
+from starshelf.operators import als, catalog_reports, model_quality, ratings, top_lists
+from starshelf.operators.factor_model import FactorModel, Settings, predict
+from starshelf.operators.lookups import join_lookup, key_sample
 from starshelf.operators.top_lists import LIST_LENGTH
-from starshelf.plans import conversion
+from starshelf.plans import conversion, suggestions
 from starshelf.sources import line_formats, models
 from starshelf.sources.inputs import Inputs
 from starshelf.sources.outputs import Outputs
 
 # The stages in order, with the folder that each one publishes.
 STAGES = {"derive": "derived_ratings", "combine": "training_ratings", "train": "model", "suggest": "top_items"}
+# The ways of rating a comment, with the table that each one needs besides the comments.
+CONVERTERS = {
+    "nb": (conversion.rate_lines_by_keywords, "vocabulary_lines"),
+    "sentiment": (conversion.rate_lines_by_sentiment, "sentiment_terms"),
+}
 
 
 @dataclass(frozen=True)
@@ -25,10 +31,12 @@ class Workflow:
     settings: Settings
     length: int
     strict: bool
+    converter: str
+    with_titles: bool = True
 
     def derive(self, **notes) -> None:
-        derived = conversion.rate_lines_by_keywords(self.inputs, self.outputs, self.strict)
-        self.outputs.replace(STAGES["derive"], derived, **notes)
+        rate, _ = CONVERTERS[self.converter]
+        self.outputs.replace(STAGES["derive"], rate(self.inputs, self.outputs, self.strict), **notes)
 
     def combine(self, **notes) -> None:
         explicit = self.outputs.quarantine("rating_lines", self.inputs.rating_lines(), self.strict)
@@ -39,14 +47,23 @@ class Workflow:
         models.save_factor_model(model, self.outputs.folder(STAGES["train"]), **notes)
 
     def suggest(self, **notes) -> None:
-        model = models.load_factor_model(self.outputs.folder(STAGES["train"]))
-        catalog = line_formats.catalog_books(self.outputs.quarantine("catalog_lines", self.inputs.catalog_lines()))
-        best = top_lists.item_rows(top_lists.item_lists(model, self.length))
-        self.outputs.replace(STAGES["suggest"], catalog_reports.describe(best, catalog, "title"), **notes)
+        best = top_lists.item_rows(top_lists.item_lists(self.model(), self.length))
+        if self.with_titles:
+            catalog = line_formats.catalog_books(self.outputs.quarantine("catalog_lines", self.inputs.catalog_lines()))
+            best = catalog_reports.describe(best, catalog, "title")
+        self.outputs.replace(STAGES["suggest"], best, **notes)
+
+    def model(self) -> FactorModel:
+        return models.load_factor_model(self.outputs.folder(STAGES["train"]))
 
     def run(self, stage: str) -> None:
         getattr(self, stage)(built_from=self._ingredients(stage))
 
+    def bring_up_to_date(self) -> None:
+        for stage in STAGES:
+            if not self.is_finished(stage):
+                self.run(stage)
+
     def is_finished(self, stage: str) -> bool:
         """Whether the stage has a result that was built from the current inputs, settings and earlier results."""
         latest = self.outputs.folder(STAGES[stage]).latest()
@@ -54,20 +71,21 @@ class Workflow:
 
     def result(self, stage: str) -> DataFrame:
         if stage == "train":
-            model = models.load_factor_model(self.outputs.folder(STAGES[stage]))
+            model = self.model()
             return ratings.by_side(model.users, model.items, "n_ratings", "features")
         return self.outputs.read(STAGES[stage])
 
     def _ingredients(self, stage: str) -> list:
         match stage:
             case "derive":
-                return [self.inputs.fingerprint("comment_lines", "vocabulary_lines")]
+                return [self.converter, self.inputs.fingerprint("comment_lines", CONVERTERS[self.converter][1])]
             case "combine":
                 return [self._version("derive"), self.inputs.fingerprint("rating_lines")]
             case "train":
                 return [self._version("combine"), asdict(self.settings)]
             case _:
-                return [self._version("train"), self.inputs.fingerprint("catalog_lines"), self.length]
+                titles = self.inputs.fingerprint("catalog_lines") if self.with_titles else None
+                return [self._version("train"), titles, self.length]
 
     def _version(self, stage: str) -> int:
         return self.outputs.folder(STAGES[stage]).current().number
@@ -81,20 +99,48 @@ def comments_to_top_items(
     settings: Settings = Settings(),
     length: int = LIST_LENGTH,
     strict: bool = False,
+    converter: str = "nb",
 ) -> DataFrame:
     """Derive ratings from comments, add them to the explicit ones, train, and list every user's best books.
 
     Without ``stage``, the job runs whatever in ``output_dir`` is unfinished or out of date, and returns
     the lists. With one of ``derive``, ``combine``, ``train`` and ``suggest``, it runs that stage afresh
-    and returns its result; the later stages then count as out of date.
+    and returns its result; the later stages then count as out of date. The ``converter`` rates comments
+    by a keyword model of the rated ones (``nb``) or by their ``sentiment``.
     """
     if stage is not None and stage not in STAGES:
         raise ValueError(f"Unknown stage {stage!r}; choose from {', '.join(STAGES)}")
-    workflow = Workflow(Inputs(spark, data_dir), Outputs(spark, output_dir), settings, length, strict)
+    if converter not in CONVERTERS:
+        raise ValueError(f"Unknown converter {converter!r}; choose from {', '.join(CONVERTERS)}")
+    workflow = Workflow(Inputs(spark, data_dir), Outputs(spark, output_dir), settings, length, strict, converter)
     if stage:
         workflow.run(stage)
-        return workflow.result(stage)
-    for name in STAGES:
-        if not workflow.is_finished(name):
-            workflow.run(name)
-    return workflow.result("suggest")
+    else:
+        workflow.bring_up_to_date()
+    return workflow.result(stage or "suggest")
+
+
+def sentiment_workflow(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    user_no: str = "guest",
+    settings: Settings = Settings(),
+    length: int = LIST_LENGTH,
+    strict: bool = False,
+) -> DataFrame:
+    """Run the workflow with sentiment ratings, and show every training rating's score and place in its user's list.
+
+    It needs neither rated comments nor a catalog. It reports the converted comments and the training
+    error, and stores the list of ``user_no`` as JSON in ``response``.
+    """
+    outputs = Outputs(spark, output_dir)
+    workflow = Workflow(Inputs(spark, data_dir), outputs, settings, length, strict, "sentiment", with_titles=False)
+    workflow.bring_up_to_date()
+    training, places = workflow.result("combine"), workflow.result("suggest").selectExpr(*ratings.PAIR, "rank")
+    placed = join_lookup(predict(training, workflow.model()), places, ratings.PAIR, "left", key_sample(training))
+    scored = outputs.replace("scored_ratings", placed.select(*training.columns, "prediction", "rank"))
+    n_converted, mse = workflow.result("derive").count(), scored.agg(model_quality.mse()).first()[0]
+    outputs.report("sentiment_workflow", n_converted=n_converted, training_mse=mse)
+    outputs.replace("response", suggestions.top_items_json(spark, data_dir, outputs.path("model"), length, user_no))
+    return scored.withColumnsRenamed({"prediction": "score", "rank": "list_rank"})

@@ -106,6 +106,7 @@ JOBS_AND_SQL = {
     suggestions.top_items_for_user: suggestions_sql.TOP_ITEMS_OF_GUEST,
     suggestions.top_items_batch: suggestions_sql.TOP_ITEMS,
     suggestions.top_unread_items: suggestions_sql.TOP_UNREAD_ITEMS,
+    suggestions.explain_top_items: suggestions_sql.EXPLAINED_ITEMS,
     suggestions.cold_start_items: suggestions_sql.BEST_LOVED_ITEMS,
     suggestions.top_users_for_item: suggestions_sql.TOP_USERS,
     neighbours.similar_items: neighbours_sql.NEAREST_BY_VECTOR,

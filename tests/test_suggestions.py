@@ -6,11 +6,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from starshelf.operators.vector_search import Shortcut
-from starshelf.plans import line_files_sql, neighbours, rating_tables_sql, suggestions
+from starshelf.operators import explanations
+from starshelf.plans import line_files_sql, neighbours, rating_tables_sql, suggestions, suggestions_sql
 from starshelf.sources.outputs import Outputs
 from tests import brute_force
-from tests.support import assert_rows, rows, saved_vectors, sql_rows, vector, write_tables
+from tests.support import assert_matches_sql, assert_rows, rows, saved_vectors, sql_rows, vector, write_tables
 
 INTERESTS = """
 SELECT user_no, item_id, coalesce(rated_at >= TIMESTAMP '2024-09-01', false)
@@ -104,24 +104,21 @@ def hits_per_list(lists, queries, candidates, allow_self):
         yield (listed >= np.sort(scores)[-10] - 1e-9).sum()
 
 
-@pytest.fixture(params=[("medium_dir", 0), ("dirty_dir", 0), ("dirty_dir", Shortcut.exact_up_to)], ids=str)
-def approximation(request):
-    data, exact_up_to = request.param
-    return request.getfixturevalue(data), Shortcut(exact_up_to=exact_up_to)
+@pytest.fixture(params=["small_dir", "medium_dir", "dirty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
-def test_approximate_lists_find_nearly_all_of_the_best_books(spark, approximation):
-    data_dir, shortcut = approximation
-    lists = ranked_lists(suggestions.approx_top_items(spark, data_dir, shortcut=shortcut))
+def test_approximate_lists_find_nearly_all_of_the_best_books(spark, data_dir):
+    lists = ranked_lists(suggestions.approx_top_items(spark, data_dir))
     hits = list(hits_per_list(lists, *saved_vectors(data_dir), allow_self=True))
     assert np.mean(hits) >= 9.5 and min(hits) >= 1
 
 
-def test_approximate_neighbours_find_nearly_all_of_the_nearest_users(spark, approximation):
-    data_dir, shortcut = approximation
+def test_approximate_neighbours_find_nearly_all_of_the_nearest_users(spark, data_dir):
     users, _ = saved_vectors(data_dir)
     units = {user: features / np.linalg.norm(features) for user, features in users.items() if any(features)}
-    lists = ranked_lists(neighbours.approx_similar_users(spark, data_dir, shortcut=shortcut))
+    lists = ranked_lists(neighbours.approx_similar_users(spark, data_dir))
     assert np.mean(list(hits_per_list(lists, units, units, allow_self=False))) >= 9
 
 
@@ -158,3 +155,14 @@ def test_fewer_tastes_than_segments(spark, tmp_path):
 def test_users_of_one_taste_share_a_segment(spark, tmp_path):
     data = write_tables(tmp_path, user_factors=[(1, "a", vector(1)), (2, "b", vector(1))])
     assert rows(neighbours.taste_clusters(spark, data)) == [("a", 0, 0.0), ("b", 0, 0.0)]
+
+
+def test_reasons_are_found_across_many_shelves_of_loved_books(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(explanations, "LOVED_BOOKS_PER_SHELF", 3)
+    assert_matches_sql(suggestions.explain_top_items(spark, small_dir), suggestions_sql.EXPLAINED_ITEMS, small_dir)
+
+
+def test_json_can_be_asked_for_one_user(spark, dirty_dir):
+    everybody = dict(rows(suggestions.top_items_json(spark, dirty_dir)))
+    assert rows(suggestions.top_items_json(spark, dirty_dir, user_no="007")) == [("007", everybody["007"])]
+    assert rows(suggestions.top_items_json(spark, dirty_dir, user_no="nobody at all")) == []

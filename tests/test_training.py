@@ -14,10 +14,20 @@ from starshelf.session import local_frame
 from starshelf.sources import models
 from starshelf.sources.outputs import Outputs
 from tests import brute_force
-from tests.support import assert_rows, assert_users_solved_last, rows, saved_vectors, sql_rows, stopping_at
+from tests.support import (
+    assert_rows,
+    assert_users_solved_last,
+    rows,
+    saved_vectors,
+    sql_rows,
+    stopping_at,
+    vector,
+    write_tables,
+)
 
 STORED = f"SELECT user_no, item_id, rating FROM ({rating_tables_sql.COMPLETE_RATINGS})"
 DELIVERED = f"SELECT user_no, item_id, rating FROM ({line_files_sql.GOOD_RATING_LINES})"
+TRIPLES = "user_no STRING, item_id BIGINT, rating INT"
 
 
 def vectors_of(listing):
@@ -64,21 +74,35 @@ def test_a_saved_model_of_any_rank_serves_the_suggestion_jobs(spark, dirty_dir,
     assert_rows(listed.drop("attrs"), [(rank, *match) for rank, match in enumerate(best, 1)])
 
 
-@pytest.mark.parametrize("max_ratings_per_key", [10, als.MAX_RATINGS_PER_KEY], ids=["hot keys", "no hot keys"])
-def test_both_solvers_obey_the_same_equations(spark, dirty_dir, max_ratings_per_key):
-    ratings = [row for row in sql_rows(DELIVERED, dirty_dir) if row[2] > 0]
-    trainer = als.Trainer(
-        local_frame(spark, ratings, "user_no STRING, item_id BIGINT, rating INT"), max_ratings_per_key
-    )
+def fitted(trainer, settings):
+    model = trainer.fit(settings)
+    return dict(rows(model.users, "user_no", "features")), dict(rows(model.items, "item_id", "features"))
+
 
-    def fit(settings):
-        model = trainer.fit(settings)
-        return dict(rows(model.users, "user_no", "features")), dict(rows(model.items, "item_id", "features"))
+@pytest.mark.parametrize("implicit", [False, True])
+def test_the_number_of_blocks_has_no_effect_on_the_model(spark, small_dir, implicit):
+    ratings = local_frame(spark, [row for row in sql_rows(STORED, small_dir) if row[2] > 0], TRIPLES)
+    with als.Trainer(ratings, n_blocks=1) as whole, als.Trainer(ratings, n_blocks=13) as divided:
+        for side, other in zip(*(fitted(trainer, Settings(implicit=implicit)) for trainer in (whole, divided))):
+            assert side.keys() == other.keys()
+            assert np.allclose(list(side.values()), list(other.values()), atol=1e-4)
+
+
+def test_a_user_and_a_book_with_a_third_of_the_ratings_each_are_spread_over_the_blocks(spark):
+    ratings = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 'guest', string(id % 997)) AS user_no", "if(id % 3 = 1, 7, id) AS item_id", "id % 50 AS rating"
+    )
+    with als.Trainer(ratings, n_blocks=16) as trainer:
+        for side in ("user_block", "item_block"):
+            assert max(n for _, n in rows(trainer.dealt.groupBy(side).count())) < 1.5 * 30_000 / 16
 
-    settings = Settings(rank=4, iterations=2)
-    assert_users_solved_last(ratings, *fit(settings))
 
-    users, items = fit(replace(settings, implicit=True))
+@pytest.mark.parametrize("n_blocks", [30, 1], ids=["split keys", "one block"])
+def test_explicit_and_implicit_models_obey_their_equations(spark, dirty_dir, n_blocks):
+    ratings, settings = [row for row in sql_rows(DELIVERED, dirty_dir) if row[2] > 0], Settings(rank=4, iterations=2)
+    with als.Trainer(local_frame(spark, ratings, TRIPLES), n_blocks) as trainer:
+        assert_users_solved_last(ratings, *fitted(trainer, settings))
+        users, items = fitted(trainer, replace(settings, implicit=True))
     all_books = np.array(list(items.values()))
     for user, features in users.items():
         books, confidence = map(
@@ -121,3 +145,47 @@ def test_warm_start_resumes_after_the_last_stored_sweep(spark, dirty_dir, output
     assert_rows(training.als_warm_start(spark, dirty_dir, output_dir), brute_force.sided(users, items))
     assert len(list(outputs.folder("warm_start_sweeps").newest_first())) == 3
     assert outputs.folder("reports/als_warm_start").current().notes["training_mse"] == pytest.approx(errors)
+
+
+def test_a_candidate_that_never_saw_the_tests_is_promoted_if_it_predicts_them_better(spark, medium_dir, output_dir):
+    last_lines = f"SELECT user_no, item_id, max(line_id) AS last FROM ({line_files_sql.GOOD_RATING_LINES}) GROUP BY ALL"
+    merged = f"({rating_tables_sql.MERGED_RATINGS}) LEFT JOIN ({last_lines}) USING (user_no, item_id)"
+    tests, seen = (
+        sql_rows(f"SELECT user_no, item_id, rating FROM {merged} WHERE (last % 5 = 0) IS {truth}", medium_dir)
+        for truth in ("TRUE", "NOT TRUE")
+    )
+    result = training.retrain_and_promote(spark, medium_dir, output_dir)
+    old = saved_vectors(medium_dir)
+    new = vectors_of(rows(training.load_als_model(spark, "", f"{output_dir}/candidate_model")))
+    assert_users_solved_last(seen, *new)
+
+    def score(user, item, users, items):
+        return float(np.dot(users[user], items[item])) if user in users and item in items else None
+
+    both = [row for row in tests if None not in (score(*row[:2], *old), score(*row[:2], *new))]
+    promoted = mean_squared_error(both, *new) < mean_squared_error(both, *old)
+    assert_rows(result, [(*row, score(*row[:2], *old), score(*row[:2], *new), promoted) for row in tests])
+    assert vectors_of(rows(training.load_als_model(spark, "", f"{output_dir}/model"))) == (new if promoted else old)
+    scored, mean = [row for row in tests if score(*row[:2], *new) is not None], statistics.fmean(row[2] for row in seen)
+    assert mean_squared_error(scored, *new) <= 0.8 * statistics.fmean((row[2] - mean) ** 2 for row in scored)
+
+
+@pytest.mark.parametrize("old_score, promoted", [(4, False), (-9, True)])
+def test_the_serving_model_stays_unless_a_better_one_is_saved_whole(spark, tmp_path, output_dir, old_score, promoted):
+    data = write_tables(
+        tmp_path,
+        rating_lines=[(1, "f", "amy,1,4"), (2, "f", "bob,1,4"), (3, "f", "bob,2,4"), (5, "f", "amy,2,4")],
+        user_factors=[(0, "amy", vector(old_score))],
+        item_factors=[(2, vector(1))],
+    )
+
+    def users_in_service():
+        return sorted(vectors_of(rows(training.load_als_model(spark, data, f"{output_dir}/model")))[0])
+
+    if promoted:
+        with stopping_at("model", after_successes=1):
+            training.retrain_and_promote(spark, data, output_dir, Settings(iterations=2))
+        assert users_in_service() == ["amy"]
+    result = training.retrain_and_promote(spark, data, output_dir, Settings(iterations=2))
+    assert rows(result, "promoted") == [(promoted,)]
+    assert users_in_service() == (["amy", "bob"] if promoted else ["amy"])

@@ -1,5 +1,6 @@
 """The staged workflow and the command line."""
 
+import json
 import statistics
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from starshelf import cli
 from starshelf.operators.factor_model import Settings
 from starshelf.plans import conversion_sql, line_files_sql
-from starshelf.plans.workflow import STAGES, comments_to_top_items
+from starshelf.plans.workflow import STAGES, comments_to_top_items, sentiment_workflow
 from starshelf.sources import models
 from starshelf.sources.outputs import Outputs
 from tests import brute_force
@@ -20,6 +21,7 @@ from tests.support import (
     rows,
     sql_rows,
     stopping_at,
+    write_text,
 )
 
 TRAINING_RATINGS = f"SELECT user_no, item_id, rating FROM ({conversion_sql.AUGMENTED_RATINGS})"
@@ -69,6 +71,48 @@ def test_new_files_and_settings_rebuild_just_the_stages_that_use_them(spark, tmp
     deliver(tmp_path, "rating_lines", [(10**6, "late.txt", "newcomer,100,5")])
     assert versions_after_run(length=3) == [1, 2, 2, 3]
     assert Outputs(spark, output_dir).read("top_items").where("user_no = 'newcomer'").count() == 3
+    assert versions_after_run(length=3, converter="sentiment") == [2, 3, 3, 4]
+    derived = Outputs(spark, output_dir).read("derived_ratings")
+    assert_matches_sql(derived, conversion_sql.SENTIMENT_RATINGS, str(tmp_path))
+
+
+def test_a_correction_of_equal_length_is_noticed_and_doubles_nothing(spark, tmp_path, output_dir):
+    def training_after(*lines):
+        write_text(tmp_path / "rating_lines" / "day.txt", *lines)
+        result = sentiment_workflow(spark, str(tmp_path), output_dir, settings=Settings(iterations=1))
+        return rows(result, "user_no", "rating")
+
+    deliver(tmp_path, "sentiment_terms", [("good", 0, 50), ("bad", 50, 0)])
+    write_text(tmp_path / "comment_lines" / "unrated" / "day.txt", "eve##*##1##*##good")
+    assert training_after("amy,1,1", "bob,2,4") == [("amy", 1), ("bob", 4), ("eve", 5)]
+    assert training_after("amy,1,5", "zoe,2,4") == [("amy", 5), ("eve", 5), ("zoe", 4)]
+    assert [Outputs(spark, output_dir).folder(name).current().number for name in STAGES.values()] == [1, 2, 2, 2]
+
+
+def test_the_sentiment_workflow_scores_and_places_every_training_rating(spark, small_dir, output_dir):
+    result, outputs = sentiment_workflow(spark, small_dir, output_dir), Outputs(spark, output_dir)
+    model = models.load_factor_model(outputs.folder("model"))
+    users, items = dict(rows(model.users, "user_no", "features")), dict(rows(model.items, "item_id", "features"))
+    lines = line_files_sql.GOOD_RATING_LINES
+    explicit = sql_rows(f"SELECT line_id, user_no, item_id, rating FROM ({lines})", small_dir)
+    derived = sql_rows(f"SELECT doc_id, user_no, item_id, rating FROM ({conversion_sql.SENTIMENT_RATINGS})", small_dir)
+    taken = {row[1:3] for row in explicit}
+    training = [("explicit", *row) for row in explicit] + [("derived", *r) for r in derived if r[1:3] not in taken]
+    assert_users_solved_last([row[2:] for row in training], users, items)
+
+    lists = {user: brute_force.best_matches(features, items, len(items)) for user, features in users.items()}
+    places = {
+        (user, item): (score, rank if rank <= 300 else None)
+        for user, best in lists.items()
+        for rank, (item, score) in enumerate(best, 1)
+    }
+    assert_rows(result, [(*row, *places[row[2:4]]) for row in training])
+    error = statistics.fmean((row[4] - places[row[2:4]][0]) ** 2 for row in training)
+    assert error < 0.6 * statistics.pvariance(row[4] for row in training)
+    report = outputs.folder("reports/sentiment_workflow").current().notes
+    assert report == {"n_converted": len(derived), "training_mse": pytest.approx(error)}
+    ((user, response),) = rows(outputs.read("response"))
+    assert [entry["bookId"] for entry in json.loads(response)] == [item for item, _ in lists[user][:300]]
 
 
 def test_listed_scores_fit_the_training_ratings(spark, small_dir):
