@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from starshelf.llm.arrays import distinct, offsets_of, owners_of, ranges, small_batches
 from starshelf.llm.block_max_wand import BlockMaxIndex
-from starshelf.llm.frames import ROW_KEY, keyed_texts, on_all_cores, once_per_worker, or_empty, row_key, stored, total
+from starshelf.llm.frames import ROW_KEY, keyed_texts, on_all_cores, or_empty, row_key, stored, total
 from starshelf.llm.words import gram_hashes, plain_words
+from starshelf.llm.workers import once_per_worker
 from starshelf.operators.lookups import join_lookup
 
 TERM_WORDS = 2

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starshelf.llm.digest_table import DigestTable
 from starshelf.llm.frames import keep_rows, on_all_cores, or_empty, row_key, stored
-from starshelf.operators.lookups import join_lookup
+from starshelf.operators.lookups import SALT_SHARE
+from starshelf.operators.partitioning import task_count
 
 
 def text_digest(text: Column) -> Column:
@@ -18,6 +19,13 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.when(only_ascii, F.lower(text)).otherwise(folded), 256))
 
 
+def _with_verdicts(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Groups that would crowd a task are joined in place. There is room for only a few of them per task."""
+    crowd = SALT_SHARE * rows.count() / task_count(rows.sparkSession)
+    hot = F.broadcast(verdicts.where(F.col("group_size") > crowd))
+    return rows.join(hot, "digest", "left_anti").join(verdicts, "digest").unionByName(rows.join(hot, "digest"))
+
+
 class DigestIndex:
     """One row of ``digest`` and ``keep_id`` for every text seen so far, bucketed and sorted by digest.
 
@@ -58,4 +66,4 @@ class DigestIndex:
         self.table.append(self.table.merge(groups.select("digest", "last_id"), "left_anti"))
         verdicts = stored(self.table.merge(groups, "inner"))
         kept = (F.col("row") == F.col("last_row")) & F.col("keep_id").eqNullSafe(F.col("last_id"))
-        return join_lookup(rows, verdicts, "digest").withColumn("kept", kept)
+        return _with_verdicts(rows, verdicts).withColumn("kept", kept)

@@ -1,14 +1,11 @@
-"""What the corpus operators share on the Spark side: their input, row keys, stored steps and models."""
+"""What the corpus operators share on the Spark side: their input, row keys and stored steps."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import TypeVar
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starshelf.llm.arrays import text_portions
 from starshelf.operators.partitioning import estimated_bytes
 from starshelf.scratch import materialize
 
@@ -18,8 +15,6 @@ SMALLEST_SPLIT_BYTES = 4 << 20
 MAX_FILTER_WORDS = 1 << 20
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-Model = TypeVar("Model")
-
 
 def or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
@@ -84,27 +79,3 @@ def stored(frame: DataFrame) -> DataFrame:
 
 def total(frame: DataFrame, amount: Column | str) -> int:
     return frame.agg(F.sum(amount)).first()[0] or 0
-
-
-def once_per_worker(spark: SparkSession, build: Callable[..., Model], *parts: object) -> Callable[[], Model]:
-    """Broadcast the plain parts of a model of bounded size. Each Python worker builds it once and keeps it."""
-    shipped = spark.sparkContext.broadcast({"parts": parts})
-
-    def model() -> Model:
-        state = shipped.value
-        if "model" not in state:
-            state["model"] = build(*state["parts"])
-        return state["model"]
-
-    return model
-
-
-def apply_to_text(kernel: Callable[[pa.Array], pa.Array], text: Column | str, returns: str, max_bytes: int) -> Column:
-    """Compute a column by giving ``kernel`` whole texts, about ``max_bytes`` of them at a time."""
-
-    @F.arrow_udf(returns)
-    def in_portions(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[part]) for part in text_portions(texts, max_bytes)])
-
-    # Marked like this, the call is not repeated for every filter and field that uses it.
-    return in_portions.asNondeterministic()(or_empty(text))

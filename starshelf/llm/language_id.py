@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starshelf.llm.arrays import flat_bytes, offsets_of
-from starshelf.llm.frames import apply_to_text, on_all_cores, once_per_worker, or_empty
+from starshelf.llm.frames import on_all_cores, or_empty
 from starshelf.llm.suffix_automaton import Automaton, build_automaton, count_phrases, to_lanes
 from starshelf.llm.words import within
+from starshelf.llm.workers import apply_to_text, once_per_worker
 from starshelf.operators.ranking import top_per_group
 from starshelf.session import local_frame
 

@@ -17,7 +17,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starshelf.llm.frames import apply_to_text, id_and_text, on_all_cores, once_per_worker
+from starshelf.llm.frames import id_and_text, on_all_cores
+from starshelf.llm.workers import apply_to_text, once_per_worker
 
 # The kinds that are reported whatever they hold, in the order that breaks ties. Group 1 is the secret.
 BASE_PATTERNS = {

@@ -13,8 +13,8 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from starshelf.llm.arrays import cut_bytes, flat_bytes, offsets_of, text_portions
-from starshelf.llm.frames import once_per_worker
 from starshelf.llm.words import is_space, within
+from starshelf.llm.workers import once_per_worker
 
 END_ID = 1
 BATCH_BYTES = 6 << 20

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from starshelf.llm.arrays import small_batches
 from starshelf.llm.character_model import fit_character_model
 from starshelf.llm.deobfuscation import restore
-from starshelf.llm.frames import apply_to_text, id_and_text, on_all_cores, once_per_worker, stored
+from starshelf.llm.frames import id_and_text, on_all_cores, stored
+from starshelf.llm.workers import apply_to_text, once_per_worker
 from starshelf.operators.partitioning import task_count
 from starshelf.operators.ranking import top_per_group
 
