@@ -28,6 +28,7 @@ STRETCHED_COST = 0.5
 NOTHING = 0
 # Longer words are decoded in stretches of this many characters, all in step.
 LANE_CHARS = 48
+LANES_AT_ONCE = 4096
 LATTICE_BYTES = 1 << 19
 
 
@@ -86,8 +87,11 @@ def _decode(words: pa.Array, counts: np.ndarray) -> pa.Array:
     codes, offsets = code_points(pc.binary_join_element_wise(words, "", " "))
     n_lanes = -(-np.diff(offsets) // LANE_CHARS)
     starts = np.repeat(offsets[:-1], n_lanes) + ranges(np.zeros_like(n_lanes), n_lanes) * LANE_CHARS
-    decoded = viterbi(*_lattice(codes, offsets), np.append(starts, len(codes)), counts)
-    lines = np.insert(decoded, offsets[1:-1], ord("\n"))
+    (readings, costs), borders, decoded = _lattice(codes, offsets), np.append(starts, len(codes)), []
+    for first in range(0, len(starts), LANES_AT_ONCE):
+        lanes = borders[first : first + LANES_AT_ONCE + 1]
+        decoded.append(viterbi(readings[lanes[0] : lanes[-1]], costs[lanes[0] : lanes[-1]], lanes - lanes[0], counts))
+    lines = np.insert(np.concatenate(decoded), offsets[1:-1], ord("\n"))
     return pc.ascii_rtrim_whitespace(pa.array(lines[lines != NOTHING].tobytes().decode("utf-32-le").split("\n")))
 
 
