@@ -7,7 +7,7 @@ from starshelf.llm.digest_index import DigestIndex
 from starshelf.llm.frames import stored
 from starshelf.llm.jaccard_join import JaccardJoin
 from starshelf.llm.language_id import fit_languages
-from starshelf.llm.queries import packing_report, read_table
+from starshelf.llm.queries import packing_report
 from starshelf.scratch import scratch_path
 
 
@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half or more of an item of the table ``benchmark``."""
-    return without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    return without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
