@@ -4,7 +4,8 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,14 +49,22 @@ JOB_MODULES = (
 )
 JOB_PARAMETERS = ["spark", "data_dir"]
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in JOB_MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == JOB_PARAMETERS
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that take a session and a data folder, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == JOB_PARAMETERS
+    }
+
+
+JOBS = jobs_in(*JOB_MODULES)
 
 
 def _defaults(job: Callable) -> dict[str, object]:
@@ -77,14 +86,17 @@ def _add_options(parser: argparse.ArgumentParser, defaults: dict[str, object]) -
         parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {default!r}", **form)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starshelf", description="Turn ratings and comments into book suggestions.")
+def build_parser(
+    jobs: Jobs = JOBS, prog: str = "starshelf", summary: str = "Turn ratings and comments into book suggestions."
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=prog, description=summary)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--result", help="write the job's result to this new Parquet folder instead of showing it")
+        command.set_defaults(function=job)
         _add_options(command, _defaults(job))
     return parser
 
@@ -95,7 +107,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
             return type(default)(**{field: getattr(arguments, field) for field in dataclasses.asdict(default)})
         return getattr(arguments, name)
 
-    job = JOBS[arguments.job]
+    job = arguments.function
     result = job(spark, arguments.data_dir, **{name: value(name, default) for name, default in _defaults(job).items()})
     if arguments.result:
         result.write.parquet(arguments.result)
@@ -103,8 +115,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("starshelf").setLevel(logging.INFO)
     with build_session() as spark:
