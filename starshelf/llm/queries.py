@@ -19,7 +19,7 @@ RECORD_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -32,7 +32,7 @@ def token_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as token records, read the files back, and report each document's place and checksum."""
-    docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_file(RECORD_TOKENIZER, tokenizer_dir)
+    docs, tokenizer = _table(spark, data_dir, "documents"), tokenizer_file(RECORD_TOKENIZER, tokenizer_dir)
     records = write_token_records(docs, output_dir or scratch_path(spark), tokenizer).read()
     n_tokens = F.expr("octet_length(ids) DIV 4").alias("n_tokens")
     return records.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
@@ -40,17 +40,17 @@ def token_records(
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked, directly or not, by 75 percent of their five-word shingles."""
-    return JaccardJoin(read_table(spark, data_dir, "documents")).components()
+    return JaccardJoin(_table(spark, data_dir, "documents")).components()
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Add the documents to the digest index under ``index_dir``, or to a new one, and say which of them stay."""
-    return DigestIndex(spark, index_dir or scratch_path(spark)).add(read_table(spark, data_dir, "documents"))
+    return DigestIndex(spark, index_dir or scratch_path(spark)).add(_table(spark, data_dir, "documents"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from the documents that are not held out, and identify the language of all."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _table(spark, data_dir, "documents")
     return fit_languages(docs.where(~held_out())).identify(docs).select("doc_id", held_out(), "lang_pred", "score")
 
 
@@ -58,7 +58,7 @@ def archived_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_revisit_bytes: int = 0
 ) -> DataFrame:
     """Store the pages in a content-addressed archive, rebuild WARC files from it, and report what the files hold."""
-    pages, folder = read_table(spark, data_dir, "pages"), output_dir or scratch_path(spark)
+    pages, folder = _table(spark, data_dir, "pages"), output_dir or scratch_path(spark)
     archive = ContentArchive(spark, f"{folder}/archive")
     archive.add(warc.page_headers(pages, min_revisit_bytes), warc.page_payloads(pages))
     warc.write_warc(archive.records(), f"{folder}/warc")
@@ -67,7 +67,7 @@ def archived_pages(
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document whether it holds items of the benchmark, and which."""
-    return contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
+    return secret_scan.find_secrets(_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.BASE_PATTERNS),
         F.sha2(listed(of_kinds(*secret_scan.BASE_PATTERNS)), 256).alias("base_sha256"),
@@ -89,7 +89,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every repeated string of 400 bytes, and report what each document loses and a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    return remove_repeats(_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
@@ -100,8 +100,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from the labels that are not held out, and score all documents."""
-    docs = read_table(spark, data_dir, "documents")
-    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    docs = _table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out()))
     return model.classify(docs).select("doc_id", held_out(), "score", "predicted")
 
 
@@ -114,4 +114,4 @@ def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and report where each piece lies."""
-    return packing_report(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing_report(_table(spark, data_dir, "documents"), tokenizer_dir)
