@@ -53,8 +53,8 @@ class Overlap:
 
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
-    """The distinct items as ``item_id``, ``question`` and ``answer``. A single column ``text`` is split in two."""
-    if "question" not in benchmark.columns:
+    """The distinct items as ``item_id``, ``question`` and ``answer``. A column ``text`` is split in two."""
+    if "text" in benchmark.columns:
         question = F.regexp_extract(or_empty(), QUESTION, 1)
         answer = F.substr(or_empty(), F.length(question) + 1)
     else:
@@ -176,7 +176,7 @@ def _keyed_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Dat
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One row per document and leaked item: ``doc_id``, ``item_id``, ``bm25_share`` and the two overlaps.
 
-    ``benchmark`` has ``item_id`` and either ``question`` and ``answer``, or ``text``. Null and empty
+    ``benchmark`` has ``item_id`` and ``text``, or else ``question`` and ``answer``. Null and empty
     texts and items match nothing, repeated items count once, and repeated documents each get their rows.
     """
     leaks = _keyed_leaks(docs, benchmark, overlap)

@@ -16,7 +16,7 @@ SYLLABLES = {
 }
 # Names that the operators use for columns of their own.
 CLASHING = """row row_key digest rank score found spans ids length start offset group node block count copy kept
-    text_hash piece payload header size hash toxic lot item _salt _row""".split()
+    text_hash piece payload header size hash toxic lot item question answer word bits _salt _row""".split()
 
 
 def prose(seed: int, n_words: int, lang: str = "north") -> str:
