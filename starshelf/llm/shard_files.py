@@ -4,6 +4,7 @@ Every attempt of a task writes under a new name and reports it in a row. Spark c
 one attempt only, and readers go by those rows, so what a lost executor left behind is never read.
 """
 
+import re
 import uuid
 from urllib.parse import quote
 
@@ -20,7 +21,8 @@ def attempt_name(suffix: str) -> str:
 
 
 def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(f"{folder}/{name}", safe="/:@"))
+    address = re.sub("^s3a:", "s3:", f"{folder}/{name}")
+    return FileSystem.from_uri(quote(address, safe="/:@"))
 
 
 def create(folder: str, name: str) -> pa.NativeFile:
