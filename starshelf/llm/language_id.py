@@ -1,7 +1,7 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut into the longest phrases that occur in a language's reference text. The phrases, each
-priced at the bits that it takes to point into that reference, estimate the text's cross-entropy.
+A text is cut into the longest phrases that occur in a language's labelled text, its exemplar. The
+phrases, each priced at the bits that it takes to point there, estimate the text's cross-entropy.
 """
 
 from collections.abc import Callable, Collection
@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 MIN_SCORE = 0.5
 BATCH_BYTES = 4 << 20
 LETTER = r"\p{L}"
-# What a phrase costs besides its position: without it, a tiny reference would win by its short pointers.
+# What a phrase costs besides its position: without it, a tiny exemplar would win by its short pointers.
 PHRASE_LENGTH_BITS = 8
 # A language that needs this many bits more than another is held to be e times less likely.
 BITS_PER_LOG_ODDS = 16
@@ -38,12 +38,12 @@ class Sample:
     """The bounds of the training sample, and so of the model.
 
     Each language takes an excerpt of ``excerpt_chars`` from the middle of ``rows_per_language`` rows,
-    chosen by hash, until it has ``reference_bytes``. More than ``max_languages`` are refused.
+    chosen by hash, until it has ``exemplar_bytes``. More than ``max_languages`` are refused.
     """
 
     rows_per_language: int = 600
     excerpt_chars: int = 500
-    reference_bytes: int = 1 << 16
+    exemplar_bytes: int = 1 << 16
     max_languages: int = 256
 
 
@@ -133,9 +133,9 @@ def fit_languages(docs: DataFrame, sample: Sample = Sample()) -> LanguageModel:
 
     def learn(rows: pa.Table) -> pa.Table:
         data, _ = letters_only(pc.binary_join_element_wise(rows.sort_by("lot")["excerpt"].unique(), "", " "))
-        reference = data[: sample.reference_bytes].tobytes()
-        parts = {name: [part.tobytes()] for name, part in build_automaton(reference)._asdict().items()}
-        return pa.table({"lang": rows["lang"][:1], "n_bytes": [len(reference)], **parts})
+        exemplar = data[: sample.exemplar_bytes].tobytes()
+        parts = {name: [part.tobytes()] for name, part in build_automaton(exemplar)._asdict().items()}
+        return pa.table({"lang": rows["lang"][:1], "n_bytes": [len(exemplar)], **parts})
 
     automata = sorted(_draw(docs, sample).groupBy("lang").applyInArrow(learn, AUTOMATA).collect())
     parser = once_per_worker(docs.sparkSession, CrossParser, [row.asDict() for row in automata])

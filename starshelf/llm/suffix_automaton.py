@@ -1,4 +1,4 @@
-"""A suffix automaton of one reference text, and the greedy parsing of many texts against it."""
+"""A suffix automaton of one text, the exemplar, and the greedy parsing of many texts against it."""
 
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ class Automaton(NamedTuple):
     targets: np.ndarray
 
 
-def build_automaton(reference: bytes) -> Automaton:
+def build_automaton(exemplar: bytes) -> Automaton:
     """The online construction of Blumer et al. (1985): under two states and three transitions per byte."""
     moves: list[dict[int, int]] = [{}]
     links, depths, last = [-1], [0], 0
@@ -31,7 +31,7 @@ def build_automaton(reference: bytes) -> Automaton:
         depths.append(depth)
         return len(moves) - 1
 
-    for byte in reference:
+    for byte in exemplar:
         state, last = last, add_state({}, 0, depths[last] + 1)
         while state >= 0 and byte not in moves[state]:
             moves[state][byte] = last
@@ -76,7 +76,7 @@ def _parsing_table(automaton: Automaton) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_phrases(automaton: Automaton, lanes: np.ndarray) -> np.ndarray:
-    """Cut each lane into the longest substrings of the reference and count them. An unknown byte is a phrase."""
+    """Cut each lane into the longest substrings of the exemplar and count them. An unknown byte is a phrase."""
     table, columns = _parsing_table(automaton)
     flat, just_begun = table.ravel(), table.shape[1] ** 2
     states = np.full(lanes.shape[1], (table.shape[1] - 2) * table.shape[1], np.int32)

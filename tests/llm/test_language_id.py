@@ -23,19 +23,19 @@ def model(training):
     return fit_languages(training)
 
 
-def greedy_phrases(text: bytes, reference: bytes) -> int:
+def greedy_phrases(text: bytes, exemplar: bytes) -> int:
     count = 0
     while text:
-        text, count = text[max(n for n in range(len(text) + 1) if n < 2 or text[:n] in reference) :], count + 1
+        text, count = text[max(n for n in range(len(text) + 1) if n < 2 or text[:n] in exemplar) :], count + 1
     return count
 
 
 @settings(max_examples=200, deadline=None)
 @given(st.text("abc", max_size=60).map(str.encode), st.text("abcd", max_size=60).map(lambda text: text.encode() * 7))
-def test_the_automaton_parses_into_the_longest_matches(reference, text):
+def test_the_automaton_parses_into_the_longest_matches(exemplar, text):
     lanes, _ = to_lanes(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
-    wanted = [greedy_phrases(text[at : at + LANE_BYTES], reference) for at in range(0, len(text), LANE_BYTES)]
-    assert count_phrases(build_automaton(reference), lanes).tolist() == wanted
+    wanted = [greedy_phrases(text[at : at + LANE_BYTES], exemplar) for at in range(0, len(text), LANE_BYTES)]
+    assert count_phrases(build_automaton(exemplar), lanes).tolist() == wanted
 
 
 def test_new_texts_get_their_language_however_uneven_the_training(spark, model):
