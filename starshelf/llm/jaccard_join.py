@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starshelf.llm import exchange, jaccard_screen
@@ -93,10 +93,15 @@ class JaccardJoin:
         similarity = self._similarity
 
         def verify(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-            guest_rank, rank = (np.rec.fromarrays([side["weight"], side["node"]]) for side in (guests, hosts))
-            places = np.unique(np.concatenate((rank, guest_rank)), return_inverse=True)[1]
-            block = Block(_texts(hosts), similarity)
-            links = block.links(_texts(guests), lambda guest, members: places[members] > places[len(hosts) + guest])
+            size, node, guest_size, guest_node = (
+                side[column].to_numpy() for side in (hosts, guests) for column in ("weight", "node")
+            )
+
+            def larger(guest: int, members: np.ndarray) -> np.ndarray:
+                excess = size[members] - guest_size[guest]
+                return np.where(excess == 0, node[members] > guest_node[guest], excess > 0)
+
+            links = Block(_texts(hosts), similarity).links(_texts(guests), larger)
             guest, member, intersection, union = np.array(list(links), np.int64).reshape(-1, 4).T
             ids = {"doc_id": guests["doc_id"].take(guest), "other_id": hosts["doc_id"].take(member)}
             return pa.table({**ids, "intersection": intersection, "union": union})
@@ -121,7 +126,7 @@ class JaccardJoin:
         rows = join_lookup(self._rows.select("row_key", "digest", "n_shingles"), leaders, "digest", "left")
         return rows.withColumn("leader", F.coalesce("leader", "row_key"))
 
-    def _grouped(self, frame: DataFrame, *keys: str):
+    def _grouped(self, frame: DataFrame, *keys: str) -> GroupedData:
         return frame.repartition(self._n_tasks, *keys).groupBy(*keys)
 
     def _merged_at_home(self) -> DataFrame:

@@ -159,16 +159,20 @@ class Block:
         sets = shingle_sets(texts, similarity)
         self._starts, self._sizes = sets.offsets[:-1], sets.sizes
         self._keys, self._members = index_entries(sets, similarity)
-        self._universe, self._elements = np.unique(sets.shingles, return_inverse=True)
+        self._universe, self._elements, self._uses = np.unique(sets.shingles, return_inverse=True, return_counts=True)
 
     def _lists(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = np.searchsorted(self._keys, keys)
         return starts, np.searchsorted(self._keys, keys, "right") - starts
 
-    def _overlaps(self, shingles: np.ndarray, members: np.ndarray) -> np.ndarray:
+    def _common_elements(self, shingles: np.ndarray, is_member: bool) -> np.ndarray:
+        """The numbers of those shingles of a set that some other member has."""
         places = np.searchsorted(self._universe, shingles) % len(self._universe)
+        return places[(self._universe[places] == shingles) & (self._uses[places] > is_member)]
+
+    def _overlaps(self, common_elements: np.ndarray, members: np.ndarray) -> np.ndarray:
         held = np.zeros(len(self._universe), bool)
-        held[places[self._universe[places] == shingles]] = True
+        held[common_elements] = True
         elements = self._elements[ranges(self._starts[members], self._sizes[members])]
         return np.add.reduceat(held[elements], offsets_of(self._sizes[members])[:-1], dtype=np.int64)
 
@@ -177,19 +181,19 @@ class Block:
 
         ``matter`` says which members are worth comparing with a guest. It may change its mind after each link.
         """
-        similarity = self._similarity
+        similarity, at_home = self._similarity, guests is self._texts
         sets = shingle_sets(guests, similarity)
         rows, keys = cheapest_probes(sets, similarity, lambda keys: self._lists(keys)[1])
         starts, lengths = self._lists(keys)
         borders = np.searchsorted(rows, np.arange(len(guests) + 1))
         for guest, size in enumerate(sets.sizes):
-            probes = slice(borders[guest], borders[guest + 1])
-            candidates = np.flatnonzero(np.bincount(self._members[ranges(starts[probes], lengths[probes])]))
-            candidates = candidates[matter(guest, candidates)]
-            if not len(candidates):
+            elements, probes = self._common_elements(sets.of(guest), at_home), slice(*borders[guest : guest + 2])
+            within_reach = similarity.holds(np.minimum(len(elements), self._sizes), size, self._sizes)
+            if not within_reach.any():
                 continue
-            common = self._overlaps(sets.of(guest), candidates)
-            likely = candidates[similarity.holds(common, size, self._sizes[candidates])]
+            candidates = np.flatnonzero(np.bincount(self._members[ranges(starts[probes], lengths[probes])]))
+            candidates = candidates[within_reach[candidates] & matter(guest, candidates)]
+            likely = candidates[similarity.holds(self._overlaps(elements, candidates), size, self._sizes[candidates])]
             own = similarity.shingles(guests[guest]) if len(likely) else set()
             while len(likely):
                 other = similarity.shingles(self._texts[likely[0]])
