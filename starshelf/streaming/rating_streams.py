@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starshelf.operators import least_squares, model_quality, naive_bayes, ratings
 from starshelf.operators.factor_model import predict
-from starshelf.operators.lookups import join_lookup, key_sample
+from starshelf.operators.lookups import join_lookup
 from starshelf.operators.ranking import top_per_group
 from starshelf.sources import line_formats
 from starshelf.sources.growing_tables import MergingTable, ReplacingTable, summed
@@ -134,16 +134,18 @@ def stream_user_vectors(
 ) -> DataFrame:
     """Keep users' vectors fresh as their ratings arrive, with the books' vectors held fixed.
 
-    The state per user is their normal equations, whose size doesn't grow with their ratings.
+    The state per user is their normal equations, whose size doesn't grow with their ratings. Books'
+    vectors are looked up in a step before, so that a book which turns hot is noticed in that very batch.
     """
     job = StreamJob("user_vectors", spark, data_dir, output_dir, follow)
     items, settings = job.inputs.item_vectors(model_dir)
     vectors = ReplacingTable(
         job.folder("vectors"), "user_no STRING, n_ratings BIGINT, features ARRAY<DOUBLE>", key=["user_no"]
     )
-    so_far = key_sample(job.inputs.table("book_ratings"))
+    arrivals = job.source("book_ratings").select("rating_id", *ratings.TRIPLE).dropna()
     partners = items.select("item_id", "features")
-    observations = join_lookup(_new_ratings(job, *ratings.TRIPLE), partners, "item_id", sample=so_far)
+    with_books = job.relay("observations", arrivals, lambda batch: join_lookup(batch, partners, "item_id"))
+    observations = first_arrivals(with_books, "rating_id")
     equations = least_squares.normal_equations(observations.withColumn("n", F.lit(1)), "user_no", settings)
 
     def store(changed: DataFrame, batch_id: int) -> None:

@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from starshelf import files
 from starshelf.scratch import materialize, short_lived_results
-from starshelf.session import on_one_machine
+from starshelf.session import local_frame, on_one_machine
 from starshelf.sources import line_formats, schemas, text_files
 from starshelf.sources.growing_tables import AppendTable
 from starshelf.sources.inputs import Inputs
@@ -24,6 +25,7 @@ from starshelf.sources.versions import VersionedFolder
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 MIN_ROWS_PER_TASK = 20_000
+POLL_SECONDS = 1
 # Lines of text files are numbered from their batch's id times this, so later batches have higher numbers.
 LINE_NUMBERS_PER_BATCH = 10**11
 # State has no watermark to expire it, so it belongs on disk. A session's own choice takes precedence.
@@ -50,6 +52,7 @@ class StreamJob:
         self._outputs = Outputs(spark, Outputs(spark, output_dir).path(name))
         self._spark = spark
         self._follow = follow
+        self._running: list[StreamingQuery] = []
 
     def folder(self, name: str) -> VersionedFolder:
         return self._outputs.folder(name)
@@ -59,7 +62,22 @@ class StreamJob:
         path = self.inputs.path(table)
         if not files.is_folder(self._spark, path):
             path = self._cut_into_files(table)
-        return self._reader(len(files.list_names(self._spark, path))).schema(schemas.TABLES[table]).parquet(path)
+        return self._parquet_source(path, schemas.TABLES[table])
+
+    def relay(self, name: str, stream: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply a step that must look at each batch as a whole, and give its results as a new stream.
+
+        They pass through a folder. After a stop some may come twice, so follow with :func:`first_arrivals`.
+        """
+        folder = files.create_folder(self._spark, self._outputs.path(f"{name}/rows"))
+
+        def hand_on(batch: DataFrame, _: int) -> None:
+            step(batch).write.parquet(folder, "append")
+
+        self._start(stream.writeStream, hand_on, f"{name}/checkpoint")
+        if not self._follow:
+            self._await_end()
+        return self._parquet_source(folder, step(local_frame(self._spark, [], stream.schema)).schema)
 
     def quarantine(self, table: str, parsed: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's bad lines once, with their reasons, and return its good ones."""
@@ -94,6 +112,10 @@ class StreamJob:
         self._run(stream.writeStream.outputMode(output_mode), lambda rows, batch_id: store(materialize(rows), batch_id))
 
     def _run(self, writer: DataStreamWriter, store: Store) -> None:
+        self._start(writer, store, "checkpoint")
+        self._await_end()
+
+    def _start(self, writer: DataStreamWriter, store: Store, checkpoint: str) -> None:
         def store_batch(batch: DataFrame, batch_id: int) -> None:
             with short_lived_results(batch.sparkSession):
                 store(batch, batch_id)
@@ -102,11 +124,19 @@ class StreamJob:
         if not self._follow:
             writer = writer.trigger(availableNow=True)
         with _state_settings(self._spark):
-            query = writer.start(checkpointLocation=self._outputs.path("checkpoint"))
+            self._running.append(writer.start(checkpointLocation=self._outputs.path(checkpoint)))
+
+    def _await_end(self) -> None:
+        """Wait until one of the job's queries ends or fails, and stop them all."""
         try:
-            query.awaitTermination()
+            while not any(query.awaitTermination(POLL_SECONDS) for query in self._running):
+                continue
         finally:
-            query.stop()
+            while self._running:
+                self._running.pop().stop()
+
+    def _parquet_source(self, path: str, schema: StructType | str) -> DataFrame:
+        return self._reader(len(files.list_names(self._spark, path))).schema(schema).parquet(path)
 
     def _reader(self, n_waiting_files: int) -> DataStreamReader:
         per_batch = MAX_FILES_PER_BATCH if self._follow else math.ceil(max(1, n_waiting_files) / BACKLOG_BATCHES)

@@ -3,11 +3,14 @@
 import random
 import threading
 import time
+from unittest import mock
 
 import pytest
 
+from starshelf.operators import lookups
 from starshelf.plans import line_files_sql, rating_tables_sql
 from starshelf.scratch import materialize
+from starshelf.session import local_frame
 from starshelf.sources import schemas
 from starshelf.sources.growing_tables import AppendTable
 from starshelf.sources.outputs import Outputs
@@ -26,6 +29,7 @@ from tests.support import (
     settings,
     sql_rows,
     stopping_at,
+    vector,
     write_tables,
     write_text,
 )
@@ -131,6 +135,30 @@ def test_user_vectors_need_no_broadcast(spark, small_dir):
         assert_rows(vectors, [(user, *figures) for user, figures in fitted.items()])
 
 
+def test_a_following_stream_hands_its_batches_on_to_a_second_one(spark, tmp_path, output_dir):
+    folder, deadline = Outputs(spark, output_dir).folder("user_vectors/vectors"), time.monotonic() + 120
+    deliver(tmp_path, "item_factors", [(1, vector(1)), (2, vector(0, 1))])
+    deliver(tmp_path, "book_ratings", [(1, "u", 1, 5, None)])
+    follower = threading.Thread(
+        target=rating_streams.stream_user_vectors, args=(spark, str(tmp_path), output_dir, None, True)
+    )
+    with settings(spark, NO_BROADCASTS), mock.patch.object(lookups, "local_frame", wraps=local_frame) as hot_keys:
+        follower.start()
+        try:
+            for n_batches in (1, 2):
+                while len(list(folder.newest_first())) < n_batches:
+                    assert time.monotonic() < deadline
+                    time.sleep(0.1)
+                deliver(tmp_path, "book_ratings", [(10 + n, "v", 2, 4, None) for n in range(5000)])
+        finally:
+            spark.streams.active[0].stop()
+            follower.join()
+    assert not spark.streams.active
+    assert {item for call in hot_keys.call_args_list for item, _ in call.args[1]} == {2}
+    vectors = rating_streams.stream_user_vectors(spark, str(tmp_path), output_dir)
+    assert rows(vectors, "user_no", "n_ratings") == [("u", 1), ("v", 5000)]
+
+
 def test_a_following_stream_picks_up_new_files(spark, tmp_path, output_dir):
     folder = Outputs(spark, output_dir).folder("ingest_ratings/current_ratings")
 
