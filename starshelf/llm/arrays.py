@@ -91,8 +91,15 @@ def text_portions(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     return portions(pc.binary_length(texts).to_numpy() + ROW_BYTES, max_bytes)
 
 
+def return_free_memory() -> None:
+    """Workers live on from stage to stage. Left alone, the heaps of Arrow and NumPy would each stay at their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Split batches by the bytes in one column, which bounds the memory of a kernel. No row is cut."""
     for batch in batches:
         for part in text_portions(batch[column], max_bytes):
             yield batch[part]
+    return_free_memory()

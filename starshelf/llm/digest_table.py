@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from starshelf import files
-from starshelf.llm.frames import releasing_shuffles
+from starshelf.llm.frames import frugally
 from starshelf.operators.partitioning import task_count
 
 
@@ -40,7 +40,7 @@ class DigestTable:
 
     def append(self, bucketed_rows: DataFrame) -> None:
         """Add rows whose digests are new, as one more sorted file in each bucket."""
-        with self._in_catalog() as name, releasing_shuffles(self._spark):
+        with self._in_catalog() as name, frugally(self._spark):
             bucketed_rows.write.insertInto(name)
 
     @contextmanager

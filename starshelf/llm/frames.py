@@ -13,7 +13,10 @@ ROW_KEY = "row_key struct<doc_id: bigint, text_hash: bigint>"
 # Spark makes no file split smaller than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 MAX_FILTER_WORDS = 1 << 20
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 def or_empty(text: Column | str = "text") -> Column:
@@ -61,19 +64,21 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of the block's writes as they end, not at a later garbage collection."""
-    before = spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Have the block's writes send small batches to Python, and free their shuffle files as soon as they end."""
+    before = {name: spark.conf.get(name) for name in FRUGAL_SETTINGS}
     try:
+        for name, value in FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame into the shared folder, where it outlives any executor, and read it back."""
-    with releasing_shuffles(frame.sparkSession):
+    with frugally(frame.sparkSession):
         return materialize(frame)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starshelf import files
 from starshelf.llm import shard_files, tokens
 from starshelf.llm.arrays import ROW_BYTES, offsets_of, small_batches
-from starshelf.llm.frames import id_and_text
+from starshelf.llm.frames import frugally, id_and_text
 from starshelf.operators.partitioning import task_count
 from starshelf.operators.ranking import running_totals
 
@@ -157,7 +157,8 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_i
     order = ["doc_id", "text_hash", "origin"]
     rows = id_and_text(docs).withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.select("doc_id", "text").mapInArrow(write_shard, INDEX).write.parquet(f"{folder}/index")
+    with frugally(spark):
+        in_order.select("doc_id", "text").mapInArrow(write_shard, INDEX).write.parquet(f"{folder}/index")
 
     data_set = TokenRecords(spark, folder)
     sizes = data_set.index().groupBy("file").agg(F.count("*").alias("n_records"), F.sum("n_tokens").alias("n_tokens"))

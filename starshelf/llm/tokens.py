@@ -17,9 +17,11 @@ from starshelf.llm.words import is_space, within
 from starshelf.llm.workers import once_per_worker
 
 END_ID = 1
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 4 << 20
 LIBRARY_CALL_BYTES = 32 << 10
-MAX_REMEMBERED_BYTES = 48 << 20
+MAX_REMEMBERED_BYTES = 40 << 20
+# What each batch of remembered words weighs besides them, so that tiny ones cannot pile up.
+CHUNK_BYTES = 32 << 10
 
 # Steps of a tokenizer that never look across the cuts of `_word_starts`, with the settings that this needs.
 WORD_BY_WORD_STEPS = (
@@ -88,8 +90,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._cuts_words = _works_word_by_word(json.loads(definition))
         self._end_id = end_id
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._words = pa.chunked_array([], pa.binary())
+        self._ids = pa.chunked_array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets of the texts in them."""
@@ -103,17 +105,24 @@ class Encoder:
         return np.insert(ids.values.to_numpy(), starts[1:], self._end_id), starts + np.arange(len(starts))
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+        if self._words.nbytes + self._ids.nbytes + self._words.num_chunks * CHUNK_BYTES > MAX_REMEMBERED_BYTES:
             # Common words turn up early, so the older half is the one to keep.
-            self._words, self._ids = (known[: len(known) // 2] for known in (self._words, self._ids))
+            self._remember(self._words.num_chunks // 2, [], [])
         wanted_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        known, is_new = wanted_as[wanted_as >= 0], np.ones(len(words), bool)
+        is_new[known] = False
+        new, recalled = words.filter(is_new), self._ids.filter(wanted_as >= 0)
         answers = [self._ask_library(new[part]) for part in text_portions(new, LIBRARY_CALL_BYTES)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *answers])
-        return self._ids.take(places)
+        learned = pa.chunked_array(answers, self._ids.type).combine_chunks()
+        if len(new):
+            self._remember(self._words.num_chunks, [new], [learned])
+        places = np.empty(len(words), np.int64)
+        places[np.append(known, np.flatnonzero(is_new))] = np.arange(len(words))
+        return pa.concat_arrays([*recalled.chunks, learned]).take(places)
+
+    def _remember(self, n_old_chunks: int, words: list[pa.Array], ids: list[pa.Array]) -> None:
+        self._words = pa.chunked_array(self._words.chunks[:n_old_chunks] + words, self._words.type)
+        self._ids = pa.chunked_array(self._ids.chunks[:n_old_chunks] + ids, self._ids.type)
 
     def _ask_library(self, words: pa.Array) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(words.cast(pa.string()).to_pylist(), add_special_tokens=False)

@@ -1,5 +1,6 @@
 """Bringing models and batch kernels to the Python workers."""
 
+import gc
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from starshelf.llm.arrays import text_portions
+from starshelf.llm.arrays import return_free_memory, text_portions
 from starshelf.llm.frames import or_empty
 
 Model = TypeVar("Model")
@@ -20,6 +21,8 @@ def once_per_worker(spark: SparkSession, build: Callable[..., Model], *parts: ob
     def model() -> Model:
         state = shipped.value
         if "model" not in state:
+            gc.collect()
+            return_free_memory()
             state["model"] = build(*state["parts"])
         return state["model"]
 
