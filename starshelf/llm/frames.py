@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from starshelf.operators.partitioning import estimated_bytes
 from starshelf.scratch import materialize
 
-ROW_KEY = "row_key struct<doc_id: bigint, text_hash: bigint>"
+ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+ROW_KEY = f"row_key {ROW_KEY_TYPE}"
 # Spark makes no file split smaller than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 MAX_FILTER_WORDS = 1 << 20
@@ -35,7 +36,8 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """What tells documents apart even if ids are null or repeated. Only repeated rows share a key."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(or_empty()).alias("text_hash"))
+    # With the very type of a stored key, nullable fields included, a join needs no cast and no further shuffle.
+    return F.struct("doc_id", F.xxhash64(or_empty())).cast(ROW_KEY_TYPE)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
