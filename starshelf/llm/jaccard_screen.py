@@ -16,7 +16,7 @@ from starshelf.llm import exchange
 from starshelf.llm.arrays import changes, offsets_of, ranges, small_batches
 from starshelf.llm.frames import ROW_KEY, stored, total, with_texts
 from starshelf.llm.segments import Sets, Similarity, in_all_bands, shingle_sets
-from starshelf.operators.lookups import join_lookup
+from starshelf.operators.lookups import Lookup
 from starshelf.operators.ranking import running_totals, top_per_group
 
 BATCH_BYTES = 1 << 20
@@ -139,7 +139,7 @@ def contender_blocks(texts: DataFrame, sets: DataFrame, similarity: Similarity,
     marks = _contenders(texts, sets, similarity).withColumn("mark", F.explode("landmarks")).drop("landmarks")
     rarity = marks.groupBy("mark").agg((F.count("*") == 1).alias("unshared"))
     place = F.min(F.when(~F.col("unshared"), F.col("mark"))).alias("place")
-    placed = join_lookup(marks, rarity, "mark").groupBy("digest", "first", "weight").agg(place)
+    placed = Lookup(marks, "mark").shuffle_join(rarity).groupBy("digest", "first", "weight").agg(place)
     lined_up = running_totals(placed, ["place", "digest"], ["weight"]).withColumnRenamed("weight_so_far", "node")
     with_text = with_texts(lined_up.withColumn("row_key", F.col("first.row_key")), texts)
     block = F.expr(f"(node - weight) DIV {block_weight}").alias("block")
