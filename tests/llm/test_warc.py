@@ -2,10 +2,13 @@ import base64
 import gzip
 import hashlib
 import io
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from starshelf.llm import warc
 from starshelf.llm.content_archive import ContentArchive
@@ -61,6 +64,25 @@ def test_pages_survive_the_archive_and_the_files(spark, output_dir, min_revisit_
     assert {"about:blank", "http://example.org/a%20b%0D%0AWARC-Type:%20revisit"} < targets
 
 
+def test_a_task_that_dies_while_writing_leaves_no_trace_in_the_result(spark, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            deadline = time.monotonic() + 60
+            while not list(tmp_path.glob("*.warc.gz")) and time.monotonic() < deadline:
+                time.sleep(0.1)
+            raise RuntimeError("made up for the test: the executor is lost")
+
+    header, http_head, _ = next(warc.parse_records(io.BytesIO(record(b"WARC-Type: resource\r\n", b"00000"))))
+    numbers = spark.range(10_000, 70_000, numPartitions=2).mapInArrow(die_once, "id bigint")
+    records = numbers.select(F.lit(header), F.lit(http_head), F.col("id").cast("string").cast("binary"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        warc.write_warc(records.toDF(*warc.RECORD_PARTS), str(tmp_path))
+    assert len(list(tmp_path.glob("*.warc.gz"))) > 2
+    payloads = warc.read_warc(spark, str(tmp_path)).select("payload").collect()
+    assert sorted(int(payload) for (payload,) in payloads) == list(range(10_000, 70_000))
+
+
 @pytest.fixture
 def foreign_archive(spark, tmp_path) -> ContentArchive:
     (tmp_path / "in").mkdir()
