@@ -20,6 +20,7 @@ from starshelf.llm.arrays import (
     mix,
     offsets_of,
     owners_of,
+    ranges,
     small_batches,
 )
 from starshelf.llm.frames import ROW_KEY, stored
@@ -55,28 +56,39 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _runs(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
-    data, offsets = flat_bytes(batch["text"])
+def _anchor_changes(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Slab by slab: the windows that have a new anchor, those anchors, and the windows whose anchor
+    stands at their very start and yet is the next window's too, which means that it recurs."""
     gram = 1 << max((length // 3).bit_length() - 1, 0)
-    window_ends = offsets[1:] - length + 1
-    borders = np.concatenate((offsets, window_ends))
     for base in range(0, len(data) - length + 1, SLAB_WINDOWS):
-        grams = _gram_hashes(data[base : base + SLAB_WINDOWS + length - 1], gram)
+        # A slab's last window is the next one's first.
+        grams = _gram_hashes(data[base : base + SLAB_WINDOWS + length], gram)
         anchors = _sliding_minimum(grams, length - gram + 1)
-        inside = borders[(borders > base) & (borders < base + len(anchors))] - base
-        firsts = distinct(np.concatenate((np.flatnonzero(changes(anchors)), inside)))
-        ends = np.append(firsts[1:], len(anchors))
-        recurring = np.flatnonzero(grams[: len(anchors) - 1] == anchors[1:])
-        weights = 1 + (np.searchsorted(recurring, ends - 1) > np.searchsorted(recurring, firsts))
-        rows = np.searchsorted(offsets, base + firsts, "right") - 1
-        runs = {
-            "row_key": batch["row_key"].take(rows),
-            "first": base + firsts - offsets[rows],
-            "n_windows": (ends - firsts).astype(np.int32),
-            "anchor": anchors[firsts],
-            "weight": weights.astype(np.int32),
-        }
-        yield pa.record_batch(runs).filter(base + firsts < window_ends[rows])
+        new = np.flatnonzero(changes(anchors))[1 if base else 0 :]
+        yield base + new, anchors[new], base + np.flatnonzero(grams[: len(anchors) - 1] == anchors[1:])
+
+
+def _runs(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+    """The runs of some texts. Each text gets the same ones wherever it stands in a batch."""
+    data, offsets = flat_bytes(batch["text"])
+    n_windows = np.maximum(np.diff(offsets) - length + 1, 0)
+    if not n_windows.any():
+        return
+    new, anchors, recurring = map(np.concatenate, zip(*_anchor_changes(data, length)))
+    n_slabs, window_ends = -(-n_windows // SLAB_WINDOWS), offsets[:-1] + n_windows
+    slab_starts = np.repeat(offsets[:-1], n_slabs) + ranges(np.zeros_like(n_slabs), n_slabs) * SLAB_WINDOWS
+    borders = distinct(np.concatenate((new, slab_starts, window_ends)))
+    firsts, ends = borders[:-1], borders[1:]
+    rows = np.searchsorted(offsets, firsts, "right") - 1
+    recurs = np.searchsorted(recurring, ends - 1) > np.searchsorted(recurring, firsts)
+    runs = {
+        "row_key": batch["row_key"].take(rows),
+        "first": firsts - offsets[rows],
+        "n_windows": (ends - firsts).astype(np.int32),
+        "anchor": anchors[np.searchsorted(new, firsts, "right") - 1],
+        "weight": 1 + recurs.astype(np.int32),
+    }
+    yield pa.record_batch(runs).filter(firsts < window_ends[rows])
 
 
 def _passages(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -107,8 +119,7 @@ def suspect_passages(texts: DataFrame, length: int) -> DataFrame:
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, BATCH_BYTES):
-            if parts := list(_runs(batch, length)):
-                yield pa.concat_batches(parts)
+            yield from _runs(batch, length)
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_passages(batch, length) for batch in small_batches(batches, BATCH_BYTES))

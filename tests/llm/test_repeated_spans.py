@@ -3,11 +3,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as trials
 from hypothesis import strategies as st
 
+from starshelf.llm import anchors
 from starshelf.llm.repeated_spans import remove_repeats
 from starshelf.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose
@@ -60,6 +62,17 @@ def test_other_lengths(spark, length):
     assert bag(as_tuples(remove_repeats(documents(spark, rows), length, 700))) == bag(without_repeats(rows, length))
 
 
+def test_a_text_has_the_same_runs_wherever_it_stands():
+    text = f"{prose(1, 15_000)} {'ab' * 300}"
+
+    def runs_after(*others: str) -> list[dict]:
+        batch = pa.record_batch({"row_key": [*[0] * len(others), 1, 0], "text": [*others, text, ""]})
+        return [run for run in next(anchors._runs(batch, 400)).to_pylist() if run["row_key"]]
+
+    assert runs_after() == runs_after("", "short") == runs_after(prose(2, 9000))
+    assert sum(run["n_windows"] for run in runs_after()) == len(text) - 399
+
+
 @trials(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"\0" * 11])).map(b"".join))
 def test_suffixes_are_sorted_and_their_common_prefixes_right(text):
