@@ -23,7 +23,7 @@ from starshelf.llm.arrays import (
     ranges,
     small_batches,
 )
-from starshelf.llm.frames import ROW_KEY, stored
+from starshelf.llm.frames import ROW_KEY, stored, with_texts
 from starshelf.operators.lookups import join_lookup
 
 BATCH_BYTES = 2 << 20
@@ -129,5 +129,5 @@ def suspect_passages(texts: DataFrame, length: int) -> DataFrame:
     run = F.struct("first", "n_windows", "anchor", "weight", "uses")
     in_order = F.sort_array(F.collect_set(run)).alias("runs")
     suspects = stored(join_lookup(runs, recurring, "anchor").groupBy("row_key").agg(in_order))
-    passages = texts.join(suspects.hint("merge"), "row_key").mapInArrow(cut_out, PASSAGES)
+    passages = with_texts(suspects, texts).mapInArrow(cut_out, PASSAGES)
     return stored(passages.withColumn("passage", F.monotonically_increasing_id()))
