@@ -7,6 +7,7 @@ of books never become rows, and neither a hot token nor a hot book is gathered i
 
 Every block meets itself first. That gives each book a floor for its last listed partner, and the book
 then visits only the blocks whose sets are close enough to its own in size to reach that floor.
+There, counts that are too low for the floor never leave the task.
 """
 
 import math
@@ -32,7 +33,9 @@ SLOTS_PER_TASK = 100_000_000
 STEPS_PER_SLAB = 1 << 18
 ROWS_PER_STRIP = 128
 # A tile with fewer steps than this part of its cells is counted by sorting, without any counters.
-SPARSE_SHARE = 1 / 16
+SPARSE_SHARE = 1 / 32
+# A visitor's entry in a list of slots has, above these bits, the least count that is of use to it.
+SLOT_BITS = 16
 
 TILE = ["block", "other_block"]
 PARTIAL_ROW = "block INT, other_block INT, n_lanes INT, slot SMALLINT, other_slots BINARY, counts BINARY"
@@ -52,9 +55,15 @@ def _by_tile(batches: Batches) -> Iterator[Batches]:
     return (tile for _, tile in groupby(pieces(), lambda piece: [piece[name][0].as_py() for name in TILE]))
 
 
-def _steps(tokens: pa.RecordBatch, n_slots: int) -> Iterator[np.ndarray]:
-    """The cells of the outer product of every token's ``slots`` and ``other_slots``, slab by slab."""
-    slots, other_slots = tokens["slots"].flatten().to_numpy(), tokens["other_slots"]
+def _steps(tokens: pa.RecordBatch, least_counts: np.ndarray) -> Iterator[np.ndarray]:
+    """The cells of the outer product of every token's ``slots`` and ``other_slots``, slab by slab.
+
+    If this task has the whole tile, and so its final counts, the books' ``least_counts`` are noted.
+    """
+    least, slots = np.divmod(tokens["slots"].flatten().to_numpy().astype(np.int64), 1 << SLOT_BITS)
+    slots, other_slots, n_slots = slots.astype(np.int16), tokens["other_slots"], len(least_counts)
+    if tokens["n_lanes"][0].as_py() == 1:
+        least_counts[slots] = np.maximum(least, 1)
     in_row_order = np.argsort(slots, kind="stable")
     owners = np.repeat(np.arange(len(tokens)), tokens["slots"].value_lengths())
     steps = other_slots.value_lengths().to_numpy()[owners]
@@ -65,21 +74,24 @@ def _steps(tokens: pa.RecordBatch, n_slots: int) -> Iterator[np.ndarray]:
 
 
 def _counted(tile: Batches, counters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A tile's filled cells and their counts, in order and in whole rows. The counters are left empty."""
-    slabs, first_slabs, n_steps = chain.from_iterable(_steps(tokens, len(counters)) for tokens in tile), [], 0
+    """A tile's useful cells and their counts, in order and in whole rows. The counters are left empty."""
+    least_counts = np.ones(len(counters), np.uint32)
+    slabs, first_slabs, n_steps = chain.from_iterable(_steps(tokens, least_counts) for tokens in tile), [], 0
     while n_steps <= SPARSE_SHARE * counters.size:
         if (slab := next(slabs, None)) is None:
-            yield np.unique(np.concatenate(first_slabs, dtype=np.int32), return_counts=True)
+            cells, counts = np.unique(np.concatenate(first_slabs, dtype=np.int32), return_counts=True)
+            useful = counts >= least_counts[cells // len(counters)]
+            yield cells[useful], counts[useful]
             return
         first_slabs.append(slab)
         n_steps += len(slab)
     for slab in chain(first_slabs, slabs):
         np.add.at(counters.ravel(), slab, np.uint32(1))
     for first in range(0, len(counters), ROWS_PER_STRIP):
-        strip = counters[first : first + ROWS_PER_STRIP].ravel()
-        if len(cells := np.flatnonzero(strip > 0)):
-            counts, strip[cells] = strip[cells], 0
-            yield first * len(counters) + cells, counts
+        strip = counters[first : first + ROWS_PER_STRIP]
+        cells = np.flatnonzero(strip >= least_counts[first : first + ROWS_PER_STRIP, None])
+        yield first * len(counters) + cells, strip.take(cells)
+        strip.fill(0)
 
 
 def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
@@ -98,7 +110,7 @@ def _multiply(batches: Batches, n_slots: int) -> Batches:
                 **{name: pa.repeat(first[name][0], len(slots)) for name in (*TILE, "n_lanes")},
                 "slot": slots.astype(np.int16),
                 "other_slots": _packed((cells % n_slots).astype(np.int16), lengths),
-                "counts": _packed(counts.astype(np.min_scalar_type(counts.max())), lengths),
+                "counts": _packed(counts.astype(np.min_scalar_type(counts.max(initial=0))), lengths),
             }
             yield pa.record_batch(rows)
 
@@ -127,7 +139,8 @@ def _choose(batches: Batches, k: int, min_shared: int) -> Batches:
             is_partner = (shared >= min_shared) & (other_ids[others] != ids[slot])
             others, shared = others[is_partner], shared[is_partner]
             jaccard = shared / (sizes[slot] + other_sizes[others] - shared)
-            best = np.lexsort((other_ids[others], -jaccard))[:k]
+            leading = np.flatnonzero(jaccard >= (np.partition(jaccard, -k)[-k] if len(jaccard) > k else 0))
+            best = leading[np.lexsort((other_ids[others[leading]], -jaccard[leading]))[:k]]
             found.append((np.full(len(best), ids[slot]), other_ids[others[best]], shared[best], jaccard[best]))
         if found:
             columns = [np.concatenate(parts) for parts in zip(*found)]
@@ -135,9 +148,10 @@ def _choose(batches: Batches, k: int, min_shared: int) -> Batches:
 
 
 def _worthwhile_blocks(books: DataFrame, at_home: DataFrame, k: int) -> DataFrame:
-    """For every book, the ``first`` and ``last`` block that can match its ``k``-th partner in its own block.
+    """For every book, the ``first`` and ``last`` block that can match its ``k``-th partner in its own block,
+    and its ``entry`` as a visitor.
 
-    No Jaccard index exceeds the smaller set's size over the larger one's.
+    No Jaccard index exceeds the smaller set's size over the larger one's, or the shared part of either set.
     """
     floors = at_home.groupBy("item_id").agg(F.when(F.count("*") == k, F.min("jaccard")).alias("floor"))
     sizes = sorted(books.groupBy("block").agg(F.min("size"), F.max("size")).collect())
@@ -147,14 +161,16 @@ def _worthwhile_blocks(books: DataFrame, at_home: DataFrame, k: int) -> DataFram
         return F.least("size", largest[block]) / F.greatest("size", smallest[block]) >= F.zeroifnull("floor")
 
     chosen = books.join(floors, "item_id", "left").withColumn("blocks", F.filter(blocks.cast("array<int>"), can_match))
-    return chosen.select("block", "slot", F.array_min("blocks").alias("first"), F.array_max("blocks").alias("last"))
+    least = "greatest(ceil(floor * size - 1e-6) - bit_count(hubs), 0)"
+    entry = f"({least} << {SLOT_BITS}) + slot AS entry"
+    return chosen.selectExpr("block", "slot", entry, "array_min(blocks) AS first", "array_max(blocks) AS last")
 
 
 def _visits_abroad(lists: DataFrame, worthwhile: DataFrame) -> DataFrame:
     """One row per token and tile of two blocks, if it has books in one that must meet those in the other."""
     slots = lists.select("token", "block", F.explode("slots").alias("slot"))
     members = join_lookup(slots, worthwhile, ["block", "slot"])
-    parties = members.groupBy("token", "block", "first", "last").agg(F.collect_list("slot").alias("slots"))
+    parties = members.groupBy("token", "block", "first", "last").agg(F.collect_list("entry").alias("slots"))
     reach = materialize(lists.groupBy("token").agg(F.collect_list("block").alias("blocks")))
     invited = join_costly(parties, reach, "token").withColumn("other_block", F.explode("blocks"))
     wanted = invited.where("other_block BETWEEN first AND last AND other_block != block")
