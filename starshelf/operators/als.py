@@ -14,11 +14,12 @@ from starshelf.operators.ranking import number_rows
 from starshelf.scratch import materialize
 from starshelf.session import run_side_by_side
 
-RATINGS_PER_BLOCK = 2_000_000
+# A block fits a task's memory, and is worth a task.
+MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS = 75_000, 2_000_000
 # A key with more ratings than this part of a block is split into shares of that size.
 SHARE_OF_BLOCK = 1 / 4
 # The mail is stored after this many sweeps, so a lost executor never costs more of them.
-SWEEPS_PER_JOB = 3
+SWEEPS_PER_JOB = 5
 
 
 class Trainer:
@@ -36,8 +37,8 @@ class Trainer:
             rows.count,
         )
         self.users, self.items, self.n_ratings = run_side_by_side(spark, lambda prepare: prepare(), preparations)
-        needed = math.ceil(self.n_ratings / RATINGS_PER_BLOCK)
-        self._n_blocks = n_blocks or max(spark.sparkContext.defaultParallelism, needed)
+        most, fewest = (math.ceil(self.n_ratings / size) for size in (MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS))
+        self._n_blocks = n_blocks or max(min(spark.sparkContext.defaultParallelism, most), fewest, 2)
         self.dealt = materialize(self._deal(rows))
         self._user_blocks, self._item_blocks = run_side_by_side(spark, self._pack, [("user", "item"), ("item", "user")])
 
