@@ -13,11 +13,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from starshelf.llm.arrays import cut_bytes, flat_bytes, offsets_of, text_portions
-from starshelf.llm.words import is_space, within
+from starshelf.llm.words import LATIN_LETTER_LEAD, is_space, within
 from starshelf.llm.workers import once_per_worker
 
 END_ID = 1
 BATCH_BYTES = 4 << 20
+# How byte-level vocabularies spell a space.
+SPACE_BYTE = "Ġ"
 LIBRARY_CALL_BYTES = 32 << 10
 MAX_REMEMBERED_BYTES = 40 << 20
 # What each batch of remembered words weighs besides them, so that tiny ones cannot pile up.
@@ -72,10 +74,20 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     after_visible[2:] |= within(data[:-2], "\xc3", "\xdf")
     after_visible[3:] |= within(data[:-3], "\xe4", "\xef")
     starts = after_visible & is_space(data)
-    starts[1:] |= within(data[:-1], "a", "z") & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    stops = np.flatnonzero((data[2:] == ord(".")) | (data[2:] == ord(","))) + 2
+    # The bytes A0 to BF after this one are the small accented letters and the division sign.
+    accented = (data[stops - 2] == LATIN_LETTER_LEAD) & (data[stops - 1] >= 0xA0) & (data[stops - 1] != 0xB7)
+    starts[stops] = within(data[stops - 1], "a", "z") | accented
     return starts
 
 
+def _is_plain(words: pa.Array) -> np.ndarray:
+    """Mark the words that are one space and then letters alone."""
+    texts = words.view(pa.string())
+    plain = pc.and_(pc.starts_with(texts, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(texts, 1)))
+    return plain.to_numpy(zero_copy_only=False)
+
+
 class Encoder:
     """Gives the ids that the library gives for a whole text, but asks it only about words that are new.
 
@@ -88,7 +100,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_words = _works_word_by_word(json.loads(definition))
+        settings = json.loads(definition)
+        self._cuts_words = _works_word_by_word(settings)
+        self._word_end = settings["model"].get("end_of_word_suffix")
+        vocabulary = self._tokenizer.get_vocab()
+        self._marks_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            self._marks_word[number] = token.endswith(self._word_end) if self._word_end else token[:1] == SPACE_BYTE
         self._end_id = end_id
         self._words = pa.chunked_array([], pa.binary())
         self._ids = pa.chunked_array([], pa.list_(pa.uint32()))
@@ -111,19 +129,32 @@ class Encoder:
         wanted_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         known, is_new = wanted_as[wanted_as >= 0], np.ones(len(words), bool)
         is_new[known] = False
-        new, recalled = words.filter(is_new), self._ids.filter(wanted_as >= 0)
-        answers = [self._ask_library(new[part]) for part in text_portions(new, LIBRARY_CALL_BYTES)]
-        learned = pa.chunked_array(answers, self._ids.type).combine_chunks()
+        recalled, fresh = self._ids.filter(wanted_as >= 0), np.flatnonzero(is_new)
+        is_plain = _is_plain(words.take(fresh)) & self._cuts_words
+        plain, others = words.take(fresh[is_plain]), words.take(fresh[~is_plain])
+        answers = [self._ask_together(plain[part]) for part in text_portions(plain, LIBRARY_CALL_BYTES)]
+        answers += [self._ask_library(others[part]) for part in text_portions(others, LIBRARY_CALL_BYTES)]
+        new, learned = pa.concat_arrays([plain, others]), pa.chunked_array(answers, self._ids.type).combine_chunks()
         if len(new):
             self._remember(self._words.num_chunks, [new], [learned])
         places = np.empty(len(words), np.int64)
-        places[np.append(known, np.flatnonzero(is_new))] = np.arange(len(words))
+        places[np.concatenate((known, fresh[is_plain], fresh[~is_plain]))] = np.arange(len(words))
         return pa.concat_arrays([*recalled.chunks, learned]).take(places)
 
     def _remember(self, n_old_chunks: int, words: list[pa.Array], ids: list[pa.Array]) -> None:
         self._words = pa.chunked_array(self._words.chunks[:n_old_chunks] + words, self._words.type)
         self._ids = pa.chunked_array(self._ids.chunks[:n_old_chunks] + ids, self._ids.type)
 
+    def _ask_together(self, plain: pa.Array) -> pa.ListArray:
+        """Encode plain words as one text, which takes half the time, if its tokens show where each word lies."""
+        data, offsets = flat_bytes(plain)
+        ids = self._ask_library(cut_bytes(data, offsets[[0, -1]])).values
+        marked = np.flatnonzero(self._marks_word[ids.to_numpy()])
+        borders = np.append(0, marked + 1) if self._word_end else np.append(marked, len(ids))
+        if len(marked) != len(plain) or borders[0] != 0 or borders[-1] != len(ids):
+            return self._ask_library(plain)
+        return pa.ListArray.from_arrays(borders.astype(np.int32), ids)
+
     def _ask_library(self, words: pa.Array) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(words.cast(pa.string()).to_pylist(), add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]

@@ -16,7 +16,7 @@ from starshelf.llm.queries import PACKING_TOKENIZER, RECORD_TOKENIZER
 from tests import support
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
-TRICKY = st.sampled_from([*"ab sA.,'1\n\té×́  　\x85\x1c漢😀Σ", "'s", "  ", "<|endoftext|>"])
+TRICKY = st.sampled_from([*"ab sA.,'1\n\té×́  　\x85\x1c漢😀Σ", "'s", " a", "÷İ", "  ", "<|endoftext|>"])
 ROWS = [*((number * 7 % 101, prose(number, number * 3)) for number in range(100)), *odd_rows()]
 
 
