@@ -68,6 +68,18 @@ def add_counts(counts: np.ndarray, texts: pa.Array) -> None:
         np.add.at(counts, _slots(grams | ANY_SYMBOL, order), uses)
 
 
+def counts_to_table(counts: np.ndarray) -> pa.Table:
+    """The filled counters as ``slot`` and ``n``."""
+    slots = np.flatnonzero(counts)
+    return pa.table({"slot": slots.astype(np.int32), "n": counts[slots].astype(np.float32)})
+
+
+def counts_from_table(filled: pa.Table) -> np.ndarray:
+    counts = np.zeros(1 << TABLE_BITS, np.float32)
+    counts[filled["slot"].to_numpy()] = filled["n"].to_numpy()
+    return counts
+
+
 def fit_character_model(docs: DataFrame) -> np.ndarray:
     """Count over all texts. Tasks send their tables in slices to be summed, so only one table is collected."""
 
@@ -86,11 +98,8 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
         counts = np.zeros(1 << TABLE_BITS)
         for parcel in parcels:
             counts[parcel["slot"]] += parcel["count"]
-        entries = filled_slots(counts)
-        yield pa.record_batch({"slot": entries["slot"].astype(np.int32), "n": entries["count"].astype(np.float32)})
+        yield from counts_to_table(counts).to_batches()
 
     parcels = on_all_cores(docs).select(or_empty().alias("text")).mapInArrow(count, exchange.PARCELS)
-    sums = exchange.reduce_buckets(parcels, N_SUMMING_TASKS, COUNT, add_up, "slot int, n float").toArrow()
-    counts = np.zeros(1 << TABLE_BITS, np.float32)
-    counts[sums["slot"].to_numpy()] = sums["n"].to_numpy()
-    return counts
+    sums = exchange.reduce_buckets(parcels, N_SUMMING_TASKS, COUNT, add_up, "slot int, n float")
+    return counts_from_table(sums.toArrow())

@@ -5,12 +5,12 @@ phrases, each priced at the bits that it takes to point there, estimate the text
 """
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.llm.arrays import flat_bytes, offsets_of
@@ -20,6 +20,7 @@ from starshelf.llm.words import within
 from starshelf.llm.workers import apply_to_text, once_per_worker
 from starshelf.operators.ranking import top_per_group
 from starshelf.session import local_frame
+from starshelf.sources.versions import VersionedFolder
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
@@ -84,9 +85,27 @@ class CrossParser:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    languages: tuple[str, ...]
+    automata: list[Row] = field(repr=False)
     parser: Callable[[], CrossParser]
 
+    @classmethod
+    def of(cls, automata: DataFrame) -> "LanguageModel":
+        """Bring a table with one automaton per language to the workers."""
+        rows = sorted(automata.collect())
+        return cls(rows, once_per_worker(automata.sparkSession, CrossParser, [row.asDict() for row in rows]))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        return cls.of(VersionedFolder(spark, folder).current().table("automata"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as the folder's next version, to judge later deliveries without their labels."""
+        VersionedFolder(spark, folder).publish({"automata": local_frame(spark, self.automata, AUTOMATA)})
+
+    @property
+    def languages(self) -> tuple[str, ...]:
+        return tuple(row.lang for row in self.automata)
+
     def predict(self, text: Column | str = "text") -> Column:
         """A struct of ``lang_pred`` and ``score`` for a whole text.
 
@@ -137,6 +156,4 @@ def fit_languages(docs: DataFrame, sample: Sample = Sample()) -> LanguageModel:
         parts = {name: [part.tobytes()] for name, part in build_automaton(exemplar)._asdict().items()}
         return pa.table({"lang": rows["lang"][:1], "n_bytes": [len(exemplar)], **parts})
 
-    automata = sorted(_draw(docs, sample).groupBy("lang").applyInArrow(learn, AUTOMATA).collect())
-    parser = once_per_worker(docs.sparkSession, CrossParser, [row.asDict() for row in automata])
-    return LanguageModel(tuple(row.lang for row in automata), parser)
+    return LanguageModel.of(_draw(docs, sample).groupBy("lang").applyInArrow(learn, AUTOMATA))

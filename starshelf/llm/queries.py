@@ -8,11 +8,11 @@ from starshelf.llm.content_archive import ContentArchive
 from starshelf.llm.decontamination import contamination
 from starshelf.llm.digest_index import DigestIndex
 from starshelf.llm.jaccard_join import JaccardJoin
-from starshelf.llm.language_id import fit_languages
+from starshelf.llm.language_id import LanguageModel, fit_languages
 from starshelf.llm.repeated_spans import remove_repeats
 from starshelf.llm.token_records import write_token_records
 from starshelf.llm.tokens import tokenizer_file
-from starshelf.llm.toxicity import fit_toxicity
+from starshelf.llm.toxicity import ToxicityModel, fit_toxicity
 from starshelf.scratch import scratch_path
 
 RECORD_TOKENIZER = "word_bpe_49k.json"
@@ -48,10 +48,18 @@ def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None =
     return DigestIndex(spark, index_dir or scratch_path(spark)).add(_table(spark, data_dir, "documents"))
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn languages from the documents that are not held out, and identify the language of all."""
+def document_languages(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Learn languages from the documents that are not held out, and identify the language of all.
+
+    The model is saved under ``output_dir``, if given. Passed as ``model_dir``, that folder replaces the learning.
+    """
     docs = _table(spark, data_dir, "documents")
-    return fit_languages(docs.where(~held_out())).identify(docs).select("doc_id", held_out(), "lang_pred", "score")
+    model = LanguageModel.load(spark, model_dir) if model_dir else fit_languages(docs.where(~held_out()))
+    if output_dir:
+        model.save(spark, output_dir)
+    return model.identify(docs).select("doc_id", held_out(), "lang_pred", "score")
 
 
 def archived_pages(
@@ -98,10 +106,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn toxicity from the labels that are not held out, and score all documents."""
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score all documents.
+
+    The model is saved under ``output_dir``, if given. Passed as ``model_dir``, that folder replaces the learning.
+    """
     docs = _table(spark, data_dir, "documents")
-    model = fit_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out()))
+    if model_dir:
+        model = ToxicityModel.load(spark, model_dir)
+    else:
+        model = fit_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out()))
+    if output_dir:
+        model.save(spark, output_dir)
     return model.classify(docs).select("doc_id", held_out(), "score", "predicted")
 
 

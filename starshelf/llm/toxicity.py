@@ -7,16 +7,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.llm.arrays import small_batches
-from starshelf.llm.character_model import fit_character_model
+from starshelf.llm.character_model import counts_from_table, counts_to_table, fit_character_model
 from starshelf.llm.deobfuscation import restore
 from starshelf.llm.frames import id_and_text, on_all_cores, stored
 from starshelf.llm.workers import apply_to_text, once_per_worker
 from starshelf.operators.partitioning import task_count
 from starshelf.operators.ranking import top_per_group
+from starshelf.sources.versions import VersionedFolder
 
 THRESHOLD = 0.7
 BATCH_BYTES = 4 << 20
@@ -72,6 +73,22 @@ class ToxicityModel:
     lexicon: Lexicon
     coefficients: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        saved = VersionedFolder(spark, folder).current()
+        counts, terms = (saved.table(name).toArrow() for name in ("characters", "lexicon"))
+        lexicon = Lexicon(terms["term"].combine_chunks(), terms["weight"].to_numpy())
+        characters = once_per_worker(spark, np.asarray, counts_from_table(counts))
+        return cls(characters, lexicon, np.array(saved.notes["coefficients"]))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store all three parts as the folder's next version, so that later deliveries get comparable scores."""
+        tables = {
+            "characters": spark.createDataFrame(counts_to_table(self.characters())),
+            "lexicon": spark.createDataFrame(pa.table({"term": self.lexicon.terms, "weight": self.lexicon.weights})),
+        }
+        VersionedFolder(spark, folder).publish(tables, coefficients=self.coefficients.tolist())
+
     def restored(self, text: Column | str = "text") -> Column:
         return _restored(self.characters, text)
 

@@ -3,7 +3,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starshelf.llm.language_id import Sample, fit_languages
+from starshelf.llm.language_id import LanguageModel, Sample, fit_languages
+from starshelf.llm.queries import document_languages
 from starshelf.llm.suffix_automaton import LANE_BYTES, build_automaton, count_phrases, to_lanes
 from tests.llm.corpus import SYLLABLES, bag, documents, odd_rows, prose
 
@@ -74,3 +75,12 @@ def test_without_labels_every_text_is_undetermined(spark):
 def test_the_model_is_bounded(training):
     with pytest.raises(ValueError, match="languages"):
         fit_languages(training, Sample(max_languages=2))
+
+
+def test_a_saved_model_judges_an_unlabelled_delivery_alike(spark, model, tmp_path, output_dir):
+    docs = documents(spark, [*((at, prose(at, 30, lang)) for at, lang in enumerate(SYLLABLES)), *odd_rows()])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    model.save(spark, output_dir)
+    assert LanguageModel.load(spark, output_dir).languages == model.languages
+    found = document_languages(spark, str(tmp_path), model_dir=output_dir)
+    assert bag(found.drop("held_out")) == bag(model.identify(docs))

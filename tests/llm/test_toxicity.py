@@ -9,7 +9,8 @@ import pytest
 
 from starshelf.llm import character_model, deobfuscation
 from starshelf.llm.character_model import GAP, HISTORY_MASK, WORD_START
-from starshelf.llm.toxicity import Training, fit_toxicity
+from starshelf.llm.queries import toxicity_scores
+from starshelf.llm.toxicity import ToxicityModel, Training, fit_toxicity
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
 INSULTS = ["idiot", "stupid", "loser", "trash", "worthless"]
@@ -98,7 +99,17 @@ def test_restored_text_is_a_column(spark, model):
     assert bag(documents(spark, [(1, "Ka 1d10t"), (2, None)]).select(model.restored())) == bag([("ka idiot",), ("",)])
 
 
-def test_one_class_teaches_nothing(spark):
+def test_one_class_teaches_nothing(spark, output_dir):
     docs = documents(spark, list(enumerate(TEXTS[:5])))
-    scores = fit_toxicity(docs, documents(spark, [(1, 0), (2, 0)], LABELS)).classify(docs)
-    assert set(bag(scores.drop("doc_id"))) == {(0.5, 0)}
+    fitted = fit_toxicity(docs, documents(spark, [(1, 0), (2, 0)], LABELS))
+    fitted.save(spark, output_dir)
+    for model in (fitted, ToxicityModel.load(spark, output_dir)):
+        assert set(bag(model.classify(docs).drop("doc_id"))) == {(0.5, 0)}
+
+
+def test_a_saved_model_scores_an_unlabelled_delivery_alike(spark, model, tmp_path, output_dir):
+    docs = documents(spark, [*((seed, with_words(seed, list(DISGUISES))) for seed in range(5)), *odd_rows()])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    model.save(spark, output_dir)
+    found = toxicity_scores(spark, str(tmp_path), model_dir=output_dir)
+    assert bag(found.drop("held_out")) == bag(model.classify(docs))
