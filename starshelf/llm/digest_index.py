@@ -30,8 +30,8 @@ class DigestIndex:
     """One row of ``digest`` and ``keep_id`` for every text seen so far, bucketed and sorted by digest.
 
     A delivery is shuffled into the same buckets and merged with them, so the index, however large,
-    is never shuffled or rewritten. The number of buckets is fixed when the folder is first used.
-    A folder must have one writer at a time.
+    is never shuffled or rewritten. The number of buckets is fixed when the folder is first used, and
+    :meth:`compacted` moves an index that has outgrown them. A folder must have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int | None = None):
@@ -53,6 +53,17 @@ class DigestIndex:
         """Like :meth:`add`, but return the rows that stay, with all their columns."""
         return keep_rows(docs, self._decide(docs).where("kept"))
 
+    def compacted(self, folder: str, n_buckets: int | None = None) -> "DigestIndex":
+        """Copy the index into ``folder``, with one sorted file per bucket rather than one per bucket and delivery.
+
+        The copy has as many buckets as this index, unless ``n_buckets`` says otherwise. Digests that
+        it already holds are skipped, so a stopped copy can be run again. This index stays as it is.
+        """
+        rows = self.table.read()
+        copy = DigestIndex(rows.sparkSession, folder, n_buckets or self.table.n_buckets)
+        copy.table.append(copy.table.merge(rows, "left_anti"))
+        return copy
+
     def _decide(self, docs: DataFrame) -> DataFrame:
         digests = on_all_cores(docs).select(row_key().alias("row_key"), text_digest(or_empty()).alias("digest"))
         rows = stored(digests.withColumn("row", F.monotonically_increasing_id()))

@@ -52,3 +52,15 @@ def test_new_documents_are_whole_rows_with_each_text_once(spark, output_dir):
     assert kept.dtypes == docs.dtypes
     wanted = [(doc_id, sha) for doc_id, _, _, stays, sha in decisions(odd_rows()) if stays]
     assert bag((row.doc_id, digest(row.text)) for row in kept.collect()) == bag(wanted)
+
+
+def test_a_compacted_index_has_one_file_per_bucket_and_knows_the_same_texts(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "grown"), n_buckets=2)
+    for first in (0, 50):
+        index.add(documents(spark, [(at, f"text {at}") for at in range(first, first + 50)]))
+    for _ in range(2):
+        copy = index.compacted(str(tmp_path / "compact"), n_buckets=3)
+    assert len(list((tmp_path / "compact").glob("*.parquet"))) == 3
+    assert bag(copy.table.read()) == bag(index.table.read())
+    later = copy.add(documents(spark, [(200, "TEXT 7"), (201, "new")]))
+    assert bag(later.select("doc_id", "keep_id", "kept")) == bag([(200, 7, False), (201, 201, True)])
