@@ -90,6 +90,35 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between two classes of :meth:`membership` once, with the sizes of intersection and union."""
+
+        def listed(ones: pa.Table, others: pa.Table, sizes: dict[str, np.ndarray]) -> pa.Table:
+            return pa.table({"doc_id": ones["doc_id"], "other_id": others["doc_id"], **sizes})
+
+        return self._report_links(self._blocks.withColumn("doc_id", F.col("first.row_key.doc_id")), listed, PAIRS)
+
+    def link_counts(self) -> DataFrame:
+        """For every row, ``doc_id`` and ``n_links``: the other rows that it is linked with, its copies included.
+
+        Links are added up in the task that verifies them, so pairs never become rows. Unlike
+        :meth:`components`, this must verify every link between different sets.
+        """
+
+        def tallied(ones: pa.Table, others: pa.Table, _: dict[str, np.ndarray]) -> pa.Table:
+            nodes, partner_rows = np.append(ones["node"], others["node"]), np.append(others["n_rows"], ones["n_rows"])
+            links = pa.table({"node": nodes, "n": partner_rows})
+            return links.group_by("node", use_threads=False).aggregate([("n", "sum")])
+
+        copies = stored(self._rows.where("n_shingles > 0").groupBy("digest").agg(F.count("*").alias("n_rows")))
+        members = self._blocks.join(copies.hint("merge"), "digest")
+        tallies = self._report_links(members, tallied, "node bigint, n_sum bigint")
+        by_node = tallies.groupBy("node").agg(F.sum("n_sum").alias("n_others"))
+        by_set = copies.join(by_node.join(self._blocks.select("node", "digest"), "node"), "digest", "left")
+        counts = stored(by_set.select("digest", (F.col("n_rows") - 1 + F.zeroifnull("n_others")).alias("n_links")))
+        rows = join_lookup(self._rows.select("row_key", "digest"), counts, "digest", "left")
+        return rows.select("row_key.doc_id", F.zeroifnull("n_links").alias("n_links"))
+
+    def _report_links(self, blocks: DataFrame, report: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """Verify every link between two sets once. ``report`` gets the two ends of a task's links, and their sizes."""
         similarity = self._similarity
 
         def verify(guests: pa.Table, hosts: pa.Table) -> pa.Table:
@@ -103,12 +132,12 @@ class JaccardJoin:
 
             links = Block(_texts(hosts), similarity).links(_texts(guests), larger)
             guest, member, intersection, union = np.array(list(links), np.int64).reshape(-1, 4).T
-            ids = {"doc_id": guests["doc_id"].take(guest), "other_id": hosts["doc_id"].take(member)}
-            return pa.table({**ids, "intersection": intersection, "union": union})
+            ends = guests.drop_columns("text").take(guest), hosts.drop_columns("text").take(member)
+            return report(*ends, {"intersection": intersection, "union": union})
 
-        members = stored(self._blocks.withColumns({"group": F.col("node"), "doc_id": F.col("first.row_key.doc_id")}))
+        members = stored(blocks.withColumn("group", F.col("node")))
         at_home = members.select("node", F.col("block").alias("target"))
-        return self._visit(members, self._probe(members, self._shared_subsets(members)).union(at_home), verify, PAIRS)
+        return self._visit(members, self._probe(members, self._shared_subsets(members)).union(at_home), verify, schema)
 
     def _with_leaders(self) -> DataFrame:
         members = stored(self._merged_at_home())

@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,11 @@ def test_pairs_and_membership_hold_every_link(in_small_blocks):
     assert bag(found) == bag((frozenset((classes[a], classes[b])), len(a & b), len(a | b)) for a, b in pairs)
 
 
+def test_link_counts_equal_brute_force(in_small_blocks):
+    ends = Counter(itertools.chain.from_iterable(linked([shingles(text) for _, text in ROWS])))
+    assert bag(in_small_blocks.link_counts()) == bag((doc_id, ends[at]) for at, (doc_id, _) in enumerate(ROWS))
+
+
 def test_other_shingles_and_thresholds_with_a_block_for_every_set(spark):
     similarity, rows = Similarity(shingle_words=2, percent=55), ROWS[:70]
     found = JaccardJoin(documents(spark, rows), similarity, block_weight=1).components()
