@@ -12,7 +12,7 @@ from starshelf.operators.least_squares import SideFitter
 from starshelf.operators.lookups import join_lookup, key_sample
 from starshelf.operators.ranking import number_rows
 from starshelf.scratch import materialize
-from starshelf.session import run_side_by_side
+from starshelf.session import PickledOnce, run_side_by_side, with_fixed_plans
 
 # A block fits a task's memory, and is worth a task.
 MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS = 75_000, 2_000_000
@@ -39,7 +39,9 @@ class Trainer:
         self.users, self.items, self.n_ratings = run_side_by_side(spark, lambda prepare: prepare(), preparations)
         most, fewest = (math.ceil(self.n_ratings / size) for size in (MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS))
         self._n_blocks = n_blocks or max(min(spark.sparkContext.defaultParallelism, most), fewest, 2)
-        self.dealt = materialize(self._deal(rows))
+        self._half_sweep = PickledOnce(als_blocks.half_sweep)
+        # The blocks fix the layout of every shuffle of the sweeps, so adaptive planning would only delay them.
+        self.dealt = materialize(self._deal(rows), with_fixed_plans(spark))
         self._user_blocks, self._item_blocks = run_side_by_side(spark, self._pack, [("user", "item"), ("item", "user")])
 
     def __enter__(self) -> "Trainer":
@@ -89,7 +91,7 @@ class Trainer:
         named = rows.toDF("block", "key", "is_split", "partner", "partner_block", "rating", "n")
         packed = self._by_block(named, "block").groupBy("block").applyInArrow(als_blocks.pack, als_blocks.BLOCK)
         blocks = self._by_block(packed, "block").persist()
-        # Only once they are computed does Spark know that the blocks are in place.
+        # Computed now, both sides are packed at the same time.
         blocks.select().write.format("noop").mode("append").save()
         return blocks
 
@@ -99,11 +101,11 @@ class Trainer:
     def _solve(self, blocks: DataFrame, mail: DataFrame | None, settings: Settings, last: bool = False) -> DataFrame:
         """One half-sweep: the mail that these blocks write in answer to the other side's."""
         how, schema = (settings, self._n_blocks, last), from_arrow_schema(als_blocks.MAIL)
-        grouped = blocks.groupBy("block")
+        grouped, half_sweep = blocks.groupBy("block"), self._half_sweep
         if mail is None:
-            return grouped.applyInArrow(lambda block: als_blocks.half_sweep(block, None, *how), schema)
+            return grouped.applyInArrow(lambda block: half_sweep(block, None, *how), schema)
         delivered = grouped.cogroup(self._by_block(mail, "receiver").groupBy("receiver"))
-        return delivered.applyInArrow(lambda block, letters: als_blocks.half_sweep(block, letters, *how), schema)
+        return delivered.applyInArrow(lambda block, letters: half_sweep(block, letters, *how), schema)
 
 
 def fit(rows: DataFrame, settings: Settings = Settings()) -> FactorModel:

@@ -56,8 +56,8 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_short_lived_folder.get() or _scratch_folder(spark)}/{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder and read it back.
+def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once into the shared folder and read it back, in its own session or in ``reader``.
 
     That cuts its lineage like a checkpoint. As a Parquet table it also keeps column pruning, and
     later joins see its true size.
@@ -65,4 +65,4 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return (reader or spark).read.schema(frame.schema).parquet(path)

@@ -1,11 +1,12 @@
 """Session set-up and small helpers around a running session."""
 
+import pickle
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +30,13 @@ def on_one_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(-cluster)?(\[.*])?", spark.sparkContext.master) is not None
 
 
+def with_fixed_plans(spark: SparkSession) -> SparkSession:
+    """A copy of the session that plans a query once, rather than again after each of its shuffles."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.adaptive.enabled", "false")
+    return copy
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Turn a few rows into a frame whose size Spark knows and that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -36,6 +44,16 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+class PickledOnce:
+    """Stands in for a function in the closures of many stages, and arrives in their tasks as that function."""
+
+    def __init__(self, function: Callable):
+        self._pickled = cloudpickle.dumps(function)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def run_side_by_side(spark: SparkSession, action: Callable, arguments: Iterable, at_once: int = 3) -> list:
     """Call ``action`` for every argument with overlapping Spark jobs, and return the results in order."""
     with ThreadPoolExecutor(at_once) as pool:
