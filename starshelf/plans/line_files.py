@@ -13,7 +13,7 @@ from starshelf.sources.outputs import Outputs
 def scan_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Give every rating line its status and fields, and quarantine the bad ones."""
     parsed = Inputs(spark, data_dir).rating_lines()
-    Outputs(spark, output_dir).quarantine("rating_lines", parsed, strict)
+    Outputs(spark, output_dir).set_aside("rating_lines", parsed, strict)
     return parsed.select("line_id", "status", "user_no", "item_id", "rating")
 
 
@@ -22,7 +22,7 @@ def scan_rated_comments(
 ) -> DataFrame:
     """Give every rated comment line its status and fields, and quarantine the bad ones."""
     parsed = Inputs(spark, data_dir).comment_lines(RATED)
-    Outputs(spark, output_dir).quarantine("rated_comment_lines", parsed, strict)
+    Outputs(spark, output_dir).set_aside("rated_comment_lines", parsed, strict)
     return parsed.select("doc_id", "status", "user_no", "item_id", "stars", "body")
 
 
@@ -31,7 +31,7 @@ def scan_unrated_comments(
 ) -> DataFrame:
     """Give every unrated comment line its status and fields, and quarantine the bad ones."""
     parsed = Inputs(spark, data_dir).comment_lines(UNRATED)
-    Outputs(spark, output_dir).quarantine("unrated_comment_lines", parsed, strict)
+    Outputs(spark, output_dir).set_aside("unrated_comment_lines", parsed, strict)
     return parsed.select("doc_id", "status", "user_no", "item_id", "body")
 
 

@@ -29,7 +29,7 @@ def train_and_save_model(
     """Fit the rating model on rating lines, save it with its keys and settings, and list it as loaded back."""
     outputs = Outputs(spark, output_dir)
     lines = outputs.quarantine("rating_lines", Inputs(spark, data_dir).rating_lines(), strict)
-    fitted = als.fit(materialize(lines.select(*ratings.TRIPLE)), settings)
+    fitted = als.fit(lines.select(*ratings.TRIPLE), settings)
     model = models.save_factor_model(fitted, outputs.folder("model"))
     return ratings.by_side(model.users, model.items, "n_ratings", "features")
 

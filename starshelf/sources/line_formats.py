@@ -88,6 +88,11 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == OK).drop("status", "line_text")
 
 
+def without_accepted_texts(parsed: DataFrame) -> DataFrame:
+    """Keep the ``line_text`` only where no fields have taken its place."""
+    return parsed.withColumn("line_text", F.when(F.col("status") != OK, F.col("line_text")))
+
+
 def rejected(parsed: DataFrame) -> DataFrame:
     """The bad lines as they were read, with the ``reason``."""
     as_read = parsed.columns[: parsed.columns.index("status")]

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starshelf.scratch import shared_folder
+from starshelf.scratch import materialize, shared_folder
 from starshelf.sources import line_formats
 from starshelf.sources.growing_tables import ROWS
 from starshelf.sources.versions import Version, VersionedFolder
@@ -46,12 +46,17 @@ class Outputs:
         log.info("%s: %s", name, json.dumps(figures))
         self.folder(f"reports/{name}").publish(**figures)
 
-    def quarantine(self, name: str, parsed: DataFrame, strict: bool = False) -> DataFrame:
-        """Store the bad lines with their reasons and return the good ones. In strict mode, fail on any bad line."""
+    def set_aside(self, name: str, parsed: DataFrame, strict: bool = False) -> None:
+        """Store the bad lines with their reasons. In strict mode, fail on any bad line."""
         bad_lines = self.replace(f"quarantine/{name}", line_formats.rejected(parsed))
         if strict and (example := bad_lines.first()):
             raise MalformedLinesError(f"{name} has {bad_lines.count()} malformed lines, such as {example.asDict()}")
-        return line_formats.accepted(parsed)
+
+    def quarantine(self, name: str, parsed: DataFrame, strict: bool = False) -> DataFrame:
+        """Set the bad lines aside and return the good ones, stored, so that no line is parsed twice."""
+        lines = materialize(line_formats.without_accepted_texts(parsed))
+        self.set_aside(name, lines, strict)
+        return line_formats.accepted(lines)
 
     def append_rating_lines(self, ratings: DataFrame, line_end: str = "\n") -> None:
         """Add ``user_no,item_id,rating`` lines to the text folder ``rating_lines``, keeping earlier ones.

@@ -4,11 +4,14 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from starshelf import files, scratch
-from starshelf.session import local_frame
+from starshelf.session import local_frame, with_fixed_plans
 from starshelf.sources import growing_tables
 from starshelf.sources.growing_tables import AppendTable, MergingTable, ReplacingTable, summed
+from starshelf.sources.line_formats import parse_ratings
+from starshelf.sources.outputs import Outputs
 from starshelf.sources.versions import VersionedFolder
 from tests.support import rows, settings, stopping_at
 
@@ -88,3 +91,27 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+
+
+def test_quarantined_lines_are_parsed_once_however_often_they_are_read(spark, output_dir):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    lines = local_frame(spark, [(1, "amy,7,5"), (2, "amy,x,5"), (3, "bob,8,1")], "line_id BIGINT, line_text STRING")
+    outputs = Outputs(spark, output_dir)
+    good = outputs.quarantine("rating_lines", parse_ratings(lines.mapInArrow(counted, lines.schema)))
+    assert sorted(good.collect()) == [(1, "amy", 7, 5), (3, "bob", 8, 1)] and good.count() == 2
+    assert outputs.read("quarantine/rating_lines").collect() == [(2, "amy,x,5", "bad_item")]
+    assert n_read.value == 3
+
+
+def test_a_session_with_fixed_plans_inherits_the_settings_and_changes_none(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5"}):
+        numbers = scratch.materialize(spark.range(9), with_fixed_plans(spark))
+    assert numbers.distinct().rdd.getNumPartitions() == 5
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert SparkSession.active().conf.get("spark.sql.adaptive.enabled") == "true"
