@@ -8,7 +8,9 @@ from starshelf.llm.frames import stored
 from starshelf.llm.jaccard_join import JaccardJoin
 from starshelf.llm.language_id import fit_languages
 from starshelf.llm.queries import packing_report
+from starshelf.llm.stages import resume_stages
 from starshelf.scratch import scratch_path
+from starshelf.sources.outputs import Outputs
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +56,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def resume(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep every stage's result under ``output_dir``, and skip the stages that are up to date.
+
+    After a failure it goes on with the unfinished stage, and a changed benchmark repeats only the last two.
+    """
+    return resume_stages(STAGES, sf_dir, Outputs(spark, output_dir), {"benchmark_decontamination": ["benchmark"]})

@@ -136,7 +136,7 @@ def test_repeated_passages_equal_brute_force(spark, small_dir):
     assert bag(queries.repeated_passages(spark, small_dir)) == bag(wanted)
 
 
-def test_each_stage_of_the_pipeline_drops_its_own_cases(spark, tmp_path):
+def test_each_stage_of_the_pipeline_drops_its_own_cases(spark, tmp_path, output_dir):
     item, copied, varied = prose(50, 40), prose(51, 100), prose(52, 300, "south")
     clean = [(seed, prose(seed, 150, lang), lang) for seed, lang in enumerate(["north", "south"] * 10)]
     clean += [(None, prose(53, 100), None), (0, prose(54, 20_000), "north")]
@@ -158,3 +158,4 @@ def test_each_stage_of_the_pipeline_drops_its_own_cases(spark, tmp_path):
     pieces = pack(spark, docs, data_dir)
     assert bag(pieces.where("start = 0").select("doc_id")) == bag(docs.select("doc_id"))
     assert bag(corpus_pipeline.run(spark, data_dir)) == bag(pieces)
+    assert bag(corpus_pipeline.resume(spark, data_dir, output_dir)) == bag(pieces)
