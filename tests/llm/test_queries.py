@@ -123,13 +123,22 @@ def test_leaks_are_the_documents_that_quote_an_item(spark, medium_dir):
 def test_secret_spans_count_and_digest_the_fixed_patterns(spark, medium_dir):
     wanted = []
     for doc_id, text in column(medium_dir, "documents", "text").items():
-        spans = base_spans(text)
+        spans = base_spans(text, whole_matches=True)
         counts, listed = Counter(kind for kind, *_ in spans), ",".join(":".join(map(str, span)) for span in spans)
         digest = hashlib.sha256(listed.encode()).hexdigest()
         wanted.append((doc_id, counts["assign"], counts["access"], counts["hex"], digest))
     assert bag(queries.secret_spans(spark, medium_dir).drop("spans")) == bag(wanted)
 
 
+def test_an_assignment_is_listed_from_its_keyword_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    rows = [(1, f'😀 Token = "{"0f" * 12}"', None), (2, f"AKIA{'Q7' * 8}SECRET=abcdef", None), (3, "token=short", None)]
+    listings = {1: "assign:2:35,hex:11:35", 2: "access:0:26,assign:20:33", 3: ""}
+    found = queries.secret_spans(spark, write_corpus(tmp_path, documents=rows))
+    wanted = [(doc_id, hashlib.sha256(listed.encode()).hexdigest(), listed) for doc_id, listed in listings.items()]
+    assert bag(found.select("doc_id", "base_sha256", "spans")) == bag(wanted)
+
+
 def test_repeated_passages_equal_brute_force(spark, small_dir):
     cut = without_repeats(list(column(small_dir, "documents", "text").items()), 400)
     wanted = [(i, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for i, size, spans, kept in cut]

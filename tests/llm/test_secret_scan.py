@@ -19,10 +19,10 @@ def key(seed: int, length: int = 32) -> str:
     return "".join(random.Random(seed).choices(string.ascii_letters + string.digits, k=length))
 
 
-def base_spans(text: str) -> list[tuple[str, int, int]]:
+def base_spans(text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     rules = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
