@@ -8,13 +8,15 @@ are cut into slices and popular cells are copied into lanes, which bounds the wo
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starshelf.functions.numeric import dot
 from starshelf.operators.lookups import join_lookup
 from starshelf.operators.partitioning import hash_bucket, scatter, spread, task_count
 from starshelf.operators.ranking import top_per_group
@@ -30,13 +32,18 @@ TRAINING_PASSES = 8
 TRIAL_QUERIES = 512
 CANDIDATES_PER_SLICE = 100_000
 QUERIES_PER_LANE = 50_000
+PROBES_PER_TASK = 200_000
 # When ranking cells, a query expects to find a member this share of the radius beyond the centre.
 OPTIMISM = 0.2
 # Covers floating-point error and the rounding of scores in the bound that rules a cell out.
 BOUND_SLACK = 1e-6
+# Lengths this close to one count as one; the slack covers the difference.
+UNIT_TOLERANCE = 1e-9
 
 TILE = ["cell", "slice", "lane"]
 
+Measure = Callable[[np.ndarray], np.ndarray]
+
 
 def list_schema(queries: DataFrame, candidates: DataFrame) -> StructType:
     """The schema of search results: a ``query`` with its ``matches`` and their ``scores``, best first."""
@@ -46,8 +53,8 @@ def list_schema(queries: DataFrame, candidates: DataFrame) -> StructType:
     )
 
 
-def _sample(vectors: DataFrame, key: str, size: int, width: int) -> np.ndarray:
-    drawn = vectors.orderBy(F.xxhash64(key)).limit(size)
+def _sample(vectors: DataFrame, key: str, size: int, width: int, from_the_end: bool = False) -> np.ndarray:
+    drawn = vectors.orderBy(F.xxhash64(key), ascending=not from_the_end).limit(size)
     return to_matrix(drawn.select("features").toArrow()["features"], width)
 
 
@@ -56,9 +63,12 @@ def _reach(points: np.ndarray, centres: np.ndarray, margins: np.ndarray) -> np.n
     return points @ centres.T + np.linalg.norm(points, axis=1, keepdims=True) * margins
 
 
-def _by_promise(points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
-    """Per query, all cells from the most promising to the least."""
-    return np.argsort(-_reach(points, centres, OPTIMISM * radii), axis=1, kind="stable")
+def _distances_on_sphere(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per query and cell, how far the centre lies from the query scaled to length one."""
+    lengths = np.linalg.norm(points, axis=1, keepdims=True)
+    squares = points / np.where(lengths > 0, lengths, 1) @ (-2 * centres.T)
+    squares += 1 + (centres**2).sum(axis=1)
+    return np.sqrt(np.abs(squares, out=squares), out=squares)
 
 
 def _train_centres(candidates: DataFrame, n_cells: int, width: int) -> np.ndarray:
@@ -75,12 +85,16 @@ def _train_centres(candidates: DataFrame, n_cells: int, width: int) -> np.ndarra
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Stored ``members`` (``candidate, features, cell``) with each cell's centre, radius and size."""
+    """Stored ``members`` (``candidate, features, cell``) with each cell's centre, radius and size.
+
+    ``on_sphere`` says that all members have length one, so that a query's best matches are the nearest ones.
+    """
 
     members: DataFrame
     centres: np.ndarray
     radii: np.ndarray
     sizes: np.ndarray
+    on_sphere: bool
 
     @classmethod
     def build(cls, candidates: DataFrame, n_candidates: int, width: int, k: int) -> "CellIndex":
@@ -98,9 +112,31 @@ class CellIndex:
         schema = StructType(candidates.schema.fields + StructType.fromDDL("cell int, distance double").fields)
         members = materialize(spread(candidates, "candidate").mapInArrow(assign, schema))
         radii, sizes = np.zeros(len(centres)), np.zeros(len(centres), np.int64)
-        for cell, radius, size in members.groupBy("cell").agg(F.max("distance"), F.count("*")).collect():
+        is_unit = F.abs(dot("features", "features", width) - 1) < UNIT_TOLERANCE
+        cells = members.groupBy("cell").agg(F.max("distance"), F.count("*"), F.every(is_unit)).collect()
+        for cell, radius, size, _ in cells:
             radii[cell], sizes[cell] = radius, size
-        return cls(members.drop("distance"), centres, radii, sizes)
+        return cls(members.drop("distance"), centres, radii, sizes, all(all_unit for *_, all_unit in cells))
+
+    def _measures(self) -> tuple[Measure, Measure]:
+        """Per query and cell: how promising the cell is, and a score that none of its members exceeds.
+
+        In many dimensions the balls around the centres overlap widely. But a member is nearer to its own
+        centre than to any other, so its distance from a query is at least half of what that centre lies
+        further off than the query's nearest one. On the sphere, a least distance is a highest score.
+        """
+        centres, radii = self.centres, self.radii
+        if not self.on_sphere:
+            promise, bounds = (partial(_reach, centres=centres, margins=share * radii) for share in (OPTIMISM, 1))
+            return promise, bounds
+
+        def bounds_on_sphere(points: np.ndarray) -> np.ndarray:
+            distances = _distances_on_sphere(points, centres)
+            gaps = (distances - distances.min(axis=1, keepdims=True)) / 2
+            by_distance = np.linalg.norm(points, axis=1, keepdims=True) * (1 - gaps**2 / 2)
+            return np.minimum(by_distance, _reach(points, centres, radii))
+
+        return lambda points: -_distances_on_sphere(points, centres), bounds_on_sphere
 
     def probes_needed(self, queries: DataFrame, k: int, recall: float) -> int:
         """How many of its most promising cells a query must search to find the share ``recall`` of its best ``k``.
@@ -108,8 +144,11 @@ class CellIndex:
         That depends on how the vectors lie, so it is measured: some trial queries are scored against all members.
         """
         width = self.centres.shape[1]
-        trials = _sample(queries, "query", TRIAL_QUERIES, width)
-        depths = np.argsort(_by_promise(trials, self.centres, self.radii), axis=1) + 1
+        # The same draw from the same keys would give the points that the centres were fitted to, which flatter them.
+        may_share_keys = queries.schema["query"].dataType == self.members.schema["candidate"].dataType
+        trials = _sample(queries, "query", TRIAL_QUERIES, width, from_the_end=may_share_keys)
+        promise, _ = self._measures()
+        depths = np.argsort(best_columns(promise(trials), len(self.centres)), axis=1) + 1
 
         def best_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -133,18 +172,19 @@ class CellIndex:
         whose bound lies under the floor are skipped without loss. A cell whose bound reaches the best
         score of that look is searched in any case, so the best match of all is never missed.
         """
-        centres, radii, sizes = self.centres, self.radii, self.sizes
+        (promise, highest_scores), sizes = self._measures(), self.sizes
+        surely_enough = np.searchsorted(np.sort(sizes).cumsum(), k) + 1
 
         def promising(points: np.ndarray, n_cells: int) -> np.ndarray:
             """The best cells, and further ones until they hold ``k`` members."""
-            order = _by_promise(points, centres, radii)
+            order = best_columns(promise(points), max(n_cells, surely_enough))
             members_before = sizes[order].cumsum(axis=1) - sizes[order]
-            probed = np.empty(order.shape, bool)
-            np.put_along_axis(probed, order, (np.arange(len(sizes)) < n_cells) | (members_before < k), axis=1)
+            probed = np.zeros((len(points), len(sizes)), bool)
+            np.put_along_axis(probed, order, (np.arange(order.shape[1]) < n_cells) | (members_before < k), axis=1)
             return probed
 
         def worth_a_visit(points: np.ndarray, slab: pa.RecordBatch) -> np.ndarray:
-            bounds = _reach(points, centres, radii)
+            bounds = highest_scores(points)
             reachable, may_lead = (bounds >= slab[score].to_numpy()[:, None] for score in ("floor", "lead"))
             return reachable & (may_lead | promising(points, n_probes)) if n_probes else reachable
 
@@ -172,9 +212,8 @@ class CellIndex:
         routed = materialize(scatter(queries, "query").mapInArrow(route, schema))
         return routed.withColumn("cell", F.explode("cells")).drop("cells")
 
-    def _tiles(self, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _tiles(self, probes: DataFrame, demand: list[Row]) -> tuple[DataFrame, DataFrame]:
         """Place probes and members on tiles so that a probe meets every member of its cell exactly once."""
-        demand = probes.groupBy("cell").count().collect()
         shape = [
             (cell, math.ceil(self.sizes[cell] / CANDIDATES_PER_SLICE), math.ceil(n_probes / QUERIES_PER_LANE))
             for cell, n_probes in demand
@@ -193,7 +232,8 @@ class CellIndex:
     def _search(self, probes: DataFrame, k: int, exclude: DataFrame | None, decimals: int | None) -> DataFrame:
         """One list per probe and slice of its cell."""
         width = self.centres.shape[1]
-        visitors, residents = self._tiles(probes)
+        demand = probes.groupBy("cell").count().collect()
+        visitors, residents = self._tiles(probes, demand)
         if exclude is not None:
             homes = residents.where(F.col("lane") == 0).select("candidate", "cell", "slice")
             barred = join_lookup(exclude, homes, "candidate").groupBy("query", "cell", "slice")
@@ -204,7 +244,7 @@ class CellIndex:
         def search_tile(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             return CandidateBlock(candidates, width).search_table(queries, k, decimals)
 
-        n_tasks = task_count(probes.sparkSession)
+        n_tasks = max(task_count(probes.sparkSession), math.ceil(sum(n for _, n in demand) / PROBES_PER_TASK))
         visitors, residents = (side.repartition(n_tasks, *TILE).groupBy(*TILE) for side in (visitors, residents))
         return visitors.cogroup(residents).applyInArrow(search_tile, list_schema(probes, self.members))
 

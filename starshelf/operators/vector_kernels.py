@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 # Queries are scored in slabs of about this many scores, which bounds a task's memory.
 SCORES_PER_SLAB = 1 << 19
+# If at most this share of the scores clears its floor, sorting those is cheaper than partitioning all.
+SPARSE_SHARE = 1 / 16
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -42,6 +44,20 @@ def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
     return np.take_along_axis(columns, order, axis=1)
 
 
+def _best_above(scores: np.ndarray, k: int, floors: np.ndarray | float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those of :func:`best_columns` that score above their row's floor: the number per row, columns and scores."""
+    above = scores > floors
+    if np.count_nonzero(above) >= SPARSE_SHARE * scores.size:
+        columns = best_columns(scores, k)
+        best = np.take_along_axis(scores, columns, axis=1)
+        wanted = best > floors
+        return wanted.sum(axis=1), columns[wanted], best[wanted]
+    rows, columns = np.divmod(np.flatnonzero(above), scores.shape[1])
+    found, counts = scores[rows, columns], np.bincount(rows, minlength=len(scores))
+    kept = np.lexsort((-found, rows))[np.arange(len(rows)) - (counts.cumsum() - counts)[rows] < k]
+    return np.minimum(counts, k), columns[kept], found[kept]
+
+
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each point's nearest centre."""
     half_norms = (centres**2).sum(axis=1) / 2
@@ -68,11 +84,9 @@ class CandidateBlock:
             lengths = queries["excluded"].value_lengths().fill_null(0).to_numpy()
             queries = queries.append_column("barred", to_lists(lengths, positions))
         for slab in slabs(queries, len(self.keys)):
-            scores = self._scores(slab, decimals)
-            columns = best_columns(scores, k)
-            best = np.take_along_axis(scores, columns, axis=1)
-            wanted = best > (slab["floor"].to_numpy()[:, None] if "floor" in slab.schema.names else -np.inf)
-            lists = (to_lists(wanted.sum(axis=1), found) for found in (self.keys.take(columns[wanted]), best[wanted]))
+            floors = slab["floor"].to_numpy()[:, None] if "floor" in slab.schema.names else -np.inf
+            lengths, columns, best = _best_above(self._scores(slab, decimals), k, floors)
+            lists = (to_lists(lengths, found) for found in (self.keys.take(columns), best))
             yield pa.record_batch([slab["query"], *lists], self._result_schema(slab.schema))
 
     def search_table(self, queries: pa.Table, k: int, decimals: int | None) -> pa.Table:

@@ -3,12 +3,13 @@
 import random
 from unittest import mock
 
+import numpy as np
 import pytest
 
 from starshelf.operators import overlap_matrix, set_similarity, vector_cells, vector_search
 from starshelf.session import local_frame
 from tests import brute_force
-from tests.support import NO_BROADCASTS, assert_rows, physical_plan, settings
+from tests.support import NO_BROADCASTS, assert_rows, physical_plan, rows, settings
 
 
 @pytest.mark.parametrize("session_settings", [{}, NO_BROADCASTS], ids=["broadcast", "cells"])
@@ -84,6 +85,31 @@ def test_a_shortcut_uses_the_index_at_any_size_and_never_misses_the_best_match(s
     assert_rows(found.selectExpr("query", "matches[0]", "size(matches)"), best)
 
 
+def tastes_and_cosines(spark, n_users):
+    tastes = np.random.default_rng(1).normal(size=(n_users, 10))
+    units = tastes / np.linalg.norm(tastes, axis=1, keepdims=True)
+    cosines = (units @ units.T).round(9)
+    np.fill_diagonal(cosines, -np.inf)
+    return local_frame(spark, enumerate(tastes.tolist()), "id BIGINT, features ARRAY<DOUBLE>"), cosines
+
+
+def test_near_tastes_are_found_without_visiting_most_cells(spark):
+    users, cosines = tastes_and_cosines(spark, 4096)
+    index = vector_cells.CellIndex
+    with mock.patch.object(index, "_search", autospec=True, side_effect=index._search) as visit:
+        found = rows(vector_search.nearest_by_cosine(users, "id", 10, 10, vector_search.Shortcut(recall=0.95)))
+    assert visit.call_args.args[1].count() < 12 * 4096
+    tenth_best = np.sort(cosines, axis=1)[:, -10]
+    assert np.mean([cosines[user, others] >= tenth_best[user] for user, others, _ in found]) > 0.94
+
+
+def test_cosine_search_through_cells_is_exact(spark):
+    users, cosines = tastes_and_cosines(spark, 1500)
+    with settings(spark, NO_BROADCASTS):
+        found = rows(vector_search.nearest_by_cosine(users, "id", 10, 3), "query", "matches")
+    assert found == list(enumerate(np.argsort(-cosines, axis=1, kind="stable")[:, :3].tolist()))
+
+
 def test_overlaps_of_any_size_add_up_across_tasks(spark):
     readers = {1: 600_000, 2: 540_000, 3: 3000, 4: 30}
     books = local_frame(spark, readers.items(), "item_id BIGINT, n_readers BIGINT")
