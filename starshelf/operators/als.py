@@ -16,10 +16,17 @@ from starshelf.session import PickledOnce, run_side_by_side, with_fixed_plans
 
 # A block fits a task's memory, and is worth a task.
 MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS = 75_000, 2_000_000
+# A block is unfolded this many ratings at a time.
+PAGE_RATINGS = 200_000
+# From this many ratings per block on, a book's sums are less mail than the vectors of its readers.
+POPULAR_RATINGS_PER_BLOCK = 32
+# Such a book's ratings need no vectors in the mail, so each takes only this part of the usual room in a block.
+ROOM_OF_SUMMED_RATING = 1 / 4
 # A key with more ratings than this part of a block is split into shares of that size.
 SHARE_OF_BLOCK = 1 / 4
 # The mail is stored after this many sweeps, so a lost executor never costs more of them.
 SWEEPS_PER_JOB = 5
+MAIL_SCHEMA = from_arrow_schema(als_blocks.MAIL)
 
 
 class Trainer:
@@ -37,8 +44,7 @@ class Trainer:
             rows.count,
         )
         self.users, self.items, self.n_ratings = run_side_by_side(spark, lambda prepare: prepare(), preparations)
-        most, fewest = (math.ceil(self.n_ratings / size) for size in (MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS))
-        self._n_blocks = n_blocks or max(min(spark.sparkContext.defaultParallelism, most), fewest, 2)
+        self._n_blocks = n_blocks or self._block_count(spark.sparkContext.defaultParallelism)
         self._half_sweep = PickledOnce(als_blocks.half_sweep)
         # The blocks fix the layout of every shuffle of the sweeps, so adaptive planning would only delay them.
         self.dealt = materialize(self._deal(rows), with_fixed_plans(spark))
@@ -53,43 +59,78 @@ class Trainer:
 
     def fit(self, settings: Settings = Settings()) -> FactorModel:
         """Fit a model. Both of its tables also have each key's ``n_ratings``."""
-        from_users = None
-        for sweep in range(1, settings.iterations):
-            from_users = self._solve(self._user_blocks, self._solve(self._item_blocks, from_users, settings), settings)
-            if sweep % SWEEPS_PER_JOB == 0 or sweep == settings.iterations - 1:
-                from_users = materialize(from_users)
-
-        def final(keys: DataFrame, blocks: DataFrame, mail: DataFrame | None) -> DataFrame:
-            results = self._solve(blocks, mail, settings, last=True).groupBy("receiver")
+        opening = self._user_blocks.groupBy("block")
+        from_users = opening.applyInArrow(lambda block: als_blocks.opening_mail(block, settings), MAIL_SCHEMA)
+        n_sweeps = max(settings.iterations, 1)
+        for sweep in range(1, n_sweeps + 1):
+            step = als_blocks.Step(settings, self._n_blocks, final=sweep == n_sweeps)
+            from_items = self._solve(self._item_blocks, from_users, step._replace(first=sweep == 1))
+            if sweep % SWEEPS_PER_JOB == 0 or step.final:
+                from_items = materialize(from_items)
+            onward = from_items.where("NOT is_final")
+            from_users = self._solve(self._user_blocks, onward, step._replace(goes_on=not step.final))
+
+        def final(keys: DataFrame, mail: DataFrame) -> DataFrame:
+            results = self._by_block(mail.where("is_final"), "receiver").groupBy("receiver")
             schema = "id BIGINT, features ARRAY<FLOAT>"
             return keys.join(results.applyInArrow(lambda own: als_blocks.final_vectors(own, settings), schema), "id")
 
-        users = final(self.users, self._user_blocks, self._solve(self._item_blocks, from_users, settings))
+        users = final(self.users, from_users)
         sides = (
             users.select(F.col("id").alias("user_id"), "user_no", "n_ratings", "features"),
-            final(self.items, self._item_blocks, from_users).select("item_id", "n_ratings", "features"),
+            final(self.items, from_items).select("item_id", "n_ratings", "features"),
         )
         return FactorModel(*run_side_by_side(users.sparkSession, materialize, sides), settings)
 
+    def _block_count(self, cores: int) -> int:
+        """A block per core if the ratings are worth it, and further rounds of blocks until all of them fit."""
+        most, fewest = (math.ceil(self.n_ratings / size) for size in (MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS))
+        if fewest <= cores:
+            return max(min(cores, most), 2)
+        room = F.when(F.col("n_ratings") >= POPULAR_RATINGS_PER_BLOCK * (fewest + cores), ROOM_OF_SUMMED_RATING)
+        load = self.items.agg(F.sum(F.col("n_ratings") * room.otherwise(1))).first()[0]
+        return cores * math.ceil(load / MAX_BLOCK_RATINGS / cores)
+
     def _deal(self, rows: DataFrame) -> DataFrame:
-        """The distinct ratings with their copies ``n``, under their ids and with a block on either side."""
-        share = max(SHARE_OF_BLOCK * self.n_ratings / self._n_blocks, 1)
+        """The distinct ratings with their copies ``n``, under their ids and with the block that sums them per side.
+
+        A popular book is solved in its ``item_home``, and a rating of it ``is_summed`` in the block of its
+        user. The ratings of split users are not, as no block of users knows their vectors.
+        """
+        share = max(SHARE_OF_BLOCK * min(self.n_ratings / self._n_blocks, MAX_BLOCK_RATINGS), 1)
+        shares = F.ceil(F.col("n_ratings") / share)
+        is_popular = F.col("n_ratings") >= POPULAR_RATINGS_PER_BLOCK * self._n_blocks
+        item_shares = F.when(is_popular, 1).otherwise(shares).alias("item_shares")
+        users = self.users.select("user_no", F.col("id").alias("user"), shares.alias("user_shares"))
+        items = self.items.select("item_id", F.col("id").alias("item"), item_shares, is_popular.alias("is_popular"))
         encoded, sample = rows.select(*ratings.TRIPLE), key_sample(rows)
-        for side, key, table in (("user", "user_no", self.users), ("item", "item_id", self.items)):
-            shares = F.ceil(F.col("n_ratings") / share).alias(f"{side}_shares")
-            encoded = join_lookup(encoded, table.select(key, F.col("id").alias(side), shares), key, sample=sample)
+        for key, table in (("user_no", users), ("item_id", items)):
+            encoded = join_lookup(encoded, table, key, sample=sample).drop(key)
         blocks = (
-            f"int(pmod(hash({side}) + pmod(hash(user, item, rating), {side}_shares), {self._n_blocks})) AS {side}_block"
-            for side in ("user", "item")
+            f"int(pmod(hash({side}) + pmod(hash(user, item, rating), {side}_shares), {self._n_blocks})) AS {name}"
+            for side, name in (("user", "user_block"), ("item", "item_home"))
         )
-        tallied = encoded.groupBy("user", "item", "rating", "user_shares", "item_shares").agg(F.count("*").alias("n"))
-        return tallied.selectExpr("*", *blocks)
+        tallied = encoded.groupBy(*encoded.columns).agg(F.count("*").alias("n"))
+        placed = tallied.selectExpr("*", *blocks, "is_popular AND user_shares = 1 AS is_summed")
+        return placed.selectExpr("*", "if(is_summed, user_block, item_home) AS item_block")
 
     def _pack(self, sides: tuple[str, str]) -> DataFrame:
         own, other = sides
-        rows = self.dealt.selectExpr(f"{own}_block", own, f"{own}_shares > 1", other, f"{other}_block", "rating", "n")
-        named = rows.toDF("block", "key", "is_split", "partner", "partner_block", "rating", "n")
-        packed = self._by_block(named, "block").groupBy("block").applyInArrow(als_blocks.pack, als_blocks.BLOCK)
+        rows = self.dealt if own == "user" else self.dealt.where("NOT is_summed")
+        n_pages = max(math.ceil(rows.count() / self._n_blocks / PAGE_RATINGS), 1)
+        named = rows.selectExpr(
+            f"{own}_block AS block",
+            f"int({own}_block * {n_pages} + pmod(xxhash64({own}), {n_pages})) AS page",
+            f"{own} AS key",
+            f"{own}_shares > 1 AS is_split",
+            f"{other} AS partner",
+            f"{'item_home' if own == 'user' else 'user_block'} AS partner_block",
+            "rating",
+            "n",
+            "is_summed",
+        )
+        pages = named.repartitionById(self._n_blocks * n_pages, "page").groupBy("page")
+        packed = pages.applyInArrow(als_blocks.pack, als_blocks.PAGE)
         blocks = self._by_block(packed, "block").persist()
         # Computed now, both sides are packed at the same time.
         blocks.select().write.format("noop").mode("append").save()
@@ -98,14 +139,11 @@ class Trainer:
     def _by_block(self, frame: DataFrame, column: str) -> DataFrame:
         return frame.repartitionById(self._n_blocks, column)
 
-    def _solve(self, blocks: DataFrame, mail: DataFrame | None, settings: Settings, last: bool = False) -> DataFrame:
+    def _solve(self, blocks: DataFrame, mail: DataFrame, step: als_blocks.Step) -> DataFrame:
         """One half-sweep: the mail that these blocks write in answer to the other side's."""
-        how, schema = (settings, self._n_blocks, last), from_arrow_schema(als_blocks.MAIL)
-        grouped, half_sweep = blocks.groupBy("block"), self._half_sweep
-        if mail is None:
-            return grouped.applyInArrow(lambda block: half_sweep(block, None, *how), schema)
-        delivered = grouped.cogroup(self._by_block(mail, "receiver").groupBy("receiver"))
-        return delivered.applyInArrow(lambda block, letters: half_sweep(block, letters, *how), schema)
+        half_sweep = self._half_sweep
+        delivered = blocks.groupBy("block").cogroup(self._by_block(mail, "receiver").groupBy("receiver"))
+        return delivered.applyInArrow(lambda block, letters: half_sweep(block, letters, step), MAIL_SCHEMA)
 
 
 def fit(rows: DataFrame, settings: Settings = Settings()) -> FactorModel:

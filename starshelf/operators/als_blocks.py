@@ -4,10 +4,16 @@ A block holds all ratings of its keys, solves their vectors, and mails them to t
 side that need them. A hot key is split into shares in several blocks. Those mail its partial normal
 equations instead, and each receiver adds them up and solves them. So a half-sweep is one shuffle of
 vectors, ratings never move again, and how keys are dealt into blocks has no effect on the model.
+
+A popular book would need the vectors of most users. So the users' blocks add up its normal equations
+themselves and mail them to the book's block, which answers with its vector. That mail grows with the
+number of blocks, not with the ratings in them.
+
+A block is packed and solved in pages, so a task never unfolds more than one page of ratings.
 """
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,40 +22,93 @@ import pyarrow as pa
 from starshelf.operators.factor_model import Settings
 from starshelf.operators.vector_kernels import from_matrix
 
-BLOCK = "block INT, arrays BINARY"
-ENCLOSURES = ("keys", "vectors", "split_keys", "sums", "background")
-MAIL = pa.schema({"receiver": pa.int32(), "sender": pa.int32(), **dict.fromkeys(ENCLOSURES, pa.binary())})
+PAGE = "block INT, page INT, arrays BINARY"
+ENCLOSURES = ("keys", "vectors", "split_keys", "sums", "background", "popular_keys", "popular_sums")
+MAIL = pa.schema(
+    {"receiver": pa.int32(), "sender": pa.int32(), "is_final": pa.bool_(), **dict.fromkeys(ENCLOSURES, pa.binary())}
+)
 # Products are formed for about this many numbers at a time, which bounds a task's memory.
 PRODUCTS_PER_SLAB = 1 << 22
 # Users start from one common taste, with noise of this size in every direction.
 START_NOISE = 0.2
 
-Letters = Iterator[tuple[int, tuple[np.ndarray, ...]]]
+Letters = Iterable[tuple[int, dict[str, np.ndarray]]]
 
 
-class Block(NamedTuple):
-    """Ratings sorted by key. ``routes`` holds pairs of a receiving block and the position of a key that it needs."""
+class Step(NamedTuple):
+    """One half-sweep. In the ``first``, the partners still have their starting vectors.
+
+    A ``final`` one mails each key to a single block, for :func:`final_vectors`. One that ``goes_on``
+    mails the other side what that needs for the next.
+    """
+
+    settings: Settings
+    n_blocks: int
+    first: bool = False
+    final: bool = False
+    goes_on: bool = True
+
+
+class Ratings(NamedTuple):
+    """Ratings sorted by key. Those of the key at position ``i`` start at ``offsets[i]``."""
 
-    keys: np.ndarray
-    is_split: np.ndarray
     offsets: np.ndarray
-    partners: np.ndarray
     partner_at: np.ndarray
-    ratings: np.ndarray
+    values: np.ndarray
     copies: np.ndarray
+
+
+class Page(NamedTuple):
+    """Some keys of a block. ``routes`` holds pairs of a receiving block and the position of a key that it needs.
+
+    ``of_popular`` has the ratings of the ``popular`` partners once more, whose sums go to the blocks ``homes``.
+    """
+
+    ratings: Ratings
+    of_popular: Ratings
+    keys: np.ndarray
+    is_split: np.ndarray
+    partners: np.ndarray
     routes: np.ndarray
+    popular: np.ndarray
+    homes: np.ndarray
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    if numbers.dtype.kind != "i":
+        return numbers
+    return numbers.astype(np.min_scalar_type(min(int(numbers.min(initial=0)), ~int(numbers.max(initial=0)))))
+
+
+def _by_key(key_at: np.ndarray, *columns: np.ndarray) -> Ratings:
+    order = np.argsort(_narrow(key_at), kind="stable")
+    return Ratings(np.append(0, np.bincount(key_at).cumsum()), *(_narrow(column)[order] for column in columns))
 
 
 def pack(rows: pa.Table) -> pa.Table:
-    """Turn a block's rows of ``block, key, is_split, partner, partner_block, rating, n`` into one row."""
-    ordered = rows.sort_by([(name, "ascending") for name in ("key", "partner", "rating")])
-    _, key, is_split, partner, partner_block, rating, copies = (column.to_numpy() for column in ordered.columns)
+    """Turn the rows of a page into one: ``block, page, key, is_split, partner, partner_block, rating, n, is_summed``.
+
+    ``is_summed`` marks the ratings that this block adds up on behalf of their partner.
+    """
+    ordered = rows.drop_columns(["block", "page"]).sort_by([(by, "ascending") for by in ("key", "partner", "rating")])
+    key, is_split, partner, partner_block, rating, copies, summed = (column.to_numpy() for column in ordered.columns)
     keys, starts, key_at = np.unique(key, return_index=True, return_inverse=True)
     partners, partner_at = np.unique(partner, return_inverse=True)
-    routes = np.divmod(np.unique((partner_block.astype(np.int64) * len(keys) + key_at)[~is_split]), len(keys))
-    narrow = partner_at.astype(np.int32), rating, copies.astype(np.min_scalar_type(copies.max())), np.int32(routes)
-    np.savez(packed := io.BytesIO(), *Block(keys, is_split[starts], np.append(starts, len(key)), partners, *narrow))
-    return pa.table({"block": rows["block"][:1], "arrays": [packed.getvalue()]})
+    popular, firsts, popular_at = np.unique(partner[summed], return_index=True, return_inverse=True)
+    routes = np.divmod(np.unique((partner_block.astype(np.int64) * len(keys) + key_at)[~is_split & ~summed]), len(keys))
+    ratings = _by_key(key_at, partner_at, rating, copies)
+    of_popular = _by_key(popular_at, key_at[summed], rating[summed], copies[summed])
+    others = keys, is_split[starts], partners, np.int32(routes), popular, partner_block[summed][firsts]
+    np.savez(packed := io.BytesIO(), *ratings, *of_popular, *others)
+    return pa.table({"block": rows["block"][:1], "page": rows["page"][:1], "arrays": [packed.getvalue()]})
+
+
+def _unpack(packed: pa.Table) -> list[Page]:
+    pages, n = [], len(Ratings._fields)
+    for row in np.argsort(packed["page"].to_numpy()):
+        arrays = list(np.load(io.BytesIO(packed["arrays"][row].as_py())).values())
+        pages.append(Page(Ratings(*arrays[:n]), Ratings(*arrays[n : 2 * n]), *arrays[2 * n :]))
+    return pages
 
 
 def starting_vectors(keys: np.ndarray, settings: Settings) -> np.ndarray:
@@ -61,16 +120,30 @@ def starting_vectors(keys: np.ndarray, settings: Settings) -> np.ndarray:
     return np.eye(1, settings.rank) + START_NOISE * (hashes / 2.0**63 - 1)
 
 
-def _sums(block: Block, keys: slice, partner_vectors: np.ndarray, implicit: bool) -> np.ndarray:
-    """Per key: the upper triangle of its weighted outer products, its moments, and its number of ratings."""
-    borders = block.offsets[keys.start : keys.stop + 1]
-    own, starts = slice(borders[0], borders[-1]), borders[:-1] - borders[0]
-    features = np.ascontiguousarray(partner_vectors[block.partner_at[own]].T, np.float64)
-    copies, ratings = block.copies[own].astype(np.float64), block.ratings[own]
-    weighted = features * (copies * ratings if implicit else copies)
-    gram = [np.add.reduceat(row * features[at:], starts, 1) for at, row in enumerate(weighted)]
-    moments = np.add.reduceat(features * (copies * ratings + copies * implicit), starts, 1)
-    return np.vstack((*gram, moments, np.add.reduceat(copies, starts))).T
+def _width(settings: Settings) -> int:
+    """The number of :func:`_sums` per key."""
+    return (settings.rank + 1) * (settings.rank + 2) // 2
+
+
+def _sums(ratings: Ratings, partner_vectors: np.ndarray, settings: Settings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of keys with the upper triangle of their weighted outer products, moments, and number of ratings.
+
+    Keys with about equally many ratings are padded to one length, which makes their sums a stack of matrix products.
+    """
+    lengths, (rows, columns) = np.diff(ratings.offsets), np.triu_indices(settings.rank)
+    sizes, partner_vectors = np.ceil(3 * np.log2(lengths)), partner_vectors.astype(np.float64)
+    for size in np.unique(sizes):
+        alike = np.flatnonzero(sizes == size)
+        places = np.arange(lengths[alike].max())
+        step = max(PRODUCTS_PER_SLAB // (_width(settings) * (len(places) + settings.rank)), 1)
+        for keys in np.split(alike, range(step, len(alike), step)):
+            is_real = places < lengths[keys, None]
+            own = ratings.offsets[keys, None] + places * is_real
+            features = partner_vectors.take(ratings.partner_at[own], axis=0)
+            copies, values = (ratings.copies[own] * is_real).astype(np.float64), ratings.values[own]
+            gram = (features * (copies * values if settings.implicit else copies)[..., None]).mT @ features
+            moments = (copies * values + copies * settings.implicit)[:, None] @ features
+            yield keys, np.column_stack((gram[:, rows, columns], moments[:, 0], copies.sum(1)))
 
 
 def _solve(sums: np.ndarray, settings: Settings) -> np.ndarray:
@@ -89,7 +162,7 @@ def _background(vectors: np.ndarray, settings: Settings) -> np.ndarray:
 
 def _open(mail: pa.Table, settings: Settings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The keys in a block's mail, sorted, with their vectors and the background of their whole side."""
-    in_order, width = mail.sort_by("sender"), (settings.rank + 1) * (settings.rank + 2) // 2
+    in_order, width = mail.drop_columns("popular_sums").sort_by("sender"), _width(settings)
 
     def joined(column: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(in_order[column].to_pylist()), kind)
@@ -108,52 +181,107 @@ def _open(mail: pa.Table, settings: Settings) -> tuple[np.ndarray, np.ndarray, n
     return keys[order], vectors[order], background
 
 
-def _solve_block(block: Block, mail: pa.Table | None, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors of the whole keys, zeros for the split ones, and for these their sums beside the background."""
-    if mail is None:
-        partner_vectors = starting_vectors(block.partners, settings)
-        background = _background(partner_vectors[:0], settings)
-    else:
-        partners, received, background = _open(mail, settings)
-        partner_vectors = received[np.searchsorted(partners, block.partners)]
-    vectors, shares = np.zeros((len(block.keys), settings.rank), np.float32), []
-    firsts = np.unique(block.offsets[:-1] * len(background) // PRODUCTS_PER_SLAB, return_index=True)[1]
-    for keys in map(slice, firsts, [*firsts[1:], len(block.keys)]):
-        sums, split = _sums(block, keys, partner_vectors, settings.implicit), block.is_split[keys]
-        vectors[keys][~split] = _solve(sums[~split] + background, settings)
-        shares += [(share, background) for share in sums[split]]
-    return vectors, np.array(shares)
-
-
-def _to_partners(block: Block, vectors: np.ndarray, shares: np.ndarray, n_blocks: int, settings: Settings) -> Letters:
-    background = _background(vectors, settings) if settings.implicit else np.zeros(0)
-    receivers, positions = block.routes
-    borders = np.searchsorted(receivers, np.arange(n_blocks + 1))
-    for_all = block.keys[block.is_split], shares, background
-    for receiver in range(n_blocks) if len(shares) or settings.implicit else np.flatnonzero(np.diff(borders)):
-        needed = positions[borders[receiver] : borders[receiver + 1]]
-        yield receiver, (block.keys[needed], vectors[needed], *for_all)
+def _gather(mail: pa.Table, settings: Settings) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
+    """This block's popular keys, sorted, with the total of their mailed sums and the positions that each sender has."""
+    letters = mail.select(["sender", "popular_keys", "popular_sums"]).sort_by("sender").to_pylist()
+    keys = np.unique(np.frombuffer(b"".join(letter["popular_keys"] for letter in letters), np.int64))
+    totals, senders = np.zeros((len(keys), _width(settings))), {}
+    for letter in letters:
+        if letter["popular_keys"]:
+            at = senders[letter["sender"]] = np.searchsorted(keys, np.frombuffer(letter["popular_keys"], np.int64))
+            totals[at] += np.frombuffer(letter["popular_sums"]).reshape(len(at), -1)
+    return keys, totals, senders
 
 
-def _to_one_place(number: int, block: Block, vectors: np.ndarray, shares: np.ndarray, n_blocks: int) -> Letters:
-    nothing = np.zeros(0)
-    yield number, (block.keys[~block.is_split], vectors[~block.is_split], nothing, nothing, nothing)
-    for key, share in zip(block.keys[block.is_split], shares):
-        yield key % n_blocks, (nothing, nothing, key, share, nothing)
+class _SolvedBlock:
+    """A block solved for its mail. ``keys`` are those of the pages in turn, and then the popular ones on no page.
 
-
-def half_sweep(packed: pa.Table, mail: pa.Table | None, settings: Settings, n_blocks: int, last: bool) -> pa.Table:
-    """Solve a block for the vectors in its mail, or without mail for the starting ones, and write its own mail.
-
-    After the ``last`` half-sweep of its side, each key goes to one block only, for :func:`final_vectors`.
+    Split keys have zeros as ``vectors``, and as ``shares`` their sums beside the background.
     """
-    if not len(packed):
-        return MAIL.empty_table()
-    number, block = packed["block"][0].as_py(), Block(*np.load(io.BytesIO(packed["arrays"][0].as_py())).values())
-    solved = block, *_solve_block(block, mail, settings), n_blocks
-    letters = _to_one_place(number, *solved) if last else _to_partners(*solved, settings)
-    rows = [(int(receiver), number, *(part.tobytes() for part in parts)) for receiver, parts in letters]
-    return pa.Table.from_pylist([dict(zip(MAIL.names, row)) for row in rows], MAIL)
+
+    def __init__(self, pages: list[Page], mail: pa.Table, step: Step):
+        settings, self._pages, self._step = step.settings, pages, step
+        partners, received, background = _open(mail, settings)
+        popular, totals, self._senders = _gather(mail, settings)
+        on_pages = np.concatenate([popular[:0], *(page.keys for page in pages)])
+        on_no_page = ~np.isin(popular, on_pages)
+        self._starts = np.cumsum([0, *(len(page.keys) for page in pages)])
+        self.keys = np.append(on_pages, popular[on_no_page])
+        self.is_split = np.concatenate([*(page.is_split for page in pages), np.zeros(on_no_page.sum(), bool)])
+        is_popular = np.isin(self.keys, popular)
+        self._popular_at = np.flatnonzero(is_popular)[np.argsort(self.keys[is_popular])]
+
+        self.vectors, shares = np.zeros((len(self.keys), settings.rank), np.float32), {}
+        self.vectors[len(on_pages) :] = _solve(totals[on_no_page] + background, settings)
+        for page, start in zip(pages, self._starts):
+            if step.first:
+                partner_vectors = starting_vectors(page.partners, settings)
+            else:
+                partner_vectors = received[np.searchsorted(partners, page.partners)]
+            for own, sums in _sums(page.ratings, partner_vectors, settings):
+                at, split = start + own, page.is_split[own]
+                sums[is_popular[at]] += totals[np.searchsorted(popular, page.keys[own][is_popular[at]])]
+                self.vectors[at[~split]] = _solve(sums[~split] + background, settings)
+                shares.update(zip(at[split], sums[split]))
+        self.shares = np.array([(shares[at], background) for at in sorted(shares)])
+
+    def to_partners(self) -> Letters:
+        settings, n_blocks = self._step.settings, self._step.n_blocks
+        for_all = {"split_keys": self.keys[self.is_split], "sums": self.shares}
+        if settings.implicit:
+            for_all["background"] = _background(self.vectors, settings)
+        needs = [[np.zeros(0, np.int64)] for _ in range(n_blocks)]
+        for sender, at in self._senders.items():
+            needs[sender].append(self._popular_at[at])
+        for page, start in zip(self._pages, self._starts):
+            receivers, positions = page.routes
+            for parts, part in zip(needs, np.split(start + positions, np.searchsorted(receivers, range(1, n_blocks)))):
+                parts.append(part)
+        for receiver, needed in enumerate(map(np.concatenate, needs)):
+            if len(needed) or len(self.shares) or settings.implicit:
+                yield receiver, {"keys": self.keys[needed], "vectors": self.vectors[needed], **for_all}
+        if self._pages:
+            yield from _to_popular(self._pages, np.split(self.vectors, self._starts[1:]), settings)
+
+    def to_one_place(self, number: int) -> Letters:
+        yield number, {"keys": self.keys[~self.is_split], "vectors": self.vectors[~self.is_split]}
+        for key, share in zip(self.keys[self.is_split], self.shares):
+            yield key % self._step.n_blocks, {"split_keys": key, "sums": share}
+
+
+def _to_popular(pages: list[Page], vectors: Iterable[np.ndarray], settings: Settings) -> Letters:
+    """The sums of the popular partners over these pages, given the vectors of each page's keys."""
+    keys, firsts = np.unique(np.concatenate([page.popular for page in pages]), return_index=True)
+    homes, totals = np.concatenate([page.homes for page in pages])[firsts], np.zeros((len(keys), _width(settings)))
+    for page, of_page in zip(pages, vectors):
+        for own, sums in _sums(page.of_popular, of_page, settings):
+            totals[np.searchsorted(keys, page.popular[own])] += sums
+    for home in np.unique(homes):
+        yield home, {"popular_keys": keys[homes == home], "popular_sums": totals[homes == home]}
+
+
+def _post(sender: int, letters: Letters, is_final: bool = False) -> pa.Table:
+    blank = {"sender": sender, "is_final": is_final, **dict.fromkeys(ENCLOSURES, b"")}
+    rows = [
+        blank | {"receiver": int(receiver)} | {name: part.tobytes() for name, part in parts.items()}
+        for receiver, parts in letters
+    ]
+    return pa.Table.from_pylist(rows, MAIL)
+
+
+def opening_mail(packed: pa.Table, settings: Settings) -> pa.Table:
+    """What a block of users writes before the first sweep: the sums of popular books for its starting vectors."""
+    pages = _unpack(packed)
+    vectors = (starting_vectors(page.keys, settings) for page in pages)
+    return _post(packed["block"][0].as_py(), _to_popular(pages, vectors, settings))
+
+
+def half_sweep(packed: pa.Table, mail: pa.Table, step: Step) -> pa.Table:
+    """Solve a block for its mail, and write its own. A block of popular books alone has no pages."""
+    number = (packed["block"] if len(packed) else mail["receiver"])[0].as_py()
+    block = _SolvedBlock(_unpack(packed), mail, step)
+    onward = _post(number, block.to_partners() if step.goes_on else [])
+    return pa.concat_tables([onward, _post(number, block.to_one_place(number), True)]) if step.final else onward
 
 
 def final_vectors(mail: pa.Table, settings: Settings) -> pa.Table:

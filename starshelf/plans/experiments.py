@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.operators import als, model_quality, ratings
-from starshelf.operators.factor_model import FactorModel, Settings, predict
-from starshelf.operators.lookups import join_lookup, key_sample
+from starshelf.operators.factor_model import Settings, predict
+from starshelf.operators.lookups import Lookup, join_lookup, key_sample
 from starshelf.operators.ratings import SPLIT_TIME
 from starshelf.plans import conversion
 from starshelf.scratch import materialize
@@ -71,14 +71,13 @@ def als_grid_search(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Try ranks and regularisations against the later ratings, and save the best model; ties go to the simpler."""
-    rows = _split(Inputs(spark, data_dir), split_time)
-
-    def attempt(choice: tuple[int, float]) -> tuple[FactorModel, Row]:
-        model = trainer.fit(replace(settings, rank=choice[0], reg=choice[1]))
-        return model, _errors(predict(rows, model, keep_unknown=True))
-
+    rows = _split(Inputs(spark, data_dir), split_time).drop("rating_id")
+    choices = [replace(settings, rank=rank, reg=reg) for rank, reg in product(ranks, regs)]
     with als.Trainer(rows.where(~F.col("is_test"))) as trainer:
-        attempts = run_side_by_side(spark, attempt, product(ranks, regs))
+        fitted = run_side_by_side(spark, trainer.fit, choices)
+    with Lookup(rows, "user_no") as by_user:
+        predictions = [predict(rows, model, keep_unknown=True, by_user=by_user) for model in fitted]
+        attempts = list(zip(fitted, run_side_by_side(spark, _errors, predictions)))
     tested = {
         (errors["test_mse"], model.settings.rank, -model.settings.reg): model
         for model, errors in attempts

@@ -3,11 +3,12 @@
 import statistics
 from collections import Counter
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from starshelf.operators import als
+from starshelf.operators import als, als_blocks
 from starshelf.operators.factor_model import Settings
 from starshelf.plans import line_files_sql, rating_tables_sql, suggestions, training
 from starshelf.session import local_frame
@@ -97,6 +98,42 @@ def test_a_user_and_a_book_with_a_third_of_the_ratings_each_are_spread_over_the_
             assert max(n for _, n in rows(trainer.dealt.groupBy(side).count())) < 1.5 * 30_000 / 16
 
 
+def readers_of_few_books(spark, n_ratings):
+    return spark.range(n_ratings).selectExpr(
+        "string(id div 10) AS user_no", "bigint(pmod(hash(id), 40)) AS item_id", "1 + pmod(hash(-id), 5) AS rating"
+    )
+
+
+def test_more_readers_of_popular_books_make_no_more_mail(spark):
+    def mailed_bytes(n_ratings):
+        with als.Trainer(readers_of_few_books(spark, n_ratings), n_blocks=4) as trainer:
+            with mock.patch.object(trainer, "_solve", wraps=trainer._solve) as solve:
+                trainer.fit(Settings(iterations=2))
+            letters = rows(solve.call_args_list[2].args[1], *als_blocks.ENCLOSURES)
+        return sum(len(part) for letter in letters for part in letter)
+
+    assert 0 < mailed_bytes(80_000) <= mailed_bytes(8000)
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_pages_and_sums_for_popular_books_have_no_effect_on_the_model(spark, monkeypatch, implicit):
+    ratings = spark.range(6000).selectExpr(
+        "if(id % 4 = 0, 'guest', string(id % 301)) AS user_no",
+        "bigint(if(id % 3 = 0, 10 + id % 211, id % 8)) AS item_id",
+        "1 + pmod(hash(id), 5) AS rating",
+    )
+
+    def model(page_ratings, popular_from):
+        monkeypatch.setattr(als, "PAGE_RATINGS", page_ratings)
+        monkeypatch.setattr(als, "POPULAR_RATINGS_PER_BLOCK", popular_from)
+        with als.Trainer(ratings, n_blocks=3) as trainer:
+            return fitted(trainer, Settings(rank=4, iterations=3, implicit=implicit))
+
+    for side, other in zip(model(page_ratings=6000, popular_from=6000), model(page_ratings=300, popular_from=32)):
+        assert side.keys() == other.keys()
+        assert np.allclose(list(side.values()), list(other.values()), atol=1e-5)
+
+
 @pytest.mark.parametrize("n_blocks", [30, 1], ids=["split keys", "one block"])
 def test_explicit_and_implicit_models_obey_their_equations(spark, dirty_dir, n_blocks):
     ratings, settings = [row for row in sql_rows(DELIVERED, dirty_dir) if row[2] > 0], Settings(rank=4, iterations=2)
