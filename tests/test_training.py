@@ -115,6 +115,13 @@ def test_more_readers_of_popular_books_make_no_more_mail(spark):
     assert 0 < mailed_bytes(80_000) <= mailed_bytes(8000)
 
 
+def test_a_large_block_is_packed_in_pages_of_bounded_size(spark):
+    with als.Trainer(readers_of_few_books(spark, 600_000), n_blocks=1) as trainer:
+        pages = als_blocks._unpack(trainer._user_blocks.toArrow())
+    assert sum(page.ratings.copies.sum() for page in pages) == 600_000
+    assert max(len(page.ratings.values) for page in pages) < 220_000
+
+
 @pytest.mark.parametrize("implicit", [False, True])
 def test_pages_and_sums_for_popular_books_have_no_effect_on_the_model(spark, monkeypatch, implicit):
     ratings = spark.range(6000).selectExpr(
