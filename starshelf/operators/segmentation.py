@@ -16,7 +16,7 @@ from starshelf.functions import text
 from starshelf.functions.numeric import tie_key
 from starshelf.operators.keywords import KEYWORDS_PER_COMMENT
 from starshelf.operators.lookups import join_costly, join_lookup, key_sample
-from starshelf.operators.partitioning import fits_broadcast, partition_by, spread
+from starshelf.operators.partitioning import fits_broadcast, partition_texts, spread
 from starshelf.operators.ranking import in_rank_order, number_rows, top_per_group
 from starshelf.operators.word_cuts import WordCutter
 
@@ -53,7 +53,7 @@ def _segment_by_join(comments: DataFrame, entries: DataFrame, unknown: float) ->
         known = dict(zip(words.flatten().to_pylist(), scores.flatten().to_pylist()))
         return WordCutter(known, unknown).cut(runs, is_han)
 
-    bodies = partition_by(comments, "doc_id")
+    bodies = partition_texts(comments, "doc_id", "body")
     found = (
         join_lookup(substrings(bodies), entries, "word", sample=substrings(key_sample(comments)))
         .groupBy("doc_id")
@@ -87,7 +87,7 @@ def _is_candidate(word: Column) -> Column:
 def lexicon_keywords(comments: DataFrame, lexicon: DataFrame, top: int = KEYWORDS_PER_COMMENT) -> DataFrame:
     """Each comment's best words of two or more characters, by rarity times share of the comment."""
     counts = (
-        segment(partition_by(comments, "doc_id"), lexicon)
+        segment(partition_texts(comments, "doc_id", "body"), lexicon)
         .select("doc_id", F.filter("words", _is_candidate).alias("candidates"))
         .select("doc_id", F.size("candidates").alias("n_all"), F.explode_outer("candidates").alias("word"))
         .dropna(subset="word")

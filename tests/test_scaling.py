@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from starshelf.operators import lookups
+from starshelf.operators import keywords, lookups
 from starshelf.operators.lookups import join_costly, join_lists, join_lookup, join_terms
 from starshelf.operators.partitioning import fits_broadcast
 from starshelf.operators.ranking import number_rows, running_totals, top_per_group
@@ -122,6 +122,17 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "EqualTo(rating,5)" in plan and "rated_at" not in plan
 
 
+@pytest.mark.parametrize("limit", ["-1", "10m"])
+def test_more_text_is_counted_and_ranked_in_more_tasks_however_well_it_compresses(spark, limit):
+    n_comments = 100 * max(spark.sparkContext.defaultParallelism, 8)
+    comments = materialize(spark.range(n_comments).selectExpr("id AS doc_id", "repeat('a', 80000) AS body"))
+    weights = keywords.fit_term_weights(comments.limit(1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        for terms, figure in (keywords.term_counts(comments), "n"), (keywords.ranked_terms(comments, weights), "rank"):
+            loads = [n for _, n in rows(terms.groupBy(F.spark_partition_id()).agg(F.sum(figure)))]
+            assert sum(loads) == n_comments and max(loads) < 75
+
+
 def test_keywords_need_one_shuffle_when_the_weights_are_small(spark, small_dir):
     assert physical_plan(comment_terms.extract_keywords(spark, small_dir)).count("Exchange hashpartitioning") == 1
 
