@@ -195,7 +195,7 @@ class CellIndex:
         first_look = self._search(self._probes(queries, lambda points, _: promising(points, 1)), k, exclude, decimals)
         marks = first_look.groupBy("query").agg(safely_under(k - 1).alias("floor"), safely_under(0).alias("lead"))
         floored = queries.join(marks, "query")
-        return _merge(self._search(self._probes(floored, worth_a_visit), k, exclude, decimals), k)
+        return merge_lists(self._search(self._probes(floored, worth_a_visit), k, exclude, decimals), k)
 
     def _probes(self, queries: DataFrame, choose: Callable[[np.ndarray, pa.RecordBatch], np.ndarray]) -> DataFrame:
         """One row per query and cell that ``choose`` marks in its matrix of queries by cells."""
@@ -249,8 +249,8 @@ class CellIndex:
         return visitors.cogroup(residents).applyInArrow(search_tile, list_schema(probes, self.members))
 
 
-def _merge(partial_lists: DataFrame, k: int) -> DataFrame:
-    """Combine each query's lists from several tiles into its best ``k``."""
+def merge_lists(partial_lists: DataFrame, k: int) -> DataFrame:
+    """Combine each query's lists from several tasks into its best ``k``."""
     entries = partial_lists.select("query", F.inline_outer(F.arrays_zip("matches", "scores")))
     best = top_per_group(entries, ["query"], [F.desc_nulls_last("scores"), "matches"], k)
     entry = F.when(F.isnotnull("scores"), F.struct("rank", "matches", "scores"))

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 SCORES_PER_SLAB = 1 << 19
 # If at most this share of the scores clears its floor, sorting those is cheaper than partitioning all.
 SPARSE_SHARE = 1 / 16
+# Running lists are sorted in groups of about this many places, which bounds a task's memory.
+PLACES_PER_GROUP = 1 << 15
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -105,3 +107,56 @@ class CandidateBlock:
     def _result_schema(self, queries: pa.Schema) -> pa.Schema:
         lists = {"matches": pa.list_(self.keys.type), "scores": pa.list_(pa.float64())}
         return pa.schema({"query": queries.field("query").type, **lists})
+
+
+class _RunningLists:
+    """The best ``k`` matches so far of the queries numbered from 0, and the ``floors`` that a new one must beat."""
+
+    def __init__(self, n_queries: int, k: int):
+        self.floors, self._k = np.full(n_queries, -np.inf), k
+        self._entries: list[pa.RecordBatch] = []
+
+    def add(self, answers: Iterator[pa.RecordBatch]) -> None:
+        for found in answers:
+            entries = {name: found[name].flatten() for name in ("matches", "scores")}
+            query = found["query"].take(pc.list_parent_indices(found["matches"]))
+            self._entries.append(pa.record_batch({"query": query, **entries}))
+        if sum(map(len, self._entries)) >= self._k * (len(self.floors) + np.isfinite(self.floors).sum()):
+            self.cut()
+
+    def cut(self) -> dict[str, pa.ListArray]:
+        """Keep and return the lists. A floor rises to just under its list's last score, as a lower key wins a tie."""
+        table = pa.Table.from_batches(self._entries)
+        entries = pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
+        entries = entries.sort_by([("query", "ascending"), ("scores", "descending"), ("matches", "ascending")])
+        query = entries["query"].to_numpy()
+        counts = np.bincount(query, minlength=len(self.floors))
+        places = np.arange(len(query)) - (counts.cumsum() - counts)[query]
+        is_last, best = places == self._k - 1, entries.filter(places < self._k)
+        self.floors[query[is_last]] = np.nextafter(entries["scores"].to_numpy()[is_last], -np.inf)
+        self._entries = [best]
+        return {name: to_lists(np.minimum(counts, self._k), best[name]) for name in ("matches", "scores")}
+
+
+def search_passing(
+    queries: pa.Table, candidates: Iterator[pa.RecordBatch], width: int, k: int, decimals: int | None
+) -> Iterator[pa.RecordBatch]:
+    """Answer queries whose lists fit in a task's memory from any number of batches of ``candidate, features``.
+
+    Candidates may also bring a list of the queries that have ``excluded`` them. Without any there are no answers.
+    """
+    keys, features = (queries[name].combine_chunks() for name in ("query", "features"))
+    step, groups = max(1, PLACES_PER_GROUP // k), {}
+    for batch in candidates:
+        ordered, asking = batch.sort_by("candidate"), {"query": np.arange(len(keys)) % step, "features": features}
+        if "excluded" in ordered.schema.names:
+            query_at = pc.index_in(ordered["excluded"].flatten(), value_set=keys).to_numpy()
+            candidate_at = pc.list_parent_indices(ordered["excluded"]).take(np.argsort(query_at))
+            asking["barred"] = to_lists(np.bincount(query_at, minlength=len(keys)), candidate_at)
+        block, everyone = CandidateBlock(pa.table(ordered), width), pa.record_batch(asking)
+        for first in range(0, len(keys), step):
+            group = everyone.slice(first, step)
+            lists = groups.setdefault(first, _RunningLists(len(group), k))
+            lists.add(block.search(group.append_column("floor", pa.array(lists.floors)), k, decimals))
+    for first, lists in groups.items():
+        yield pa.record_batch({"query": keys.slice(first, step), **lists.cut()})

@@ -110,6 +110,32 @@ def test_cosine_search_through_cells_is_exact(spark):
     assert found == list(enumerate(np.argsort(-cosines, axis=1, kind="stable")[:, :3].tolist()))
 
 
+@pytest.mark.parametrize("k", [2, 40])
+def test_few_queries_meet_many_candidates_in_one_pass_without_an_index(spark, k):
+    draw = random.Random(k)
+    candidates = {key: [draw.randrange(-4, 5) / 2 for _ in range(3)] for key in ["", "𠮷", "ｚ", *map(str, range(4000))]}
+    queries = {0: [0.0, 0.0, 0.0]} | {n: [draw.randrange(-4, 5) / 2 for _ in range(3)] for n in range(1, 12)}
+    barred = [(1, key) for key in candidates]
+    barred += [(n, key) for n in range(6, 15) for key in draw.sample([*candidates], 900)]
+    wanted = []
+    for query, features in queries.items():
+        allowed = candidates.keys() - {key for n, key in barred if n == query}
+        best = brute_force.best_matches(features, {key: candidates[key] for key in allowed}, k)
+        wanted.append((query, [key for key, _ in best], [score for _, score in best]))
+
+    small_batches = {vector_search.BROADCAST_SETTING: "10000", "spark.sql.execution.arrow.maxRecordsPerBatch": "90"}
+    with settings(spark, small_batches), mock.patch.object(vector_cells.CellIndex, "build") as build:
+        found = vector_search.search(
+            local_frame(spark, queries.items(), "query BIGINT, features ARRAY<FLOAT>"),
+            local_frame(spark, candidates.items(), "candidate STRING, features ARRAY<FLOAT>"),
+            width=3,
+            k=k,
+            exclude=local_frame(spark, barred * 2, "query BIGINT, candidate STRING"),
+        )
+        assert not build.called
+        assert_rows(found, wanted)
+
+
 def test_overlaps_of_any_size_add_up_across_tasks(spark):
     readers = {1: 600_000, 2: 540_000, 3: 3000, 4: 30}
     books = local_frame(spark, readers.items(), "item_id BIGINT, n_readers BIGINT")
