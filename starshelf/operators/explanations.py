@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +12,14 @@ from starshelf.functions.numeric import TIE_DECIMALS
 from starshelf.operators.lookups import Lookup, join_lookup
 from starshelf.operators.partitioning import hash_bucket
 from starshelf.operators.ranking import top_per_group
-from starshelf.operators.vector_kernels import to_matrix
-from starshelf.operators.vector_search import directions
+from starshelf.operators.vector_kernels import slabs, to_lists, to_matrix
+from starshelf.operators.vector_search import broadcast_bytes, directions, measure
 from starshelf.scratch import materialize
 
 LOVED_BOOKS_PER_SHELF = 1000
 REASONS = "user_no STRING, rank INT, because_id BIGINT, cosine DOUBLE"
+LISTS = "user_no STRING, ranks ARRAY<INT>, item_ids ARRAY<BIGINT>"
+EXPLAINED = "user_no STRING, rank INT, item_id BIGINT, because_id BIGINT, cosine DOUBLE"
 
 
 def _best_on_shelves(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -46,13 +49,8 @@ def _shelves(loved: DataFrame) -> DataFrame:
     return materialize(shelved.agg(shelf).select("user_no", "shelf"))
 
 
-def most_similar_loved(suggestions: DataFrame, loved: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """Give each ``user_no, rank, item_id`` the ``because_id`` and ``cosine`` of the user's nearest loved book.
-
-    ``loved`` has distinct pairs of user and book. Ties go to the lowest id, and without a loved book
-    that has a cosine to it both are null. A list meets a shelf in one matrix product, never as pairs of rows.
-    """
-    listed, units = materialize(suggestions.select("user_no", "rank", "item_id")), directions(items, "item_id", width)
+def _by_shelves(listed: DataFrame, loved: DataFrame, units: DataFrame, width: int) -> DataFrame:
+    """Explain stored suggestions from a catalog of any size, by joining the vectors to both lists and shelves."""
     books = F.collect_list(F.struct("rank", "features")).alias("suggested")
     lists = join_lookup(listed, units, "item_id").groupBy("user_no").agg(books)
     theirs = join_lookup(loved, listed.select("user_no").distinct(), "user_no", "left_semi")
@@ -61,3 +59,73 @@ def most_similar_loved(suggestions: DataFrame, loved: DataFrame, items: DataFram
     by_place = offers.withColumnRenamed("rank", "place")
     best = top_per_group(by_place, ["user_no", "place"], [F.desc("cosine"), "because_id"], 1)
     return listed.join(best.selectExpr("user_no", "place AS rank", "because_id", "cosine"), ["user_no", "rank"], "left")
+
+
+def _folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold each run of one user's rows into lists. Rows may come in any order; a user then just has more lists."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["user_no"])
+        lengths = np.diff(runs.run_ends.to_numpy(), prepend=0)
+        lists = {f"{name}s": to_lists(lengths, batch[name]) for name in ("rank", "item_id")}
+        yield pa.record_batch({"user_no": runs.values, **lists})
+
+
+def _explained(lists: pa.RecordBatch, item_ids: pa.Array, units: np.ndarray) -> pa.RecordBatch:
+    """Unfold lists into rows with the nearest book on their ``shelf``, which is sorted by id."""
+    (wanted, wanted_at), (loved, loved_at) = (
+        (
+            pc.index_in(lists[name].flatten(), value_set=item_ids).fill_null(-1).to_numpy(),
+            np.append(0, lists[name].value_lengths().fill_null(0).to_numpy().cumsum()),
+        )
+        for name in ("item_ids", "shelf")
+    )
+    nearest, cosines = np.full(len(wanted), -1), np.full(len(wanted), -np.inf)
+    for row in np.flatnonzero(np.diff(loved_at)):
+        places = wanted_at[row] + np.flatnonzero(wanted[wanted_at[row] : wanted_at[row + 1]] >= 0)
+        books, all_loved = units[wanted[places]], loved[loved_at[row] : loved_at[row + 1]]
+        for first in range(0, len(all_loved), LOVED_BOOKS_PER_SHELF):
+            shelf = all_loved[first : first + LOVED_BOOKS_PER_SHELF]
+            products = (books @ units[shelf].T).round(TIE_DECIMALS)
+            columns = products.argmax(1)
+            best = products[np.arange(len(places)), columns]
+            better = best > cosines[places]
+            nearest[places[better]], cosines[places[better]] = shelf[columns[better]], best[better]
+    return pa.record_batch(
+        {
+            "user_no": lists["user_no"].take(np.repeat(np.arange(len(lists)), np.diff(wanted_at))),
+            "rank": lists["ranks"].flatten(),
+            "item_id": lists["item_ids"].flatten(),
+            "because_id": item_ids.take(pa.array(nearest, mask=nearest < 0)),
+            "cosine": pa.array(cosines, mask=nearest < 0),
+        }
+    )
+
+
+def _by_broadcast(listed: DataFrame, loved: DataFrame, units: DataFrame, width: int) -> DataFrame:
+    """Explain from a catalog whose size has been checked, which also bounds every shelf. Only ids are shuffled."""
+    catalog = listed.sparkSession.sparkContext.broadcast(units.toArrow())
+    known = loved.join(F.broadcast(units.select("item_id")), "item_id", "left_semi")
+    shelves = known.groupBy("user_no").agg(F.sort_array(F.collect_list("item_id")).alias("shelf"))
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        item_ids = catalog.value["item_id"].combine_chunks().cast(pa.int64())
+        vectors = to_matrix(catalog.value["features"], width)
+        for batch in batches:
+            for slab in slabs(batch, pc.max(batch["ranks"].value_lengths()).as_py()):
+                yield _explained(slab, item_ids, vectors)
+
+    lists = listed.selectExpr("user_no", "int(rank)", "bigint(item_id)").mapInArrow(_folded, LISTS)
+    return lists.hint("merge").join(shelves, "user_no", "left").mapInArrow(explain, EXPLAINED)
+
+
+def most_similar_loved(suggestions: DataFrame, loved: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """Give each ``user_no, rank, item_id`` the ``because_id`` and ``cosine`` of the user's nearest loved book.
+
+    ``loved`` has distinct pairs of user and book. Ties go to the lowest id, and without a loved book
+    that has a cosine to it both are null. A list meets a shelf in one matrix product, never as pairs of rows.
+    The books' vectors are measured first, and travel with the lists only if they are too many to broadcast.
+    """
+    listed, units = suggestions.select("user_no", "rank", "item_id"), directions(items, "item_id", width)
+    if measure(units, "item_id", width)[1] <= broadcast_bytes(items.sparkSession):
+        return _by_broadcast(listed, loved, units, width)
+    return _by_shelves(materialize(listed), loved, units, width)
