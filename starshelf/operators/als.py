@@ -10,12 +10,15 @@ from starshelf.operators import als_blocks, ratings, user_dictionary
 from starshelf.operators.factor_model import FactorModel, Settings
 from starshelf.operators.least_squares import SideFitter
 from starshelf.operators.lookups import join_lookup, key_sample
+from starshelf.operators.partitioning import shuffled_in_tasks
 from starshelf.operators.ranking import number_rows
 from starshelf.scratch import materialize
 from starshelf.session import PickledOnce, run_side_by_side, with_fixed_plans
 
 # A block fits a task's memory, and is worth a task.
 MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS = 75_000, 2_000_000
+# On their way into the blocks, ratings are joined and tallied about this many to a task.
+RATINGS_PER_TASK = 500_000
 # A block is unfolded this many ratings at a time.
 PAGE_RATINGS = 200_000
 # From this many ratings per block on, a book's sums are less mail than the vectors of its readers.
@@ -97,6 +100,7 @@ class Trainer:
         A popular book is solved in its ``item_home``, and a rating of it ``is_summed`` in the block of its
         user. The ratings of split users are not, as no block of users knows their vectors.
         """
+        rows = shuffled_in_tasks(rows, math.ceil(self.n_ratings / RATINGS_PER_TASK))
         share = max(SHARE_OF_BLOCK * min(self.n_ratings / self._n_blocks, MAX_BLOCK_RATINGS), 1)
         shares = F.ceil(F.col("n_ratings") / share)
         is_popular = F.col("n_ratings") >= POPULAR_RATINGS_PER_BLOCK * self._n_blocks

@@ -7,9 +7,11 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starshelf.operators import als, als_blocks
 from starshelf.operators.factor_model import Settings
+from starshelf.operators.partitioning import task_count
 from starshelf.plans import line_files_sql, rating_tables_sql, suggestions, training
 from starshelf.session import local_frame
 from starshelf.sources import models
@@ -141,6 +143,18 @@ def test_pages_and_sums_for_popular_books_have_no_effect_on_the_model(spark, mon
         assert np.allclose(list(side.values()), list(other.values()), atol=1e-5)
 
 
+def test_more_ratings_are_tallied_in_more_tasks(spark, monkeypatch):
+    n_ratings, partitions = 300 * task_count(spark), spark.conf.get("spark.sql.shuffle.partitions")
+    ratings = spark.range(n_ratings).selectExpr("string(id div 9) AS user_no", "id % 8 AS item_id", "3 AS rating")
+    with als.Trainer(ratings, n_blocks=2) as trainer:
+        wanted = rows(trainer.dealt)
+    monkeypatch.setattr(als, "RATINGS_PER_TASK", 100)
+    with als.Trainer(ratings, n_blocks=2) as trainer:
+        assert rows(trainer.dealt) == wanted
+        assert max(n for _, n in rows(trainer.dealt.groupBy(F.input_file_name()).count())) < 200
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 @pytest.mark.parametrize("n_blocks", [30, 1], ids=["split keys", "one block"])
 def test_explicit_and_implicit_models_obey_their_equations(spark, dirty_dir, n_blocks):
     ratings, settings = [row for row in sql_rows(DELIVERED, dirty_dir) if row[2] > 0], Settings(rank=4, iterations=2)
