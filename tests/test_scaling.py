@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from starshelf.operators import keywords, lookups
+from starshelf.operators import keywords, lookups, naive_bayes, partitioning
 from starshelf.operators.lookups import join_costly, join_lists, join_lookup, join_terms
 from starshelf.operators.partitioning import fits_broadcast
 from starshelf.operators.ranking import number_rows, running_totals, top_per_group
@@ -133,6 +133,16 @@ def test_more_text_is_counted_and_ranked_in_more_tasks_however_well_it_compresse
             assert sum(loads) == n_comments and max(loads) < 75
 
 
+def test_more_comments_are_scored_in_more_tasks(spark, monkeypatch):
+    n_comments = 300 * partitioning.task_count(spark)
+    comments = materialize(spark.range(n_comments).selectExpr("id AS doc_id", "if(id % 2 = 0, 'good', 'dull') AS body"))
+    counts = spark.sql("VALUES ('good', 0L, 8L), ('dull', 8L, 0L) AS counts(term, neg_count, pos_count)")
+    monkeypatch.setattr(partitioning, "TEXT_BYTES_PER_TASK", 100 * len("good"))
+    scored = naive_bayes.score_sentiment(comments, naive_bayes.from_pretrained_counts(counts))
+    assert rows(scored, "doc_id", "sentiment") == [(n, 0.1 if n % 2 else 0.9) for n in range(n_comments)]
+    assert max(n for _, n in rows(scored.groupBy(F.spark_partition_id()).agg(F.count("sentiment")))) < 200
+
+
 def test_keywords_need_one_shuffle_when_the_weights_are_small(spark, small_dir):
     assert physical_plan(comment_terms.extract_keywords(spark, small_dir)).count("Exchange hashpartitioning") == 1
 
