@@ -143,6 +143,19 @@ def test_more_comments_are_scored_in_more_tasks(spark, monkeypatch):
     assert max(n for _, n in rows(scored.groupBy(F.spark_partition_id()).agg(F.count("sentiment")))) < 200
 
 
+def test_more_keywords_are_counted_per_book_in_more_tasks(spark, monkeypatch):
+    n_books = 150 * partitioning.task_count(spark)
+    columns = "id AS doc_id", "id div 2 AS item_id", "if(id % 2 = 0, 'aa zz', 'bb zz') AS body"
+    comments = materialize(spark.range(2 * n_books).selectExpr(*columns))
+    monkeypatch.setattr(partitioning, "TEXT_BYTES_PER_TASK", 100 * len("aa zz"))
+    with mock.patch.object(keywords, "top_per_group", wraps=top_per_group) as cut:
+        leading = keywords.leading_keywords(comments, keywords.fit_term_weights(comments), 2)
+    assert rows(leading) == [(book, *entry) for book in range(n_books) for entry in (("aa", 2), ("zz", 1))]
+    assert leading.sparkSession is spark
+    votes = cut.call_args.args[0]
+    assert max(n for _, n in rows(votes.groupBy(F.spark_partition_id()).count())) < 300
+
+
 def test_keywords_need_one_shuffle_when_the_weights_are_small(spark, small_dir):
     assert physical_plan(comment_terms.extract_keywords(spark, small_dir)).count("Exchange hashpartitioning") == 1
 
