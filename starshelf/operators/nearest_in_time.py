@@ -1,12 +1,18 @@
 """Matching comments with the rating that their writer gave the same book closest in time."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starshelf.operators.lookups import join_lookup
+from starshelf.operators.partitioning import shuffled_in_tasks
 from starshelf.operators.ratings import PAIR, distinct_pairs
 from starshelf.scratch import materialize
 
+# Ratings are joined to the commented pairs and sorted about this many to a task.
+RATINGS_PER_TASK = 500_000
+
 
 def _neighbours(group: list[str], time: str, latest: str, earliest: str, own_row: bool) -> dict[str, Column]:
     """The last match before and the first after each row of a group, both found in one linear pass."""
@@ -36,6 +42,7 @@ def with_nearest_rating(comments: DataFrame, ratings: DataFrame) -> DataFrame:
     cut into hours so that a busy pair spreads over many tasks. What lies in other hours is carried
     in from a summary with one row per hour. Null keys and null times match nothing.
     """
+    ratings = shuffled_in_tasks(ratings, math.ceil(ratings.count() / RATINGS_PER_TASK))
     timeline = materialize(_timeline(comments.select(*PAIR, "posted_at").dropna(), ratings))
     hours = timeline.groupBy(*PAIR, "hour").agg(F.max("match").alias("latest"), F.min("match").alias("earliest"))
     other_hours = hours.withColumns(_neighbours(PAIR, "hour", "latest", "earliest", own_row=False))
@@ -54,4 +61,4 @@ def with_nearest_rating(comments: DataFrame, ratings: DataFrame) -> DataFrame:
         .dropna(subset="nearest")
         .select(*PAIR, "posted_at", "nearest.*")
     )
-    return join_lookup(comments, materialize(matches), [*PAIR, "posted_at"], "left")
+    return join_lookup(comments, materialize(matches, comments.sparkSession), [*PAIR, "posted_at"], "left")

@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from starshelf.operators import keywords, lookups, naive_bayes, partitioning
+from starshelf.operators import keywords, lookups, naive_bayes, nearest_in_time, partitioning
 from starshelf.operators.lookups import join_costly, join_lists, join_lookup, join_terms
 from starshelf.operators.partitioning import fits_broadcast
 from starshelf.operators.ranking import number_rows, running_totals, top_per_group
@@ -156,6 +156,19 @@ def test_more_keywords_are_counted_per_book_in_more_tasks(spark, monkeypatch):
     assert max(n for _, n in rows(votes.groupBy(F.spark_partition_id()).count())) < 300
 
 
+def test_more_ratings_are_matched_with_comments_in_more_tasks(spark, monkeypatch):
+    n_pairs, noon = 150 * partitioning.task_count(spark), "TIMESTAMP_NTZ '2024-01-01 12:00:00'"
+    pairs = spark.range(n_pairs).selectExpr("string(id) AS user_no", "id AS item_id")
+    comments = pairs.selectExpr("*", f"{noon} AS posted_at")
+    ratings = pairs.selectExpr("*", f"{noon} + INTERVAL 1 DAY AS rated_at", "-item_id AS rating_id", "4 AS rating")
+    monkeypatch.setattr(nearest_in_time, "RATINGS_PER_TASK", 50)
+    with settings(spark, NO_BROADCASTS), mock.patch.object(nearest_in_time, "materialize", wraps=materialize) as store:
+        matched = nearest_in_time.with_nearest_rating(comments, ratings)
+        assert rows(matched, "item_id", "rating_id") == [(n, -n) for n in range(n_pairs)]
+        timeline = store.call_args_list[0].args[0]
+        assert max(n for _, n in rows(timeline.groupBy(F.spark_partition_id()).count())) < 200
+
+
 def test_keywords_need_one_shuffle_when_the_weights_are_small(spark, small_dir):
     assert physical_plan(comment_terms.extract_keywords(spark, small_dir)).count("Exchange hashpartitioning") == 1
 
