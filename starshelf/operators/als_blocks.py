@@ -9,11 +9,13 @@ A popular book would need the vectors of most users. So the users' blocks add up
 themselves and mail them to the book's block, which answers with its vector. That mail grows with the
 number of blocks, not with the ratings in them.
 
-A block is packed and solved in pages, so a task never unfolds more than one page of ratings.
+A block is packed and solved in pages, so a task never unfolds more than one page of ratings. Pages and
+mailed sums are read where they lie, since with a large catalog they take most of a task's memory.
 """
 
-import io
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -59,7 +61,7 @@ class Ratings(NamedTuple):
 
 
 class Page(NamedTuple):
-    """Some keys of a block. ``routes`` holds pairs of a receiving block and the position of a key that it needs.
+    """Some keys of a block. Each block in ``receivers`` needs the key at the matching position in ``needed_at``.
 
     ``of_popular`` has the ratings of the ``popular`` partners once more, whose sums go to the blocks ``homes``.
     """
@@ -69,7 +71,8 @@ class Page(NamedTuple):
     keys: np.ndarray
     is_split: np.ndarray
     partners: np.ndarray
-    routes: np.ndarray
+    receivers: np.ndarray
+    needed_at: np.ndarray
     popular: np.ndarray
     homes: np.ndarray
 
@@ -85,6 +88,28 @@ def _by_key(key_at: np.ndarray, *columns: np.ndarray) -> Ratings:
     return Ratings(np.append(0, np.bincount(key_at).cumsum()), *(_narrow(column)[order] for column in columns))
 
 
+def _to_bytes(arrays: list[np.ndarray]) -> bytes:
+    row = pa.table({str(at): pa.ListArray.from_arrays([0, len(array)], array) for at, array in enumerate(arrays)})
+    with pa.ipc.new_stream(packed := pa.BufferOutputStream(), row.schema) as writer:
+        writer.write_table(row)
+    return packed.getvalue().to_pybytes()
+
+
+def _cells(column: pa.ChunkedArray) -> list[pa.Buffer]:
+    """The values of a binary column where they lie. Indexing the column would copy them."""
+    cells = []
+    for chunk in filter(len, column.cast(pa.large_binary()).chunks):
+        _, offsets, data = chunk.buffers()
+        borders = np.frombuffer(offsets, np.int64, chunk.offset + len(chunk) + 1)[chunk.offset :]
+        cells += [data[start:end] for start, end in pairwise(borders.tolist())]
+    return cells
+
+
+def _views(packed: pa.Buffer) -> list[np.ndarray]:
+    """The arrays of :func:`_to_bytes`. Those of numbers are not copied."""
+    return [column.values.to_numpy(zero_copy_only=False) for column in pa.ipc.open_stream(packed).read_next_batch()]
+
+
 def pack(rows: pa.Table) -> pa.Table:
     """Turn the rows of a page into one: ``block, page, key, is_split, partner, partner_block, rating, n, is_summed``.
 
@@ -98,15 +123,15 @@ def pack(rows: pa.Table) -> pa.Table:
     routes = np.divmod(np.unique((partner_block.astype(np.int64) * len(keys) + key_at)[~is_split & ~summed]), len(keys))
     ratings = _by_key(key_at, partner_at, rating, copies)
     of_popular = _by_key(popular_at, key_at[summed], rating[summed], copies[summed])
-    others = keys, is_split[starts], partners, np.int32(routes), popular, partner_block[summed][firsts]
-    np.savez(packed := io.BytesIO(), *ratings, *of_popular, *others)
-    return pa.table({"block": rows["block"][:1], "page": rows["page"][:1], "arrays": [packed.getvalue()]})
+    others = keys, is_split[starts], partners, *np.int32(routes), popular, partner_block[summed][firsts]
+    arrays = _to_bytes([*ratings, *of_popular, *others])
+    return pa.table({"block": rows["block"][:1], "page": rows["page"][:1], "arrays": [arrays]})
 
 
 def _unpack(packed: pa.Table) -> list[Page]:
-    pages, n = [], len(Ratings._fields)
+    pages, n, cells = [], len(Ratings._fields), _cells(packed["arrays"])
     for row in np.argsort(packed["page"].to_numpy()):
-        arrays = list(np.load(io.BytesIO(packed["arrays"][row].as_py())).values())
+        arrays = _views(cells[row])
         pages.append(Page(Ratings(*arrays[:n]), Ratings(*arrays[n : 2 * n]), *arrays[2 * n :]))
     return pages
 
@@ -183,13 +208,12 @@ def _open(mail: pa.Table, settings: Settings) -> tuple[np.ndarray, np.ndarray, n
 
 def _gather(mail: pa.Table, settings: Settings) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
     """This block's popular keys, sorted, with the total of their mailed sums and the positions that each sender has."""
-    letters = mail.select(["sender", "popular_keys", "popular_sums"]).sort_by("sender").to_pylist()
-    keys = np.unique(np.frombuffer(b"".join(letter["popular_keys"] for letter in letters), np.int64))
-    totals, senders = np.zeros((len(keys), _width(settings))), {}
-    for letter in letters:
-        if letter["popular_keys"]:
-            at = senders[letter["sender"]] = np.searchsorted(keys, np.frombuffer(letter["popular_keys"], np.int64))
-            totals[at] += np.frombuffer(letter["popular_sums"]).reshape(len(at), -1)
+    keys = np.unique(np.frombuffer(b"".join(mail["popular_keys"].to_pylist()), np.int64))
+    totals, senders, sums = np.zeros((len(keys), _width(settings))), {}, _cells(mail["popular_sums"])
+    for row in np.argsort(mail["sender"].to_numpy(), kind="stable"):
+        if mailed_keys := mail["popular_keys"][row].as_py():
+            at = senders[mail["sender"][row].as_py()] = np.searchsorted(keys, np.frombuffer(mailed_keys, np.int64))
+            totals[at] += np.frombuffer(sums[row]).reshape(len(at), -1)
     return keys, totals, senders
 
 
@@ -234,8 +258,8 @@ class _SolvedBlock:
         for sender, at in self._senders.items():
             needs[sender].append(self._popular_at[at])
         for page, start in zip(self._pages, self._starts):
-            receivers, positions = page.routes
-            for parts, part in zip(needs, np.split(start + positions, np.searchsorted(receivers, range(1, n_blocks)))):
+            borders = np.searchsorted(page.receivers, range(1, n_blocks))
+            for parts, part in zip(needs, np.split(start + page.needed_at, borders)):
                 parts.append(part)
         for receiver, needed in enumerate(map(np.concatenate, needs)):
             if len(needed) or len(self.shares) or settings.implicit:
@@ -251,22 +275,25 @@ class _SolvedBlock:
 
 def _to_popular(pages: list[Page], vectors: Iterable[np.ndarray], settings: Settings) -> Letters:
     """The sums of the popular partners over these pages, given the vectors of each page's keys."""
-    keys, firsts = np.unique(np.concatenate([page.popular for page in pages]), return_index=True)
-    homes, totals = np.concatenate([page.homes for page in pages])[firsts], np.zeros((len(keys), _width(settings)))
+    keys = reduce(np.union1d, (page.popular for page in pages))
+    homes, totals = np.zeros(len(keys), np.int32), np.zeros((len(keys), _width(settings)))
     for page, of_page in zip(pages, vectors):
+        at = np.searchsorted(keys, page.popular)
+        homes[at] = page.homes
         for own, sums in _sums(page.of_popular, of_page, settings):
-            totals[np.searchsorted(keys, page.popular[own])] += sums
+            totals[at[own]] += sums
     for home in np.unique(homes):
         yield home, {"popular_keys": keys[homes == home], "popular_sums": totals[homes == home]}
 
 
 def _post(sender: int, letters: Letters, is_final: bool = False) -> pa.Table:
     blank = {"sender": sender, "is_final": is_final, **dict.fromkeys(ENCLOSURES, b"")}
-    rows = [
+    rows = (
         blank | {"receiver": int(receiver)} | {name: part.tobytes() for name, part in parts.items()}
         for receiver, parts in letters
-    ]
-    return pa.Table.from_pylist(rows, MAIL)
+    )
+    # Letter by letter, so that the whole mail is never held twice.
+    return pa.Table.from_batches([pa.RecordBatch.from_pylist([row], MAIL) for row in rows], MAIL)
 
 
 def opening_mail(packed: pa.Table, settings: Settings) -> pa.Table:

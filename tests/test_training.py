@@ -1,11 +1,13 @@
 """Fitted vectors obey their equations, and saved models survive stops."""
 
 import statistics
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,6 +145,37 @@ def test_pages_and_sums_for_popular_books_have_no_effect_on_the_model(spark, mon
         assert np.allclose(list(side.values()), list(other.values()), atol=1e-5)
 
 
+def with_peak_bytes(action):
+    """The result of ``action``, and the most memory that Python and NumPy took for it."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_block_is_unpacked_without_a_second_copy():
+    books = np.arange(100_000)
+    zeros = np.zeros_like(books)
+    page = {"block": zeros, "page": zeros, "key": books // 50, "is_split": zeros > 0, "partner": books}
+    page |= {"partner_block": books % 7, "rating": books % 5 + 1, "n": zeros + 1, "is_summed": zeros == 0}
+    packed = als_blocks.pack(pa.table(page))
+    (unpacked,), peak = with_peak_bytes(lambda: als_blocks._unpack(packed))
+    assert np.array_equal(unpacked.popular, books) and np.array_equal(unpacked.ratings.values, page["rating"])
+    assert np.shares_memory(unpacked.popular, np.frombuffer(packed["arrays"].chunk(0).buffers()[2], np.uint8))
+    assert peak < packed.nbytes / 10
+
+
+def test_sums_of_popular_books_are_posted_and_gathered_without_a_second_copy():
+    books, sums, n_letters = np.arange(1000), np.ones((1000, 66)), 40
+    letters = [(0, {"popular_keys": books, "popular_sums": sums})] * n_letters
+    als_blocks._post(0, letters[:1])
+    mail, posting = with_peak_bytes(lambda: als_blocks._post(0, letters))
+    (keys, totals, _), gathering = with_peak_bytes(lambda: als_blocks._gather(mail, Settings()))
+    assert np.array_equal(keys, books) and np.array_equal(totals, n_letters * sums)
+    assert max(posting, gathering) < mail.nbytes / 4
+
+
 def test_more_ratings_are_tallied_in_more_tasks(spark, monkeypatch):
     n_ratings, partitions = 300 * task_count(spark), spark.conf.get("spark.sql.shuffle.partitions")
     ratings = spark.range(n_ratings).selectExpr("string(id div 9) AS user_no", "id % 8 AS item_id", "3 AS rating")
