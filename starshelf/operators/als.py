@@ -17,6 +17,8 @@ from starshelf.session import PickledOnce, run_side_by_side, with_fixed_plans
 
 # A block fits a task's memory, and is worth a task.
 MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS = 75_000, 2_000_000
+# It also holds the vectors of its keys, which outweigh their ratings if each has just a few.
+MAX_BLOCK_KEYS = 500_000
 # On their way into the blocks, ratings are joined and tallied about this many to a task.
 RATINGS_PER_TASK = 500_000
 # A block is unfolded this many ratings at a time.
@@ -86,13 +88,14 @@ class Trainer:
         return FactorModel(*run_side_by_side(users.sparkSession, materialize, sides), settings)
 
     def _block_count(self, cores: int) -> int:
-        """A block per core if the ratings are worth it, and further rounds of blocks until all of them fit."""
+        """A block per core if the ratings are worth it, and more per core until ratings and vectors fit."""
         most, fewest = (math.ceil(self.n_ratings / size) for size in (MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS))
-        if fewest <= cores:
+        n_keys = self.n_ratings if self.n_ratings <= MAX_BLOCK_KEYS else max(self.users.count(), self.items.count())
+        if fewest <= cores and n_keys <= cores * MAX_BLOCK_KEYS:
             return max(min(cores, most), 2)
         room = F.when(F.col("n_ratings") >= POPULAR_RATINGS_PER_BLOCK * (fewest + cores), ROOM_OF_SUMMED_RATING)
         load = self.items.agg(F.sum(F.col("n_ratings") * room.otherwise(1))).first()[0]
-        return cores * math.ceil(load / MAX_BLOCK_RATINGS / cores)
+        return cores * math.ceil(max(load / MAX_BLOCK_RATINGS, n_keys / MAX_BLOCK_KEYS) / cores)
 
     def _deal(self, rows: DataFrame) -> DataFrame:
         """The distinct ratings with their copies ``n``, under their ids and with the block that sums them per side.

@@ -10,12 +10,12 @@ themselves and mail them to the book's block, which answers with its vector. Tha
 number of blocks, not with the ratings in them.
 
 A block is packed and solved in pages, so a task never unfolds more than one page of ratings. Pages and
-mailed sums are read where they lie, since with a large catalog they take most of a task's memory.
+mail are read where they lie, since with a large catalog they take most of a task's memory.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -187,10 +187,14 @@ def _background(vectors: np.ndarray, settings: Settings) -> np.ndarray:
 
 def _open(mail: pa.Table, settings: Settings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The keys in a block's mail, sorted, with their vectors and the background of their whole side."""
-    in_order, width = mail.drop_columns("popular_sums").sort_by("sender"), _width(settings)
+    in_order, width = np.argsort(mail["sender"].to_numpy(), kind="stable"), _width(settings)
+
+    def parts(column: str, kind: type) -> list[np.ndarray]:
+        cells = _cells(mail[column])
+        return [np.frombuffer(cells[row], kind) for row in in_order]
 
     def joined(column: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(in_order[column].to_pylist()), kind)
+        return np.concatenate([np.zeros(0, kind), *parts(column, kind)])
 
     split_keys, owners = np.unique(joined("split_keys", np.int64), return_inverse=True)
     shares = joined("sums", np.float64).reshape(-1, 2, width)
@@ -199,11 +203,13 @@ def _open(mail: pa.Table, settings: Settings) -> tuple[np.ndarray, np.ndarray, n
     sums[owners] = shares[:, 1]
     np.add.at(sums, owners, shares[:, 0])
     solved = _solve(sums, settings)
-    keys = np.append(joined("keys", np.int64), split_keys)
-    vectors = np.vstack((joined("vectors", np.float32).reshape(-1, settings.rank), solved))
+    keys, places = np.unique(np.append(joined("keys", np.int64), split_keys), return_inverse=True)
+    mailed = [part.reshape(-1, settings.rank) for part in parts("vectors", np.float32)]
+    vectors = np.empty((len(keys), settings.rank), np.float32)
+    for at, part in zip(np.split(places, list(accumulate(map(len, mailed)))), [*mailed, solved]):
+        vectors[at] = part
     background = joined("background", np.float64).reshape(-1, width).sum(0) + _background(solved, settings)
-    order = np.argsort(keys)
-    return keys[order], vectors[order], background
+    return keys, vectors, background
 
 
 def _gather(mail: pa.Table, settings: Settings) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:

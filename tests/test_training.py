@@ -176,6 +176,33 @@ def test_sums_of_popular_books_are_posted_and_gathered_without_a_second_copy():
     assert max(posting, gathering) < mail.nbytes / 4
 
 
+def test_mailed_vectors_are_opened_with_a_single_copy():
+    users = np.random.default_rng(1).permutation(200_000)
+    vectors = np.arange(10 * len(users), dtype=np.float32).reshape(-1, 10)
+    letters = [(0, {"keys": some, "vectors": vectors[some]}) for some in np.split(users, 40)]
+    mail = als_blocks._post(0, letters)
+    als_blocks._open(mail[:1], Settings())
+    (keys, opened, _), peak = with_peak_bytes(lambda: als_blocks._open(mail, Settings()))
+    assert np.array_equal(keys, np.sort(users)) and np.array_equal(opened, vectors)
+    assert peak < 1.25 * mail.nbytes
+
+
+@pytest.mark.parametrize(
+    "side, user, item", [("user", "id", "id % 5"), ("item", "id % 300", "id")], ids=["users", "books"]
+)
+def test_keys_with_one_rating_each_get_more_blocks_and_the_same_model(spark, monkeypatch, side, user, item):
+    numbers, settings = spark.range(1500 * spark.sparkContext.defaultParallelism), Settings(rank=3, iterations=2)
+    ratings = numbers.selectExpr(f"string({user}) AS user_no", f"{item} AS item_id", "1 + pmod(hash(id), 5) AS rating")
+    with als.Trainer(ratings) as trainer:
+        wanted = fitted(trainer, settings)
+    monkeypatch.setattr(als, "MAX_BLOCK_KEYS", 500)
+    with als.Trainer(ratings) as trainer:
+        assert max(n for _, n in rows(trainer.dealt.groupBy(f"{side}_block").agg(F.count_distinct(side)))) < 600
+        for found, other in zip(fitted(trainer, settings), wanted):
+            assert found.keys() == other.keys()
+            assert np.allclose(list(found.values()), list(other.values()), atol=1e-5)
+
+
 def test_more_ratings_are_tallied_in_more_tasks(spark, monkeypatch):
     n_ratings, partitions = 300 * task_count(spark), spark.conf.get("spark.sql.shuffle.partitions")
     ratings = spark.range(n_ratings).selectExpr("string(id div 9) AS user_no", "id % 8 AS item_id", "3 AS rating")
