stream_user_vectors: gather a user's ratings before summing them

Symptom: stream_user_vectors shuffled 648 MB for 44 MB of ratings.
Evidence: Dropping copies scattered each user's ratings over all tasks, and every task sent a full set of sums for that user (468 MB). Ratings also carried their book's vector through that first shuffle (154 MB).
Fix: Drop copies on the bare ratings, rebalance them by user so that hot users are still split, then attach the vectors. The relay now hands each row on exactly once. The checkpoint layout changes, so a job begun with earlier code needs a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1568 -> 1209 s, shuffle 9.62 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.46 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5078 -> 4615 s, shuffle 55.05 -> 11.46 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 7.46 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1234 -> 1351 s, shuffle 7.14 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.05 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -86,6 +86,15 @@ def create_folder(spark: SparkSession, path: str) -> str:
     return full_path(spark, path)
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder's files into another one by one, so that a second call finishes an interrupted one."""
+    system, _ = _locate(spark, source)
+    location = spark._jvm.org.apache.hadoop.fs.Path
+    for name in list_names(spark, source):
+        if not system.rename(location(source, name), location(target, name)):
+            raise OSError(f"Cannot move {source}/{name} to {target}")
+
+
 def create_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new folder under ``parent`` that goes away when the application ends."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"

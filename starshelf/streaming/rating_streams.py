@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from starshelf.operators import least_squares, model_quality, naive_bayes, ratings
 from starshelf.operators.factor_model import predict
-from starshelf.operators.lookups import join_lookup
+from starshelf.operators.lookups import join_costly, join_lookup
+from starshelf.operators.partitioning import fits_broadcast
 from starshelf.operators.ranking import top_per_group
+from starshelf.scratch import materialize
 from starshelf.sources import line_formats
 from starshelf.sources.growing_tables import MergingTable, ReplacingTable, summed
 from starshelf.sources.line_formats import UNRATED, accepted
@@ -125,6 +127,23 @@ def stream_trending_items(
     return charts.select("chart_date", "rank", "item_id", "n_ratings", "mean_rating")
 
 
+def _observations_by_user(new_ratings: DataFrame, books: DataFrame) -> DataFrame:
+    """Ratings with their books' ``features``. A user's lie in one partition, unless Spark splits it for its size.
+
+    A task sends on a full set of sums for every user that it meets, which weighs as much as dozens of
+    ratings. So it pays to bring the ratings together first, if possible before they carry vectors.
+    """
+    triples = new_ratings.select(*ratings.TRIPLE)
+    if books.dropna(subset="item_id").isEmpty():
+        # Spark would skip a join with no books, but the batch must be computed for the stream's state to be committed.
+        triples = materialize(triples)
+    if fits_broadcast(books):
+        observations = join_lookup(triples.hint("rebalance", "user_no"), books, "item_id")
+    else:
+        observations = join_costly(triples, books, "item_id").drop("item_id").hint("rebalance", "user_no")
+    return observations.select("user_no", "rating", "features")
+
+
 def stream_user_vectors(
     spark: SparkSession,
     data_dir: str,
@@ -144,8 +163,8 @@ def stream_user_vectors(
     )
     arrivals = job.source("book_ratings").select("rating_id", *ratings.TRIPLE).dropna()
     partners = items.select("item_id", "features")
-    with_books = job.relay("observations", arrivals, lambda batch: join_lookup(batch, partners, "item_id"))
-    observations = first_arrivals(with_books, "rating_id")
+    new_ratings = first_arrivals(arrivals, "rating_id")
+    observations = job.relay("observations", new_ratings, lambda batch: _observations_by_user(batch, partners))
     equations = least_squares.normal_equations(observations.withColumn("n", F.lit(1)), "user_no", settings)
 
     def store(changed: DataFrame, batch_id: int) -> None:

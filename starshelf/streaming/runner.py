@@ -16,7 +16,7 @@ from starshelf import files
 from starshelf.scratch import materialize, short_lived_results
 from starshelf.session import local_frame, on_one_machine
 from starshelf.sources import line_formats, schemas, text_files
-from starshelf.sources.growing_tables import AppendTable
+from starshelf.sources.growing_tables import ROWS, AppendTable
 from starshelf.sources.inputs import Inputs
 from starshelf.sources.outputs import Outputs
 from starshelf.sources.versions import VersionedFolder
@@ -67,12 +67,22 @@ class StreamJob:
     def relay(self, name: str, stream: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply a step that must look at each batch as a whole, and give its results as a new stream.
 
-        They pass through a folder. After a stop some may come twice, so follow with :func:`first_arrivals`.
+        They pass through a folder, which a batch's files enter only when all are written. So each result
+        comes once, even after a stop. If the stream has state, the step must compute its batch just once.
         """
-        folder = files.create_folder(self._spark, self._outputs.path(f"{name}/rows"))
-
-        def hand_on(batch: DataFrame, _: int) -> None:
-            step(batch).write.parquet(folder, "append")
+        path, staging = self._outputs.path(f"{name}/rows"), self.folder(f"{name}/staging")
+        folder = files.create_folder(self._spark, path)
+
+        def hand_on(batch: DataFrame, batch_id: int) -> None:
+            staged = staging.latest()
+            if staged and staged.notes["batch_id"] == batch_id:
+                # Spark commits the state of a repeated batch only if it is computed again.
+                batch.write.save(format="noop", mode="append")
+            else:
+                # A stream with state turns adaptive execution off. A union belongs to the session of its first frame.
+                rows = local_frame(self._spark, [], batch.schema).union(batch)
+                staged = staging.publish({ROWS: step(rows)}, batch_id=batch_id)
+            files.move_files(self._spark, f"{staged.path}/{ROWS}.parquet", path)
 
         self._start(stream.writeStream, hand_on, f"{name}/checkpoint")
         if not self._follow:

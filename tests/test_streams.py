@@ -3,6 +3,8 @@
 import random
 import threading
 import time
+from collections import Counter
+from statistics import median
 from unittest import mock
 
 import pytest
@@ -135,6 +137,42 @@ def test_user_vectors_need_no_broadcast(spark, small_dir):
         assert_rows(vectors, [(user, *figures) for user, figures in fitted.items()])
 
 
+@pytest.mark.parametrize("limits", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_a_users_ratings_are_summed_in_one_task_unless_the_user_is_hot(spark, tmp_path, output_dir, limits):
+    users = [f"u{n % 400}" for n in range(4000)] + ["hot"] * 60_000
+    deliver(tmp_path, "item_factors", [(item, vector(item)) for item in range(101)])
+    deliver(tmp_path, "book_ratings", [(n, user, n % 101, n % 5, None) for n, user in enumerate(users)] * 2)
+    with settings(spark, {**limits, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        vectors = rating_streams.stream_user_vectors(spark, str(tmp_path), output_dir)
+    assert dict(rows(vectors, "user_no", "n_ratings")) == Counter(users)
+    handed_on = spark.read.parquet(f"{output_dir}/user_vectors/observations/rows")
+    assert handed_on.count() == len(users)
+    n_files = Counter(user for user, _ in set(rows(handed_on, "user_no", "_metadata.file_name")))
+    assert median(n_files.values()) == 1 and n_files["hot"] >= 4
+
+
+@pytest.mark.parametrize("completed", [False, True])
+def test_user_vectors_count_odd_ratings_once_after_a_stop_between_the_streams(spark, tmp_path, output_dir, completed):
+    books = {1: vector(1), 2: vector(0, 1)}
+    counted = [(1, "u", 1, 5, None), (2, "u", 1, -1, None), (3, "", 2, 4, None)]
+    unusable = [(4, None, 1, 5, None), (5, "v", None, 5, None), (6, "v", 1, None, None), (7, "v", 9, 5, None)]
+    deliver(tmp_path, "item_factors", list(books.items()))
+    for part in (counted[:2] * 2 + unusable, [], counted):
+        deliver(tmp_path, "book_ratings", part)
+    with stopping_at("staging", completed=completed):
+        rating_streams.stream_user_vectors(spark, str(tmp_path), output_dir)
+    fitted = brute_force.ridge_vectors([rating[1:4] for rating in counted], books)
+    vectors = rating_streams.stream_user_vectors(spark, str(tmp_path), output_dir)
+    assert_rows(vectors, [(user, *figures) for user, figures in fitted.items()])
+
+
+def test_user_vectors_are_empty_for_a_model_without_books(spark, tmp_path):
+    deliver(tmp_path, "item_factors", [])
+    for rating_id in (1, 2):
+        deliver(tmp_path, "book_ratings", [(rating_id, "u", 1, 5, None)])
+    assert rows(rating_streams.stream_user_vectors(spark, str(tmp_path))) == []
+
+
 def test_a_following_stream_hands_its_batches_on_to_a_second_one(spark, tmp_path, output_dir):
     folder, deadline = Outputs(spark, output_dir).folder("user_vectors/vectors"), time.monotonic() + 120
     deliver(tmp_path, "item_factors", [(1, vector(1)), (2, vector(0, 1))])
