stream_match_comment_ratings: narrow the ratings once per batch

Symptom: stream_match_comment_ratings read 39.3 million rows for 3.4 million rows of input.
Evidence: Every batch scanned its arrivals three times and the log's recent ratings five times, two of those only to find the comments among them.
Fix: Learn the batch's periods while logging it, look for comments with a filter that skips rating files, and keep only ratings within a period of a comment on their pair before searching. Adaptive execution splits the hot pairs of that join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1035 -> 960 s, shuffle 3.28 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 2.71 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 176 -> 138 MB; at 6 GB of input CPU 3676 -> 3014 s, shuffle 30.80 -> 24.78 GB, spill 0.00 -> 0.00 GB, read 38.22 -> 16.78 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1042 -> 844 s, shuffle 2.69 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 2.50 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 159 -> 134 MB.

@@ -12,6 +12,15 @@ from starshelf.session import local_frame, with_settings
 SMALL_BYTES_PER_CORE = 32 << 20
 # Counted and ranked as rows, the terms of a text take nearly a hundred times its bytes.
 TEXT_BYTES_PER_TASK = 3 << 20
+# By default Spark splits only partitions of hundreds of MB. These cut any that stands out to about the others' size.
+EVEN_JOIN_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+}
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -72,6 +81,13 @@ def shuffled_in_tasks(frame: DataFrame, n_tasks: int) -> DataFrame:
     return local_frame(with_settings(spark, settings), [], frame.schema).union(frame)
 
 
+def joined_evenly(frame: DataFrame, n_tasks: int) -> DataFrame:
+    """Like :func:`shuffled_in_tasks`, for rows whose hot keys Spark is to split in a join, without a sample."""
+    spark = frame.sparkSession
+    settings = {**EVEN_JOIN_SETTINGS, "spark.sql.shuffle.partitions": str(max(n_tasks, task_count(spark)))}
+    return local_frame(with_settings(spark, settings), [], frame.schema).union(frame)
+
+
 def scatter(frame: DataFrame, key: str) -> DataFrame:
     """Deal out rows that are heavy in work, even after a join on ``key``, where Spark would merge the tasks."""
     return frame.repartition(partition_count(frame), F.xxhash64(key))

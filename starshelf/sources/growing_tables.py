@@ -28,6 +28,9 @@ class AppendTable:
     def exists(self) -> bool:
         return self._folder.latest() is not None
 
+    def has_batch(self, batch_id: int) -> bool:
+        return batch_id <= self._state()[1]
+
     def read(self) -> DataFrame:
         """The table as it is now. The frame stays the same when more is added later."""
         return self._read(self._state()[0])

@@ -1,19 +1,24 @@
 """Streaming jobs on arriving comments."""
 
+import math
+from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starshelf.operators import keywords, naive_bayes, ratings
 from starshelf.operators.lookups import join_lookup
-from starshelf.operators.nearest_in_time import with_nearest_rating
+from starshelf.operators.nearest_in_time import RATINGS_PER_TASK, with_nearest_rating
+from starshelf.operators.partitioning import fits_broadcast, joined_evenly
 from starshelf.scratch import materialize
 from starshelf.sources import line_formats, models
 from starshelf.sources.growing_tables import AppendTable, MergingTable, ReplacingTable, summed
 from starshelf.sources.line_formats import RATED, UNRATED, accepted
 from starshelf.streaming.runner import StreamJob
 
+PAIR_AND_PERIOD = [*ratings.PAIR, "period"]
+
 
 def _frozen_weights(job: StreamJob) -> keywords.TermWeights:
     """Term weights learned from the stored comments at the job's first start, and kept across restarts."""
@@ -120,8 +125,13 @@ def stream_match_comment_ratings(
     )
 
     def store(arrivals: DataFrame, batch_id: int) -> None:
-        events.add(arrivals, batch_id)
-        matches.add(_rematch(arrivals, events.read(), timedelta(days=max_gap_days)), batch_id)
+        earlier = events.read()
+        periods, n_arrivals = _log(arrivals, events, batch_id)
+        # Unlike dropna, isnotnull reaches the scan, which then skips the files that hold only ratings.
+        comments = events.read().where(F.isnotnull("doc_id") & _near_periods(periods, reach=1))
+        if not fits_broadcast(arrivals):
+            arrivals = _within_reach(arrivals, comments, n_arrivals)
+        matches.add(_rematch(arrivals, comments, earlier, timedelta(days=max_gap_days)), batch_id)
 
     posted = keywords.unrated(job.source("book_comments")).select(*ratings.PAIR, "doc_id", "posted_at").dropna()
     both = posted.unionByName(job.source("book_ratings").dropna(), allowMissingColumns=True)
@@ -130,10 +140,24 @@ def stream_match_comment_ratings(
     return matches.read()
 
 
-def near_periods_of(arrivals: DataFrame, reach: int) -> Column:
-    """Whether a ``period`` lies within ``reach`` of one of the arrivals', as ranges that a scan can skip by."""
+def _log(arrivals: DataFrame, events: AppendTable, batch_id: int) -> tuple[list[int], int]:
+    """Add a batch to the log, and learn its periods and its number of rows in the same pass."""
+    figures = F.collect_set("period").alias("periods"), F.count("*").alias("n_rows")
+    if events.has_batch(batch_id):
+        return tuple(arrivals.agg(*figures).first())
+    seen = Observation()
+    events.add(arrivals.observe(seen, *figures), batch_id)
+    return seen.get.get("periods", []), seen.get.get("n_rows", 0)
+
+
+def near_periods_of(rows: DataFrame, reach: int) -> Column:
+    """Whether a ``period`` lies within ``reach`` of one of the rows', as ranges that a scan can skip by."""
+    return _near_periods((period for (period,) in rows.select("period").distinct().collect()), reach)
+
+
+def _near_periods(periods: Iterable[int], reach: int) -> Column:
     ranges: list[list[int]] = []
-    for (period,) in sorted(arrivals.select("period").distinct().collect()):
+    for period in sorted(periods):
         if ranges and period - reach <= ranges[-1][1] + 1:
             ranges[-1][1] = period + reach
         else:
@@ -141,13 +165,29 @@ def near_periods_of(arrivals: DataFrame, reach: int) -> Column:
     return F.expr(" OR ".join(f"period >= {first} AND period <= {last}" for first, last in ranges) or "false")
 
 
-def _rematch(arrivals: DataFrame, events: DataFrame, max_gap: timedelta) -> DataFrame:
-    """The current matches of all comments that the arrivals could affect."""
-    recent = events.where(near_periods_of(arrivals, reach=2))
-    comments = recent.select(*ratings.PAIR, "period", "doc_id", "posted_at").dropna()
-    within_reach = comments.withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
-    touched = arrivals.select(*ratings.PAIR, "period").distinct()
-    affected = materialize(join_lookup(within_reach, touched, touched.columns, "left_semi").drop("period").distinct())
+def _reach(events: DataFrame) -> DataFrame:
+    """The events' pairs in their own and the neighbouring periods. No row comes more than three times."""
+    own = events.select(*PAIR_AND_PERIOD).distinct()
+    return own.withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
+
+
+def _within_reach(events: DataFrame, comments: DataFrame, n_events: int | None = None) -> DataFrame:
+    """The events at most a period away from a comment on their pair, stored, so that later steps read only those."""
+    spark, reach = events.sparkSession, _reach(comments)
+    if not fits_broadcast(reach):
+        n_tasks = math.ceil((events.count() if n_events is None else n_events) / RATINGS_PER_TASK)
+        events = joined_evenly(events, n_tasks)
+    return materialize(events.join(reach, PAIR_AND_PERIOD, "left_semi"), spark)
+
+
+def _rematch(arrivals: DataFrame, comments: DataFrame, earlier: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The current matches, among the arrivals and ``earlier`` events, of the comments that the arrivals can affect."""
+    dated = comments.select(*PAIR_AND_PERIOD, "doc_id", "posted_at")
+    affected = materialize(join_lookup(dated, _reach(arrivals), PAIR_AND_PERIOD, "left_semi").distinct())
+    candidates = arrivals.where(F.isnotnull("rating_id")).drop("doc_id", "posted_at")
+    if earlier.inputFiles():
+        recent = earlier.where(F.isnotnull("rating_id") & near_periods_of(affected, reach=1))
+        candidates = candidates.unionByName(_within_reach(recent.select(*candidates.columns), affected))
     gap = F.col("rated_at") - F.col("posted_at")
-    close = with_nearest_rating(affected, recent).where(F.abs(gap) <= F.lit(max_gap))
+    close = with_nearest_rating(affected.drop("period"), candidates).where(F.abs(gap) <= F.lit(max_gap))
     return close.select("doc_id", "rating_id", "rating", gap.cast("bigint").alias("gap_seconds"))
